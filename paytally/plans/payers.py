@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.clusters import cluster_label
-from paytally.functions.times import local_day, time_literal, within_days
+from paytally.functions.times import local_day, period_start, time_literal, within_days
 from paytally.plans.extracts import reported_invoices
 from paytally.rules import DEFAULT_RULES, Rules
 from paytally.sources.payments import PaymentSource, created_within
@@ -28,6 +28,13 @@ def payer_history(invoices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return counted.groupBy("payer_id").agg(F.count("*").alias("orders_count"))
 
 
+def monthly_payer_counts(invoices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``payer_history`` split by ``month``, the first day of each calendar month."""
+    month = period_start(local_day("created_at", rules.zone), "M").alias("month")
+    counted = history_invoices(invoices, rules)
+    return counted.groupBy(month, "payer_id").agg(F.count("*").alias("orders_count"))
+
+
 def reported_payer_clusters(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The order count and cluster of every payer who has a reported invoice."""
     payers = reported_invoices(source, rules).select("payer_id").dropna().distinct()
