@@ -1,6 +1,7 @@
 """The calendar vocabulary of jobs: ranges of days and the slices of a table that they select."""
 
 import calendar
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -104,3 +105,11 @@ class Slice:
     @property
     def whole_periods(self) -> DayRange:
         return self.days.narrowed(self.granularity)
+
+
+def join_slices(slices: Iterable[Slice]) -> list[Slice]:
+    """The fewest slices that hold the same days of each series."""
+    ranges = defaultdict(list)
+    for part in slices:
+        ranges[part.order_type, part.granularity].append(part.days)
+    return [Slice(*series, days) for series in sorted(ranges) for days in join_ranges(ranges[series])]

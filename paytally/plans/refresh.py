@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paytally.functions.measures import round_measures
 from paytally.functions.times import by_granularity, lookback_start
 from paytally.operators.diff import compare, patch
-from paytally.periods import DayRange, Slice
+from paytally.periods import DayRange, Slice, join_slices
 from paytally.plans.cards import card_daily
 from paytally.plans.summary import payment_summary
 from paytally.rules import DEFAULT_RULES, Rules
@@ -29,6 +29,24 @@ def rows_to_store(
     return round_measures(card_daily(source, slices, rules))
 
 
+def zone_of(layout: Layout, rules: Rules) -> str:
+    """The time zone in which the summary or the card table cuts its days."""
+    return rules.zone if layout == SUMMARY else rules.card_zone
+
+
+def slices_holding(rows: DataFrame, layout: Layout) -> list[Slice]:
+    """The fewest slices that hold exactly the periods of ``rows``; the calendar limits them."""
+    periods = _with_granularity(rows).select("order_type", "granularity", layout.start).distinct()
+    return join_slices(
+        Slice(order_type, granularity, DayRange.period(first, granularity))
+        for order_type, granularity, first in periods.collect()
+    )
+
+
+def _with_granularity(rows: DataFrame) -> DataFrame:
+    return rows if "granularity" in rows.columns else rows.withColumn("granularity", F.lit("D"))
+
+
 def patched_measures(layout: Layout) -> list[str]:
     """The measures that a patch compares and writes. ``orders_count`` stays as first reported."""
     return [name for name in layout.measures if name != "orders_count"]
@@ -36,9 +54,8 @@ def patched_measures(layout: Layout) -> list[str]:
 
 def with_lookback(marks: DataFrame) -> DataFrame:
     """Add ``lookback_start`` to rows with a ``mark``. A series without a granularity is daily."""
-    if "granularity" not in marks.columns:
-        marks = marks.withColumn("granularity", F.lit("D"))
-    return marks.withColumn("lookback_start", by_granularity(lookback_start, "mark"))
+    start = by_granularity(lookback_start, "mark")
+    return _with_granularity(marks).withColumn("lookback_start", start)
 
 
 def lookback_slices(marks: DataFrame) -> list[Slice]:

@@ -11,8 +11,6 @@ from paytally.plans.extracts import all_orders
 from paytally.rules import DEFAULT_RULES, UNKNOWN, Rules
 from paytally.sources.payments import PaymentSource
 
-SKETCH_SCHEMA = "client_id bigint, date date, orders_count bigint, payers binary"
-
 # 2^14 registers: at most 8 KB per sketch, for a standard error of 0.8%.
 _REGISTER_BITS = 14
 # Quantiles are off by about one part in this many of a group's rows.

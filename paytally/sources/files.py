@@ -37,7 +37,15 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._child(name)):
+        self._place(draft, name)
+
+    def adopt(self, other: "Folder", name: str) -> None:
+        """Move a finished file from ``other`` into this folder. Fails if the name is taken."""
+        self._system.mkdirs(self._path)
+        self._place(other._child(name), name)
+
+    def _place(self, file, name: str) -> None:
+        if self.has(name) or not self._system.rename(file, self._child(name)):
             raise FileExistsError(f"{self._child(name)} was created by another writer")
 
     def _child(self, name: str):

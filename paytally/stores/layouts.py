@@ -16,7 +16,7 @@ class Layout:
     """A table of periods, divided into series that are loaded and refreshed independently.
 
     Attributes:
-        key_schema: DDL of the columns that identify a row. None of them is ever null.
+        key_schema: DDL of the columns that identify a row.
         measure_schema: DDL of the other columns.
         series: Key columns that identify a series; each is also an attribute of ``Slice``.
         start: Column with the first day of a row's period.

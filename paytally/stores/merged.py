@@ -1,83 +1,73 @@
-"""Tables that take upserts and increments."""
+"""Tables that take a stream's upserts and increments."""
 
 from collections import Counter
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from paytally.stores.sizing import Sizing
-from paytally.stores.versioned import VersionedTable
+from paytally.operators.joins import broadcast_if_few
+from paytally.stores.versioned import Piece, VersionedTable
+
+MAX_PIECES = 16
+
+
+class Arrival(NamedTuple):
+    """The rows of one merge, folded among themselves, and the partitions that they went to."""
+
+    rows: DataFrame
+    partitions: list[str]
 
 
 class MergedTable:
     """A table whose rows for one key are combined by ``fold``, such as "latest wins" or "add up".
 
     A merge appends its rows, so it costs as much as the batch and not as much as the table. A
-    partition is rewritten in folded form once it has more than ``max_pieces`` pieces; until then
-    ``read`` folds it. With ``max_pieces=1`` every merge rewrites the partitions that it touches
-    and reading is a plain scan.
+    partition is rewritten in folded form once it has more than ``MAX_PIECES`` pieces; until then
+    ``read`` folds it.
 
     ``fold`` must give the same result however its input is split into earlier folds, and all rows
-    that it may combine must share a ``partition``.
+    that it may combine must share a partition.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        fold: Callable[[DataFrame], DataFrame],
-        partition: Column,
-        sizing: Sizing,
-        max_pieces: int = 16,
-    ):
-        self.table = VersionedTable(spark, path, schema, partition)
+    def __init__(self, table: VersionedTable, fold: Callable[[DataFrame], DataFrame]):
+        self.table = table
         self._fold = fold
-        self._max_pieces = max_pieces
-        self._sizing = repr(sizing)
-        created_with = self.table.version().notes.get("sizing", self._sizing)
-        if created_with != self._sizing:
-            raise ValueError(f"{path} was created with {created_with}, not {self._sizing}")
-
-    def exists(self) -> bool:
-        return self.table.version().number > 0
 
-    def partitions(self) -> set[str]:
-        return {piece.partition for piece in self.table.version().pieces}
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The folded rows of the given partitions, by default of all."""
+    def read(
+        self, partitions: Iterable[str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The folded rows, optionally only of some partitions and of the keys in ``matching``."""
         version = self.table.version()
         pieces = version.pieces if partitions is None else version.pieces_of(partitions)
-        counts = Counter(piece.partition for piece in pieces)
-        settled = self.table.read(piece for piece in pieces if counts[piece.partition] == 1)
-        pending = [piece for piece in pieces if counts[piece.partition] > 1]
-        return settled.unionByName(self._fold(self.table.read(pending))) if pending else settled
+        wanted = None if matching is None else broadcast_if_few(matching.distinct())
 
-    def seed(self, rows: DataFrame) -> None:
-        """Create the table from rows that need no folding. An existing table is left alone."""
-        base = self.table.version()
-        if base.number == 0:
-            self.table.publish(base, self.table.stage(rows), sizing=self._sizing)
+        def rows_of(chosen: list[Piece]) -> DataFrame:
+            rows = self.table.read(chosen)
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
+
+        pending = _in_partitions_above(1, pieces)
+        settled = rows_of(sorted(set(pieces) - set(pending)))
+        return settled.unionByName(self._fold(rows_of(pending))) if pending else settled
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> list[str]:
-        """Merge rows in and return the partitions that they touch.
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> Arrival:
+        """Merge rows in.
 
-        A stream's ``batch_id`` is published together with the rows, so a batch that is replayed
-        after a stop is not merged twice.
+        Pass the stream's ``batch_id`` if merging the same rows twice would count them twice. It is
+        published together with them, so a batch that is replayed after a stop is recognized.
         """
         base = self.table.version()
         if batch_id is not None and batch_id == base.notes.get("batch_id"):
-            return base.notes["touched"]
-
-        added = self.table.stage(self._fold(rows))
-        touched = sorted(piece.partition for piece in added)
-        pieces = base.pieces_of(touched) + added
-        counts = Counter(piece.partition for piece in pieces)
-        crowded = [piece for piece in pieces if counts[piece.partition] > self._max_pieces]
-        if crowded:
-            added += self.table.stage(self._fold(self.table.read(crowded)))
-        self.table.publish(
-            base, added, crowded, sizing=self._sizing, batch_id=batch_id, touched=touched
-        )
-        return touched
+            arrived = [Piece(*piece) for piece in base.notes["arrived"]]
+        else:
+            arrived = self.table.stage(self._fold(rows))
+            neighbours = base.pieces_of(piece.partition for piece in arrived)
+            crowded = _in_partitions_above(MAX_PIECES, neighbours + arrived)
+            folded = self.table.stage(self._fold(self.table.read(crowded))) if crowded else []
+            self.table.publish(base, arrived + folded, crowded, batch_id=batch_id, arrived=arrived)
+        return Arrival(self.table.read(arrived), [piece.partition for piece in arrived])
+
+
+def _in_partitions_above(count: int, pieces: Iterable[Piece]) -> list[Piece]:
+    counts = Counter(piece.partition for piece in pieces)
+    return [piece for piece in pieces if counts[piece.partition] > count]

@@ -25,11 +25,13 @@ class Store(Protocol):
     def marks(self) -> DataFrame:
         """The series columns and ``mark``, the last stored day, of each series that has rows."""
 
-    def replace(self, rows: DataFrame, slices: Sequence[Slice], may_empty: bool = False) -> None:
+    def replace(
+        self, rows: DataFrame, slices: Sequence[Slice], may_empty: bool = False
+    ) -> list[Slice]:
         """Make ``rows`` the content of the slices, creating the table if it is missing.
 
         A series that gets no rows at all is more likely to have a broken source than no orders,
-        so it stays as stored unless ``may_empty`` is set.
+        so it stays as stored unless ``may_empty`` is set. Returns the slices that were replaced.
         """
 
     def delete(self, slices: Sequence[Slice]) -> None:
@@ -59,12 +61,15 @@ class ParquetStore:
         mark = F.max(self.layout.end).alias("mark")
         return self.table.read(last).groupBy(*self.layout.series).agg(mark)
 
-    def replace(self, rows: DataFrame, slices: Sequence[Slice], may_empty: bool = False) -> None:
+    def replace(
+        self, rows: DataFrame, slices: Sequence[Slice], may_empty: bool = False
+    ) -> list[Slice]:
         base = self.table.version()
         fresh = self.table.stage(rows)
         filled = {_place(piece)[0] for piece in fresh}
         cleared = [part for part in slices if may_empty or self.layout.series_of(part) in filled]
         self._swap(base, cleared, fresh)
+        return cleared
 
     def delete(self, slices: Sequence[Slice]) -> None:
         self._swap(self.table.version(), slices, [])
@@ -103,6 +108,7 @@ class DatabaseStore:
         self.layout = layout
         self._database = database
         self._table = table
+        self._series = ", ".join(f'"{name}"' for name in layout.series)
         # Some databases cannot compare the large-text type that Spark gives strings by default.
         self._types = ", ".join(f"{name} VARCHAR(16)" for name in layout.series)
         database.create_table(table, empty_frame(database.spark, layout.schema), self._types)
@@ -114,34 +120,33 @@ class DatabaseStore:
         return rows if slices is None else rows.where(self.layout.inside(slices))
 
     def marks(self) -> DataFrame:
-        series = ", ".join(f'"{name}"' for name in self.layout.series)
         return self._database.read_query(
-            f'SELECT {series}, MAX("{self.layout.end}") AS "mark" '
-            f"FROM {self._table} GROUP BY {series}"
+            f'SELECT {self._series}, MAX("{self.layout.end}") AS "mark" '
+            f"FROM {self._table} GROUP BY {self._series}"
         )
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without removing any."""
         self.replace(rows, [])
 
-    def replace(self, rows: DataFrame, slices: Sequence[Slice], may_empty: bool = False) -> None:
+    def replace(
+        self, rows: DataFrame, slices: Sequence[Slice], may_empty: bool = False
+    ) -> list[Slice]:
         columns = self.layout.columns
         with self._database.staged(rows.select(*columns), self._table, self._types) as staging:
-            deletes = [self._delete(part, None if may_empty else staging) for part in slices]
+            series = self._database.read_query(f"SELECT DISTINCT {self._series} FROM {staging}")
+            filled = set(map(tuple, series.collect()))
+            cleared = [s for s in slices if may_empty or self.layout.series_of(s) in filled]
             insert = self._database.copy_statement(staging, self._table, columns)
-            self._database.execute([*deletes, insert])
+            self._database.execute([*map(self._delete, cleared), insert])
+        return cleared
 
     def delete(self, slices: Sequence[Slice]) -> None:
-        self._database.execute([self._delete(part, None) for part in slices])
-
-    def _delete(self, part: Slice, if_series_in: str | None) -> Statement:
-        in_series = " AND ".join(f'"{name}" = ?' for name in self.layout.series)
-        series, days = self.layout.series_of(part), part.whole_periods
-        text = (
-            f'DELETE FROM {self._table} WHERE {in_series} AND "{self.layout.start}" BETWEEN ? AND ?'
-        )
-        values = (*series, days.first, days.last)
-        if if_series_in is None:
-            return text, values
-        guard = f"EXISTS (SELECT 1 FROM {if_series_in} WHERE {in_series})"
-        return f"{text} AND {guard}", (*values, *series)
+        self._database.execute([self._delete(part) for part in slices])
+
+    def _delete(self, part: Slice) -> Statement:
+        conditions = [f'"{name}" = ?' for name in self.layout.series]
+        conditions.append(f'"{self.layout.start}" BETWEEN ? AND ?')
+        days = part.whole_periods
+        values = (*self.layout.series_of(part), days.first, days.last)
+        return f"DELETE FROM {self._table} WHERE {' AND '.join(conditions)}", values

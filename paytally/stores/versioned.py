@@ -14,7 +14,7 @@ was opened on. Nothing is ever deleted; ``superseded`` lists what a retention po
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from paytally.operators.frames import empty_frame
 from paytally.sources.files import Folder
 from paytally.sources.schemas import column_names
+from paytally.stores.sizing import Sizing
 
 
 class Piece(NamedTuple):
@@ -52,6 +53,8 @@ class VersionedTable:
         schema: DDL of the stored columns.
         partition: Expression that names a row's partition in letters, digits, ``-`` and ``_``.
         sort_by: Columns to sort each file by, which lets readers skip parts of it.
+        sizing: The sizing behind ``partition``, for a table that could not find its rows again
+            under another one. Opening the table with another one is then an error.
     """
 
     def __init__(
@@ -61,12 +64,14 @@ class VersionedTable:
         schema: str,
         partition: Column | None = None,
         sort_by: Sequence[str] = (),
+        sizing: Sizing | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._partition = partition
         self._sort_by = sort_by
+        self._sizing = sizing and asdict(sizing)
         self._versions = Folder(spark, f"{path}/versions")
 
     def version(self) -> Version:
@@ -75,6 +80,8 @@ class VersionedTable:
         if not names:
             return Version()
         content = json.loads(self._versions.read_text(names[-1]))
+        if content["sizing"] != self._sizing:
+            raise ValueError(f"{self.path} has the sizing {content['sizing']}, not {self._sizing}")
         pieces = tuple(Piece(*piece) for piece in content["pieces"])
         return Version(int(names[-1].removesuffix(".json")), pieces, content["notes"])
 
@@ -104,7 +111,7 @@ class VersionedTable:
     ) -> None:
         """Create the version after ``base``. Fails if another writer has done so meanwhile."""
         pieces = sorted({*base.pieces, *add} - set(remove))
-        content = json.dumps({"pieces": pieces, "notes": base.notes | notes})
+        content = json.dumps({"sizing": self._sizing, "pieces": pieces, "notes": base.notes | notes})
         self._versions.create_text(f"{base.number + 1:012d}.json", content)
 
     def replace(
