@@ -31,3 +31,21 @@ def current_rows(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     untouched = snapshot.join(changes.select("id").distinct(), "id", "left_anti")
     upserted = latest_changes(changes).where(~is_delete())
     return untouched.unionByName(upserted.select(*snapshot.columns))
+
+
+def replaced_and_new_rows(snapshot: DataFrame, applied: DataFrame, arrived: DataFrame) -> DataFrame:
+    """How the ``arrived`` changes alter the current rows of a snapshot and its ``applied`` changes.
+
+    Rows that go have ``sign`` -1 and rows that come have 1. A change that is no newer than one
+    already applied gives neither.
+    """
+    newest_applied = applied.groupBy("id").agg(F.max("change_id").alias("_applied"))
+    effective = (
+        latest_changes(arrived)
+        .join(newest_applied, "id", "left")
+        .where("_applied IS NULL OR change_id > _applied")
+    )
+    columns = [name for name in snapshot.columns if name in arrived.columns]
+    replaced = current_rows(snapshot.select(*columns), applied).join(effective, "id", "left_semi")
+    new = effective.where(~is_delete()).select(*columns)
+    return replaced.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))

@@ -45,8 +45,8 @@ class Sizing:
     def by_hash(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets))
 
-    def by_id_run(self) -> Column:
-        return F.expr(f"pmod(id div {_IDS_PER_RUN}, {self.buckets:d})")
+    def by_id_run(self, key: str = "id") -> Column:
+        return F.expr(f"pmod({key} div {_IDS_PER_RUN}, {self.buckets:d})")
 
 
 DEFAULT_SIZING = Sizing()
