@@ -7,6 +7,8 @@ Keys are case-sensitive, and a number gives its digits.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytally.operators.frames import spread
+
 # Issuer columns and their keys under binInfo.
 ISSUER_FIELDS = {
     "bank_name": "bankName",
@@ -24,7 +26,7 @@ def _with_fields(orders: DataFrame, schema: str, fields: dict[str, Column]) -> D
     envelope = F.concat(F.lit('{"body":'), "extra", F.lit(',"whole":true}'))
     parsed = F.from_json(envelope, f"body struct<{schema}>, whole boolean", _STRICT)
     # Filters and join keys are not pushed through a generator, so they cannot repeat the parse.
-    documents = orders.withColumn("_json", F.explode(F.array(parsed)))
+    documents = spread(orders).withColumn("_json", F.explode(F.array(parsed)))
     whole = F.col("_json.whole")
     return documents.withColumns(
         {name: F.when(whole, value) for name, value in fields.items()}

@@ -4,13 +4,14 @@ Nothing here depends on the session's time zone. That rules out ``date_trunc``,
 and casts to ``timestamp``, which all pass through it.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paytally.periods import GRANULARITIES, DayRange, join_ranges, require_choice
+from paytally.periods import GRANULARITIES, DayRange, add_days, join_ranges, require_choice
 
 SECONDS_PER_DAY = 86_400
 
@@ -19,12 +20,14 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def any_of(conditions: Sequence[Column]) -> Column:
-    """The OR of the conditions, as a balanced tree so that hundreds of them stay shallow."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    middle = len(conditions) // 2
-    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+def any_of(conditions: Iterable[str]) -> Column:
+    """The OR of SQL conditions. The parser balances it, so hundreds of them stay shallow."""
+    return F.expr(" OR ".join(f"({condition})" for condition in conditions) or "false")
+
+
+def between_days(day: str, days: DayRange) -> str:
+    """The SQL condition that the date column ``day`` lies in a range."""
+    return f"`{day}` >= DATE '{days.first}' AND `{day}` <= DATE '{days.last}'"
 
 
 def date_literal(day: date) -> Column:
@@ -74,20 +77,20 @@ def within_days(moment: str, ranges: Iterable[DayRange], zone: str) -> Column:
     The bounds are converted rather than the column, so the test is pushed down to the source.
     The upper bound is the next midnight, exclusive, which keeps a day's last second.
     """
-    column = F.col(moment)
+    name = ZoneInfo(zone).key
 
-    def midnight(day: Column) -> Column:
-        return F.convert_timezone(F.lit(zone), F.lit("UTC"), day.cast("timestamp_ntz"))
+    def midnight(day: date) -> str:
+        return f"convert_timezone('{name}', 'UTC', TIMESTAMP_NTZ '{day} 00:00:00')"
 
-    def inside(days: DayRange) -> Column:
-        condition = column.isNotNull()
+    def inside(days: DayRange) -> str:
+        conditions = [f"`{moment}` IS NOT NULL"]
         if days.first != date.min:
-            condition &= column >= midnight(date_literal(days.first))
+            conditions.append(f"`{moment}` >= {midnight(days.first)}")
         if days.last != date.max:
-            condition &= column < midnight(F.date_add(date_literal(days.last), 1))
-        return condition
+            conditions.append(f"`{moment}` < {midnight(add_days(days.last, 1))}")
+        return " AND ".join(conditions)
 
-    return any_of([inside(days) for days in join_ranges(ranges)])
+    return any_of(map(inside, join_ranges(ranges)))
 
 
 def period_start(day: Column | str, granularity: str) -> Column:
@@ -113,7 +116,7 @@ def lookback_start(mark: Column | str, granularity: str) -> Column:
     return period_start(F.date_sub(mark, 30) if granularity == "W" else mark, granularity)
 
 
-def by_granularity(function, day: Column | str) -> Column:
+def by_granularity(function: Callable[[str, str], Column], day: str) -> Column:
     """Apply ``function(day, granularity)`` with each row's own ``granularity`` column."""
     return F.coalesce(
         *[F.when(F.col("granularity") == each, function(day, each)) for each in GRANULARITIES]

@@ -1,23 +1,12 @@
 """Fitting an MLlib estimator and applying it, with an answer for when there is nothing to learn."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand for the many passes of a fit; lost blocks are simply computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+from paytally.session import materialize
 
 
 def fit_and_predict(
@@ -36,13 +25,11 @@ def fit_and_predict(
     Args:
         penalty: Strength of the ridge penalty in units of weight, so that it fades as data grows.
     """
-    with cached(features.transform(examples).select("features", "label", "weight")) as training:
-        weight, lowest, highest = training.selectExpr(
-            "sum(weight)", "min(label)", "max(label)"
-        ).first()
-        if lowest == highest:
-            return cases.withColumn("predicted", F.lit(float(lowest if weight else default)))
-        model = estimator.copy().setWeightCol("weight").setRegParam(penalty / weight).fit(training)
+    training = materialize(features.transform(examples).select("features", "label", "weight"))
+    weight, lowest, highest = training.selectExpr("sum(weight)", "min(label)", "max(label)").first()
+    if lowest == highest:
+        return cases.withColumn("predicted", F.lit(float(lowest if weight else default)))
+    model = estimator.copy().setWeightCol("weight").setRegParam(penalty / weight).fit(training)
 
     classifies = isinstance(estimator, LogisticRegression)
     predicted = vector_to_array("probability")[1] if classifies else F.col("prediction")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions.measures import has_status
 from paytally.functions.times import SECONDS_PER_DAY, seconds_between, time_literal
-from paytally.models.fitting import cached, fit_and_predict
+from paytally.models.fitting import fit_and_predict
 from paytally.periods import DayRange, scheduled_period
 from paytally.rules import INVOICE_SUCCESS
 from paytally.session import materialize
@@ -61,11 +61,10 @@ def _habits_before(invoices: DataFrame, month: DayRange) -> DataFrame:
     )
 
 
-def segment_payers(invoices: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
+def segment_payers(invoices: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Cluster payers by how often, how successfully and how recently they ordered.
 
-    K-means on the three standardized measures, with the order count as a logarithm. It can settle
-    on a poor split, so the best of several ``starts`` is kept.
+    K-means on the three standardized measures, with the order count as a logarithm.
     """
     since_1970 = seconds_between(time_literal(datetime(1970, 1, 1)), F.max("created_at"))
     payers = materialize(
@@ -88,8 +87,5 @@ def segment_payers(invoices: DataFrame, segments: int = 5, starts: int = 2) -> D
 
     scaled = [(axis - mean) / (deviation or 1.0) for axis, (mean, deviation) in zip(axes, spreads)]
     points = payers.withColumn("features", array_to_vector(F.array(*scaled)))
-    with cached(points.select("features")) as training:
-        means = KMeans(k=segments, predictionCol="segment", tol=0.01)
-        fits = [means.setSeed(seed).fit(training) for seed in range(starts)]
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*shown, "segment")
+    model = KMeans(k=segments, predictionCol="segment", tol=0.02, seed=seed).fit(points)
+    return model.transform(points).select(*shown, "segment")

@@ -1,6 +1,6 @@
 """Advice on which engine to route an invoice through."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.extra import with_issuer
@@ -9,21 +9,21 @@ from paytally.rules import INVOICE_SUCCESS, UNKNOWN
 from paytally.session import materialize
 from paytally.sources.payments import PaymentSource
 
-# A rate counts as much as this many orders when it is used as the prior of a finer one.
+# A rate counts as much as this many orders when it is the starting point for a finer one.
 _PRIOR_ORDERS = 50
-# An engine is open to a client who has sent at least this many orders through it.
-_FEWEST_ORDERS = 10
+# An engine is offered for all of a client's banks once the client has sent it this many orders.
+_ESTABLISHED_ORDERS = 10
 
 
 def advise_engines(source: PaymentSource) -> DataFrame:
     """For each client and issuing bank, the engine most likely to succeed and the expected gain.
 
     An engine's rate with a bank starts from the engine's overall rate, shifted by how that bank
-    fares across engines, and moves towards the pair's own record as that grows. A client is only
-    offered known engines that it already uses. They are ranked by rate less one standard error, so
-    a lucky handful of orders does not win. The gain is measured against the client's present mix.
+    fares across engines. It moves towards the pair's own record as that grows, so a lucky handful
+    of orders does not win. A client is only offered known engines that it already uses, and the
+    gain is measured against its present mix of engines for that bank.
     """
-    settled = source.invoices.dropna(subset=["status_id", "finished_at", "client_id", "engine_id"])
+    settled = source.invoices.dropna(subset=["status_id", "finished_at", "client_id"])
     cells = materialize(
         with_issuer(settled)
         .fillna(UNKNOWN, ["bank_name"])
@@ -32,35 +32,23 @@ def advise_engines(source: PaymentSource) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.count_if(has_status(INVOICE_SUCCESS)).alias("paid"))
     )
     route = ["client_id", "bank_name"]
-    client = Window.partitionBy("client_id")
-    engines = (
-        cells.groupBy("client_id", "engine_id", "engine")
-        .agg(F.sum("orders").alias("used"))
-        .withColumn("enough", F.least(F.max("used").over(client), F.lit(_FEWEST_ORDERS)))
-    )
-    pairs, engine_rates, bank_shifts = _learned_rates(cells)
+    engines = cells.groupBy("client_id", "engine_id", "engine").agg(F.sum("orders").alias("used"))
     options = (
         cells.select(*route)
         .distinct()
         .join(engines, "client_id")
-        .join(cells.select(*route, "engine_id", "orders", "paid"), [*route, "engine_id"], "left")
-        .join(pairs, ["engine_id", "bank_name"], "left")
-        .join(engine_rates, "engine_id")
-        .join(bank_shifts, "bank_name")
-        .fillna(0, ["orders", "paid", "pair_orders", "pair_paid"])
-        .withColumn("prior", F.expr("least(greatest(engine_rate + bank_shift, 0.01), 0.99)"))
-        .withColumn("rate", _shrunk(F.col("pair_paid"), F.col("pair_orders"), F.col("prior")))
-        .withColumn("error", F.expr(f"sqrt(rate * (1 - rate) / (pair_orders + {_PRIOR_ORDERS}))"))
+        .join(cells.drop("engine"), [*route, "engine_id"], "left")
+        .where(f"orders IS NOT NULL OR used >= {_ESTABLISHED_ORDERS}")
     )
-    merit = "if(used >= enough, (rate - error, -engine_id), NULL)"
     return (
-        options.groupBy(*route)
+        _with_rate(options, cells)
+        .groupBy(*route)
         .agg(
             F.expr("sum(orders) AS orders_count"),
             F.expr("sum(paid) / sum(orders) AS observed_rate"),
             F.expr("sum(rate * orders) / sum(orders) AS present_rate"),
             F.expr("max_by(engine_id, (orders, -engine_id)) AS main_engine_id"),
-            F.expr(f"max_by((engine_id, engine, rate), {merit}) AS best"),
+            F.expr("max_by((engine_id, engine, rate), (rate, -engine_id)) AS best"),
         )
         .join(source.lookup("client_list", "client_id", "client_name"), "client_id", "left")
         .selectExpr(
@@ -73,28 +61,27 @@ def advise_engines(source: PaymentSource) -> DataFrame:
             "best.engine_id AS advised_engine_id",
             "best.engine AS advised_engine",
             "best.rate AS expected_rate",
-            "best.rate - present_rate AS expected_gain",
+            "greatest(best.rate - present_rate, 0) AS expected_gain",
         )
     )
 
 
-def _shrunk(paid: Column, orders: Column, prior: Column) -> Column:
-    return (paid + _PRIOR_ORDERS * prior) / (orders + _PRIOR_ORDERS)
-
-
-def _learned_rates(cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Totals per engine and bank, each engine's rate, and each bank's shift from those rates."""
+def _with_rate(options: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the learned success ``rate`` of each row's engine with its bank."""
+    overall = F.lit(cells.selectExpr("sum(paid) / sum(orders)").first()[0]).cast("double")
+    engine_rate = (F.sum("paid") + _PRIOR_ORDERS * overall) / (F.sum("orders") + _PRIOR_ORDERS)
+    engines = cells.groupBy("engine_id").agg(engine_rate.alias("engine_rate"))
+    shift = f"sum(paid - orders * engine_rate) / (sum(orders) + {_PRIOR_ORDERS}) AS bank_shift"
+    banks = cells.join(engines, "engine_id").groupBy("bank_name").agg(F.expr(shift))
     pairs = cells.groupBy("engine_id", "bank_name").agg(
         F.sum("orders").alias("pair_orders"), F.sum("paid").alias("pair_paid")
     )
-    overall = F.lit(cells.selectExpr("sum(paid) / sum(orders)").first()[0]).cast("double")
-    engine_rates = cells.groupBy("engine_id").agg(
-        _shrunk(F.sum("paid"), F.sum("orders"), overall).alias("engine_rate")
-    )
-    surplus = F.expr("sum(pair_paid - pair_orders * engine_rate)")
-    bank_shifts = (
-        pairs.join(engine_rates, "engine_id")
-        .groupBy("bank_name")
-        .agg(_shrunk(surplus, F.sum("pair_orders"), F.lit(0.0)).alias("bank_shift"))
+    prior = "least(greatest(engine_rate + bank_shift, 0), 1)"
+    rate = f"(pair_paid + {_PRIOR_ORDERS} * {prior}) / (pair_orders + {_PRIOR_ORDERS})"
+    return (
+        options.join(engines, "engine_id")
+        .join(banks, "bank_name")
+        .join(pairs, ["engine_id", "bank_name"], "left")
+        .fillna(0, ["pair_orders", "pair_paid"])
+        .withColumn("rate", F.expr(rate))
     )
-    return pairs, engine_rates, bank_shifts

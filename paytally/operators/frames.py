@@ -1,4 +1,4 @@
-"""Small helpers for building and stacking DataFrames."""
+"""Small helpers for building, stacking and sizing DataFrames."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_WORTH_SPREADING = 1 << 20
+_BYTES_PER_CORE = 16 << 20
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows with the given DDL schema, in a form that the optimizer prunes away."""
@@ -22,6 +25,18 @@ def stack_tagged(tag: str, **frames: DataFrame) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: the files' size for a scan, and huge when it is unknown."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all files behind ``rows``; huge if an input's size is unknown, as a stream's."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before costly per-row work, if their files are too few to do so.
+
+    A Parquet row group is read by one task, so a modest input can leave most cores idle. Large
+    inputs are split well enough by the scan and are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    modest = _WORTH_SPREADING < input_bytes(rows) < cores * _BYTES_PER_CORE
+    return rows.repartition(cores) if modest else rows

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.operators.frames import estimated_bytes
+from paytally.operators.frames import input_bytes
 from paytally.session import materialize
 
 BROADCAST_BYTES = 8 << 20
@@ -18,7 +18,7 @@ HOT_KEY_LIMIT = 10_000
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Broadcast a stored table if its files are small; otherwise leave it to a shuffle join."""
-    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_BYTES else table
+    return F.broadcast(table) if input_bytes(table) <= BROADCAST_BYTES else table
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFra
     """Left-join a large ``lookup``, with one row per ``key``, to rows that are skewed on that key.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate, as lookups
-    usually are. So the lookup's ``weight`` column, roughly the number of rows with that key, picks
-    the hot keys, whose entries are broadcast. Rows served that way, and rows with a null key, need
+    usually are. So the lookup's ``weight`` column, a rough count of the rows with that key,
+    picks the hot keys, whose entries are broadcast. Rows served that way, and rows with a null key, need
     nothing from the shuffle join and pass through it under a scattered stand-in key.
     """
     entry = F.struct(*[name for name in lookup.columns if name != key])
@@ -42,7 +42,8 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFra
         .limit(HOT_KEY_LIMIT)
         .select(key, entry.alias("_hot"))
     )
-    others = lookup.select(F.col(key).alias("_key"), entry.alias("_other"))
+    # Reading the weight on this side too lets both sides share one computation of the lookup.
+    others = lookup.where(F.col(weight) >= 0).select(F.col(key).alias("_key"), entry.alias("_other"))
 
     pending = F.col("_hot").isNull() & F.col(key).isNotNull()
     stand_in = F.xxhash64(*rows.columns).cast(rows.schema[key].dataType)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.times import any_of
@@ -22,8 +22,8 @@ def exact_percentiles(
     binned = rows.select(*keys, value, F.floor(value).alias("_bin"))
     place = F.struct(*keys, "_bin").alias("_place")
 
-    def reaches(position: str, percent: int) -> Column:
-        return F.expr(f"{position} * 100 >= {percent:d} * size")
+    def reaches(position: str, percent: int) -> str:
+        return f"{position} * 100 >= {percent:d} * size"
 
     group = Window.partitionBy(*keys)
     wanted_bins = (
@@ -32,11 +32,11 @@ def exact_percentiles(
         .withColumn("size", F.sum("count").over(group))
         .withColumn("_through", F.sum("count").over(group.orderBy("_bin")))
         .withColumn("_before", F.expr("_through - count"))
-        .where(any_of([reaches("_through", p) & ~reaches("_before", p) for p in percents]))
+        .where(any_of(f"{reaches('_through', p)} AND NOT {reaches('_before', p)}" for p in percents))
         .select(place, "size", "_before")
     )
     within_bin = Window.partitionBy(*keys, "_bin").orderBy(value)
-    found = [F.min(F.when(reaches("_position", p), F.col(value))).alias(f"p{p}") for p in percents]
+    found = [F.expr(f"min(if({reaches('_position', p)}, {value}, NULL)) AS p{p}") for p in percents]
     return (
         binned.select("*", place)
         .join(broadcast_if_few(wanted_bins), "_place")

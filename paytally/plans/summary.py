@@ -14,8 +14,8 @@ from paytally.functions.clusters import cluster_label
 from paytally.functions.measures import added_totals, order_totals, with_measures
 from paytally.functions.times import (
     any_of,
+    between_days,
     by_granularity,
-    date_literal,
     local_day,
     period_end,
     period_start,
@@ -154,5 +154,4 @@ def _roll_up(totals: DataFrame, slices: list[Slice], grain: str, user_count: Col
 
 def _is_wanted(slices: list[Slice], granularity: str) -> Column:
     ranges = join_ranges(part.days for part in slices if part.granularity == granularity)
-    day = F.col("period")
-    return any_of([day.between(date_literal(r.first), date_literal(r.last)) for r in ranges])
+    return any_of(between_days("period", days) for days in ranges)

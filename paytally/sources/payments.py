@@ -6,11 +6,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.functions.times import any_of, date_literal, within_days
+from paytally.functions.times import any_of, between_days, within_days
 from paytally.operators.changelog import current_rows
 from paytally.operators.frames import empty_frame
 from paytally.operators.joins import broadcast_if_small
-from paytally.periods import DayRange, add_days, join_ranges
+from paytally.periods import DayRange, join_ranges
 from paytally.sources.database import Database
 from paytally.sources.schemas import ORDER_TABLES, SCHEMAS, column_names
 
@@ -53,9 +53,7 @@ def created_within(orders: DataFrame, ranges: Iterable[DayRange], zone: str) ->
     ranges = join_ranges(ranges)
     if CREATED_DATE in orders.columns:
         # A local day can begin on the UTC day before it or end on the one after it.
-        padded = [(add_days(days.first, -1), add_days(days.last, 1)) for days in ranges]
-        folder = F.col(CREATED_DATE)
-        orders = orders.where(any_of([folder.between(*map(date_literal, ends)) for ends in padded]))
+        orders = orders.where(any_of(between_days(CREATED_DATE, r.padded(1)) for r in ranges))
     return orders.where(within_days("created_at", ranges, zone))
 
 

@@ -4,9 +4,8 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from paytally.functions.times import any_of, date_literal
+from paytally.functions.times import any_of, between_days
 from paytally.periods import ALL_DAYS, GRANULARITIES, DayRange, Slice, require_choice
 from paytally.sources.schemas import column_names
 
@@ -75,14 +74,11 @@ class Layout:
     def inside(self, slices: Iterable[Slice]) -> Column:
         """Whether a row's period lies wholly inside any of the slices."""
 
-        def inside_one(part: Slice) -> Column:
-            days = part.whole_periods
-            condition = F.col(self.start).between(date_literal(days.first), date_literal(days.last))
-            for name, value in zip(self.series, self.series_of(part)):
-                condition &= F.col(name) == value
-            return condition
+        def inside_one(part: Slice) -> str:
+            series = [f"{name} = '{getattr(part, name)}'" for name in self.series]
+            return " AND ".join([*series, between_days(self.start, part.whole_periods)])
 
-        return any_of([inside_one(part) for part in slices])
+        return any_of(map(inside_one, self.checked(slices)))
 
 
 SUMMARY = Layout(

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytally.operators.frames import estimated_bytes
+from paytally.operators.frames import input_bytes
 from paytally.periods import DayRange, require_choice
 
 # A date partition is named by this many leading characters of the ISO date.
@@ -34,7 +34,7 @@ class Sizing:
     @classmethod
     def suiting(cls, orders: DataFrame) -> "Sizing":
         """A sizing for tables derived from ``orders``, judged by the size of their files."""
-        size = estimated_bytes(orders)
+        size = input_bytes(orders)
         if size < 64 << 20:
             return cls("year", 1)
         return cls("month", 32) if size < 32 << 30 else cls()

@@ -10,7 +10,6 @@ from paytally.functions.extra import with_known_card
 from paytally.functions.measures import has_status
 from paytally.functions.times import epoch_seconds
 from paytally.operators.changelog import latest_per_key
-from paytally.periods import DayRange, add_days
 from paytally.plans.extracts import reported_invoices, with_recipient
 from paytally.reports.fraud import paid_by_card, payouts_after_payins
 from paytally.rules import DEFAULT_RULES, INVOICE_SUCCESS, Rules
@@ -113,8 +112,7 @@ class PayinPayoutMatches:
     def _match(self, events: DataFrame, batch_id: int) -> None:
         arrival = self._events.merge(events, batch_id)
 
-        arrived = map(partition_days, arrival.partitions)
-        nearby = [DayRange(add_days(days.first, -1), add_days(days.last, 1)) for days in arrived]
+        nearby = [partition_days(name).padded(1) for name in arrival.partitions]
         stored = {piece.partition for piece in self._events.table.version().pieces}
         partitions = [name for name in stored if any(map(partition_days(name).overlaps, nearby))]
         hours = arrival.rows.selectExpr("pan", "explode(sequence(hour - 1, hour + 1)) AS hour")
