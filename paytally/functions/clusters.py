@@ -9,8 +9,9 @@ from paytally.rules import UNKNOWN
 CLUSTERS = {"1": 1, "2": 2, "3 - 5": 3, "6 - 10": 6, "10+": 11}
 
 
-def cluster_label(orders: Column | str) -> Column:
-    """The cluster of an order count; ``'-'`` for zero or null."""
-    count = F.col(orders) if isinstance(orders, str) else orders
-    reached = [F.when(count >= fewest, label) for label, fewest in reversed(CLUSTERS.items())]
-    return F.coalesce(*reached, F.lit(UNKNOWN))
+def cluster_label(orders: str) -> Column:
+    """The cluster of an order count, given as a column name or SQL; ``'-'`` for zero or null."""
+    reached = " ".join(
+        f"WHEN ({orders}) >= {fewest} THEN '{label}'" for label, fewest in reversed(CLUSTERS.items())
+    )
+    return F.expr(f"CASE {reached} ELSE '{UNKNOWN}' END")

@@ -4,7 +4,7 @@ A field is null if its path is absent or JSON null, or if ``extra`` is not one v
 Keys are case-sensitive, and a number gives its digits.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.operators.frames import spread
@@ -16,43 +16,49 @@ ISSUER_FIELDS = {
     "bank_country": "country",
 }
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 
-def _with_fields(orders: DataFrame, schema: str, fields: dict[str, Column]) -> DataFrame:
-    """Parse ``extra`` once as ``_json.body`` and add ``fields``, which are read from it."""
+def _with_fields(orders: DataFrame, schema: str, fields: dict[str, str]) -> DataFrame:
+    """Parse each order's ``extra`` once as ``_json.body`` and add ``fields``, SQL that reads it."""
     # from_json ignores whatever follows the first value. Inside an envelope, such trailing text
     # keeps the parser from reaching the closing marker.
     envelope = F.concat(F.lit('{"body":'), "extra", F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"body struct<{schema}>, whole boolean", _STRICT)
+    parsed = F.from_json(envelope, f"body struct<{schema}>, whole boolean, error string", _STRICT)
+    valid = "_json.whole AND _json.error IS NULL"
     # Filters and join keys are not pushed through a generator, so they cannot repeat the parse.
-    documents = spread(orders).withColumn("_json", F.explode(F.array(parsed)))
-    whole = F.col("_json.whole")
-    return documents.withColumns(
-        {name: F.when(whole, value) for name, value in fields.items()}
-    ).drop("_json")
+    documents = spread(orders, "id").withColumn("_json", F.explode(F.array(parsed)))
+    return documents.selectExpr(
+        "* EXCEPT (_json)",
+        *[f"if({valid}, {value}, NULL) AS {name}" for name, value in fields.items()],
+    )
 
 
 def with_issuer(orders: DataFrame) -> DataFrame:
     """Add ``bank_name``, ``payment_system`` and ``bank_country`` of the card's issuer."""
     keys = ", ".join(f"{key} string" for key in ISSUER_FIELDS.values())
-    fields = {name: F.col(f"_json.body.binInfo.{key}") for name, key in ISSUER_FIELDS.items()}
+    fields = {name: f"_json.body.binInfo.{key}" for name, key in ISSUER_FIELDS.items()}
     return _with_fields(orders, f"binInfo struct<{keys}>", fields)
 
 
 def with_card(orders: DataFrame) -> DataFrame:
     """Add ``pan``, the card that paid."""
-    pan = F.col("_json.body.cardDetails.pan")
-    return _with_fields(orders, "cardDetails struct<pan string>", {"pan": pan})
+    fields = {"pan": "_json.body.cardDetails.pan"}
+    return _with_fields(orders, "cardDetails struct<pan string>", fields)
 
 
 def with_known_card(orders: DataFrame) -> DataFrame:
     """Add ``pan`` and keep the orders whose card is neither null nor empty."""
-    return with_card(orders).where(F.col("pan") != "")
+    return with_card(orders).where("pan <> ''")
 
 
 def with_extra_check(orders: DataFrame) -> DataFrame:
     """Add ``bad_extra``: whether ``extra`` is present but not a valid JSON object."""
-    checked = _with_fields(orders, "", {"_object": F.col("_json.body").isNotNull()})
-    bad = F.col("extra").isNotNull() & ~F.col("_object").eqNullSafe(True)
-    return checked.withColumn("bad_extra", bad).drop("_object")
+    checked = _with_fields(orders, "", {"_object": "_json.body IS NOT NULL"})
+    return checked.selectExpr(
+        "* EXCEPT (_object)", "extra IS NOT NULL AND _object IS NOT TRUE AS bad_extra"
+    )

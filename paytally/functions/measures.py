@@ -1,27 +1,36 @@
 """The measures of the summary and the card table.
 
-Orders are first reduced to *totals*: counts and exact decimal sums, which can be added up again in
-any order. Published measures are derived from totals last, so they never depend on partitioning.
+Orders are first reduced to *totals*: counts and exact sums, which can be added up again in any
+order. Published measures are derived from totals last, so they never depend on partitioning.
+
+Money is summed in cents and time in microseconds. One 64-bit sum could overflow in a large group,
+and a wide decimal sum costs about twice the time, so each value is summed as a high and a low part.
+That is exact for up to 2^40 orders in a group.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paytally.functions.times import seconds_between
 
+_LOW_BITS = 23
+
 TOTALS = (
     "orders_count",
     "success_orders_count",
-    "amount_total",
-    "success_total",
-    "close_total",
     "close_count",
+    "amount_high",
+    "amount_low",
+    "success_high",
+    "success_low",
+    "close_high",
+    "close_low",
 )
 
 
 def has_status(status: int) -> Column:
     """Whether ``status_id`` equals ``status``. Never null, so its negation keeps null statuses."""
-    return F.col("status_id").eqNullSafe(status)
+    return F.expr(f"status_id <=> {status:d}")
 
 
 def total(value: Column | str) -> Column:
@@ -29,45 +38,63 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under the column's own name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in columns]
+
+
 def close_seconds() -> Column:
     """Exact seconds from an order's creation to its end; null while it is open."""
     return seconds_between("created_at", "finished_at")
 
 
 def order_totals(success_status: int) -> list[Column]:
-    """Aggregates that reduce orders to ``TOTALS``."""
-    succeeded = has_status(success_status)
-    return [
-        F.count("order_id").alias("orders_count"),
-        F.count_if(succeeded).alias("success_orders_count"),
-        total("amount").alias("amount_total"),
-        total(F.when(succeeded, F.col("amount"))).alias("success_total"),
-        F.sum(close_seconds()).alias("close_total"),
-        F.count("finished_at").alias("close_count"),
+    """Aggregates that reduce orders, which must have a ``created_at``, to ``TOTALS``."""
+    succeeded = f"status_id <=> {success_status:d}"
+    cents = "coalesce(bigint(amount * 100), 0)"
+    values = {
+        "amount": cents,
+        "success": f"if({succeeded}, {cents}, 0)",
+        "close": "(finished_at - created_at) div INTERVAL '0.000001' SECOND",
+    }
+    aggregates = [
+        "count(order_id) AS orders_count",
+        f"count_if({succeeded}) AS success_orders_count",
+        "count(finished_at) AS close_count",
     ]
+    for name, value in values.items():
+        aggregates.append(f"sum(shiftright({value}, {_LOW_BITS})) AS {name}_high")
+        aggregates.append(f"sum(({value}) & {2**_LOW_BITS - 1}) AS {name}_low")
+    return [F.expr(aggregate) for aggregate in aggregates]
+
+
+def _in_units(high: str, low: str, kind: str = "double") -> str:
+    return f"(cast({high} AS {kind}) * {2**_LOW_BITS} + ({low}))"
+
 
+# The published doubles, as SQL over a row of TOTALS.
+MEASURES = {
+    "amount_sum": f"{_in_units('amount_high', 'amount_low')} / 100",
+    "success_amount_sum": f"{_in_units('success_high', 'success_low')} / 100",
+    "reject_amount_sum": (
+        f"{_in_units('amount_high - success_high', 'amount_low - success_low')} / 100"
+    ),
+    "avg_close_time": f"{_in_units('close_high', 'close_low')} / 1e6 / nullif(close_count, 0)",
+}
 
-def added_totals() -> list[Column]:
-    """Aggregates that combine rows of ``TOTALS`` into coarser ones."""
-    return [F.expr(f"sum({name}) AS {name}") for name in TOTALS]
+# The successful amount of a row of TOTALS as a decimal, for reports that must be exact to the cent.
+EXACT_SUCCESS_AMOUNT = f"{_in_units('success_high', 'success_low', 'decimal(19,0)')} * 0.01"
 
 
-def with_measures(totals: DataFrame) -> DataFrame:
-    """Add the published sums and the mean closing time to rows of ``TOTALS``."""
-    return totals.selectExpr(
-        "*",
-        "double(amount_total) AS amount_sum",
-        "double(success_total) AS success_amount_sum",
-        "double(amount_total - success_total) AS reject_amount_sum",
-        "try_divide(double(close_total), close_count) AS avg_close_time",
-    )
+def published(*columns: str) -> list[str]:
+    """SQL that selects ``columns`` from rows of ``TOTALS``, deriving those that are measures."""
+    return [f"{MEASURES[name]} AS {name}" if name in MEASURES else name for name in columns]
 
 
-def round_measures(rows: DataFrame) -> DataFrame:
-    """Round every double to the two places at which it is stored.
+def rounded(*columns: str) -> list[str]:
+    """SQL that selects ``columns`` with the measures at the two places at which they are stored.
 
     The rule is to scale, round half to even and scale back, all in binary floating point.
     ``round`` and ``bround`` work on the decimal digits and disagree with it on values like 1.015.
     """
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    return rows.withColumns({name: F.expr(f"rint(`{name}` * 100) / 100") for name in doubles})
+    return [f"rint({name} * 100) / 100 AS {name}" if name in MEASURES else name for name in columns]

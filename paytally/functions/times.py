@@ -48,11 +48,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("decimal(18,6)")
 
 
-def epoch_seconds(moment: Column | str) -> Column:
+def epoch_seconds(moment: str) -> Column:
     """Whole seconds since 1970, rounded down."""
+    # The cast rounds towards zero, so time is measured from an origin that no moment precedes.
     origin = datetime.min
-    elapsed = (_column(moment) - time_literal(origin)).cast("bigint")
-    return elapsed - int((datetime(1970, 1, 1) - origin).total_seconds())
+    until_1970 = int((datetime(1970, 1, 1) - origin).total_seconds())
+    return F.expr(f"bigint(`{moment}` - TIMESTAMP_NTZ '{origin}') - {until_1970}")
 
 
 def wall_clock(moment: Column | str, zone: str) -> Column:
@@ -62,7 +63,7 @@ def wall_clock(moment: Column | str, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), moment)
 
 
-def local_day(moment: Column | str, zone: str) -> Column:
+def local_day(moment: str, zone: str) -> Column:
     """The calendar day in ``zone`` of a UTC moment."""
     if zone == "UTC":
         return _column(moment).cast("date")
@@ -119,5 +120,5 @@ def lookback_start(mark: Column | str, granularity: str) -> Column:
 def by_granularity(function: Callable[[str, str], Column], day: str) -> Column:
     """Apply ``function(day, granularity)`` with each row's own ``granularity`` column."""
     return F.coalesce(
-        *[F.when(F.col("granularity") == each, function(day, each)) for each in GRANULARITIES]
+        *[F.when(F.expr(f"granularity = '{each}'"), function(day, each)) for each in GRANULARITIES]
     )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paytally.functions.measures import round_measures
-from paytally.plans.archive import TYPED_SCHEMA, archived_card_days, typed_rows, unreadable_rows
+from paytally.functions.measures import rounded
+from paytally.operators.frames import spread
+from paytally.plans.archive import TYPED_SCHEMA, archived_card_days, typed_rows
 from paytally.plans.refresh import slices_holding
 from paytally.rules import DEFAULT_RULES, Rules
 from paytally.session import materialize
@@ -21,11 +22,13 @@ class ImportedArchive:
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", raw_schema)
 
     def replace(self, dump: DataFrame) -> None:
-        self.quarantine.replace(unreadable_rows(dump))
-        self.typed.replace(typed_rows(dump))
+        """Import a dump in place of the one before. Each value is converted once."""
+        rows = materialize(typed_rows(spread(dump)))
+        self.quarantine.replace(rows.where("raw IS NOT NULL").select("raw.*", "bad_columns"))
+        self.typed.replace(rows)
 
 
 def load_archived_cards(store: Store, dump: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Replace the card table's payins on exactly the days for which the dump has rows."""
-    rows = materialize(round_measures(archived_card_days(dump, rules)))
+    rows = materialize(archived_card_days(dump, rules).selectExpr(rounded(*store.layout.columns)))
     store.replace(rows, slices_holding(rows, store.layout))

@@ -11,14 +11,15 @@ from paytally.stores.versioned import VersionedTable
 
 
 class BurstLog:
+    """The counts of every run so far, in a table of their own."""
+
     def __init__(self, spark: SparkSession, path: str):
         schema = "pan string, created_at timestamp_ntz, orders_count bigint"
         self.table = VersionedTable(spark, path, schema)
 
     def append(self, source: PaymentSource, days: DayRange, rules: Rules = DEFAULT_RULES) -> None:
         """Add the counts of the given days to those of earlier runs."""
-        base = self.table.version()
-        self.table.publish(base, self.table.stage(orders_per_instant(source, days, rules)))
+        self.table.append(orders_per_instant(source, days, rules))
 
     def busiest_first(self) -> DataFrame:
         # Nearly all counts are 1. The further sort keys let those rows spread over many tasks.

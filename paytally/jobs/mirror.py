@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators.changelog import is_delete, latest_changes
-from paytally.operators.frames import empty_frame, stack
+from paytally.operators.frames import empty_frame, spread, stack
 from paytally.operators.joins import broadcast_if_few
 from paytally.periods import require_choice
 from paytally.sources.schemas import ORDER_TABLES, SCHEMAS, column_names
@@ -21,15 +21,14 @@ class OrderMirror:
     def __init__(self, spark: SparkSession, path: str, name: str, sizing: Sizing = DEFAULT_SIZING):
         require_choice("table", name, ORDER_TABLES)
         self._columns = column_names(SCHEMAS[name])
-        self.table = VersionedTable(
-            spark, path, SCHEMAS[f"{name}_change"], sizing.by_id_run(), ["id"], sizing
-        )
+        schema = SCHEMAS[f"{name}_change"]
+        self.table = VersionedTable(spark, path, schema, sizing.by_id_run(), sort_by=["id"])
 
     def seed(self, snapshot: DataFrame) -> None:
         """Start from a snapshot. Does nothing if the table exists already."""
         if self.table.version().number == 0:
             unchanged = empty_frame(self.table.spark, self.table.schema)
-            self.table.replace(stack([unchanged, snapshot]))
+            self.table.replace(stack([unchanged, spread(snapshot, "id")]))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than the stored rows.
@@ -48,7 +47,7 @@ class OrderMirror:
         touched = base.pieces_of(piece.partition for piece in newer)
         changed_ids = broadcast_if_few(self.table.read(newer).select("id"))
         untouched = self.table.read(touched).join(changed_ids, "id", "left_anti")
-        self.table.publish(base, newer + self.table.stage(untouched, regroup=False), touched)
+        self.table.publish(base, newer + self.table.stage(untouched, gathered=True), touched)
 
     def read(self) -> DataFrame:
         return self.table.read().where(~is_delete()).select(*self._columns)

@@ -1,12 +1,13 @@
 """Checking orders before a load, and setting aside those that would distort a summary."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paytally.functions.extra import with_extra_check
 from paytally.operators.frames import stack_tagged
+from paytally.operators.joins import look_up
 from paytally.sources.payments import PaymentSource
 from paytally.sources.schemas import SCHEMAS
+from paytally.stores.sizing import Partitioning
 from paytally.stores.versioned import VersionedTable
 
 _TABLES = {"invoice": "invoice", "payout": "withdraw_engine"}
@@ -21,37 +22,34 @@ _VALUE_RULES = {
     "bad_extra": "bad_extra",
 }
 
-# What each order type must point to. Rule unknown_<x> checks the column <x>_id.
+# What each order type must point to, and in which table. Rule unknown_<x> checks the column <x>_id.
+_LOOKUPS = {"client": "client_list", "currency": "currency_list", "engine": "engine_list"}
 _TARGETS = {
-    "invoice": ("client", "currency", "engine", "order_type"),
-    "payout": ("client", "currency", "engine", "order"),
+    "invoice": {"order_type": "order_type_list", **_LOOKUPS},
+    "payout": {"order": "withdraw", **_LOOKUPS},
 }
 
 
 def with_broken_rules(source: PaymentSource, order_type: str) -> DataFrame:
-    """All orders of a type, each with ``rules``: the names of the rules that it breaks."""
+    """All orders of a type, each with ``rules``: the names of those it breaks, comma separated."""
     orders = source.table(_TABLES[order_type])
-    checked, conditions = with_extra_check(orders), dict(_VALUE_RULES)
-    for target in _TARGETS[order_type]:
-        key = f"{target}_id"
-        if target == "order":
-            known = source.payout_orders.selectExpr(f"id AS {key}")
-        else:
-            known = source.lookup(f"{target}_list", key, "name")
-        checked = checked.join(known.selectExpr(key, f"true AS known_{target}"), key, "left")
+    checked, conditions = orders, dict(_VALUE_RULES)
+    for target, table in _TARGETS[order_type].items():
+        known = source.table(table).selectExpr(f"id AS {target}_id", f"true AS known_{target}")
+        checked = look_up(checked, known, f"{target}_id")
         conditions[f"unknown_{target}"] = f"known_{target} IS NULL"
     broken = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in conditions.items())
-    return checked.selectExpr(*orders.columns, f"array_compact(array({broken})) AS rules")
+    return with_extra_check(checked).selectExpr(*orders.columns, f"concat_ws(',', {broken}) AS rules")
 
 
 class ValidatedOrders:
     """Clean orders and quarantined ones. Both come from one write, so each order is in just one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        verdict = F.expr("if(size(rules) = 0, 'clean', 'quarantine')")
+        verdict = Partitioning("if(rules = '', 'clean', 'quarantine')")
         self._tables = {
             order_type: VersionedTable(
-                spark, f"{path}/{name}", f"{SCHEMAS[name]}, rules array<string>", verdict
+                spark, f"{path}/{name}", f"{SCHEMAS[name]}, rules string", verdict
             )
             for order_type, name in _TABLES.items()
         }
@@ -60,7 +58,7 @@ class ValidatedOrders:
         """Sort all orders anew. Open the source with ``verify`` to fail on a missing column."""
         checked = {order_type: with_broken_rules(source, order_type) for order_type in _TABLES}
         for order_type, orders in checked.items():
-            self._tables[order_type].replace(orders, regroup=False)
+            self._tables[order_type].replace(orders)
 
     def clean(self, order_type: str) -> DataFrame:
         return self._read(order_type, "clean").drop("rules")
@@ -70,11 +68,10 @@ class ValidatedOrders:
 
     def violations(self) -> DataFrame:
         """One row per quarantined order and rule that it breaks."""
-        broken = {
-            order_type: self.quarantined(order_type).selectExpr("id", "explode(rules) AS rule")
-            for order_type in _TABLES
-        }
-        return stack_tagged("order_type", **broken)
+        broken = {each: self.quarantined(each).select("id", "rules") for each in _TABLES}
+        return stack_tagged("order_type", **broken).selectExpr(
+            "order_type", "id", "explode(split(rules, ',')) AS rule"
+        )
 
     def _read(self, order_type: str, verdict: str) -> DataFrame:
         table = self._tables[order_type]

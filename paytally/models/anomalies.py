@@ -14,44 +14,58 @@ _SIGNALS = {
     "large_amounts": "abs(amount_sum) / greatest(orders_count, 1)",
     "slow_closing": "coalesce(avg_close_time, 0)",
 }
-_PEERS = ("order_type", "currency")
+_PEERS = ["order_type", "currency"]
 _BINS_PER_DOUBLING = 4
 
 
 def unusual_card_days(card_days: DataFrame, top: int = 1000) -> DataFrame:
-    """The ``top`` most surprising rows of the card table, ranked, each with its main reason.
+    """The ``top`` most surprising rows of the card table, ranked, each with its main reason."""
+    ranking = [F.desc("anomaly_score"), *CARDS.keys]
+    worst = score_card_days(card_days).orderBy(*ranking).limit(top)
+    return worst.select(F.row_number().over(Window.orderBy(*ranking)).alias("anomaly_rank"), "*")
+
+
+def score_card_days(card_days: DataFrame) -> DataFrame:
+    """Add an ``anomaly_score`` and its ``main_reason`` to every row of the card table.
 
     What is normal is learned per order type and currency, as a histogram of each signal. A value's
     surprise is the negative logarithm of the share of card days that reach it, and a day's score
     is the sum over its signals. See Li et al., "ECOD: Unsupervised Outlier Detection Using
     Empirical Cumulative Distribution Functions" (2022).
     """
-    bins = ", ".join(
-        f"('{name}' AS signal, int({_BINS_PER_DOUBLING} * log2(1 + greatest({value}, 0))) AS bin)"
+    bins = [
+        f"int({_BINS_PER_DOUBLING} * log2(1 + greatest({value}, 0))) AS {name}"
         for name, value in _SIGNALS.items()
+    ]
+    binned = materialize(card_days.selectExpr("*", *bins))
+    surprises = [f"{name}_surprise[{name}] AS {name}" for name in _SIGNALS]
+    reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in _SIGNALS)
+    return (
+        binned.join(broadcast_if_few(_surprise_tables(binned)), _PEERS)
+        .selectExpr(*CARDS.columns, *surprises)
+        .selectExpr(
+            *CARDS.columns,
+            f"{' + '.join(_SIGNALS)} AS anomaly_score",
+            f"CASE greatest({', '.join(_SIGNALS)}) {reasons} END AS main_reason",
+        )
     )
-    binned = materialize(card_days).withColumn("bins", F.expr(f"array({bins})"))
 
+
+def _surprise_tables(binned: DataFrame) -> DataFrame:
+    """Per group of peers and signal, a map from each of its few hundred bins to its surprise."""
     histogram = Window.partitionBy(*_PEERS, "signal")
     reaching = F.sum("count").over(histogram.orderBy(F.desc("bin")))
-    surprises = (
-        binned.selectExpr(*_PEERS, "inline(bins)")
+    tables = [
+        F.expr(
+            f"map_from_entries(collect_list((bin, surprise)) FILTER (WHERE signal = '{name}'))"
+        ).alias(f"{name}_surprise")
+        for name in _SIGNALS
+    ]
+    return (
+        binned.unpivot(_PEERS, list(_SIGNALS), "signal", "bin")
         .groupBy(*_PEERS, "signal", "bin")
         .count()
         .withColumn("surprise", F.ln(F.sum("count").over(histogram) / reaching))
         .groupBy(*_PEERS)
-        .agg(F.expr("map_from_entries(collect_list(((signal, bin), surprise))) AS surprises"))
-    )
-    ranking = [F.desc("anomaly_score"), *CARDS.keys]
-    return (
-        binned.join(broadcast_if_few(surprises), list(_PEERS))
-        .withColumn("parts", F.expr("transform(bins, b -> (surprises[b] AS surprise, b.signal))"))
-        .selectExpr(
-            *CARDS.columns,
-            "aggregate(parts.surprise, 0D, (score, part) -> score + part) AS anomaly_score",
-            "array_max(parts).signal AS main_reason",
-        )
-        .orderBy(*ranking)
-        .limit(top)
-        .select(F.row_number().over(Window.orderBy(*ranking)).alias("anomaly_rank"), "*")
+        .agg(*tables)
     )

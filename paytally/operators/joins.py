@@ -1,5 +1,7 @@
 """Joins whose broadcast side has a checked size and whose busy keys do not crowd one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ HOT_KEY_ROWS = 20_000
 # Only the heaviest hot keys are treated specially. Each of the others then holds less than a
 # ten-thousandth of the rows, and takes the ordinary path to the same result.
 HOT_KEY_LIMIT = 10_000
+# How often a key at the hot threshold is expected to appear in the sample that looks for it.
+_SAMPLE_HITS = 50
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -27,30 +31,64 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(counted) if counted.count() <= BROADCAST_ROWS else counted
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At most ``HOT_KEY_LIMIT`` values of ``keys`` that are hot, judging by a sample.
+
+    The sample only decides which path a key's rows take. All rows are processed either way.
+    """
+    fraction = min(1.0, _SAMPLE_HITS / HOT_KEY_ROWS)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return _heaviest(counts, "count", HOT_KEY_ROWS * fraction).drop("count")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFrame:
-    """Left-join a large ``lookup``, with one row per ``key``, to rows that are skewed on that key.
+    """Left-join an aggregate, with one row per ``key``, to rows that are skewed on that key.
 
-    Adaptive execution cannot split a skewed join whose other side is an aggregate, as lookups
-    usually are. So the lookup's ``weight`` column, a rough count of the rows with that key,
-    picks the hot keys, whose entries are broadcast. Rows served that way, and rows with a null key, need
-    nothing from the shuffle join and pass through it under a scattered stand-in key.
+    Adaptive execution cannot split a skewed join whose other side is an aggregate. So the lookup's
+    ``weight`` column, a rough count of the rows with that key, tells which keys are hot.
     """
-    entry = F.struct(*[name for name in lookup.columns if name != key])
-    hot = (
-        lookup.where(F.col(weight) >= HOT_KEY_ROWS)
-        .orderBy(F.desc(weight), key)
-        .limit(HOT_KEY_LIMIT)
-        .select(key, entry.alias("_hot"))
-    )
-    # Reading the weight on this side too lets both sides share one computation of the lookup.
-    others = lookup.where(F.col(weight) >= 0).select(F.col(key).alias("_key"), entry.alias("_other"))
+    # Reading the weight on both paths lets them share one computation of the lookup.
+    whole = lookup.where(f"{weight} >= 0")
+    return _join_around(rows, whole, _heaviest(lookup, weight, HOT_KEY_ROWS), key)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a stored table of any size, with one row per ``key``, to rows that may be skewed."""
+    if input_bytes(table) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, "left")
+    hot = table.join(F.broadcast(hot_keys(rows, [key])), key, "left_semi")
+    return _join_around(rows, table, hot, key)
+
 
-    pending = F.col("_hot").isNull() & F.col(key).isNotNull()
-    stand_in = F.xxhash64(*rows.columns).cast(rows.schema[key].dataType)
+def prune(rows: DataFrame, needed: Sequence[DataFrame]) -> DataFrame:
+    """Drop rows whose values are missing from any of the stored ``needed`` frames that are small.
+
+    For callers to whom surplus rows only mean more work. Applying a large frame would take a
+    shuffle, which costs what it saves.
+    """
+    for keys in needed:
+        if input_bytes(keys) <= BROADCAST_BYTES:
+            rows = rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+    return rows
+
+
+def _heaviest(rows: DataFrame, weight: str, threshold: float) -> DataFrame:
+    return rows.where(f"{weight} >= {threshold}").orderBy(F.desc(weight)).limit(HOT_KEY_LIMIT)
+
+
+def _join_around(rows: DataFrame, lookup: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """Serve the ``hot`` part of the lookup by broadcast and the rest by a shuffle join.
+
+    Rows that are served already, and rows with a null key, need nothing from the shuffle join.
+    They pass through it under a scattered stand-in key, and whatever that matches is ignored.
+    """
+    entry = f"struct({', '.join(name for name in lookup.columns if name != key)})"
+    pending = f"_hot IS NULL AND {key} IS NOT NULL"
+    stand_in = f"cast(xxhash64({', '.join(rows.columns)}) AS {dict(rows.dtypes)[key]})"
     return (
-        rows.join(F.broadcast(hot), key, "left")
-        .withColumn("_key", F.when(pending, F.col(key)).otherwise(stand_in))
-        .join(others, "_key", "left")
-        .withColumn("_entry", F.when(pending, F.col("_other")).otherwise(F.col("_hot")))
-        .select(*rows.columns, "_entry.*")
+        rows.join(F.broadcast(hot.selectExpr(key, f"{entry} AS _hot")), key, "left")
+        .selectExpr("*", f"if({pending}, {key}, {stand_in}) AS _key")
+        .join(lookup.selectExpr(f"{key} AS _key", f"{entry} AS _other"), "_key", "left")
+        .selectExpr(*rows.columns, f"if({pending}, _other, _hot) AS _entry")
+        .selectExpr("* EXCEPT (_entry)", "_entry.*")
     )

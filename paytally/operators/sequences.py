@@ -6,12 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paytally.operators import joins
+from paytally.operators.joins import hot_keys
 from paytally.session import materialize
 
-# How often a group at the hot threshold is expected to appear in the sample that looks for it.
-_SAMPLE_HITS = 50
-
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -31,15 +28,7 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Find and cut the hot groups. Materialize ``rows`` first if they are costly to compute."""
         group = F.struct(*keys).alias("_group")
-        fraction = min(1.0, _SAMPLE_HITS / joins.HOT_KEY_ROWS)
-        hot = materialize(
-            rows.sample(fraction, seed=0)
-            .groupBy(group)
-            .count()
-            .where(F.col("count") >= joins.HOT_KEY_ROWS * fraction)
-            .orderBy(F.desc("count"))
-            .limit(joins.HOT_KEY_LIMIT)
-        )
+        hot = materialize(hot_keys(rows, keys).select(group))
         if hot.isEmpty():
             return cls(tuple(keys), tuple(order), rows, None)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.functions.measures import with_measures
+from paytally.functions.measures import published
 from paytally.functions.parsing import (
     exact_date,
     read_amount,
@@ -33,33 +33,29 @@ _READERS = {
 }
 
 
-def _converted(dump: DataFrame) -> DataFrame:
-    """Add ``typed``, a struct of the converted values, and ``bad_columns``. Blanks are not bad."""
+def typed_rows(dump: DataFrame) -> DataFrame:
+    """Every row in ``TYPED_SCHEMA``. An unreadable value is null and named in ``bad_columns``.
+
+    Rows with such a value also have ``raw``, a struct of the row as it was read.
+    """
     typed = F.struct(*[read(F.trim(name)).alias(name) for name, read in _READERS.items()])
-    bad = [
-        F.expr(f"CASE WHEN trim({name}) <> '' AND typed.{name} IS NULL THEN '{name}' END")
+    bad = ", ".join(
+        f"if(trim({name}) <> '' AND typed.{name} IS NULL, '{name}', NULL)"
         for name in sorted(_READERS)
-    ]
+    )
+    columns = [f"typed.{n}" if n in _READERS else n for n in column_names(TYPED_SCHEMA)]
     # The generator keeps later filters from repeating the conversions.
-    converted = dump.withColumn("typed", F.explode(F.array(typed)))
-    return converted.withColumn("bad_columns", F.concat_ws(",", *bad))
-
-
-def typed_rows(dump: DataFrame) -> DataFrame:
-    """Every row in ``TYPED_SCHEMA``. An unreadable value is null and named in ``bad_columns``."""
-    names = column_names(TYPED_SCHEMA)
-    return _converted(dump).select(*[f"typed.{n}" if n in _READERS else n for n in names])
-
-
-def unreadable_rows(dump: DataFrame) -> DataFrame:
-    """The rows with an unreadable value, as they were read, with ``bad_columns``."""
-    return _converted(dump).where("bad_columns <> ''").drop("typed")
+    return (
+        dump.withColumn("typed", F.explode(F.array(typed)))
+        .selectExpr("*", f"concat_ws(',', {bad}) AS bad_columns")
+        .selectExpr(*columns, f"if(bad_columns = '', NULL, ({', '.join(dump.columns)})) AS raw")
+    )
 
 
 def archived_card_days(dump: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Unrounded payin rows of the card table. A row that was exported twice counts once."""
     totals = totals_per_card_day(typed_rows(dump.distinct()), "payin", rules)
-    return with_measures(totals).select(*CARDS.columns)
+    return totals.selectExpr(published(*CARDS.columns))
 
 
 def date_repairs(rows: DataFrame, column: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.extra import with_card
-from paytally.functions.measures import order_totals, with_measures
+from paytally.functions.measures import order_totals, published
 from paytally.functions.times import local_day
 from paytally.operators.frames import stack
 from paytally.periods import DayRange, Slice
@@ -44,7 +44,7 @@ def card_daily(
     source: PaymentSource, slices: Sequence[Slice], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Unrounded rows of the card table for the given slices."""
-    return with_measures(card_totals(source, slices, rules)).select(*CARDS.columns)
+    return card_totals(source, slices, rules).selectExpr(published(*CARDS.columns))
 
 
 def orders_per_instant(

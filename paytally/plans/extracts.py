@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paytally.functions.extra import ISSUER_FIELDS, with_card, with_issuer
 from paytally.functions.times import local_day, wall_clock
 from paytally.operators.frames import stack_tagged
+from paytally.operators.joins import look_up
 from paytally.periods import ALL_DAYS, DayRange
 from paytally.rules import DEFAULT_RULES, Rules
 from paytally.sources.payments import PaymentSource, created_within
@@ -63,13 +64,9 @@ def in_known_currency(orders: DataFrame, source: PaymentSource) -> DataFrame:
 
 
 def with_recipient(attempts: DataFrame, source: PaymentSource) -> DataFrame:
-    """Add ``pan``, the card that an attempt's order pays to; null if the order is unknown.
-
-    Both sides are large and reach the join straight from a shuffle, which is the shape in which
-    adaptive execution splits an order with very many attempts over several tasks.
-    """
+    """Add ``pan``, the card that an attempt's order pays to; null if the order is unknown."""
     recipients = source.payout_orders.selectExpr("id AS order_id", "recipient AS pan")
-    return attempts.join(recipients, "order_id", "left")
+    return look_up(attempts, recipients, "order_id")
 
 
 def payins_by_card(source: PaymentSource, rules: Rules, ranges: Sequence[DayRange]) -> DataFrame:

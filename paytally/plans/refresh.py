@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytally.functions.measures import round_measures
+from paytally.functions.measures import rounded
 from paytally.functions.times import by_granularity, lookback_start
 from paytally.operators.diff import compare, patch
 from paytally.periods import DayRange, Slice, join_slices
@@ -25,8 +25,10 @@ def rows_to_store(
 ) -> DataFrame:
     """The rounded rows of the summary or the card table for the given slices."""
     if layout == SUMMARY:
-        return round_measures(payment_summary(source, slices, rules, history))
-    return round_measures(card_daily(source, slices, rules))
+        rows = payment_summary(source, slices, rules, history)
+    else:
+        rows = card_daily(source, slices, rules)
+    return rows.selectExpr(rounded(*layout.columns))
 
 
 def zone_of(layout: Layout, rules: Rules) -> str:

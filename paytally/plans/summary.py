@@ -7,11 +7,11 @@ payers cannot be added up, so invoice totals keep the payer until the last step.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.clusters import cluster_label
-from paytally.functions.measures import added_totals, order_totals, with_measures
+from paytally.functions.measures import TOTALS, order_totals, published, sums
 from paytally.functions.times import (
     any_of,
     between_days,
@@ -56,18 +56,16 @@ def payment_summary(
         history: ``payer_id`` and ``orders_count``, if they are kept elsewhere. Without it they are
             counted from the invoices, which reads two columns of the whole history.
     """
+    slices = SUMMARY.checked(slices)
     parts = []
-    for order_type in sorted({part.order_type for part in SUMMARY.checked(slices)}):
-        wanted = [part for part in slices if part.order_type == order_type]
-        if order_type == "invoice":
-            totals = _invoice_totals(source, wanted, rules, history)
-        else:
-            totals = _payout_totals(source, wanted, rules)
-        parts.append(totals.withColumn("order_type", F.lit(order_type)))
+    if wanted := [part for part in slices if part.order_type == "invoice"]:
+        parts.append(_invoice_totals(source, wanted, rules, history))
+    if wanted := [part for part in slices if part.order_type == "payout"]:
+        parts.append(_payout_totals(source, wanted, rules))
     if not parts:
         return empty_frame(source.spark, SUMMARY.schema)
     rows = stack(parts).withColumn("date_end", by_granularity(period_end, "date_start"))
-    return with_measures(rows).select(*SUMMARY.columns)
+    return rows.selectExpr(published(*SUMMARY.columns))
 
 
 def payer_totals(
@@ -79,10 +77,10 @@ def payer_totals(
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Totals of the reported invoices per ``period``, dimensions and payer, with the cluster."""
-    invoices = reported_invoices(source, rules, ranges, rules.zone)
+    invoices = described(reported_invoices(source, rules, ranges, rules.zone), source)
     totals = (
-        _with_dimensions(invoices.withColumnRenamed("id", "order_id"), source, granularity, rules)
-        .groupBy("period", *dimensions, "payer_id")
+        invoices.withColumnRenamed("id", "order_id")
+        .groupBy("payer_id", *_group(granularity, dimensions, rules))
         .agg(*order_totals(INVOICE_SUCCESS))
     )
     if history is None:
@@ -91,67 +89,76 @@ def payer_totals(
             created_within(source.invoices, [rules.history, *ranges], rules.zone)
             .where("payer_id IS NOT NULL")
             .groupBy("payer_id")
-            .agg(F.count_if(in_history(rules)).alias("history"), F.count("*").alias("weight"))
+            .agg(F.count_if(in_history(rules)).alias("history"), F.expr("count(*) AS weight"))
         )
     else:
         payers = history.selectExpr("payer_id", "orders_count AS history", "orders_count AS weight")
-    return (
-        attach(totals, payers, "payer_id", "weight")
-        .withColumn("cluster", cluster_label("history"))
-        .drop("history", "weight")
-    )
+    clustered = attach(totals, payers, "payer_id", "weight")
+    return clustered.withColumn("cluster", cluster_label("history")).drop("history", "weight")
 
 
 def _invoice_totals(
     source: PaymentSource, slices: list[Slice], rules: Rules, history: DataFrame | None
 ) -> DataFrame:
-    grain = _finest_needed(slices)
     ranges = [part.days for part in slices]
-    totals = payer_totals(source, grain, ranges, rules=rules, history=history)
-    # At their own grain the totals hold a payer once per group, which spares a shuffle.
-    count = F.count if all(part.granularity == grain for part in slices) else F.count_distinct
-    return _roll_up(totals, slices, grain, count("payer_id"))
+    starts = _period_starts(slices)
+    if len(starts) == 1:
+        totals = payer_totals(source, slices[0].granularity, ranges, rules=rules, history=history)
+        return _add_up(_labelled(totals, slices[0].granularity), "invoice", "count(payer_id)")
+
+    # A payer is counted on the first of their days in a period, which makes payers additive.
+    payer = Window.partitionBy("payer_id", *ORDER_DIMENSIONS).orderBy("period")
+    earlier = payer.rowsBetween(Window.unboundedPreceding, -1)
+    days = payer_totals(source, "D", ranges, rules=rules, history=history).withColumns(
+        {f"seen_{each}": F.max(start).over(earlier) for each, start in starts.items()}
+    )
+    seen = " ".join(f"WHEN '{each}' THEN seen_{each}" for each in starts)
+    new_payer = f"if(date_start <=> CASE granularity {seen} END, NULL, payer_id)"
+    return _add_up(_copied_to_periods(days, starts), "invoice", f"count({new_payer})")
 
 
 def _payout_totals(source: PaymentSource, slices: list[Slice], rules: Rules) -> DataFrame:
-    grain = _finest_needed(slices)
+    starts = _period_starts(slices)
+    grain = slices[0].granularity if len(starts) == 1 else "D"
     attempts = reported_payouts(source, rules, [part.days for part in slices], rules.zone)
     totals = (
-        _with_dimensions(attempts, source, grain, rules)
-        .groupBy("period", *ORDER_DIMENSIONS)
-        .agg(*order_totals(PAYOUT_SUCCESS), F.lit(UNKNOWN).alias("cluster"))
+        described(attempts, source)
+        .groupBy(*_group(grain, ORDER_DIMENSIONS, rules))
+        .agg(*order_totals(PAYOUT_SUCCESS), F.expr(f"'{UNKNOWN}' AS cluster"))
     )
-    return _roll_up(totals, slices, grain, F.lit(0).cast("bigint"))
+    periods = _labelled(totals, grain) if len(starts) == 1 else _copied_to_periods(totals, starts)
+    return _add_up(periods, "payout", user_count="0L")
 
 
-def _finest_needed(slices: list[Slice]) -> str:
-    granularities = {part.granularity for part in slices}
-    return granularities.pop() if len(granularities) == 1 else "D"
+def _group(granularity: str, dimensions: Sequence[str], rules: Rules) -> list[Column]:
+    period = period_start(local_day("created_at", rules.zone), granularity).alias("period")
+    return [period, *[F.expr(f"coalesce({name}, '{UNKNOWN}') AS {name}") for name in dimensions]]
 
 
-def _with_dimensions(
-    orders: DataFrame, source: PaymentSource, granularity: str, rules: Rules
-) -> DataFrame:
-    period = period_start(local_day("created_at", rules.zone), granularity)
-    return described(orders, source).fillna(UNKNOWN, ORDER_DIMENSIONS).withColumn("period", period)
+def _period_starts(slices: list[Slice]) -> dict[str, Column]:
+    """Per granularity, the start of the period that a day counts towards; null if not asked for."""
 
+    def start(granularity: str) -> Column:
+        ranges = join_ranges(part.days for part in slices if part.granularity == granularity)
+        wanted = any_of(between_days("period", days) for days in ranges)
+        return F.when(wanted, period_start("period", granularity))
 
-def _roll_up(totals: DataFrame, slices: list[Slice], grain: str, user_count: Column) -> DataFrame:
-    granularities = sorted({part.granularity for part in slices})
-    if granularities == [grain]:
-        labelled = totals.withColumns({"granularity": F.lit(grain), "date_start": F.col("period")})
-    else:
-        wanted = [F.when(_is_wanted(slices, each), each) for each in granularities]
-        labelled = (
-            totals.withColumn("granularity", F.explode(F.array(*wanted)))
-            .where("granularity IS NOT NULL")
-            .withColumn("date_start", by_granularity(period_start, "period"))
-        )
-    return labelled.groupBy("granularity", "date_start", *DIMENSIONS).agg(
-        *added_totals(), user_count.alias("user_count")
-    )
+    return {each: start(each) for each in sorted({part.granularity for part in slices})}
 
 
-def _is_wanted(slices: list[Slice], granularity: str) -> Column:
-    ranges = join_ranges(part.days for part in slices if part.granularity == granularity)
-    return any_of(between_days("period", days) for days in ranges)
+def _labelled(totals: DataFrame, granularity: str) -> DataFrame:
+    return totals.selectExpr("*", f"'{granularity}' AS granularity", "period AS date_start")
+
+
+def _copied_to_periods(days: DataFrame, starts: dict[str, Column]) -> DataFrame:
+    labels = [value for each, start in starts.items() for value in (F.lit(each), start)]
+    periods = F.stack(F.lit(len(starts)), *labels).alias("granularity", "date_start")
+    return days.select("*", periods).where("date_start IS NOT NULL")
+
+
+def _add_up(totals: DataFrame, order_type: str, user_count: str) -> DataFrame:
+    return totals.groupBy("granularity", "date_start", *DIMENSIONS).agg(
+        *sums(*TOTALS),
+        F.expr(f"{user_count} AS user_count"),
+        F.expr(f"'{order_type}' AS order_type"),
+    )

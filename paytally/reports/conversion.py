@@ -1,9 +1,9 @@
 """Where invoices succeed and where they fail."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytally.functions.measures import has_status, total
+from paytally.functions.measures import has_status, published, sums, total
 from paytally.functions.times import local_day, period_start
 from paytally.operators.sessions import merge_sessions
 from paytally.periods import ALL_DAYS
@@ -12,7 +12,9 @@ from paytally.plans.summary import payer_totals
 from paytally.rules import DEFAULT_RULES, INVOICE_SUCCESS, UNKNOWN, Rules
 from paytally.sources.payments import PaymentSource
 
-_CUBE_AXES = ("client_name", "engine", "payment_system", "cluster")
+_ORDER_AXES = ("client_name", "engine", "payment_system")
+_CUBE_AXES = (*_ORDER_AXES, "cluster")
+_CUBE_TOTALS = ("orders_count", "success_orders_count", "amount_high", "amount_low")
 
 
 def monthly_cube(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -20,28 +22,27 @@ def monthly_cube(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFra
 
     Subtotals run over client, engine, payment system and cluster; a null marks an axis that is
     summed over. A plain cube with a distinct count would shuffle sixteen copies of every payer.
-    Here a payer's few rows per month are brought together first, so the copies are made and
-    deduplicated inside one task and only the subtotals are shuffled.
+    Here each subtotal credits a payer to just one of the finest cells that it spans. That makes
+    payers additive, so only the cells are copied.
     """
-    payer_month = ("date_start", "currency", "payer_id")
-    totals = (
-        payer_totals(source, "M", [ALL_DAYS], ("currency", *_CUBE_AXES[:-1]), rules)
-        .withColumnRenamed("period", "date_start")
-        .repartition(*payer_month)
+    totals = payer_totals(source, "M", [ALL_DAYS], ("currency", *_ORDER_AXES), rules)
+    credits = _payer_credits()
+    payers = ", ".join(f"count(if({name}, payer_id, NULL))" for name in sorted(credits))
+    cells = (
+        totals.withColumns(credits)
+        .groupBy(F.col("period").alias("date_start"), "currency", *_CUBE_AXES)
+        .agg(*sums(*_CUBE_TOTALS), F.expr(f"array({payers}) AS payers"))
     )
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(_CUBE_AXES) - 1)))
-    masked = {
-        axis: F.expr(f"if(bit_get(subset, {bit}) = 1, {axis}, NULL)")
+    kept_axes = [
+        F.expr(f"if(bit_get(subset, {bit}) = 1, {axis}, NULL) AS {axis}")
         for bit, axis in enumerate(_CUBE_AXES)
-    }
-    sums = [F.sum(n).alias(n) for n in ("orders_count", "success_orders_count", "amount_total")]
+    ]
+    # A payer has only one cluster, so the credits are the same with and without that axis.
+    user_count = F.expr(f"sum(payers[subset % {len(credits)}]) AS user_count")
     return (
-        totals.withColumn("subset", subsets)
-        .withColumns(masked)
-        .groupBy(*payer_month, *_CUBE_AXES)
-        .agg(*sums)
-        .groupBy("date_start", "currency", *_CUBE_AXES)
-        .agg(*sums, F.count("payer_id").alias("user_count"))
+        cells.selectExpr("*", f"explode(sequence(0, {2 ** len(_CUBE_AXES) - 1})) AS subset")
+        .groupBy("date_start", "currency", *kept_axes)
+        .agg(*sums(*_CUBE_TOTALS), user_count)
         .selectExpr(
             "date_start",
             "currency",
@@ -50,11 +51,29 @@ def monthly_cube(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFra
             "success_orders_count",
             "success_orders_count / orders_count AS success_rate",
             "user_count",
-            "double(amount_total) AS amount_sum",
+            *published("amount_sum"),
         )
     )
 
 
+def _payer_credits() -> dict[str, Column]:
+    """Per subset of the order axes, named by its bits, a flag on one row per payer and subtotal.
+
+    Every subset of three axes begins one of their rotations, so three sorts serve them all.
+    """
+    credits = {}
+    for turn in range(len(_ORDER_AXES)):
+        axes = _ORDER_AXES[turn:] + _ORDER_AXES[:turn]
+        payer = Window.partitionBy("payer_id", "period", "currency").orderBy(*axes)
+        subset, starts_subtotal = 0, F.lag(axes[0]).over(payer).isNull()
+        credits.setdefault("credit_0", starts_subtotal)
+        for axis in axes[:-1]:
+            subset |= 1 << _ORDER_AXES.index(axis)
+            starts_subtotal |= F.lag(axis).over(payer) != F.col(axis)
+            credits[f"credit_{subset}"] = starts_subtotal
+    return credits | {f"credit_{len(credits)}": F.lit(True)}
+
+
 def most_rejecting_banks(
     source: PaymentSource, top: int = 5, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions.extra import with_known_card
 from paytally.functions.measures import has_status
-from paytally.functions.times import seconds, seconds_between
+from paytally.functions.times import seconds_between
 from paytally.operators.frames import stack
 from paytally.operators.sequences import OrderedGroups
 from paytally.rules import INVOICE_SUCCESS
@@ -97,13 +97,16 @@ def payouts_after_payins(events: DataFrame, within_seconds: int = 3600) -> DataF
 
     ``events`` has ``pan``, ``created_at``, ``id`` and ``is_payout``, none of them null.
     """
-    payins, payouts = events.where("NOT is_payout"), events.where("is_payout")
-    expired = payins.withColumn("created_at", F.col("created_at") + seconds(within_seconds))
     # At one instant payins arrive, then payouts look, then payins expire: both ends count.
-    timeline = stack(
-        rows.withColumns({"turn": F.lit(turn), "step": F.lit(step)})
-        for turn, (rows, step) in enumerate([(payins, 1), (payouts, 0), (expired, -1)])
-    )
+    timeline = events.selectExpr(
+        "pan",
+        "id",
+        "is_payout",
+        f"""stack(2,
+            created_at,                                        int(is_payout), int(NOT is_payout),
+            created_at + INTERVAL {within_seconds:d} SECONDS,  2,              -1
+        ) AS (created_at, turn, step)""",
+    ).where("NOT (is_payout AND turn = 2)")
     return (
         OrderedGroups.of(timeline, ["pan"], ["created_at", "turn", "id"])
         .with_running_sums(payins=F.col("step"))

@@ -55,7 +55,7 @@ def cluster_transitions(monthly_counts: DataFrame) -> DataFrame:
         monthly_counts.withColumn("so_far", so_far)
         .groupBy(
             "month",
-            cluster_label(F.expr("so_far - orders_count")).alias("from_cluster"),
+            cluster_label("so_far - orders_count").alias("from_cluster"),
             cluster_label("so_far").alias("to_cluster"),
         )
         .agg(F.count("*").alias("payers"), F.sum("orders_count").alias("orders_count"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytally.functions.measures import has_status, total
+from paytally.functions.measures import EXACT_SUCCESS_AMOUNT, has_status, total
 from paytally.functions.times import local_day, seconds_between
 from paytally.operators.frames import stack_tagged
 from paytally.plans.cards import card_totals
@@ -56,6 +56,7 @@ def card_flow(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
     # A card has at most two rows a day by now, so one shuffle by card also serves the day count.
     flows = (
         card_totals(source, CARDS.slices(), rules)
+        .selectExpr(*CARDS.keys, "orders_count", f"{EXACT_SUCCESS_AMOUNT} AS success_total")
         .repartition("pan", "currency")
         .groupBy("pan", "currency")
         .agg(

@@ -1,22 +1,26 @@
 """Tables that take a stream's upserts and increments."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from paytally.operators.joins import broadcast_if_few
+from paytally.operators.joins import prune
 from paytally.stores.versioned import Piece, VersionedTable
 
 MAX_PIECES = 16
 
 
 class Arrival(NamedTuple):
-    """The rows of one merge, folded among themselves, and the partitions that they went to."""
+    """The rows of one batch, folded among themselves, and the pieces that hold them."""
 
     rows: DataFrame
-    partitions: list[str]
+    pieces: list[Piece]
+
+    @property
+    def partitions(self) -> list[str]:
+        return [piece.partition for piece in self.pieces]
 
 
 class MergedTable:
@@ -35,39 +39,49 @@ class MergedTable:
         self._fold = fold
 
     def read(
-        self, partitions: Iterable[str] | None = None, matching: DataFrame | None = None
+        self, partitions: Iterable[str] | None = None, needed: Sequence[DataFrame] = ()
     ) -> DataFrame:
-        """The folded rows, optionally only of some partitions and of the keys in ``matching``."""
+        """The folded rows of the given partitions, by default of all.
+
+        Args:
+            needed: Values of key columns. Rows that lack them are left out where that is cheap.
+        """
         version = self.table.version()
         pieces = version.pieces if partitions is None else version.pieces_of(partitions)
-        wanted = None if matching is None else broadcast_if_few(matching.distinct())
-
-        def rows_of(chosen: list[Piece]) -> DataFrame:
-            rows = self.table.read(chosen)
-            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
-
         pending = _in_partitions_above(1, pieces)
-        settled = rows_of(sorted(set(pieces) - set(pending)))
-        return settled.unionByName(self._fold(rows_of(pending))) if pending else settled
+        settled = prune(self.table.read(sorted(set(pieces) - set(pending))), needed)
+        if not pending:
+            return settled
+        return settled.unionByName(self._fold(prune(self.table.read(pending), needed)))
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> Arrival:
-        """Merge rows in.
+        """Stage rows and publish them.
 
         Pass the stream's ``batch_id`` if merging the same rows twice would count them twice. It is
         published together with them, so a batch that is replayed after a stop is recognized.
         """
-        base = self.table.version()
-        if batch_id is not None and batch_id == base.notes.get("batch_id"):
-            arrived = [Piece(*piece) for piece in base.notes["arrived"]]
-        else:
-            arrived = self.table.stage(self._fold(rows))
-            neighbours = base.pieces_of(piece.partition for piece in arrived)
-            crowded = _in_partitions_above(MAX_PIECES, neighbours + arrived)
-            folded = self.table.stage(self._fold(self.table.read(crowded))) if crowded else []
-            self.table.publish(base, arrived + folded, crowded, batch_id=batch_id, arrived=arrived)
-        return Arrival(self.table.read(arrived), [piece.partition for piece in arrived])
-
-
-def _in_partitions_above(count: int, pieces: Iterable[Piece]) -> list[Piece]:
+        notes = self.table.version().notes
+        if batch_id is not None and batch_id == notes.get("batch_id"):
+            return self._arrival([Piece(*piece) for piece in notes["arrived"]])
+        arrival = self.stage(rows)
+        self.publish(arrival, batch_id)
+        return arrival
+
+    def stage(self, rows: DataFrame) -> Arrival:
+        """Fold and write a batch without making it part of the table yet."""
+        return self._arrival(self.table.stage(self._fold(rows)))
+
+    def publish(self, arrival: Arrival, batch_id: int | None = None) -> None:
+        """Make a staged batch part of the table."""
+        base, arrived = self.table.version(), arrival.pieces
+        crowded = _in_partitions_above(MAX_PIECES, base.pieces_of(arrival.partitions) + arrived)
+        folded = self.table.stage(self._fold(self.table.read(crowded))) if crowded else []
+        self.table.publish(base, arrived + folded, crowded, batch_id=batch_id, arrived=arrived)
+
+    def _arrival(self, pieces: list[Piece]) -> Arrival:
+        return Arrival(self.table.read(pieces), pieces)
+
+
+def _in_partitions_above(count: int, pieces: Sequence[Piece]) -> list[Piece]:
     counts = Counter(piece.partition for piece in pieces)
     return [piece for piece in pieces if counts[piece.partition] > count]

@@ -45,8 +45,8 @@ class ParquetStore:
         self, spark: SparkSession, path: str, layout: Layout, sizing: Sizing = DEFAULT_SIZING
     ):
         self.layout = layout
-        partition = F.concat_ws("_", *layout.series, sizing.by_date(layout.start))
-        self.table = VersionedTable(spark, path, layout.schema, partition, [layout.start])
+        partitioning = sizing.by_date(layout.start, within=layout.series)
+        self.table = VersionedTable(spark, path, layout.schema, partitioning, [layout.start])
 
     def read(self, slices: Sequence[Slice] | None = None) -> DataFrame:
         if slices is None:
@@ -79,7 +79,7 @@ class ParquetStore:
         straddling = touched - self._matching(base, cleared, DayRange.covers)
         if straddling:
             rest = self.table.read(straddling).where(~self.layout.inside(cleared))
-            fresh = fresh + self.table.stage(rest)
+            fresh = fresh + self.table.stage(rest, gathered=True)
         if fresh or touched:
             self.table.publish(base, add=fresh, remove=touched)
 

@@ -2,18 +2,34 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from paytally.operators.frames import input_bytes
 from paytally.periods import DayRange, require_choice
 
 # A date partition is named by this many leading characters of the ISO date.
-_NAME_LENGTHS = {"day": 10, "month": 7, "year": 4}
+DATE_SPANS = {"day": 10, "month": 7, "year": 4}
 
 # Ids are handed out in order, so recent orders, which change most, share a few runs of ids.
-_IDS_PER_RUN = 1 << 24
+_IDS_PER_RUN = 1 << 20
+
+
+class Partitioning(NamedTuple):
+    """How the rows of a table are divided.
+
+    Attributes:
+        name: SQL that names a row's partition in letters, digits, ``-`` and ``_``.
+        gather: Whether partitions are so many that a write must first shuffle each one's rows
+            together, or else every task would leave a small file in each.
+    """
+
+    name: str = "'all'"
+    gather: bool = False
+
+
+UNPARTITIONED = Partitioning()
 
 
 @dataclass(frozen=True)
@@ -29,24 +45,33 @@ class Sizing:
     buckets: int = 1024
 
     def __post_init__(self) -> None:
-        require_choice("date partition", self.dates, tuple(_NAME_LENGTHS))
+        require_choice("date partition", self.dates, tuple(DATE_SPANS))
 
     @classmethod
     def suiting(cls, orders: DataFrame) -> "Sizing":
         """A sizing for tables derived from ``orders``, judged by the size of their files."""
         size = input_bytes(orders)
-        if size < 64 << 20:
+        if size < 16 << 20:
             return cls("year", 1)
-        return cls("month", 32) if size < 32 << 30 else cls()
+        if size < 1 << 30:
+            return cls("month", 1)
+        return cls("month", 64) if size < 64 << 30 else cls()
+
+    def by_date(self, moment: str, within: tuple[str, ...] = ()) -> Partitioning:
+        """Partitions named by the values of the ``within`` columns and then the date."""
+        parts = ", ".join([*within, f"left(string(date({moment})), {DATE_SPANS[self.dates]})"])
+        return Partitioning(f"concat_ws('_', {parts})", gather=self.dates != "year")
 
-    def by_date(self, moment: str) -> Column:
-        return F.substring(F.col(moment).cast("date").cast("string"), 1, _NAME_LENGTHS[self.dates])
+    def by_hash(self, key: str) -> Partitioning:
+        return self._buckets_of(f"xxhash64({key})")
 
-    def by_hash(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets))
+    def by_id_run(self, key: str = "id") -> Partitioning:
+        return self._buckets_of(f"{key} div {_IDS_PER_RUN}")
 
-    def by_id_run(self, key: str = "id") -> Column:
-        return F.expr(f"pmod({key} div {_IDS_PER_RUN}, {self.buckets:d})")
+    def _buckets_of(self, number: str) -> Partitioning:
+        if self.buckets == 1:
+            return UNPARTITIONED
+        return Partitioning(f"pmod({number}, {self.buckets:d})", gather=True)
 
 
 DEFAULT_SIZING = Sizing()
@@ -54,8 +79,8 @@ DEFAULT_SIZING = Sizing()
 
 def partition_days(name: str) -> DayRange:
     """The days that belong to a date partition."""
-    if len(name) == _NAME_LENGTHS["year"]:
+    if len(name) == DATE_SPANS["year"]:
         return DayRange(date(int(name), 1, 1), date(int(name), 12, 31))
-    if len(name) == _NAME_LENGTHS["month"]:
+    if len(name) == DATE_SPANS["month"]:
         return DayRange.period(date.fromisoformat(f"{name}-01"), "M")
     return DayRange.period(date.fromisoformat(name), "D")

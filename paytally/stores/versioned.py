@@ -1,7 +1,7 @@
 """Write-then-publish for Parquet folders.
 
 Overwriting partitions in place is not atomic, and a stop in the middle can lose rows that a patch
-or a merge cannot compute again. So rows are always written to a new folder, and one small file
+or a merge cannot compute again. So Spark always writes rows to a new folder, and one small file
 then says which folders make up the table::
 
     <table>/data/<write id>/part=<partition>/*.parquet
@@ -14,16 +14,15 @@ was opened on. Nothing is ever deleted; ``superseded`` lists what a retention po
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators.frames import empty_frame
 from paytally.sources.files import Folder
 from paytally.sources.schemas import column_names
-from paytally.stores.sizing import Sizing
+from paytally.stores.sizing import UNPARTITIONED, Partitioning
 
 
 class Piece(NamedTuple):
@@ -51,10 +50,8 @@ class VersionedTable:
 
     Args:
         schema: DDL of the stored columns.
-        partition: Expression that names a row's partition in letters, digits, ``-`` and ``_``.
-        sort_by: Columns to sort each file by, which lets readers skip parts of it.
-        sizing: The sizing behind ``partition``, for a table that could not find its rows again
-            under another one. Opening the table with another one is then an error.
+        partitioning: Only writers need it, and all of them must use the same.
+        sort_by: Columns to sort gathered partitions by, which lets readers skip parts of a file.
     """
 
     def __init__(
@@ -62,28 +59,28 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        partition: Column | None = None,
+        partitioning: Partitioning = UNPARTITIONED,
         sort_by: Sequence[str] = (),
-        sizing: Sizing | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partition = partition
+        self._partitioning = partitioning
         self._sort_by = sort_by
-        self._sizing = sizing and asdict(sizing)
         self._versions = Folder(spark, f"{path}/versions")
+        self._latest = Version()
 
     def version(self) -> Version:
         """The latest version; an empty one if the table does not exist yet."""
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        if not names:
-            return Version()
-        content = json.loads(self._versions.read_text(names[-1]))
-        if content["sizing"] != self._sizing:
-            raise ValueError(f"{self.path} has the sizing {content['sizing']}, not {self._sizing}")
-        pieces = tuple(Piece(*piece) for piece in content["pieces"])
-        return Version(int(names[-1].removesuffix(".json")), pieces, content["notes"])
+        # The folder of a long-running stream is listed once; after that, newer files are probed.
+        number = self._latest.number or self._highest_listed()
+        while self._versions.has(_file_name(number + 1)):
+            number += 1
+        if number != self._latest.number:
+            content = json.loads(self._versions.read_text(_file_name(number)))
+            pieces = tuple(Piece(*piece) for piece in content["pieces"])
+            self._latest = Version(number, pieces, content["notes"])
+        return self._latest
 
     def read(self, pieces: Iterable[Piece] | None = None) -> DataFrame:
         """The rows of the given pieces, by default those of the latest version."""
@@ -92,15 +89,14 @@ class VersionedTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def stage(self, rows: DataFrame, regroup: bool = True) -> list[Piece]:
+    def stage(self, rows: DataFrame, gathered: bool = False) -> list[Piece]:
         """Write rows to new pieces, which no reader sees until they are published.
 
-        ``regroup`` gathers each partition into well-sized files, and splits large partitions over
-        several tasks. Rows that are laid out well already can skip that shuffle.
+        Gathering makes well-sized files and splits a large partition over several tasks. Rows that
+        come straight from this table are ``gathered`` already and can skip that shuffle.
         """
-        partition = F.lit("all") if self._partition is None else self._partition
-        placed = rows.select(*column_names(self.schema), partition.alias("part"))
-        if regroup and self._partition is not None:
+        placed = rows.selectExpr(*column_names(self.schema), f"{self._partitioning.name} AS part")
+        if self._partitioning.gather and not gathered:
             placed = placed.hint("rebalance", "part").sortWithinPartitions("part", *self._sort_by)
         write_id = uuid.uuid4().hex
         placed.write.partitionBy("part").parquet(f"{self.path}/data/{write_id}")
@@ -110,17 +106,24 @@ class VersionedTable:
         self, base: Version, add: Iterable[Piece] = (), remove: Iterable[Piece] = (), **notes: Any
     ) -> None:
         """Create the version after ``base``. Fails if another writer has done so meanwhile."""
-        pieces = sorted({*base.pieces, *add} - set(remove))
-        content = json.dumps({"sizing": self._sizing, "pieces": pieces, "notes": base.notes | notes})
-        self._versions.create_text(f"{base.number + 1:012d}.json", content)
-
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[str] | None = None, regroup: bool = True
-    ) -> None:
+        notes = {"partitioned_by": self._partitioning.name} | base.notes | notes
+        if notes["partitioned_by"] != self._partitioning.name:
+            raise ValueError(
+                f"{self.path} is partitioned by {notes['partitioned_by']}; "
+                "open it with the sizing that it was created with"
+            )
+        content = {"pieces": sorted({*base.pieces, *add} - set(remove)), "notes": notes}
+        self._versions.create_text(_file_name(base.number + 1), json.dumps(content))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add all of ``rows`` or none."""
+        self.publish(self.version(), self.stage(rows))
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Make ``rows`` the content of the given partitions, by default of the whole table."""
         base = self.version()
         replaced = base.pieces if partitions is None else base.pieces_of(partitions)
-        self.publish(base, self.stage(rows, regroup), replaced)
+        self.publish(base, self.stage(rows), replaced)
 
     def superseded(self) -> list[str]:
         """Folders outside the latest version, including any that a running job is still writing."""
@@ -129,9 +132,17 @@ class VersionedTable:
         written = [piece for write_id in writes for piece in self._written(write_id)]
         return [self._folder(piece) for piece in written if piece not in live]
 
+    def _highest_listed(self) -> int:
+        names = [name.removesuffix(".json") for name in self._versions.names()]
+        return max((int(name) for name in names if name.isdecimal()), default=0)
+
     def _written(self, write_id: str) -> list[Piece]:
         names = Folder(self.spark, f"{self.path}/data/{write_id}").names()
         return [Piece(n.removeprefix("part="), write_id) for n in names if n.startswith("part=")]
 
     def _folder(self, piece: Piece) -> str:
         return f"{self.path}/data/{piece.write_id}/part={piece.partition}"
+
+
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paytally.functions.extra import with_known_card
-from paytally.functions.measures import has_status
+from paytally.functions.measures import has_status, sums
 from paytally.functions.times import epoch_seconds
 from paytally.operators.changelog import latest_per_key
+from paytally.operators.frames import stack
 from paytally.plans.extracts import reported_invoices, with_recipient
 from paytally.reports.fraud import paid_by_card, payouts_after_payins
 from paytally.rules import DEFAULT_RULES, INVOICE_SUCCESS, Rules
+from paytally.session import materialize
 from paytally.sources.payments import PaymentSource
 from paytally.stores.merged import MergedTable
 from paytally.stores.sizing import DEFAULT_SIZING, Sizing, partition_days
@@ -46,10 +48,12 @@ class BurstAlerts:
 
         def table(name: str) -> VersionedTable:
             days = sizing.by_date("window_start")
-            return VersionedTable(source.spark, f"{path}/{name}", self.SCHEMA, days, sizing=sizing)
+            return VersionedTable(source.spark, f"{path}/{name}", self.SCHEMA, days)
 
-        sums = [F.sum(name).alias(name) for name in ("orders_count", "reject_count")]
-        self._counts = MergedTable(table("counts"), lambda rows: rows.groupBy(*self.KEYS).agg(*sums))
+        def add_up(counts: DataFrame) -> DataFrame:
+            return counts.groupBy(*self.KEYS).agg(*sums("orders_count", "reject_count"))
+
+        self._counts = MergedTable(table("counts"), add_up)
         highest = partial(latest_per_key, keys=self.KEYS, version="orders_count")
         self._alerts = MergedTable(table("table"), highest)
 
@@ -68,7 +72,7 @@ class BurstAlerts:
 
     def _count(self, orders: DataFrame, batch_id: int) -> None:
         arrival = self._counts.merge(orders, batch_id)
-        totals = self._counts.read(arrival.partitions, matching=arrival.rows.select(*self.KEYS))
+        totals = self._counts.read(arrival.partitions, needed=[arrival.rows.select(*self.KEYS)])
         self._alerts.merge(totals.where(F.col("orders_count") >= self._fewest))
 
 
@@ -86,7 +90,7 @@ class PayinPayoutMatches:
     def __init__(self, source: PaymentSource, path: str, sizing: Sizing = DEFAULT_SIZING):
         self._source = source
         self._path = path
-        table = partial(VersionedTable, source.spark, sizing=sizing)
+        table = partial(VersionedTable, source.spark)
         events = table(f"{path}/events", self.EVENTS, sizing.by_date("created_at"), ["hour"])
         self._events = MergedTable(events, lambda rows: rows)
         matches = table(f"{path}/table", self.SCHEMA, sizing.by_id_run("attempt_id"))
@@ -96,24 +100,24 @@ class PayinPayoutMatches:
         self._matches = MergedTable(matches, fullest)
 
     def follow(self, invoices: DataFrame, attempts: DataFrame) -> DataStreamWriter:
-        event = ("pan", "created_at", "id")
-        payins = paid_by_card(invoices).selectExpr(*event, "false AS is_payout")
-        payouts = (
-            with_recipient(attempts, self._source)
-            .where("pan <> '' AND created_at IS NOT NULL")
-            .selectExpr(*event, "true AS is_payout")
-        )
+        payins = paid_by_card(invoices).selectExpr("id", "created_at", "pan", "false AS is_payout")
+        payouts = attempts.selectExpr("id", "created_at", "order_id", "true AS is_payout")
+        orders = stack([payins, payouts]).where("created_at IS NOT NULL")
         hour = F.floor(epoch_seconds("created_at") / _HOUR)
-        return each_batch(payins.union(payouts).withColumn("hour", hour), self._match, self._path)
+        return each_batch(orders.withColumn("hour", hour), self._match, self._path)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
-    def _match(self, events: DataFrame, batch_id: int) -> None:
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        orders = materialize(batch)
+        payouts = with_recipient(orders.where("is_payout").drop("pan"), self._source)
+        events = stack([orders.where("NOT is_payout"), payouts]).where("pan <> ''")
         arrival = self._events.merge(events, batch_id)
 
         nearby = [partition_days(name).padded(1) for name in arrival.partitions]
         stored = {piece.partition for piece in self._events.table.version().pieces}
         partitions = [name for name in stored if any(map(partition_days(name).overlaps, nearby))]
-        hours = arrival.rows.selectExpr("pan", "explode(sequence(hour - 1, hour + 1)) AS hour")
-        self._matches.merge(payouts_after_payins(self._events.read(partitions, hours), _HOUR))
+        hours = arrival.rows.selectExpr("explode(array(hour - 1, hour, hour + 1)) AS hour")
+        around = self._events.read(partitions, needed=[hours, arrival.rows.select("pan")])
+        self._matches.merge(payouts_after_payins(around, _HOUR))

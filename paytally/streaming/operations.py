@@ -31,9 +31,9 @@ class EngineHealth:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        months = Sizing(dates="month").by_date("window_start")
+        years = Sizing(dates="year").by_date("window_start")
         self._windows = MergedTable(
-            VersionedTable(spark, f"{path}/table", self.SCHEMA, months),
+            VersionedTable(spark, f"{path}/table", self.SCHEMA, years),
             partial(latest_per_key, keys=["engine_id", "window_start"], version="orders_count"),
         )
 
@@ -76,7 +76,7 @@ class StuckInvoices:
         self._path = path
         self._patience_seconds = patience_seconds
         spark = snapshot.sparkSession
-        by_id = partial(VersionedTable, spark, partition=sizing.by_id_run(), sizing=sizing)
+        by_id = partial(VersionedTable, spark, partitioning=sizing.by_id_run())
         self._tracked = MergedTable(by_id(f"{path}/tracked", self._TRACKED), latest_changes)
         self._open = by_id(f"{path}/open", self._SHOWN)
         self._stuck = VersionedTable(spark, f"{path}/table", f"{self._SHOWN}, open_seconds double")

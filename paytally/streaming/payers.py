@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paytally.functions.clusters import cluster_label
-from paytally.functions.measures import has_status
+from paytally.functions.measures import has_status, sums
 from paytally.operators.changelog import latest_per_key
 from paytally.operators.sessions import merge_sessions
 from paytally.plans.payers import history_invoices
@@ -19,7 +19,7 @@ from paytally.streaming.runner import each_batch
 
 
 def _by_payer(spark: SparkSession, path: str, schema: str, sizing: Sizing) -> VersionedTable:
-    return VersionedTable(spark, f"{path}/table", schema, sizing.by_hash("payer_id"), sizing=sizing)
+    return VersionedTable(spark, f"{path}/table", schema, sizing.by_hash("payer_id"))
 
 
 class LivePayerClusters:
@@ -80,8 +80,11 @@ class PayerSessions:
         sizing: Sizing = DEFAULT_SIZING,
     ):
         self._path = path
-        sums = [F.sum(name).alias(name) for name in ("orders_count", "success_orders_count")]
-        merge = partial(merge_sessions, keys=["payer_id"], gap_seconds=gap_seconds, aggregates=sums)
+
+        def merge(spans: DataFrame) -> DataFrame:
+            counts = sums("orders_count", "success_orders_count")
+            return merge_sessions(spans, ["payer_id"], gap_seconds, counts)
+
         self._sessions = MergedTable(_by_payer(spark, path, self.SCHEMA, sizing), merge)
 
     def follow(self, invoices: DataFrame) -> DataStreamWriter:

@@ -55,9 +55,8 @@ class LiveTable:
         self._rules = rules
 
         def log(name: str) -> MergedTable:
-            table = VersionedTable(
-                snapshot.spark, f"{path}/{name}", SCHEMAS[name], sizing.by_id_run(), sizing=sizing
-            )
+            by_id = sizing.by_id_run()
+            table = VersionedTable(snapshot.spark, f"{path}/{name}", SCHEMAS[name], by_id)
             return MergedTable(table, latest_changes)
 
         self._applied = {name: log(f"{name}_change") for name in ORDER_TABLES}
@@ -77,10 +76,11 @@ class LiveTable:
 
     def _apply(self, batch: DataFrame, _: int) -> None:
         applied = {name: log.read() for name, log in self._applied.items()}
-        arrived = {
-            name: batch.where(F.col("log") == name).select(*applied[name].columns)
-            for name in ORDER_TABLES
+        staged = {
+            name: log.stage(batch.where(F.col("log") == name))
+            for name, log in self._applied.items()
         }
+        arrived = {name: arrival.rows for name, arrival in staged.items()}
         logs = {f"{name}_change": applied[name].union(arrived[name]) for name in ORDER_TABLES}
         current = self._snapshot.replacing(**logs).current()
         stale_orders = {
@@ -99,7 +99,7 @@ class LiveTable:
             self._store.replace(rows, stale, may_empty=True)
         # Changes are recorded last, so a batch that is cut off finds the same periods stale again.
         for name, log in self._applied.items():
-            log.merge(arrived[name])
+            log.publish(staged[name])
 
     def _reclustered(
         self, current: PaymentSource, changed: DataFrame, history: DataFrame
@@ -111,7 +111,7 @@ class LiveTable:
             .agg(F.sum("sign").alias("growth"))
             .join(history, "payer_id", "left")
             .fillna(0, ["orders_count"])
-            .where(cluster_label("orders_count") != cluster_label(F.expr("orders_count - growth")))
+            .where(cluster_label("orders_count") != cluster_label("orders_count - growth"))
             .select("payer_id")
         )
         invoices = reported_invoices(current, self._rules)
