@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytally.functions.measures import has_status, sums
+from paytally.functions.times import local_day
 from paytally.operators.changelog import is_delete
 from paytally.operators.frames import stack_tagged
 from paytally.operators.sequences import OrderedGroups
+from paytally.rules import DEFAULT_RULES, INVOICE_SUCCESS, Rules
 
 
 def status_spells(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -50,3 +53,34 @@ def age_at_change(**logs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("changes"), F.count_distinct("id").alias("orders"))
         .withColumn("share_older", (as_old - F.col("changes")) / F.sum("changes").over(log))
     )
+
+
+def restatements(invoices: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """By how much each day of the log changed the figures of each day of invoices, per currency.
+
+    Every version of an invoice is booked on the day it is logged and reversed on the day the next
+    one is. The snapshot's figures plus all restatements therefore give the current figures.
+    """
+    columns = ("id", "created_at", "currency_id", "status_id", "amount")
+    logged = changes.selectExpr(*columns, "change_id", "op", "date(changed_at) AS booked_on")
+    # The snapshot row has no change_id, and nulls sort first.
+    versions = logged.distinct().unionByName(invoices.select(*columns), allowMissingColumns=True)
+    figures = ("orders_change", "successes_change", "success_amount_change")
+    return (
+        OrderedGroups.of(versions, ["id"], ["change_id"])
+        .with_next(reversed_on=F.col("booked_on"))
+        .rows()
+        .where(~is_delete())
+        .withColumn("paid", has_status(INVOICE_SUCCESS).cast("int"))
+        .selectExpr("*", "stack(2, booked_on, 1, reversed_on, -1) AS (change_date, sign)")
+        .where("change_date IS NOT NULL AND created_at IS NOT NULL")
+        .selectExpr(
+            "*",
+            "sign AS orders_change",
+            "sign * paid AS successes_change",
+            "sign * paid * coalesce(amount, 0) AS success_amount_change",
+        )
+        .groupBy("change_date", local_day("created_at", rules.zone).alias("date"), "currency_id")
+        .agg(*sums(*figures))
+        .where(" OR ".join(f"{figure} <> 0" for figure in figures))
+    )

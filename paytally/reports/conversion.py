@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from paytally.functions.measures import has_status, published, sums, total
 from paytally.functions.times import local_day, period_start
+from paytally.operators.joins import broadcast_if_few
 from paytally.operators.sessions import merge_sessions
 from paytally.periods import ALL_DAYS
 from paytally.plans.extracts import described, reported_invoices
-from paytally.plans.summary import payer_totals
+from paytally.plans.summary import DIMENSIONS, payer_totals
 from paytally.rules import DEFAULT_RULES, INVOICE_SUCCESS, UNKNOWN, Rules
+from paytally.session import materialize
 from paytally.sources.payments import PaymentSource
 
 _ORDER_AXES = ("client_name", "engine", "payment_system")
@@ -134,3 +136,50 @@ def checkout_conversion(
         )
         .withColumn("conversion", F.expr("(first_try_paid + recovered) / checkouts"))
     )
+
+
+def change_drivers(monthly_invoice_summary: DataFrame) -> DataFrame:
+    """Why the success rate moved from one month to the next, value by value of each dimension.
+
+    ``mix_effect`` comes from a value's share of the orders and ``rate_effect`` from its own success
+    rate. Over the values of any one dimension they add up to the change of the overall rate. See
+    Kitagawa, "Components of a Difference Between Two Rates" (1955).
+    """
+    counts = ("orders", "paid", "old_orders", "old_paid")
+    kept = ["date_start", "orders_count", "success_orders_count"]
+    cells = materialize(
+        monthly_invoice_summary.unpivot(kept, list(DIMENSIONS), "dimension", "value")
+        .selectExpr(
+            "dimension",
+            "value",
+            f"""stack(2,
+                date_start,                orders_count, success_orders_count, 0L, 0L,
+                add_months(date_start, 1), 0L, 0L, orders_count, success_orders_count
+            ) AS (month, {", ".join(counts)})""",
+        )
+        .groupBy("month", "dimension", "value")
+        .agg(*sums(*counts))
+    )
+    months = (
+        cells.groupBy("month", "dimension")
+        .agg(F.sum("orders").alias("total"), F.sum("old_orders").alias("old_total"))
+        .where("total > 0 AND old_total > 0")
+    )
+    return (
+        cells.join(broadcast_if_few(months), ["month", "dimension"])
+        .selectExpr(
+            "month",
+            "dimension",
+            "value",
+            "orders / total AS share",
+            "old_orders / old_total AS previous_share",
+            "try_divide(paid, orders) AS rate",
+            "try_divide(old_paid, old_orders) AS previous_rate",
+        )
+        .selectExpr(
+            "*",
+            """(share - previous_share) * coalesce((rate + previous_rate) / 2, rate, previous_rate)
+                AS mix_effect""",
+            "coalesce(rate - previous_rate, 0) * (share + previous_share) / 2 AS rate_effect",
+        )
+    )

@@ -36,6 +36,63 @@ def rolling_success(invoices: DataFrame, days: int = 7, rules: Rules = DEFAULT_R
     )
 
 
+def outages(
+    invoices: DataFrame, days: int = 28, deviations: float = 3, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Runs of days on which an engine did worse than chance can explain, and what they cost.
+
+    A day is bad if its successes fall short of the rate over the ``days`` before by at least so
+    many standard ``deviations`` of a two-proportion test, which allows for a thin history.
+    """
+    both = "(orders_count + prior_orders)"
+    pooled = f"((successes + prior_success_rate * prior_orders) / {both})"
+    deviation = f"sqrt({pooled} * (1 - {pooled}) * orders_count * {both} / prior_orders)"
+    bad_days = (
+        rolling_success(invoices, days, rules)
+        .selectExpr(
+            "*",
+            "rint(success_rate * orders_count) AS successes",
+            "prior_success_rate * orders_count AS expected",
+        )
+        .where(f"if(expected > successes, expected - successes >= {deviations} * {deviation}, false)")
+    )
+    position = F.row_number().over(Window.partitionBy("engine_id").orderBy("date"))
+    return (
+        bad_days.withColumn("run", F.date_sub("date", position))
+        .groupBy("engine_id", "run")
+        .agg(
+            F.min("date").alias("first_day"),
+            F.max("date").alias("last_day"),
+            F.sum("orders_count").alias("orders_count"),
+            F.expr("sum(successes) / sum(orders_count) AS success_rate"),
+            F.expr("sum(expected - successes) AS lost_orders"),
+        )
+        .drop("run")
+    )
+
+
+def peak_load(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per order type, engine and day, the most orders that were in flight when a new one came.
+
+    An order is in flight from its creation until just before it finishes. Orders that never finish
+    are a backlog rather than a load, and are left out.
+    """
+    engine = ["order_type", "engine_id"]
+    steps = (
+        all_orders(source, "id", "engine_id", "created_at", "finished_at")
+        .where("created_at < finished_at")
+        .selectExpr(*engine, "id", "stack(2, created_at, 1, finished_at, -1) AS (moment, step)")
+    )
+    return (
+        OrderedGroups.of(steps, engine, ["moment", "step", "id"])
+        .with_running_sums(in_flight=F.col("step"))
+        .rows()
+        .where("step = 1")
+        .groupBy(*engine, local_day("moment", rules.zone).alias("date"))
+        .agg(F.count("*").alias("orders_count"), F.max("in_flight").alias("peak_in_flight"))
+    )
+
+
 def closing_percentiles(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exact median, 90th and 99th percentile of closing time per order type, engine and month."""
     keys, percents = ("order_type", "engine_id", "month"), (50, 90, 99)

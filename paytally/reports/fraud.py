@@ -68,6 +68,26 @@ def recent_card_use(invoices: DataFrame) -> DataFrame:
     )
 
 
+def card_testing(invoices: DataFrame, fewest_cards: int = 3) -> DataFrame:
+    """Addresses that tried several cards in vain on one UTC day, as someone with stolen ones would.
+
+    A card has failed if none of its invoices from that address and day succeeded.
+    """
+    located = invoices.where("created_at IS NOT NULL AND payer_ip NOT IN ('', 'unknown')")
+    return (
+        with_known_card(located)
+        .groupBy("payer_ip", F.expr("date(created_at) AS date"), "pan")
+        .agg(F.count("*").alias("tries"), F.bool_or(has_status(INVOICE_SUCCESS)).alias("paid"))
+        .groupBy("payer_ip", "date")
+        .agg(
+            F.sum("tries").alias("orders_count"),
+            F.count("*").alias("cards"),
+            F.expr("count_if(NOT paid) AS failed_cards"),
+        )
+        .where(F.col("failed_cards") >= fewest_cards)
+    )
+
+
 def latest_payin(attempts: DataFrame, invoices: DataFrame) -> DataFrame:
     """For each payout attempt, which must have its ``pan``, that card's latest successful payin.
 

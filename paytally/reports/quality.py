@@ -1,11 +1,12 @@
 """Reports that explain the numbers in the summary and the card table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.extra import with_card
 from paytally.functions.times import local_day, wall_clock
 from paytally.operators.frames import stack_tagged
+from paytally.operators.joins import broadcast_if_few
 from paytally.plans.extracts import in_known_currency, reported_invoices, reported_payouts
 from paytally.plans.payers import payer_history
 from paytally.plans.summary import DIMENSIONS
@@ -100,3 +101,57 @@ def reconcile_payins(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> Dat
             *lines[1:],
         )
     )
+
+
+def near_matches(invoices: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``listed`` payer ids that have no invoice, and the payer who was probably meant.
+
+    Ids that went through a spreadsheet gain spaces, quotes or ``.0``, change case and lose leading
+    zeros. Of the ``candidates`` who differ only in such ways, the busiest is suggested.
+    """
+    plain = F.regexp_replace(F.lower(F.btrim("payer_id", F.lit(" \t\"'"))), r"^0+|\.0\z", "")
+    payers = invoices.where("payer_id <> ''").groupBy("payer_id").count()
+    spellings = payers.groupBy(plain.alias("plain")).agg(
+        F.count("*").alias("candidates"), F.expr("min((-count AS rank, payer_id)) AS best")
+    )
+    return (
+        listed.where("payer_id <> ''")
+        .select("payer_id")
+        .distinct()
+        .join(payers, "payer_id", "left_anti")
+        .withColumn("plain", plain)
+        .join(spellings, "plain", "left")
+        .selectExpr(
+            "payer_id AS listed_id",
+            "coalesce(candidates, 0) AS candidates",
+            "best.payer_id AS suggested_id",
+            "-best.rank AS orders_count",
+        )
+    )
+
+
+def implausible_amounts(invoices: DataFrame, factor: int = 100) -> DataFrame:
+    """Invoices of at least ``factor`` times the usual amount of their client and currency.
+
+    One amount in the wrong unit can outweigh a day's sum. The usual amount is the median of the
+    positive ones, cut to two significant digits, so a group has under two thousand values to rank.
+    """
+    priced = invoices.where("amount > 0").selectExpr(
+        "id", "amount", "(client_id, currency_id) AS account"
+    )
+    cents = "bigint(amount * 100)"
+    unit = f"bigint(pow(10, greatest(length(string({cents})) - 2, 0)))"
+    account = Window.partitionBy("account")
+    so_far = F.sum("count").over(account.orderBy("cents"))
+    usual = (
+        priced.groupBy("account", F.expr(f"{cents} - {cents} % {unit} AS cents"))
+        .count()
+        .withColumn("upper_half", so_far * 2 >= F.sum("count").over(account))
+        .groupBy("account")
+        .agg(F.expr("cast(min(if(upper_half, cents, NULL)) * 0.01 AS decimal(18,2)) AS usual_amount"))
+    )
+    return (
+        priced.join(broadcast_if_few(usual), "account")
+        .where(f"amount >= {factor:d} * usual_amount")
+        .select("id", "account.*", "amount", "usual_amount")
+    )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paytally.periods import DayRange
+from paytally.periods import DayRange, Slice
 from paytally.plans.extracts import with_recipient
 from paytally.plans.payers import monthly_payer_counts
 from paytally.plans.summary import payment_summary
@@ -47,6 +47,23 @@ def summary_card_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reconcile_payins(PaymentSource.from_parquet(spark, folder))
 
 
+def payer_list_near_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed payer ids that match no invoice, with the id that was probably meant."""
+    source = PaymentSource.from_parquet(spark, folder)
+    return quality.near_matches(source.invoices, source.table("payer_list"))
+
+
+def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices of at least a hundred times their client's usual amount in that currency."""
+    return quality.implausible_amounts(PaymentSource.from_parquet(spark, folder).invoices)
+
+
+def daily_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """By how much each day of the change log restated each day's invoice figures."""
+    source = PaymentSource.from_parquet(spark, folder)
+    return changes.restatements(source.invoices, source.table("invoice_change"))
+
+
 def invoice_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each invoice's statuses with the times between which they were valid."""
     source = PaymentSource.from_parquet(spark, folder)
@@ -76,6 +93,22 @@ def checkout_retry_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.checkout_conversion(PaymentSource.from_parquet(spark, folder).invoices)
 
 
+def conversion_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which clients, banks, engines and clusters moved the monthly success rate."""
+    source = PaymentSource.from_parquet(spark, folder)
+    return conversion.change_drivers(payment_summary(source, [Slice("invoice", "M")]))
+
+
+def engine_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days on which an engine failed unusually often, with the orders lost."""
+    return engines.outages(PaymentSource.from_parquet(spark, folder).invoices)
+
+
+def engine_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The most orders that each engine had in flight at once, per day."""
+    return engines.peak_load(PaymentSource.from_parquet(spark, folder))
+
+
 def engine_success_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Each engine's daily success rate against its previous seven days."""
     return engines.rolling_success(PaymentSource.from_parquet(spark, folder).invoices)
@@ -124,6 +157,11 @@ def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return fraud.recent_card_use(PaymentSource.from_parquet(spark, folder).invoices)
 
 
+def card_testing_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that tried three or more cards in vain on one day."""
+    return fraud.card_testing(PaymentSource.from_parquet(spark, folder).invoices)
+
+
 def payout_last_payin(spark: SparkSession, folder: str) -> DataFrame:
     """The latest successful payin from the card of each payout attempt."""
     source = PaymentSource.from_parquet(spark, folder)

@@ -4,6 +4,7 @@ from paytally.plans.sql import (
     CARD_ORDERS_UNION,
     ENRICHED_INVOICES,
     HISTORY_START,
+    INVOICE_SUMMARY_MONTH,
     IS_H2H,
     PAN,
     cluster,
@@ -269,3 +270,101 @@ PAYER_CLUSTER_TRANSITIONS = f"""
         WHERE order_number IS NOT NULL GROUP BY payer_id, 1
     )
     GROUP BY 1, 2, 3"""
+
+PAYER_LIST_NEAR_MATCHES = r"""
+    WITH ids AS (
+        SELECT payer_id, count(id) AS orders,
+            ltrim(regexp_replace(lower(trim(payer_id, ' "' || chr(39) || chr(9))), '\.0$', ''), '0')
+                AS plain
+        FROM (SELECT payer_id, id FROM invoice UNION ALL SELECT payer_id, NULL FROM payer_list)
+        WHERE payer_id <> '' GROUP BY payer_id
+    )
+    SELECT l.payer_id AS listed_id, count(p.payer_id) AS candidates,
+        first(p.payer_id ORDER BY p.orders DESC, p.payer_id) AS suggested_id,
+        max(p.orders) AS orders_count
+    FROM ids l LEFT JOIN ids p ON p.plain = l.plain AND p.orders > 0
+    WHERE l.orders = 0 GROUP BY 1"""
+
+AMOUNT_OUTLIERS = """
+    WITH medians AS (
+        SELECT *, (quantile_disc(amount::DECIMAL(38,2), 0.5)
+            OVER (PARTITION BY client_id, currency_id) * 100)::BIGINT::VARCHAR AS cents
+        FROM invoice WHERE amount > 0
+    )
+    SELECT id, client_id, currency_id, amount,
+        (rpad(cents[:2], length(cents)::INT, '0')::BIGINT * 0.01)::DECIMAL(18,2) AS usual_amount
+    FROM medians WHERE amount >= 100 * usual_amount::DECIMAL(38,2)"""
+
+DAILY_RESTATEMENTS = f"""
+    WITH versions AS (
+        SELECT *, {_DAY} AS date, status_id IS NOT DISTINCT FROM 2 AS paid,
+            lead(changed_at) OVER (PARTITION BY id ORDER BY change_id NULLS FIRST) AS replaced_at
+        FROM (SELECT DISTINCT * FROM invoice_change UNION ALL BY NAME SELECT * FROM invoice)
+    )
+    SELECT moment::DATE AS change_date, date, currency_id, sum(sign)::BIGINT AS orders_change,
+        sum(sign * paid::INT)::BIGINT AS successes_change,
+        coalesce(sum(sign * amount::DECIMAL(28,2)) FILTER (paid), 0) AS success_amount_change
+    FROM (
+        SELECT changed_at AS moment, 1 AS sign, * FROM versions
+        UNION ALL SELECT replaced_at, -1, * FROM versions
+    )
+    WHERE moment IS NOT NULL AND date IS NOT NULL AND op IS DISTINCT FROM 'D'
+    GROUP BY 1, 2, 3
+    HAVING orders_change <> 0 OR successes_change <> 0 OR success_amount_change <> 0"""
+
+CONVERSION_CHANGE_DRIVERS = f"""
+    WITH cells AS (
+        SELECT date_start AS month, dimension, value,
+            sum(orders_count) / sum(sum(orders_count)) OVER (PARTITION BY date_start, dimension)
+                AS share,
+            sum(success_orders_count) / sum(orders_count) AS rate
+        FROM ({INVOICE_SUMMARY_MONTH}) UNPIVOT (value FOR dimension IN (
+            currency, payment_system, bank_name, bank_country, cluster, engine, client_name))
+        GROUP BY 1, 2, 3
+    ), earlier AS (
+        SELECT (month + INTERVAL 1 MONTH)::DATE AS month, * EXCLUDE (month) FROM cells
+    ), paired AS (
+        SELECT month, dimension, value, coalesce(c.share, 0) AS share,
+            coalesce(e.share, 0) AS previous_share, c.rate, e.rate AS previous_rate
+        FROM cells c FULL JOIN earlier e USING (month, dimension, value)
+    )
+    SELECT *,
+        (share - previous_share) * (coalesce(rate, previous_rate) + coalesce(previous_rate, rate)) / 2
+            AS mix_effect,
+        coalesce(rate - previous_rate, 0) * (share + previous_share) / 2 AS rate_effect
+    FROM paired WHERE month IN (SELECT month FROM cells INTERSECT SELECT month FROM earlier)"""
+
+ENGINE_OUTAGES = f"""
+    WITH days AS (
+        SELECT engine_id, {_DAY} AS date, count(*) AS n, count(*) FILTER (status_id = 2) AS k
+        FROM invoice WHERE created_at IS NOT NULL GROUP BY 1, 2
+    ), tested AS (
+        SELECT d.*, sum(b.k) / sum(b.n) AS usual, (d.k + sum(b.k)) / (d.n + sum(b.n)) AS pooled,
+            1 / d.n + 1 / sum(b.n) AS thinness
+        FROM days d JOIN days b ON b.engine_id IS NOT DISTINCT FROM d.engine_id
+            AND b.date BETWEEN d.date - 28 AND d.date - 1
+        GROUP BY d.engine_id, d.date, d.n, d.k
+    ), bad AS (
+        SELECT *, date - row_number() OVER (PARTITION BY engine_id ORDER BY date)::INT AS run
+        FROM tested
+        WHERE usual > k / n AND usual - k / n >= 3 * sqrt(pooled * (1 - pooled) * thinness)
+    )
+    SELECT engine_id, min(date) AS first_day, max(date) AS last_day, sum(n)::BIGINT AS orders_count,
+        sum(k) / sum(n) AS success_rate, sum(usual * n - k) AS lost_orders
+    FROM bad GROUP BY engine_id, run"""
+
+ENGINE_PEAK_LOAD = f"""
+    WITH orders AS (SELECT * FROM ({_ALL_ORDERS}) WHERE created_at < finished_at)
+    SELECT order_type, engine_id, {_DAY} AS date, count(*) AS orders_count, max((
+        SELECT count(*) FROM orders b
+        WHERE b.order_type = a.order_type AND b.engine_id IS NOT DISTINCT FROM a.engine_id
+            AND b.created_at <= a.created_at AND a.created_at < b.finished_at
+    )) AS peak_in_flight
+    FROM orders a GROUP BY 1, 2, 3"""
+
+CARD_TESTING_ADDRESSES = f"""
+    SELECT payer_ip, created_at::DATE AS date, count(*) AS orders_count,
+        count(DISTINCT pan) AS cards,
+        cards - count(DISTINCT pan) FILTER (status_id = 2) AS failed_cards
+    FROM ({INVOICES_WITH_CARD}) WHERE created_at IS NOT NULL AND payer_ip NOT IN ('', 'unknown')
+    GROUP BY 1, 2 HAVING failed_cards >= 3"""

@@ -6,105 +6,65 @@ all files that have arrived, and returns its table.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paytally.operators.frames import spread
 from paytally.session import new_location
 from paytally.sources.payments import PaymentSource
-from paytally.sources.schemas import ORDER_TABLES
-from paytally.stores.layouts import CARDS, SUMMARY, Layout
-from paytally.stores.periodic import ParquetStore
 from paytally.stores.sizing import Sizing
-from paytally.streaming.cards import BurstAlerts, PayinPayoutMatches
-from paytally.streaming.landing import EnrichedInvoices, LandedChanges
-from paytally.streaming.operations import EngineHealth, StuckInvoices
-from paytally.streaming.payers import LivePayerClusters, PayerSessions
-from paytally.streaming.refresh import LiveTable
-from paytally.streaming.runner import drain, read_stream
+from paytally.streaming.catalog import STREAMS, open_stream
+from paytally.streaming.runner import drain
 
 
 def stream_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily and monthly summary, kept current by both change logs."""
-    return _kept_current(spark, folder, SUMMARY, ["D", "M"])
+    return _drained(spark, "summary", folder)
 
 
 def stream_card_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The card table, kept current by both change logs."""
-    return _kept_current(spark, folder, CARDS, ["D"])
+    return _drained(spark, "cards", folder)
 
 
 def stream_change_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Each invoice change once, landed in a folder per day."""
-    job = LandedChanges(spark, new_location(spark, "landed_changes"))
-    return _drained(job, read_stream(spark, folder, "invoice_change"))
+    return _drained(spark, "landed-changes", folder)
 
 
 def stream_invoice_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving H2H invoices with their names and issuer."""
-    source = PaymentSource.from_parquet(spark, folder)
-    job = EnrichedInvoices(source, new_location(spark, "enriched_invoices"))
-    return _drained(job, _invoices_to_parse(source, folder))
+    return _drained(spark, "enriched-invoices", folder)
 
 
 def stream_payer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every payer's running order count and cluster."""
-    _, sizing = _sized_source(spark, folder)
-    job = LivePayerClusters(spark, new_location(spark, "payer_clusters"), sizing=sizing)
-    return _drained(job, read_stream(spark, folder, "invoice"))
+    return _drained(spark, "payer-clusters", folder)
 
 
 def stream_payer_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each payer's sessions of activity."""
-    _, sizing = _sized_source(spark, folder)
-    job = PayerSessions(spark, new_location(spark, "payer_sessions"), sizing=sizing)
-    return _drained(job, read_stream(spark, folder, "invoice"))
+    return _drained(spark, "payer-sessions", folder)
 
 
 def stream_card_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for cards with three or more H2H orders in one clock minute."""
-    source, sizing = _sized_source(spark, folder)
-    job = BurstAlerts(source, new_location(spark, "burst_alerts"), sizing=sizing)
-    return _drained(job, _invoices_to_parse(source, folder))
+    return _drained(spark, "burst-alerts", folder)
 
 
 def stream_payin_payout_match(spark: SparkSession, folder: str) -> DataFrame:
     """Payout attempts to a card that paid in during the hour before."""
-    source, sizing = _sized_source(spark, folder)
-    job = PayinPayoutMatches(source, new_location(spark, "payin_payout_matches"), sizing)
-    attempts = read_stream(spark, folder, "withdraw_engine")
-    return _drained(job, _invoices_to_parse(source, folder), attempts)
+    return _drained(spark, "payin-payout-matches", folder)
 
 
 def stream_engine_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each engine's success rate and closing time over a sliding hour."""
-    job = EngineHealth(spark, new_location(spark, "engine_health"))
-    return _drained(job, read_stream(spark, folder, "invoice"))
+    return _drained(spark, "engine-health", folder)
 
 
 def stream_stuck_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices that have stayed unfinished for more than 30 minutes."""
-    source, sizing = _sized_source(spark, folder)
-    job = StuckInvoices(source.invoices, new_location(spark, "stuck_invoices"), sizing=sizing)
-    return _drained(job, read_stream(spark, folder, "invoice_change"))
+    return _drained(spark, "stuck-invoices", folder)
 
 
-def _sized_source(spark: SparkSession, folder: str) -> tuple[PaymentSource, Sizing]:
-    source = PaymentSource.from_parquet(spark, folder)
-    return source, Sizing.suiting(source.invoices)
-
-
-def _kept_current(
-    spark: SparkSession, folder: str, layout: Layout, granularities: list[str]
-) -> DataFrame:
-    source, sizing = _sized_source(spark, folder)
-    path = new_location(spark, layout.name)
-    store = ParquetStore(spark, f"{path}/table", layout, sizing)
-    job = LiveTable(store, source, path, granularities, sizing=sizing)
-    return _drained(job, *[read_stream(spark, folder, f"{name}_change") for name in ORDER_TABLES])
-
-
-def _drained(job, *streams: DataFrame) -> DataFrame:
-    drain(job.follow(*streams))
+def _drained(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    sizing = Sizing.suiting(PaymentSource.from_parquet(spark, folder).table(STREAMS[name][0]))
+    job, writer = open_stream(spark, name, folder, new_location(spark, name), sizing=sizing)
+    drain(writer)
     return job.read()
-
-
-def _invoices_to_parse(source: PaymentSource, folder: str) -> DataFrame:
-    return spread(read_stream(source.spark, folder, "invoice"), "id", like=source.invoices)
