@@ -13,7 +13,7 @@ from paytally.periods import DayRange, require_choice
 DATE_SPANS = {"day": 10, "month": 7, "year": 4}
 
 # Ids are handed out in order, so recent orders, which change most, share a few runs of ids.
-_IDS_PER_RUN = 1 << 20
+IDS_PER_RUN = 1 << 20
 
 
 class Partitioning(NamedTuple):
@@ -66,7 +66,7 @@ class Sizing:
         return self._buckets_of(f"xxhash64({key})")
 
     def by_id_run(self, key: str = "id") -> Partitioning:
-        return self._buckets_of(f"{key} div {_IDS_PER_RUN}")
+        return self._buckets_of(f"{key} div {IDS_PER_RUN}")
 
     def _buckets_of(self, number: str) -> Partitioning:
         if self.buckets == 1:

@@ -1,12 +1,16 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from paytally.operators import joins
 from paytally.session import build_session
+from paytally.sources.database import embedded_database
+from paytally.sources.files import Folder
 from paytally.sources.payments import PaymentSource
+from paytally.stores import sizing
 from tests.awkward import awkward_tables
-from tests.support import sample_folder, write_tables
+from tests.support import Stopped, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +20,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": f"local[{min(os.cpu_count(), 8)}]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.maxMetadataStringLength": "1000",
@@ -38,16 +45,35 @@ def folders(tmp_path_factory):
 
 
 @pytest.fixture
-def hot_keys(monkeypatch):
-    """Make keys hot at a size that hand-built data reaches."""
+def sql_settings(spark):
+    """A function that changes session settings for the length of a test."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def at_scale(monkeypatch, sql_settings):
+    """Lower the size limits, so that hand-built rows take the paths of a large, skewed input."""
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 8)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 20)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(sizing, "IDS_PER_RUN", 50)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def folder(request, folders):
-    """Each kind of source folder in turn. The awkward one also takes the hot-key paths."""
+    """Each kind of source folder in turn. The awkward one is treated as if it were large."""
     if request.param == "awkward":
-        request.getfixturevalue("hot_keys")
+        request.getfixturevalue("at_scale")
     return folders[request.param]
 
 
@@ -59,3 +85,30 @@ def make_source(spark, tmp_path_factory):
         )
 
     return make
+
+
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as database:
+        yield database
+
+
+@pytest.fixture
+def stop_after(monkeypatch):
+    """A context in which a job stops as soon as it has made so many files visible."""
+
+    @contextmanager
+    def stopping(count: int):
+        place, placed = Folder._place, []
+
+        def place_then_stop(*arguments) -> None:
+            if len(placed) < count:
+                placed.append(place(*arguments))
+            if len(placed) == count:
+                raise Stopped
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "_place", place_then_stop)
+            yield
+
+    return stopping

@@ -4,21 +4,24 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from paytally.periods import DayRange
 from paytally.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "string": pa.string(),
+    "date": pa.date32(),
     "decimal(18,2)": pa.decimal128(18, 2),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -42,6 +45,10 @@ LOOKUPS = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
@@ -50,6 +57,10 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def days(first: str, last: str | None = None) -> DayRange:
+    return DayRange(date.fromisoformat(first), date.fromisoformat(last or first))
+
+
 def extra(pan: str = "card-1", bank: str = "B") -> str:
     issuer = f'{{"bankName": "{bank}", "paymentSystem": "S", "country": "C"}}'
     return f'{{"binInfo": {issuer}, "cardDetails": {{"pan": "{pan}"}}}}'
@@ -77,16 +88,26 @@ def change(change_id: int, op: str, row: dict, changed: str = "2025-09-05 00:00"
     return {"change_id": change_id, "op": op, "changed_at": at(changed)} | row
 
 
+def _arrow_schema(schema: str) -> pa.Schema:
+    columns = [column.split() for column in schema.split(", ")]
+    return pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame. Going through Arrow spares starting Python workers."""
+    fields = _arrow_schema(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table, schema)
+
+
 def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
-    columns = [column.split() for column in SCHEMAS[name].split(", ")]
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(SCHEMAS[name])), path)
 
 
-def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+def write_tables(folder: Path, without: Iterable[str] = (), **tables: Iterable[dict]) -> str:
     """A source folder with the given rows, the standard lookups and otherwise empty tables."""
-    for name in SCHEMAS:
+    for name in SCHEMAS.keys() - set(without):
         write_table(folder / f"{name}.parquet", name, tables.get(name, LOOKUPS.get(name, [])))
     return str(folder)
 
