@@ -28,7 +28,7 @@ class OrderMirror:
         """Start from a snapshot. Does nothing if the table exists already."""
         if self.table.version().number == 0:
             unchanged = empty_frame(self.table.spark, self.table.schema)
-            self.table.replace(stack([unchanged, spread(snapshot, "id")]))
+            self.table.replace(stack([unchanged, spread(snapshot)]))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than the stored rows.

@@ -1,9 +1,12 @@
 """Unusual days of a card."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.operators.joins import broadcast_if_few
+from paytally.operators.sequences import OrderedGroups
 from paytally.session import materialize
 from paytally.stores.layouts import CARDS
 
@@ -18,11 +21,17 @@ _PEERS = ["order_type", "currency"]
 _BINS_PER_DOUBLING = 4
 
 
-def unusual_card_days(card_days: DataFrame, top: int = 1000) -> DataFrame:
-    """The ``top`` most surprising rows of the card table, ranked, each with its main reason."""
-    ranking = [F.desc("anomaly_score"), *CARDS.keys]
-    worst = score_card_days(card_days).orderBy(*ranking).limit(top)
-    return worst.select(F.row_number().over(Window.orderBy(*ranking)).alias("anomaly_rank"), "*")
+def unusual_card_days(card_days: DataFrame, one_in: int = 5000) -> DataFrame:
+    """The card table's rows that are rarer than one in ``one_in``, ranked from the rarest on."""
+    scored = score_card_days(card_days)
+    unusual = scored.where(F.col("anomaly_score") >= math.log(one_in))
+    queue = materialize(unusual.selectExpr("*", "0 AS queue", "-anomaly_score AS commonness"))
+    return (
+        OrderedGroups.of(queue, ["queue"], ["commonness", *CARDS.keys])
+        .with_running_sums(anomaly_rank=F.lit(1))
+        .rows()
+        .select("anomaly_rank", *scored.columns)
+    )
 
 
 def score_card_days(card_days: DataFrame) -> DataFrame:

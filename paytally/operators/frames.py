@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_WORTH_SPREADING = 1 << 20
+WORTH_SPREADING = 1 << 20
 _BYTES_PER_CORE = 16 << 20
 
 
@@ -31,16 +31,17 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
 
 
-def spread(rows: DataFrame, *by: str, like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if their files are too few to do so.
 
     A Parquet row group is read by one task, so a modest input can leave most cores idle. Large
     inputs are split well enough by the scan and are not shuffled.
 
     Args:
-        by: A unique key, if there is one. Dealing by its hash spares Spark a sort.
         like: A table whose files are those of ``rows``, for when ``rows`` is a stream.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows if like is None else like)
-    return rows.repartition(cores, *by) if _WORTH_SPREADING < size < cores * _BYTES_PER_CORE else rows
+    if not WORTH_SPREADING < input_bytes(rows if like is None else like) < cores * _BYTES_PER_CORE:
+        return rows
+    # Dealing rows in turn makes Spark sort them first; dealing by a primary key does not.
+    return rows.repartition(cores, "id") if "id" in rows.columns else rows.repartition(cores)

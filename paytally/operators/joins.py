@@ -47,9 +47,9 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFra
     Adaptive execution cannot split a skewed join whose other side is an aggregate. So the lookup's
     ``weight`` column, a rough count of the rows with that key, tells which keys are hot.
     """
-    # Reading the weight on both paths lets them share one computation of the lookup.
-    whole = lookup.where(f"{weight} >= 0")
-    return _join_around(rows, whole, _heaviest(lookup, weight, HOT_KEY_ROWS), key)
+    # With the same filter and columns on both paths, they share one computation of the lookup.
+    shared = lookup.where(f"{key} IS NOT NULL AND {weight} >= 0")
+    return _join_around(rows, shared, _heaviest(shared, weight, HOT_KEY_ROWS), key)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -51,7 +51,7 @@ class Sizing:
     def suiting(cls, orders: DataFrame) -> "Sizing":
         """A sizing for tables derived from ``orders``, judged by the size of their files."""
         size = input_bytes(orders)
-        if size < 16 << 20:
+        if size < 8 << 20:
             return cls("year", 1)
         if size < 1 << 30:
             return cls("month", 1)

@@ -56,7 +56,7 @@ def open_stream(
     source = PaymentSource.from_parquet(spark, folder)
     streams = {table: read_stream(spark, folder, table) for table in STREAMS[name]}
     if name in _PARSE_INVOICES:
-        streams["invoice"] = spread(streams["invoice"], "id", like=source.invoices)
+        streams["invoice"] = spread(streams["invoice"], like=source.invoices)
     job = _job(name, source, path, rules, sizing)
     return job, job.follow(*streams.values())
 

@@ -15,7 +15,6 @@ from paytally.functions.times import local_day
 from paytally.jobs.load import load
 from paytally.operators.changelog import latest_changes, replaced_and_new_rows
 from paytally.operators.frames import stack, stack_tagged
-from paytally.operators.joins import broadcast_if_few
 from paytally.periods import DayRange, Slice, join_slices
 from paytally.plans.extracts import reported_invoices
 from paytally.plans.payers import in_history, payer_history
@@ -53,6 +52,7 @@ class LiveTable:
         self._path = path
         self._series = store.layout.slices(granularities=granularities)
         self._rules = rules
+        self._day = local_day("created_at", zone_of(store.layout, rules)).alias("day")
 
         def log(name: str) -> MergedTable:
             by_id = sizing.by_id_run()
@@ -83,28 +83,30 @@ class LiveTable:
         arrived = {name: arrival.rows for name, arrival in staged.items()}
         logs = {f"{name}_change": applied[name].union(arrived[name]) for name in ORDER_TABLES}
         current = self._snapshot.replacing(**logs).current()
-        stale_orders = {
+        changed = {
             name: replaced_and_new_rows(self._snapshot.table(name), applied[name], arrived[name])
             for name in ORDER_TABLES
         }
+        stale_days = {name: orders.select(self._day) for name, orders in changed.items()}
 
         history = None
         if self._store.layout == SUMMARY:
             history = materialize(payer_history(current.invoices, self._rules))
-            changed = materialize(stale_orders["invoice"].select("payer_id", "created_at", "sign"))
-            stale_orders["invoice"] = stack([changed, self._reclustered(current, changed, history)])
+            invoices = materialize(changed["invoice"].select("payer_id", "created_at", "sign"))
+            reclustered = self._reclustered_days(current, invoices, history)
+            stale_days["invoice"] = invoices.select(self._day).union(reclustered)
 
-        if stale := self._periods_of(stale_orders):
+        if stale := self._periods_of(stale_days):
             rows = rows_to_store(self._store.layout, current, stale, self._rules, history)
             self._store.replace(rows, stale, may_empty=True)
         # Changes are recorded last, so a batch that is cut off finds the same periods stale again.
         for name, log in self._applied.items():
             log.publish(staged[name])
 
-    def _reclustered(
+    def _reclustered_days(
         self, current: PaymentSource, changed: DataFrame, history: DataFrame
     ) -> DataFrame:
-        """All reported invoices, however old, of the payers whom the changes move."""
+        """The days, however old, with reported invoices of the payers whom the changes move."""
         moved = (
             changed.where(in_history(self._rules))
             .groupBy("payer_id")
@@ -112,17 +114,16 @@ class LiveTable:
             .join(history, "payer_id", "left")
             .fillna(0, ["orders_count"])
             .where(cluster_label("orders_count") != cluster_label("orders_count - growth"))
-            .select("payer_id")
         )
-        invoices = reported_invoices(current, self._rules)
-        return invoices.join(broadcast_if_few(moved), "payer_id", "left_semi")
+        # Even the busiest payer reaches the join with one row per day.
+        active = reported_invoices(current, self._rules).select("payer_id", self._day).distinct()
+        return active.join(moved, "payer_id").select("day")
 
-    def _periods_of(self, orders: dict[str, DataFrame]) -> list[Slice]:
-        day = local_day("created_at", zone_of(self._store.layout, self._rules)).alias("day")
-        days = stack_tagged("name", **{name: rows.select(day) for name, rows in orders.items()})
+    def _periods_of(self, days: dict[str, DataFrame]) -> list[Slice]:
+        """The periods that hold the days of each fact table; the calendar limits their number."""
         return join_slices(
-            Slice(part.order_type, part.granularity, DayRange.period(row.day, part.granularity))
-            for row in days.dropna().distinct().collect()
+            Slice(part.order_type, part.granularity, DayRange.period(day, part.granularity))
+            for table, day in stack_tagged("table", **days).dropna().distinct().collect()
             for part in self._series
-            if (part.order_type == "payout") == (row.name == "withdraw_engine")
+            if (part.order_type == "payout") == (table == "withdraw_engine")
         )

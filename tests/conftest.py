@@ -3,7 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from paytally.operators import joins
+from paytally.operators import frames, joins
 from paytally.session import build_session
 from paytally.sources.database import embedded_database
 from paytally.sources.files import Folder
@@ -66,6 +66,7 @@ def at_scale(monkeypatch, sql_settings):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 8)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 20)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(frames, "WORTH_SPREADING", 1000)
     monkeypatch.setattr(sizing, "IDS_PER_RUN", 50)
 
 

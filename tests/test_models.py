@@ -137,7 +137,7 @@ def test_planted_card_days_rank_first_with_their_reason(make_source):
     orders = [invoice(n, extra=extra(f"card-{n}")) for n in range(200)]
     orders += [invoice(200 + n, extra=extra("probed"), status_id=3) for n in range(20)]
     orders += [invoice(300, extra=extra("drained"), amount=90_000)]
-    ranked = unusual_card_days(card_daily(make_source(invoice=orders), CARDS.slices()), top=2)
+    ranked = unusual_card_days(card_daily(make_source(invoice=orders), CARDS.slices()), one_in=100)
     assert values(ranked, "anomaly_rank", "pan", "main_reason") == bag(
         (1, "probed", "many_orders"), (2, "drained", "large_amounts")
     )

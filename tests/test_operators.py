@@ -69,9 +69,9 @@ def test_nothing_is_broadcast_beyond_the_checked_size(spark, make_source, monkey
     assert joins.prune(spark.range(5), [table]).count() == 5
 
 
-def test_only_a_modest_input_is_spread(spark):
-    for size, shuffled in [(10, False), (10**6, True), (10**12, False)]:
-        assert ("Exchange" in physical_plan(frames.spread(spark.range(size), "id"))) == shuffled
+@pytest.mark.parametrize(("size", "shuffled"), [(10, False), (10**6, True), (10**12, False)])
+def test_only_a_modest_input_is_spread(spark, size, shuffled):
+    assert ("Exchange" in physical_plan(frames.spread(spark.range(size)))) == shuffled
 
 
 def test_ordered_groups_carry_values_across_the_chunks_of_a_hot_group(spark, sql_settings):
