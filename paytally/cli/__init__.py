@@ -1,5 +1,6 @@
 """The command line through which a scheduler or an analyst launches jobs."""
 
+import logging
 from collections.abc import Sequence
 
 from paytally.cli.commands import build_parser
@@ -9,4 +10,6 @@ from paytally.session import build_session
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Arguments are checked before Spark starts or anything is written."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("paytally").setLevel(logging.INFO)
     options.run(build_session(), options)

@@ -1,4 +1,4 @@
-"""Options that several commands share, and the objects that they describe."""
+"""Options that several commands share: ``add_x`` declares them and ``x_of`` reads them."""
 
 import tomllib
 from argparse import ArgumentParser, Namespace
@@ -21,6 +21,7 @@ DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 
 def add_source(parser: ArgumentParser) -> None:
+    """Options that locate the source tables, together with those of the rules."""
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--source", metavar="FOLDER", help="folder of <table>.parquet")
     place.add_argument("--source-database", metavar="TOML", help="connection file")
@@ -84,6 +85,7 @@ def add_output(parser: ArgumentParser) -> None:
 
 
 def deliver(rows: DataFrame, options: Namespace) -> None:
+    """Write or preview a result as the options of ``add_output`` ask."""
     if not options.output:
         rows.show(truncate=False)
     elif options.format == "csv":

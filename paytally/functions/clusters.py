@@ -11,7 +11,5 @@ CLUSTERS = {"1": 1, "2": 2, "3 - 5": 3, "6 - 10": 6, "10+": 11}
 
 def cluster_label(orders: str) -> Column:
     """The cluster of an order count, given as a column name or SQL; ``'-'`` for zero or null."""
-    reached = " ".join(
-        f"WHEN ({orders}) >= {fewest} THEN '{label}'" for label, fewest in reversed(CLUSTERS.items())
-    )
-    return F.expr(f"CASE {reached} ELSE '{UNKNOWN}' END")
+    cases = [f"WHEN ({orders}) >= {fewest} THEN '{label}'" for label, fewest in CLUSTERS.items()]
+    return F.expr(f"CASE {' '.join(reversed(cases))} ELSE '{UNKNOWN}' END")

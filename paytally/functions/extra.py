@@ -1,7 +1,7 @@
 """Fields of the JSON column ``extra``.
 
 A field is null if its path is absent or JSON null, or if ``extra`` is not one valid JSON object.
-Keys are case-sensitive, and a number gives its digits.
+Keys are case-sensitive, and a whole number gives its digits.
 """
 
 from pyspark.sql import DataFrame
@@ -24,31 +24,31 @@ _STRICT = {
 
 
 def _with_fields(orders: DataFrame, schema: str, fields: dict[str, str]) -> DataFrame:
-    """Parse each order's ``extra`` once as ``_json.body`` and add ``fields``, SQL that reads it."""
+    """Parse each order's ``extra`` once as ``_json`` and add ``fields``, SQL that reads it."""
     # from_json ignores whatever follows the first value. Inside an envelope, such trailing text
-    # keeps the parser from reaching the closing marker.
-    envelope = F.concat(F.lit('{"body":'), "extra", F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"body struct<{schema}>, whole boolean, error string", _STRICT)
-    valid = "_json.whole AND _json.error IS NULL"
+    # is an error, gives a second value or keeps the parser from reaching the closing marker.
+    envelope = F.concat(F.lit('{"body":['), "extra", F.lit('],"whole":true}'))
+    layout = f"body array<struct<{schema}>>, whole boolean, error string"
+    valid = "_parsed.whole AND _parsed.error IS NULL AND size(_parsed.body) = 1"
     # Filters and join keys are not pushed through a generator, so they cannot repeat the parse.
-    documents = spread(orders).withColumn("_json", F.explode(F.array(parsed)))
-    return documents.selectExpr(
-        "* EXCEPT (_json)",
-        *[f"if({valid}, {value}, NULL) AS {name}" for name, value in fields.items()],
+    return (
+        spread(orders)
+        .withColumn("_parsed", F.explode(F.array(F.from_json(envelope, layout, _STRICT))))
+        .selectExpr("* EXCEPT (_parsed)", f"if({valid}, get(_parsed.body, 0), NULL) AS _json")
+        .selectExpr("* EXCEPT (_json)", *[f"{value} AS {name}" for name, value in fields.items()])
     )
 
 
 def with_issuer(orders: DataFrame) -> DataFrame:
     """Add ``bank_name``, ``payment_system`` and ``bank_country`` of the card's issuer."""
     keys = ", ".join(f"{key} string" for key in ISSUER_FIELDS.values())
-    fields = {name: f"_json.body.binInfo.{key}" for name, key in ISSUER_FIELDS.items()}
+    fields = {name: f"_json.binInfo.{key}" for name, key in ISSUER_FIELDS.items()}
     return _with_fields(orders, f"binInfo struct<{keys}>", fields)
 
 
 def with_card(orders: DataFrame) -> DataFrame:
     """Add ``pan``, the card that paid."""
-    fields = {"pan": "_json.body.cardDetails.pan"}
-    return _with_fields(orders, "cardDetails struct<pan string>", fields)
+    return _with_fields(orders, "cardDetails struct<pan string>", {"pan": "_json.cardDetails.pan"})
 
 
 def with_known_card(orders: DataFrame) -> DataFrame:
@@ -58,7 +58,4 @@ def with_known_card(orders: DataFrame) -> DataFrame:
 
 def with_extra_check(orders: DataFrame) -> DataFrame:
     """Add ``bad_extra``: whether ``extra`` is present but not a valid JSON object."""
-    checked = _with_fields(orders, "", {"_object": "_json.body IS NOT NULL"})
-    return checked.selectExpr(
-        "* EXCEPT (_object)", "extra IS NOT NULL AND _object IS NOT TRUE AS bad_extra"
-    )
+    return _with_fields(orders, "", {"bad_extra": "extra IS NOT NULL AND _json IS NULL"})

@@ -34,6 +34,7 @@ def read_bigint(text: Column) -> Column:
 
 
 def read_int(text: Column) -> Column:
+    """Like ``read_bigint``, within 32 bits."""
     return read_bigint(text).try_cast("int")
 
 

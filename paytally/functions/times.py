@@ -31,6 +31,7 @@ def between_days(day: str, days: DayRange) -> str:
 
 
 def date_literal(day: date) -> Column:
+    """A date that, unlike one from ``lit``, does not pass through Java's legacy calendar."""
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
@@ -40,6 +41,7 @@ def time_literal(moment: datetime) -> Column:
 
 
 def seconds(count: int) -> Column:
+    """An interval of so many seconds."""
     return F.expr(f"INTERVAL {count:d} SECONDS")
 
 
@@ -50,7 +52,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_seconds(moment: str) -> Column:
     """Whole seconds since 1970, rounded down."""
-    # The cast rounds towards zero, so time is measured from an origin that no moment precedes.
+    # The cast truncates, so time is measured from an origin that no moment precedes.
     origin = datetime.min
     until_1970 = int((datetime(1970, 1, 1) - origin).total_seconds())
     return F.expr(f"bigint(`{moment}` - TIMESTAMP_NTZ '{origin}') - {until_1970}")

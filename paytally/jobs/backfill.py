@@ -1,5 +1,6 @@
 """Building a stored table for all of history, in steps that survive a stop."""
 
+import logging
 from datetime import date
 from itertools import batched, islice
 
@@ -16,6 +17,8 @@ from paytally.sources.payments import PaymentSource
 from paytally.stores.layouts import SUMMARY
 from paytally.stores.periodic import Store
 
+logger = logging.getLogger(__name__)
+
 
 def backfill(
     store: Store,
@@ -40,6 +43,7 @@ def backfill(
     months = all_orders(source, "created_at").select(month).dropna().distinct().collect()
     pending = sorted(first for (first,) in months if first.isoformat() not in complete)
     steps = list(islice(batched(pending, months_per_step), max_steps))
+    logger.info("%s: %d of %d months are still to load", layout.name, len(pending), len(months))
 
     history = None
     if layout == SUMMARY and len(steps) > 1:

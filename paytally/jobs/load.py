@@ -1,5 +1,6 @@
 """Loads: compute some periods of the summary or the card table and replace the stored ones."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,6 +13,8 @@ from paytally.rules import DEFAULT_RULES, Rules
 from paytally.sources.payments import PaymentSource
 from paytally.stores.periodic import Store
 
+logger = logging.getLogger(__name__)
+
 
 def load(
     store: Store,
@@ -26,7 +29,13 @@ def load(
     leaves out those of a series without any orders.
     """
     whole = [part.widened() for part in store.layout.checked(slices)]
-    return store.replace(rows_to_store(store.layout, source, whole, rules, history), whole)
+    replaced = store.replace(rows_to_store(store.layout, source, whole, rules, history), whole)
+    for part in whole:
+        if part in replaced:
+            logger.info("%s: loaded %s", store.layout.name, part)
+        else:
+            logger.warning("%s: no orders for %s; left as stored", store.layout.name, part)
+    return replaced
 
 
 def load_scheduled(

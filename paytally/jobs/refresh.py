@@ -1,5 +1,6 @@
 """Refreshes: recompute the trailing periods of a stored table, because orders change late."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from paytally.session import materialize
 from paytally.sources.payments import PaymentSource
 from paytally.stores.periodic import Store
 
+logger = logging.getLogger(__name__)
+
 REFRESH_MODES = ("sync", "patch")
 
 
@@ -51,4 +54,6 @@ def refresh(
     if stale := slices_holding(changes, layout):
         kept = labelled.where(layout.inside(stale)).where("change IS DISTINCT FROM 'delete'")
         store.replace(kept, stale, may_empty=True)
+    for part in stale:
+        logger.info("%s: refreshed %s", layout.name, part)
     return changes

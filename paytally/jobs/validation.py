@@ -39,7 +39,8 @@ def with_broken_rules(source: PaymentSource, order_type: str) -> DataFrame:
         checked = look_up(checked, known, f"{target}_id")
         conditions[f"unknown_{target}"] = f"known_{target} IS NULL"
     broken = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in conditions.items())
-    return with_extra_check(checked).selectExpr(*orders.columns, f"concat_ws(',', {broken}) AS rules")
+    rules = f"concat_ws(',', {broken}) AS rules"
+    return with_extra_check(checked).selectExpr(*orders.columns, rules)
 
 
 class ValidatedOrders:

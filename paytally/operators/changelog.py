@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def is_delete() -> Column:
-    return F.col("op").eqNullSafe("D")
+    """Whether a change removes its row. A snapshot row, which has no ``op``, does not."""
+    return F.expr("op <=> 'D'")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

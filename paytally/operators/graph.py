@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.operators import joins
-from paytally.session import materialize
+from paytally.session import materialize, materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes that is logarithmic in its length.
     """
     while True:
-        edges = materialize(edges)
+        edges = materialize_as_table(edges)
         nodes = materialize(_neighbourhoods(edges))
         if nodes.where("least < node AND degree > 1").isEmpty():
             return edges

@@ -53,7 +53,7 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFra
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a stored table of any size, with one row per ``key``, to rows that may be skewed."""
+    """Left-join a stored table of any size, with one row per ``key``, to possibly skewed rows."""
     if input_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, "left")
     hot = table.join(F.broadcast(hot_keys(rows, [key])), key, "left_semi")

@@ -25,6 +25,7 @@ def exact_percentiles(
     def reaches(position: str, percent: int) -> str:
         return f"{position} * 100 >= {percent:d} * size"
 
+    holds_rank = [f"{reaches('_through', p)} AND NOT {reaches('_before', p)}" for p in percents]
     group = Window.partitionBy(*keys)
     wanted_bins = (
         binned.groupBy(*keys, "_bin")
@@ -32,7 +33,7 @@ def exact_percentiles(
         .withColumn("size", F.sum("count").over(group))
         .withColumn("_through", F.sum("count").over(group.orderBy("_bin")))
         .withColumn("_before", F.expr("_through - count"))
-        .where(any_of(f"{reaches('_through', p)} AND NOT {reaches('_before', p)}" for p in percents))
+        .where(any_of(holds_rank))
         .select(place, "size", "_before")
     )
     within_bin = Window.partitionBy(*keys, "_bin").orderBy(value)

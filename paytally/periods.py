@@ -102,6 +102,9 @@ class Slice:
     def __post_init__(self) -> None:
         require_choice("granularity", self.granularity, GRANULARITIES)
 
+    def __str__(self) -> str:
+        return f"{self.order_type} {self.granularity} {self.days.first}..{self.days.last}"
+
     def widened(self) -> "Slice":
         return replace(self, days=self.days.widened(self.granularity))
 
@@ -115,4 +118,6 @@ def join_slices(slices: Iterable[Slice]) -> list[Slice]:
     ranges = defaultdict(list)
     for part in slices:
         ranges[part.order_type, part.granularity].append(part.days)
-    return [Slice(*series, days) for series in sorted(ranges) for days in join_ranges(ranges[series])]
+    return [
+        Slice(*series, days) for series in sorted(ranges) for days in join_ranges(ranges[series])
+    ]

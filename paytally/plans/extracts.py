@@ -70,11 +70,13 @@ def with_recipient(attempts: DataFrame, source: PaymentSource) -> DataFrame:
 
 
 def payins_by_card(source: PaymentSource, rules: Rules, ranges: Sequence[DayRange]) -> DataFrame:
+    """The card table's invoices of the given days, with ``currency`` and ``pan``."""
     invoices = reported_invoices(source, rules, ranges, rules.card_zone)
     return with_card(in_known_currency(invoices, source)).withColumnRenamed("id", "order_id")
 
 
 def payouts_by_card(source: PaymentSource, rules: Rules, ranges: Sequence[DayRange]) -> DataFrame:
+    """The card table's payout attempts of the given days, with ``currency`` and ``pan``."""
     attempts = reported_payouts(source, rules, ranges, rules.card_zone)
     return with_recipient(in_known_currency(attempts, source), source)
 

@@ -55,7 +55,9 @@ def age_at_change(**logs: DataFrame) -> DataFrame:
     )
 
 
-def restatements(invoices: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def restatements(
+    invoices: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """By how much each day of the log changed the figures of each day of invoices, per currency.
 
     Every version of an invoice is booked on the day it is logged and reversed on the day the next

@@ -52,9 +52,9 @@ def outages(
         .selectExpr(
             "*",
             "rint(success_rate * orders_count) AS successes",
-            "prior_success_rate * orders_count AS expected",
+            "(prior_success_rate - success_rate) * orders_count AS shortfall",
         )
-        .where(f"if(expected > successes, expected - successes >= {deviations} * {deviation}, false)")
+        .where(f"if(shortfall > 0, shortfall >= {deviations} * {deviation}, false)")
     )
     position = F.row_number().over(Window.partitionBy("engine_id").orderBy("date"))
     return (
@@ -65,7 +65,7 @@ def outages(
             F.max("date").alias("last_day"),
             F.sum("orders_count").alias("orders_count"),
             F.expr("sum(successes) / sum(orders_count) AS success_rate"),
-            F.expr("sum(expected - successes) AS lost_orders"),
+            F.sum("shortfall").alias("lost_orders"),
         )
         .drop("run")
     )

@@ -147,8 +147,9 @@ def implausible_amounts(invoices: DataFrame, factor: int = 100) -> DataFrame:
         priced.groupBy("account", F.expr(f"{cents} - {cents} % {unit} AS cents"))
         .count()
         .withColumn("upper_half", so_far * 2 >= F.sum("count").over(account))
+        .where("upper_half")
         .groupBy("account")
-        .agg(F.expr("cast(min(if(upper_half, cents, NULL)) * 0.01 AS decimal(18,2)) AS usual_amount"))
+        .agg(F.expr("cast(min(cents) * 0.01 AS decimal(18,2)) AS usual_amount"))
     )
     return (
         priced.join(broadcast_if_few(usual), "account")

@@ -329,8 +329,8 @@ CONVERSION_CHANGE_DRIVERS = f"""
         FROM cells c FULL JOIN earlier e USING (month, dimension, value)
     )
     SELECT *,
-        (share - previous_share) * (coalesce(rate, previous_rate) + coalesce(previous_rate, rate)) / 2
-            AS mix_effect,
+        (share - previous_share) * (coalesce(rate, previous_rate) + coalesce(previous_rate, rate))
+            / 2 AS mix_effect,
         coalesce(rate - previous_rate, 0) * (share + previous_share) / 2 AS rate_effect
     FROM paired WHERE month IN (SELECT month FROM cells INTERSECT SELECT month FROM earlier)"""
 

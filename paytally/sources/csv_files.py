@@ -10,7 +10,7 @@ from paytally.operators.frames import empty_frame
 from paytally.sources.files import Folder
 
 # RFC 4180: a header, and quotes escaped by doubling.
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 

@@ -42,7 +42,7 @@ class Database:
     connections: int = 8
 
     def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table, read in parallel by ranges of the number or date column ``split_by`` if given."""
+        """A table, read in parallel if ``split_by`` names a number or date column."""
         return self._read(_checked_name(table), split_by)
 
     def read_query(self, query: str, split_by: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ _SPLIT_COLUMNS = {
 
 
 def require_columns(table: str, found: Iterable[str]) -> None:
+    """Raise unless every declared column of ``table`` is among those ``found``."""
     missing = sorted(set(column_names(SCHEMAS[table])) - {name.lower() for name in found})
     if missing:
         raise ValueError(f"source table {table} lacks the columns {', '.join(missing)}")
@@ -65,7 +67,7 @@ class PaymentSource:
         self.table = cache(open_table)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, verify: bool = False) -> "PaymentSource":
+    def from_parquet(cls, spark: SparkSession, folder: str, verify: bool = False) -> Self:
         """Read ``<folder>/<table>.parquet``, a file or a folder, with the declared schemas.
 
         Spark reads a column that the files lack as null. With ``verify`` that is an error instead,
@@ -81,9 +83,7 @@ class PaymentSource:
         return cls(spark, open_table)
 
     @classmethod
-    def from_database(
-        cls, database: Database, names: Mapping[str, str] | None = None
-    ) -> "PaymentSource":
+    def from_database(cls, database: Database, names: Mapping[str, str] | None = None) -> Self:
         """Read from a database. ``names`` maps tables that are called something else there."""
 
         def open_table(name: str) -> DataFrame:

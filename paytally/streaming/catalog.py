@@ -36,6 +36,8 @@ _PARSE_INVOICES = ("enriched-invoices", "burst-alerts", "payin-payout-matches")
 
 
 class StreamJob(Protocol):
+    """What every streaming job offers."""
+
     def follow(self, *streams: DataFrame) -> DataStreamWriter:
         """A writer that keeps the job's table current, for the caller to trigger."""
 

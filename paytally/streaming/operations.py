@@ -62,7 +62,9 @@ class StuckInvoices:
     list. Finished invoices of the snapshot are not tracked, because a change brings the whole row.
     """
 
-    _SHOWN = "id bigint, client_id bigint, engine_id bigint, status_id int, created_at timestamp_ntz"
+    _SHOWN = (
+        "id bigint, client_id bigint, engine_id bigint, status_id int, created_at timestamp_ntz"
+    )
     _TRACKED = f"{_SHOWN}, finished_at timestamp_ntz, change_id bigint, op string"
 
     def __init__(

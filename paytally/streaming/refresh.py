@@ -4,6 +4,7 @@ Orders change status and distinct payers cannot be retracted, so no running aggr
 batch works out which periods it makes stale and computes just those again from current rows.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from paytally.functions.clusters import cluster_label
 from paytally.functions.times import local_day
 from paytally.jobs.load import load
 from paytally.operators.changelog import latest_changes, replaced_and_new_rows
-from paytally.operators.frames import stack, stack_tagged
+from paytally.operators.frames import stack_tagged
 from paytally.periods import DayRange, Slice, join_slices
 from paytally.plans.extracts import reported_invoices
 from paytally.plans.payers import in_history, payer_history
@@ -31,6 +32,8 @@ from paytally.stores.sizing import DEFAULT_SIZING, Sizing
 from paytally.stores.versioned import VersionedTable
 from paytally.streaming.runner import each_batch
 
+logger = logging.getLogger(__name__)
+
 
 class LiveTable:
     """Follows both change logs, so that ``store`` always equals a fresh load of current rows.
@@ -74,7 +77,7 @@ class LiveTable:
     def read(self) -> DataFrame:
         return self._store.read()
 
-    def _apply(self, batch: DataFrame, _: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         applied = {name: log.read() for name, log in self._applied.items()}
         staged = {
             name: log.stage(batch.where(F.col("log") == name))
@@ -99,6 +102,8 @@ class LiveTable:
         if stale := self._periods_of(stale_days):
             rows = rows_to_store(self._store.layout, current, stale, self._rules, history)
             self._store.replace(rows, stale, may_empty=True)
+        for part in stale:
+            logger.info("%s: batch %d refreshed %s", self._store.layout.name, batch_id, part)
         # Changes are recorded last, so a batch that is cut off finds the same periods stale again.
         for name, log in self._applied.items():
             log.publish(staged[name])

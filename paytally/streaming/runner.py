@@ -7,16 +7,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from paytally.sources.schemas import SCHEMAS
 
-# By default Spark ignores a file that is a week older than the newest one it has seen.
-_FILE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
-
-
-def read_stream(spark: SparkSession, folder: str, table: str, **options: str | int) -> DataFrame:
-    """The files of ``<folder>/<table>.parquet`` as they appear, with the declared schema.
-
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` limits the size of a batch.
-    """
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**_FILE_OPTIONS | options)
+# A backlog is worked off in batches of this size, which limits the work that a stop can cost.
+BATCH_BYTES = 256 << 30
+
+
+def read_stream(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The files of ``<folder>/<table>.parquet`` as they appear, with the declared schema."""
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(
+        maxFileAge="36500d", recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
+    )
     # As a pattern, the name matches a single file as well as a folder.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 

@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.master": f"local[{min(os.cpu_count(), 8)}]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -76,7 +76,8 @@ def _order(id: int, created: str | datetime | None, took: float | None, fields:
 
 def invoice(id: int, created="2025-08-01 12:00", took: float | None = 1, **fields) -> dict:
     """A successful H2H invoice that finished ``took`` seconds after it was created."""
-    return _order(id, created, took, {"payer_id": "p1", "status_id": 2, "order_type_id": 1} | fields)
+    usual = {"payer_id": "p1", "status_id": 2, "order_type_id": 1}
+    return _order(id, created, took, usual | fields)
 
 
 def attempt(id: int, created="2025-08-01 12:00", took: float | None = 1, **fields) -> dict:

@@ -59,8 +59,10 @@ def test_from_a_source_database_into_a_warehouse(spark, run, database, tmp_path)
         database.append("payins" if name == "invoice" else name, source.table(name))
     connection = f'url = "{database.url}"\nconnections = 2\n[tables]\ninvoice = "payins"\n'
     (tmp_path / "db.toml").write_text(connection)
-    run("cards --today 2025-08-01 --source-database {out}/db.toml --warehouse {out}/db.toml --table t")
-    assert values(DatabaseStore(database, "t", CARDS).read(), "pan") == bag(("card-1",), ("card-9",))
+    places = "--source-database {out}/db.toml --warehouse {out}/db.toml"
+    run(f"cards --today 2025-08-01 --table cards {places}")
+    stored = DatabaseStore(database, "cards", CARDS).read()
+    assert values(stored, "pan") == bag(("card-1",), ("card-9",))
 
 
 @pytest.mark.parametrize(

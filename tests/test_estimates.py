@@ -42,12 +42,13 @@ def test_storing_a_day_again_counts_nothing_twice(spark, make_source, tmp_path):
 
 def test_trailing_payers(spark, folder):
     statement = f"""
-        WITH orders AS (SELECT client_id, payer_id, {moscow_period("day")} AS day FROM {_WITH_PAYER})
+        WITH orders AS (SELECT *, {moscow_period("day")} AS day FROM {_WITH_PAYER})
         SELECT d.client_id, d.day, count(*), count(DISTINCT payer_id)
         FROM (SELECT DISTINCT client_id, day FROM orders) d JOIN orders o
             ON o.client_id IS NOT DISTINCT FROM d.client_id AND o.day BETWEEN d.day - 29 AND d.day
         GROUP BY 1, 2"""
-    assert_close_payer_counts(queries.approx_active_payers_rolling(spark, folder), folder, statement)
+    rows = queries.approx_active_payers_rolling(spark, folder)
+    assert_close_payer_counts(rows, folder, statement)
 
 
 def test_closing_quantiles(spark, folder):

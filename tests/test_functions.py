@@ -37,7 +37,8 @@ def test_measures_are_rounded_in_binary_and_half_to_even(spark):
 def test_totals_stay_exact_beyond_64_bits(make_source):
     largest, ages = Decimal("9999999999999999.99"), 7000 * 365 * 86400
     orders = [invoice(id, amount=largest, took=ages) for id in range(2000)]
-    orders += [invoice(-1, amount="-0.01", took=None), invoice(-2, amount=0.07, took=None, status_id=3)]
+    orders.append(invoice(-1, amount="-0.01", took=None))
+    orders.append(invoice(-2, amount="0.07", took=None, status_id=3))
     totals = make_source(invoice=orders).invoices.withColumnRenamed("id", "order_id")
     measures = published("reject_amount_sum", "avg_close_time")
     row = totals.agg(*order_totals(2)).selectExpr(EXACT_SUCCESS_AMOUNT, *measures).first()
@@ -62,6 +63,9 @@ _DOCUMENTS = {
     '{"cardDetails": {"pan": "a"}': (None, True),
     '{"cardDetails": {"pan": "a"}}}': (None, True),
     '{"cardDetails": {"pan": "a"}} x': (None, True),
+    '{"cardDetails": {"pan": "a"}}, "x": 1': (None, True),
+    '{"cardDetails": {"pan": "a"}}, {}': (None, True),
+    '{"cardDetails": {"pan": "a"}}]}': (None, True),
     '{"cardDetails": {"pan": "a", "flag": tru}}': (None, True),
     '{"cardDetails": {"pan": "a"}, "note": "line\nbreak"}': (None, True),
     '{"cardDetails": {"pan": "a"}, "score": NaN}': (None, True),

@@ -65,10 +65,11 @@ AFTER = [
     by_card(10, "new"),
     by_card(11, "after the mark", "2025-09-01 12:00"),
 ]
-UNTOUCHED = [("unchanged", 1, 1), ("below rounding", 1, 1), ("too old", 1, 1)]
+# Each card's orders and successes after a refresh.
+IN_ANY_MODE = [(pan, 1, 1) for pan in ("unchanged", "late success", "below rounding", "too old")]
 REFRESHED = {
-    "patch": [("late success", 1, 1), ("late order", 1, 2), ("only the count", 1, 1), ("vanished", 1, 1)],
-    "sync": [("late success", 1, 1), ("late order", 2, 2), ("only the count", 2, 1), ("new", 1, 1)],
+    "patch": [("late order", 1, 2), ("only the count", 1, 1), ("vanished", 1, 1)],
+    "sync": [("late order", 2, 2), ("only the count", 2, 1), ("new", 1, 1)],
 }
 
 
@@ -82,7 +83,7 @@ def test_refresh(request, make_source, cards, place, mode, changed):
     assert refresh(cards, after, mode).count() == changed
     assert refresh(cards, after, mode).isEmpty()
     stored = values(cards.read(), "pan", "orders_count", "success_orders_count")
-    assert stored == bag(*UNTOUCHED, *REFRESHED[mode])
+    assert stored == bag(*IN_ANY_MODE, *REFRESHED[mode])
 
 
 def test_refreshing_an_empty_table_leaves_it_empty(make_source, summary):
@@ -98,7 +99,7 @@ def test_a_card_run_that_is_stopped_can_be_repeated(make_source, cards, stop_aft
         run_cards(cards, after, date(2025, 9, 1), order_types=["payin"])
     run_cards(cards, after, date(2025, 9, 1), order_types=["payin"])
     stored = values(cards.read(), "pan", "orders_count", "success_orders_count")
-    assert stored == bag(*UNTOUCHED, *REFRESHED["patch"], ("after the mark", 1, 1))
+    assert stored == bag(*IN_ANY_MODE, *REFRESHED["patch"], ("after the mark", 1, 1))
 
 
 @pytest.mark.parametrize(

@@ -86,7 +86,7 @@ def test_ordered_groups_carry_values_across_the_chunks_of_a_hot_group(spark, sql
         after = min((other for other in marks if other > n), default=None)
         expected.append((key, n, mark, sum(row[1] for row in group if row[1] <= n), before, after))
 
-    groups = OrderedGroups.of(frame(spark, "key bigint, n bigint, mark bigint", rows), ["key"], ["n"])
+    groups = OrderedGroups.of(frame(spark, "key int, n int, mark int", rows), ["key"], ["n"])
     assert groups.chunked.where("key = 0").select("_chunk").distinct().count() > 2
     groups = groups.with_running_sums(total=F.col("n")).with_previous(before=F.col("mark"))
     assert values(groups.with_next(after=F.col("mark")).rows()) == bag(*expected)
@@ -114,7 +114,8 @@ def test_percentiles_are_the_values_at_the_nearest_rank(spark):
         groups[key].append(Decimal(pick.choice([700, pick.randint(-300, 3000)])) / 100)
     rows = [(key, value) for key, group in groups.items() for value in group]
     percents = (1, 50, 99, 100)
-    found = exact_percentiles(frame(spark, "key bigint, v decimal(18,2)", rows), ["key"], "v", percents)
+    measured = frame(spark, "key bigint, v decimal(18,2)", rows)
+    found = exact_percentiles(measured, ["key"], "v", percents)
     assert values(found) == Counter(
         (key, len(group), *[sorted(group)[math.ceil(p * len(group) / 100) - 1] for p in percents])
         for key, group in groups.items()

@@ -60,7 +60,7 @@ def test_an_open_range_stays_open(granularity):
 
 def test_slices_are_joined_within_a_series_only():
     first, second = days("2025-08-01"), days("2025-08-02")
-    slices = [Slice("payout", days=first), Slice("invoice", days=second), Slice("invoice", days=first)]
+    slices = [Slice("payout", days=first), *[Slice("invoice", days=day) for day in (second, first)]]
     assert join_slices(slices) == [
         Slice("invoice", days=days("2025-08-01", "2025-08-02")),
         Slice("payout", days=first),

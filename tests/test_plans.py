@@ -27,9 +27,11 @@ def source(make_source):
             invoice(2, "2025-08-01 10:00", 2.5, amount=50, status_id=3),
             invoice(3, "2025-07-31 21:00", None, amount=25, status_id=None, order_type_id=2),
             invoice(4, "2025-08-01 11:00", order_type_id=3),
-            invoice(5, "2025-08-01 23:59:59.5", 10, amount=40, payer_id="p2", extra=extra("card-2")),
+            invoice(
+                5, "2025-08-01 23:59:59.5", 10, amount=40, payer_id="p2", extra=extra("card-2")
+            ),
             invoice(6, "2025-03-15 12:00", payer_id="p2"),
-            invoice(7, "2025-08-01 12:00", None, amount=None, payer_id=None, status_id=1, extra="{}"),
+            invoice(7, took=None, amount=None, payer_id=None, status_id=1, extra="{}"),
             invoice(8, "2025-08-01 13:00", 4, amount=7, payer_id="p3", currency_id=9),
             invoice(9, "2025-09-10 12:00", payer_id="p3", order_type_id=3),
         ],
@@ -109,11 +111,12 @@ def test_extracts_take_an_inclusive_range_and_a_reversed_one_is_empty(source, ex
 
 
 def test_bound_values_are_never_read_as_sql(source):
-    text = "SELECT id FROM {invoice} WHERE array_contains(:payers, payer_id) AND created_at >= :since"
+    text = "SELECT id FROM {invoice} WHERE array_contains(:ids, payer_id) AND created_at >= :since"
     since = at("2025-08-01 16:00+03:00")
-    assert values(run_query(source, text, {"payers": ["p3", "p3"], "since": since})) == bag((8,), (9,))
+    found = run_query(source, text, {"ids": ["p3", "p3"], "since": since})
+    assert values(found) == bag((8,), (9,))
     for payers in ([], ["p3') OR true --", "{invoice}", ":since"]):
-        assert run_query(source, text, {"payers": payers, "since": since}).isEmpty()
+        assert run_query(source, text, {"ids": payers, "since": since}).isEmpty()
     with pytest.raises(ValueError, match="unknown table"):
         run_query(source, "SELECT * FROM {invoices}", {})
 

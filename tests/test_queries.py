@@ -12,7 +12,8 @@ def stated_queries():
         queries = import_module(f"paytally.{package}.queries")
         statements = vars(import_module(f"paytally.{package}.sql"))
         for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and name.upper() in statements:
+            is_own = getattr(query, "__module__", None) == queries.__name__
+            if is_own and name.upper() in statements:
                 yield pytest.param(query, statements[name.upper()], id=name)
 
 

@@ -1,3 +1,4 @@
+from itertools import product
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -11,8 +12,9 @@ from paytally.sources.database import Database
 from paytally.sources.payments import PaymentSource
 from tests.support import bag, frame, invoice, values, write_tables
 
-# Awkward texts, made up for the tests.
-_TEXTS = [None, "", " ", " a ", "007", 'a,"b"', "a\nb", "a\r\nb", "\\", '\\"', "#a", "Ё", "null"]
+# Awkward texts, made up for the tests: every short mix of characters that CSV treats specially.
+_MIXES = ["".join(mix) for length in range(4) for mix in product('a",\\ #\n\r\0Ё', repeat=length)]
+_TEXTS = [None, "null", "007", *_MIXES]
 
 
 def test_csv_keeps_every_character(spark, tmp_path):

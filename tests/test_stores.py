@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from paytally.functions.measures import sums
-from paytally.periods import DayRange, Slice
+from paytally.periods import DayRange
 from paytally.stores import merged
 from paytally.stores.layouts import SUMMARY
 from paytally.stores.periodic import DatabaseStore, ParquetStore
@@ -25,8 +25,8 @@ def summary_rows(spark, *labels: str, count: int = 1):
 
 
 def counts(rows) -> dict[str, int]:
-    labelled = rows.selectExpr("concat_ws(' ', order_type, granularity, date_start)", "orders_count")
-    found = labelled.collect()
+    label = "concat_ws(' ', order_type, granularity, date_start)"
+    found = rows.selectExpr(label, "orders_count").collect()
     assert len(dict(found)) == len(found)
     return dict(found)
 
@@ -76,9 +76,7 @@ def test_delete_and_read_take_only_periods_wholly_inside(store):
 
 def test_a_failed_write_publishes_nothing(spark, store):
     rows = summary_rows(spark, *STORED, count=2).repartition(4)
-    failing = rows.selectExpr(
-        "* EXCEPT (user_count)", "1 div (day(date_start) - 2) AS user_count"
-    )
+    failing = rows.selectExpr("* EXCEPT (user_count)", "1 div (day(date_start) - 2) AS user_count")
     with pytest.raises((PySparkException, Py4JJavaError)):
         store.replace(failing, SUMMARY.slices())
     assert counts(store.read()) == dict.fromkeys(STORED, 1)
@@ -104,7 +102,8 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 
 def test_a_table_refuses_another_partitioning(spark, tmp_path):
     def table(buckets: int) -> VersionedTable:
-        return VersionedTable(spark, str(tmp_path), "id bigint", Sizing("day", buckets).by_hash("id"))
+        by_id = Sizing(buckets=buckets).by_hash("id")
+        return VersionedTable(spark, str(tmp_path), "id bigint", by_id)
 
     table(2).append(spark.range(4))
     with pytest.raises(ValueError, match="is partitioned by"):

@@ -85,7 +85,8 @@ def test_a_new_order_moves_its_payers_old_periods_to_another_cluster(spark, tmp_
 
 
 def test_a_late_payin_from_the_day_before_flags_a_payout(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "payin-payout-matches", withdraw=[{"id": 1, "recipient": "card-1"}])
+    order = {"id": 1, "recipient": "card-1"}
+    feed = Feed(spark, tmp_path, "payin-payout-matches", withdraw=[order])
     feed.deliver(withdraw_engine=[attempt(7, "2025-08-02 00:30")])
     assert feed.run().isEmpty()
     feed.deliver(invoice=[invoice(1, "2025-08-01 23:30"), invoice(2, "2025-08-01 23:29:59.999999")])
