@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 
 from paytally.cli.options import (
     DAY,
+    add_history,
     add_output,
     add_rules,
     add_sizing,
     add_source,
     add_store,
     deliver,
+    history_of,
     rules_of,
     sizing_of,
     source_of,
@@ -49,14 +51,16 @@ REPORTS = {
 
 def _summary(spark: SparkSession, options: Namespace) -> None:
     """Load a range of days into the summary."""
+    source = source_of(spark, options)
     run_summary(
         store_of(spark, options),
-        source_of(spark, options),
+        source,
         DayRange(*options.days),
         options.modes,
         options.granularities,
         options.order_types,
         rules_of(options),
+        history_of(source, options),
     )
 
 
@@ -76,7 +80,7 @@ def _cards(spark: SparkSession, options: Namespace) -> None:
 def _scheduled(spark: SparkSession, options: Namespace) -> None:
     """Load today and, for the summary, the last full week and month."""
     store, source = store_of(spark, options), source_of(spark, options)
-    load_scheduled(store, source, options.today, rules_of(options))
+    load_scheduled(store, source, options.today, rules_of(options), history_of(source, options))
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
@@ -87,7 +91,9 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Recompute a table's trailing periods after late changes."""
     store, source = store_of(spark, options), source_of(spark, options)
-    refresh(store, source, options.mode, rules=rules_of(options)).groupBy("change").count().show()
+    history = history_of(source, options)
+    changes = refresh(store, source, options.mode, rules=rules_of(options), history=history)
+    changes.groupBy("change").count().show()
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -196,7 +202,7 @@ def build_parser() -> ArgumentParser:
             add_store(command, kind)
         return command
 
-    command = add("summary", _summary, add_source, _add_days, kind="summary")
+    command = add("summary", _summary, add_source, add_history, _add_days, kind="summary")
     command.add_argument("--modes", nargs="+", choices=MODES, default=["load"])
     command.add_argument("--granularities", nargs="+", choices=GRANULARITIES, default=["D", "M"])
     types = SUMMARY.order_types
@@ -208,10 +214,10 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--order-types", nargs="+", choices=types, default=types)
     command.add_argument("--export", metavar="FOLDER", help="also export the loaded rows as CSV")
 
-    add("scheduled", _scheduled, add_store, add_source, _add_today)
+    add("scheduled", _scheduled, add_store, add_source, add_history, _add_today)
     add("catch-up", _catch_up, add_store, add_source, _add_today)
 
-    command = add("refresh", _refresh, add_store, add_source)
+    command = add("refresh", _refresh, add_store, add_source, add_history)
     command.add_argument("--mode", choices=REFRESH_MODES, default="sync")
 
     command = add("backfill", _backfill, add_store, add_source)

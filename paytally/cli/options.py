@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paytally.jobs.rollups import PayerBatches
 from paytally.periods import DayRange
 from paytally.rules import DEFAULT_RULES, Rules
 from paytally.sources.csv_files import write_csv
@@ -25,14 +26,33 @@ def add_source(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--source", metavar="FOLDER", help="folder of <table>.parquet")
     place.add_argument("--source-database", metavar="TOML", help="connection file")
+    parser.add_argument("--apply-changes", action="store_true", help="apply the change logs first")
     add_rules(parser)
 
 
 def source_of(spark: SparkSession, options: Namespace) -> PaymentSource:
     if options.source:
-        return PaymentSource.from_parquet(spark, options.source, verify=True)
-    database, table_names = _connection(spark, options.source_database)
-    return PaymentSource.from_database(database, table_names)
+        source = PaymentSource.from_parquet(spark, options.source, verify=True)
+    else:
+        source = PaymentSource.from_database(*_connection(spark, options.source_database))
+    return source.current() if options.apply_changes else source
+
+
+def add_history(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--payer-batches",
+        metavar="FOLDER",
+        help="keep monthly payer counts here instead of recounting all history",
+    )
+
+
+def history_of(source: PaymentSource, options: Namespace) -> DataFrame | None:
+    """The kept payer counts, brought up to date, if the options ask for them."""
+    if not options.payer_batches:
+        return None
+    batches = PayerBatches(source.spark, options.payer_batches, rules_of(options))
+    batches.update(source)
+    return batches.totals()
 
 
 def add_rules(parser: ArgumentParser) -> None:

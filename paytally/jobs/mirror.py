@@ -1,10 +1,11 @@
 """A stored copy of a fact table that follows its change log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paytally.operators.changelog import is_delete, latest_changes
 from paytally.operators.frames import empty_frame, spread, stack
-from paytally.operators.joins import broadcast_if_few
+from paytally.operators.joins import are_few
 from paytally.periods import require_choice
 from paytally.sources.schemas import ORDER_TABLES, SCHEMAS, column_names
 from paytally.stores.sizing import DEFAULT_SIZING, Sizing
@@ -45,9 +46,12 @@ class OrderMirror:
         if not newer:
             return
         touched = base.pieces_of(piece.partition for piece in newer)
-        changed_ids = broadcast_if_few(self.table.read(newer).select("id"))
-        untouched = self.table.read(touched).join(changed_ids, "id", "left_anti")
-        self.table.publish(base, newer + self.table.stage(untouched, gathered=True), touched)
+        changed = self.table.read(newer).select("id")
+        # A broadcast leaves the other rows in their partitions; a shuffle join scatters them.
+        few = are_few(changed)
+        kept = self.table.read(touched).join(F.broadcast(changed) if few else changed, "id", "anti")
+        self.table.publish(base, newer + self.table.stage(kept, gathered=few), touched)
 
     def read(self) -> DataFrame:
+        """The current rows, in the schema of the source table."""
         return self.table.read().where(~is_delete()).select(*self._columns)

@@ -28,7 +28,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Compute narrow ``rows`` once and broadcast them if they turn out to be few."""
     counted = materialize(rows)
-    return F.broadcast(counted) if counted.count() <= BROADCAST_ROWS else counted
+    return F.broadcast(counted) if are_few(counted) else counted
+
+
+def are_few(rows: DataFrame) -> bool:
+    """Count narrow ``rows`` and tell whether they may be broadcast."""
+    return rows.count() <= BROADCAST_ROWS
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

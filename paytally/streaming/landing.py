@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from paytally.functions.times import any_of
 from paytally.operators.frames import empty_frame
 from paytally.plans.extracts import invoice_extract
 from paytally.rules import DEFAULT_RULES, Rules
@@ -68,9 +69,12 @@ class LandedChanges:
         return reader.parquet(*[f"{self._table}/{name}" for name in folders])
 
     def _land(self, batch: DataFrame, _: int) -> None:
-        dates = batch.select("change_date").distinct().collect()
-        folders = [f"change_date={row.change_date}" for row in dates]
-        landed = self._read(list(filter(Folder(self._spark, self._table).has, folders)))
+        spans = batch.groupBy("change_date").agg(F.min("change_id"), F.max("change_id")).collect()
+        folders = [f"change_date={day}" for day, _, _ in spans]
+        # The bounds let the scan skip most of the files that earlier batches landed.
+        nearby = any_of(f"change_id BETWEEN {low} AND {high}" for _, low, high in spans)
+        stored = Folder(self._spark, self._table)
+        landed = self._read([name for name in folders if stored.has(name)]).where(nearby)
         new = batch.dropDuplicates(["change_id"]).join(landed, "change_id", "left_anti")
 
         # Appending directly could also commit the leftovers of a write that was cut off.

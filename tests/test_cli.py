@@ -5,6 +5,7 @@ import pytest
 from paytally.cli import main
 from paytally.jobs.lake import CORE_TABLES
 from paytally.jobs.mirror import OrderMirror
+from paytally.jobs.rollups import PayerBatches
 from paytally.sources.csv_files import CsvExport
 from paytally.sources.payments import PaymentSource
 from paytally.stores.layouts import CARDS, SUMMARY
@@ -37,12 +38,20 @@ def test_load_delete_and_export_the_summary(spark, run, tmp_path):
     )
 
 
+def test_a_scheduled_load_can_keep_its_payer_history(spark, run, tmp_path):
+    places = "--source {in} --table {out}/t --payer-batches {out}/b"
+    run(f"scheduled summary --today 2025-08-02 {places}")
+    assert values(PayerBatches(spark, f"{tmp_path}/b").totals()) == bag(("p1", 2, 1))
+    assert values(ParquetStore(spark, f"{tmp_path}/t", SUMMARY).read(), "cluster") == bag(("2",))
+
+
 @pytest.mark.parametrize(
     ("command", "rows"),
     [
         ("cards --today 2025-08-01 --export {out}/csv", 2),
         ("scheduled cards --today 2025-08-02", 1),
         ("catch-up cards --today 2025-08-02", 3),
+        ("catch-up cards --today 2025-08-02 --apply-changes", 2),
         ("backfill cards --progress {out}/progress", 3),
         ("refresh cards --mode patch", 0),
         ("archive --to {out}/archive", 0),
