@@ -1,7 +1,7 @@
 """The commands. Each turns its options into one call of the library."""
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -22,6 +22,7 @@ from paytally.cli.options import (
     store_of,
 )
 from paytally.jobs.archive import ImportedArchive, load_archived_cards
+from paytally.jobs.audit import audit_summary, repair_summary
 from paytally.jobs.backfill import backfill
 from paytally.jobs.bursts import BurstLog
 from paytally.jobs.lake import copy_to_lake
@@ -96,6 +97,14 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     changes.groupBy("change").count().show()
 
 
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """List the summary's periods, of any age, whose totals differ from the source's."""
+    store, source = store_of(spark, options), source_of(spark, options)
+    if options.repair:
+        repair_summary(store, source, rules_of(options))
+    deliver(audit_summary(store, source, rules_of(options)), options)
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load all history, resuming after a stop."""
     store, source = store_of(spark, options), source_of(spark, options)
@@ -220,6 +229,9 @@ def build_parser() -> ArgumentParser:
     command = add("refresh", _refresh, add_store, add_source, add_history)
     command.add_argument("--mode", choices=REFRESH_MODES, default="sync")
 
+    command = add("audit", _audit, add_source, add_output, kind="summary")
+    command.add_argument("--repair", action="store_true", help="first load such periods again")
+
     command = add("backfill", _backfill, add_store, add_source)
     command.add_argument("--progress", required=True, metavar="FOLDER")
     command.add_argument("--months-per-step", type=int, default=6)
@@ -235,7 +247,9 @@ def build_parser() -> ArgumentParser:
     add("copy", _copy, add_source, _add_target)
 
     command = add("report", _report, add_output)
-    command.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}: {report.__doc__}" for name, report in REPORTS.items())
+    command.add_argument("name", choices=REPORTS, metavar="NAME", help="one of those below")
     command.add_argument("--source", required=True, metavar="FOLDER")
 
     command = add("stream", _stream, add_rules, _add_target, add_sizing)

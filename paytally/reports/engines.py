@@ -65,7 +65,7 @@ def outages(
             F.max("date").alias("last_day"),
             F.sum("orders_count").alias("orders_count"),
             F.expr("sum(successes) / sum(orders_count) AS success_rate"),
-            F.sum("shortfall").alias("lost_orders"),
+            F.round(F.sum("shortfall"), 6).alias("lost_orders"),
         )
         .drop("run")
     )

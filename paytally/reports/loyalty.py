@@ -1,10 +1,12 @@
 """How payers come back over time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.clusters import cluster_label
-from paytally.functions.times import local_day, period_start
+from paytally.functions.times import date_literal, local_day, period_start
 from paytally.operators.frames import stack
 from paytally.operators.sequences import OrderedGroups
 from paytally.plans.payers import in_history
@@ -60,3 +62,38 @@ def cluster_transitions(monthly_counts: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("payers"), F.sum("orders_count").alias("orders_count"))
     )
+
+
+def repeat_curve(invoices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per client, the share of new payers who are back within so many days of their first day.
+
+    Payers who came recently have had little time to return, so a plain share would be too low. Each
+    counts only for the days up to the last one in the data, as in Kaplan and Meier, "Nonparametric
+    Estimation from Incomplete Observations" (1958).
+    """
+    day = local_day("created_at", rules.zone).alias("day")
+    orders = invoices.dropna(subset=["payer_id", "created_at"]).select("client_id", "payer_id", day)
+    last_day = orders.agg(F.max("day")).first()[0] or date.min
+    # A payer's set of days is as small as the calendar, however many orders they have.
+    waits = (
+        orders.groupBy("client_id", "payer_id")
+        .agg(F.sort_array(F.collect_set("day")).alias("days"))
+        .select("client_id", F.get("days", 0).alias("first"), F.get("days", 1).alias("second"))
+        .withColumn("days", F.datediff(F.coalesce("second", date_literal(last_day)), "first"))
+        .groupBy("client_id", "days")
+        .agg(F.count("*").alias("leaving"), F.count("second").alias("returning"))
+    )
+    client = Window.partitionBy("client_id")
+    still_away = F.product(F.expr("1 - returning / waiting")).over(client.orderBy("days"))
+    return (
+        waits.withColumn("waiting", F.sum("leaving").over(client.orderBy(F.desc("days"))))
+        .where("returning > 0")
+        .withColumn("returned_share", 1 - still_away)
+        .selectExpr(
+            "client_id",
+            "days",
+            "waiting AS waiting_payers",
+            "returning AS returning_payers",
+            "returned_share",
+        )
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.measures import EXACT_SUCCESS_AMOUNT, has_status, total
-from paytally.functions.times import local_day, seconds_between
+from paytally.functions.times import local_day, period_start, seconds_between
 from paytally.operators.frames import stack_tagged
 from paytally.plans.cards import card_totals
 from paytally.rules import DEFAULT_RULES, INVOICE_SUCCESS, PAYOUT_SUCCESS, Rules
@@ -45,6 +45,28 @@ def client_flow(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFram
     return _as_money(flows, "payin_sum", "payout_sum", "net", "balance")
 
 
+def payer_concentration(invoices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How much each client's monthly takings in a currency depend on a few payers.
+
+    ``effective_payers`` is the number of equal payers who would be as concentrated: the inverse of
+    the Herfindahl index. Only successful, positive payments with a payer count.
+    """
+    month = period_start(local_day("created_at", rules.zone), "M").alias("month")
+    return (
+        invoices.where(has_status(INVOICE_SUCCESS))
+        .where("amount > 0 AND payer_id IS NOT NULL AND created_at IS NOT NULL")
+        .groupBy("client_id", "currency_id", month, "payer_id")
+        .agg(F.sum("amount").alias("paid"))
+        .groupBy("client_id", "currency_id", "month")
+        .agg(
+            F.count("*").alias("payers"),
+            F.sum("paid").alias("paid_amount"),
+            F.expr("double(max(paid)) / double(sum(paid)) AS top_payer_share"),
+            F.expr("round(pow(sum(paid), 2) / sum(pow(paid, 2)), 6) AS effective_payers"),
+        )
+    )
+
+
 def card_flow(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What each card paid in and was paid out, per currency, over the card table's orders."""
     sides = {

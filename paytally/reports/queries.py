@@ -136,6 +136,11 @@ def client_net_flow(spark: SparkSession, folder: str) -> DataFrame:
     return money.client_flow(PaymentSource.from_parquet(spark, folder))
 
 
+def client_payer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each client's monthly takings depend on a few payers."""
+    return money.payer_concentration(PaymentSource.from_parquet(spark, folder).invoices)
+
+
 def card_flow_balance(spark: SparkSession, folder: str) -> DataFrame:
     """What each card paid in against what it was paid out."""
     return money.card_flow(PaymentSource.from_parquet(spark, folder))
@@ -173,6 +178,11 @@ def payer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return loyalty.cohort_retention(PaymentSource.from_parquet(spark, folder).invoices)
 
 
+def payer_repeat_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon each client's new payers come back on another day."""
+    return loyalty.repeat_curve(PaymentSource.from_parquet(spark, folder).invoices)
+
+
 def payer_cluster_at_order(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster that each invoice's payer had at that moment."""
     return loyalty.cluster_at_order(PaymentSource.from_parquet(spark, folder).invoices)

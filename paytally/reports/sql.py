@@ -350,7 +350,7 @@ ENGINE_OUTAGES = f"""
         WHERE usual > k / n AND usual - k / n >= 3 * sqrt(pooled * (1 - pooled) * thinness)
     )
     SELECT engine_id, min(date) AS first_day, max(date) AS last_day, sum(n)::BIGINT AS orders_count,
-        sum(k) / sum(n) AS success_rate, sum(usual * n - k) AS lost_orders
+        sum(k) / sum(n) AS success_rate, round(sum(usual * n - k), 6) AS lost_orders
     FROM bad GROUP BY engine_id, run"""
 
 ENGINE_PEAK_LOAD = f"""
@@ -368,3 +368,39 @@ CARD_TESTING_ADDRESSES = f"""
         cards - count(DISTINCT pan) FILTER (status_id = 2) AS failed_cards
     FROM ({INVOICES_WITH_CARD}) WHERE created_at IS NOT NULL AND payer_ip NOT IN ('', 'unknown')
     GROUP BY 1, 2 HAVING failed_cards >= 3"""
+
+CLIENT_PAYER_CONCENTRATION = f"""
+    WITH payers AS (
+        SELECT client_id, currency_id, {_MONTH} AS month, sum(amount) AS paid
+        FROM invoice
+        WHERE status_id = 2 AND amount > 0 AND payer_id IS NOT NULL AND created_at IS NOT NULL
+        GROUP BY 1, 2, 3, payer_id
+    )
+    SELECT client_id, currency_id, month, count(*) AS payers, sum(paid) AS paid_amount,
+        max(share) AS top_payer_share, round(1 / sum(share * share), 6) AS effective_payers
+    FROM (
+        SELECT *, paid / sum(paid) OVER (PARTITION BY client_id, currency_id, month) AS share
+        FROM payers
+    )
+    GROUP BY 1, 2, 3"""
+
+PAYER_REPEAT_CURVE = f"""
+    WITH orders AS (
+        SELECT client_id, payer_id, {_DAY} AS day,
+            min(day) OVER (PARTITION BY client_id, payer_id) AS first_day, max(day) OVER () AS today
+        FROM invoice WHERE payer_id IS NOT NULL AND created_at IS NOT NULL
+    ), payers AS (
+        SELECT client_id, (min(day - first_day) FILTER (day > first_day))::INT AS back_after,
+            max(today - first_day) AS watched
+        FROM orders GROUP BY client_id, payer_id
+    ), steps AS (
+        SELECT d.client_id, days, count(*) AS waiting_payers,
+            count(*) FILTER (back_after = days) AS returning_payers
+        FROM (SELECT DISTINCT client_id, back_after AS days FROM payers) d JOIN payers p
+            ON p.client_id IS NOT DISTINCT FROM d.client_id
+            AND coalesce(back_after, watched) >= days
+        GROUP BY 1, 2
+    )
+    SELECT *, 1 - product(1 - returning_payers / waiting_payers)
+        OVER (PARTITION BY client_id ORDER BY days) AS returned_share
+    FROM steps"""

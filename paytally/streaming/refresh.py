@@ -7,18 +7,19 @@ batch works out which periods it makes stale and computes just those again from
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paytally.functions.clusters import cluster_label
+from paytally.functions.measures import sums, total
 from paytally.functions.times import local_day
 from paytally.jobs.load import load
 from paytally.operators.changelog import latest_changes, replaced_and_new_rows
 from paytally.operators.frames import stack_tagged
+from paytally.operators.joins import prune
 from paytally.periods import DayRange, Slice, join_slices
-from paytally.plans.extracts import reported_invoices
-from paytally.plans.payers import in_history, payer_history
+from paytally.plans.payers import in_history
 from paytally.plans.refresh import rows_to_store, zone_of
 from paytally.rules import DEFAULT_RULES, Rules
 from paytally.session import materialize
@@ -26,7 +27,7 @@ from paytally.sources.files import Folder
 from paytally.sources.payments import PaymentSource
 from paytally.sources.schemas import ORDER_TABLES, SCHEMAS
 from paytally.stores.layouts import SUMMARY
-from paytally.stores.merged import MergedTable
+from paytally.stores.merged import Arrival, MergedTable
 from paytally.stores.periodic import Store
 from paytally.stores.sizing import DEFAULT_SIZING, Sizing
 from paytally.stores.versioned import VersionedTable
@@ -35,6 +36,54 @@ from paytally.streaming.runner import each_batch
 logger = logging.getLogger(__name__)
 
 
+class PayerIndex:
+    """Each payer's order count and every day on which they have had an invoice.
+
+    It tells which past days a change of cluster makes stale without a scan of the invoices. Even
+    the busiest payer's row is only as long as the calendar.
+    """
+
+    SCHEMA = "payer_id string, orders_count bigint, days array<date>"
+
+    def __init__(self, spark: SparkSession, path: str, rules: Rules, sizing: Sizing):
+        def add_up(rows: DataFrame) -> DataFrame:
+            days = F.expr("array_distinct(flatten(collect_list(days))) AS days")
+            return rows.groupBy("payer_id").agg(*sums("orders_count"), days)
+
+        self._rules = rules
+        table = VersionedTable(spark, path, self.SCHEMA, sizing.by_hash("payer_id"))
+        self._payers = MergedTable(table, add_up)
+
+    def seed(self, invoices: DataFrame) -> None:
+        """Start over from a snapshot."""
+        self._payers.table.replace(self._per_payer(invoices.withColumn("sign", F.lit(1))))
+
+    def update(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Take in invoices with a ``sign``; return each ``day`` of the payers whom they move."""
+        arrival = self._payers.merge(self._per_payer(changed), batch_id)
+        growth = arrival.rows.selectExpr("payer_id", "orders_count AS growth").where("growth <> 0")
+        return (
+            self._payers.read(arrival.partitions, needed=[growth.select("payer_id")])
+            .join(growth, "payer_id")
+            .where(cluster_label("orders_count") != cluster_label("orders_count - growth"))
+            .selectExpr("explode(days) AS day")
+        )
+
+    def history(self) -> DataFrame:
+        """``payer_id`` and ``orders_count``, as the summary takes them."""
+        return self._payers.read().drop("days")
+
+    def _per_payer(self, invoices: DataFrame) -> DataFrame:
+        return (
+            invoices.where("payer_id IS NOT NULL")
+            .groupBy("payer_id")
+            .agg(
+                total(F.when(in_history(self._rules), F.col("sign"))).alias("orders_count"),
+                F.collect_set(local_day("created_at", self._rules.zone)).alias("days"),
+            )
+        )
+
+
 class LiveTable:
     """Follows both change logs, so that ``store`` always equals a fresh load of current rows.
 
@@ -55,7 +104,6 @@ class LiveTable:
         self._path = path
         self._series = store.layout.slices(granularities=granularities)
         self._rules = rules
-        self._day = local_day("created_at", zone_of(store.layout, rules)).alias("day")
 
         def log(name: str) -> MergedTable:
             by_id = sizing.by_id_run()
@@ -63,12 +111,17 @@ class LiveTable:
             return MergedTable(table, latest_changes)
 
         self._applied = {name: log(f"{name}_change") for name in ORDER_TABLES}
+        self._payers = None
+        if store.layout == SUMMARY:
+            self._payers = PayerIndex(snapshot.spark, f"{path}/payers", rules, sizing)
 
     def follow(self, invoice_changes: DataFrame, attempt_changes: DataFrame) -> DataStreamWriter:
         """A writer for the two streams. The very first call loads the snapshots into the store."""
         state = Folder(self._snapshot.spark, self._path)
         if not state.has("snapshots_loaded"):
-            load(self._store, self._snapshot, self._series, self._rules)
+            if self._payers:
+                self._payers.seed(self._snapshot.invoices)
+            load(self._store, self._snapshot, self._series, self._rules, self._history())
             state.create_text("snapshots_loaded", "")
         # One stream of both logs leaves the store with a single writer.
         both = stack_tagged("log", invoice=invoice_changes, withdraw_engine=attempt_changes)
@@ -78,57 +131,42 @@ class LiveTable:
         return self._store.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        applied = {name: log.read() for name, log in self._applied.items()}
-        staged = {
+        arrivals = {
             name: log.stage(batch.where(F.col("log") == name))
             for name, log in self._applied.items()
         }
-        arrived = {name: arrival.rows for name, arrival in staged.items()}
-        logs = {f"{name}_change": applied[name].union(arrived[name]) for name in ORDER_TABLES}
-        current = self._snapshot.replacing(**logs).current()
-        changed = {
-            name: replaced_and_new_rows(self._snapshot.table(name), applied[name], arrived[name])
-            for name in ORDER_TABLES
-        }
-        stale_days = {name: orders.select(self._day) for name, orders in changed.items()}
-
-        history = None
-        if self._store.layout == SUMMARY:
-            history = materialize(payer_history(current.invoices, self._rules))
-            invoices = materialize(changed["invoice"].select("payer_id", "created_at", "sign"))
-            reclustered = self._reclustered_days(current, invoices, history)
-            stale_days["invoice"] = invoices.select(self._day).union(reclustered)
-
-        if stale := self._periods_of(stale_days):
-            rows = rows_to_store(self._store.layout, current, stale, self._rules, history)
-            self._store.replace(rows, stale, may_empty=True)
-        for part in stale:
-            logger.info("%s: batch %d refreshed %s", self._store.layout.name, batch_id, part)
+        if stale := self._stale_periods(arrivals, batch_id):
+            logs = {
+                f"{name}_change": log.table.read().union(arrivals[name].rows)
+                for name, log in self._applied.items()
+            }
+            current = self._snapshot.replacing(**logs).current()
+            rows = rows_to_store(self._store.layout, current, stale, self._rules, self._history())
+            for part in self._store.replace(rows, stale, may_empty=True):
+                logger.info("%s: batch %d refreshed %s", self._store.layout.name, batch_id, part)
         # Changes are recorded last, so a batch that is cut off finds the same periods stale again.
         for name, log in self._applied.items():
-            log.publish(staged[name])
-
-    def _reclustered_days(
-        self, current: PaymentSource, changed: DataFrame, history: DataFrame
-    ) -> DataFrame:
-        """The days, however old, with reported invoices of the payers whom the changes move."""
-        moved = (
-            changed.where(in_history(self._rules))
-            .groupBy("payer_id")
-            .agg(F.sum("sign").alias("growth"))
-            .join(history, "payer_id", "left")
-            .fillna(0, ["orders_count"])
-            .where(cluster_label("orders_count") != cluster_label("orders_count - growth"))
-        )
-        # Even the busiest payer reaches the join with one row per day.
-        active = reported_invoices(current, self._rules).select("payer_id", self._day).distinct()
-        return active.join(moved, "payer_id").select("day")
-
-    def _periods_of(self, days: dict[str, DataFrame]) -> list[Slice]:
-        """The periods that hold the days of each fact table; the calendar limits their number."""
+            log.publish(arrivals[name])
+
+    def _stale_periods(self, arrivals: dict[str, Arrival], batch_id: int) -> list[Slice]:
+        """The periods that orders enter, leave or change cluster in; the calendar limits them."""
+        day = local_day("created_at", zone_of(self._store.layout, self._rules)).alias("day")
+        changed = {name: self._changed_orders(name, arrival) for name, arrival in arrivals.items()}
+        days = {name: orders.select(day) for name, orders in changed.items()}
+        if self._payers:
+            invoices = materialize(changed["invoice"].select("payer_id", "created_at", "sign"))
+            days["invoice"] = invoices.select(day).union(self._payers.update(invoices, batch_id))
         return join_slices(
-            Slice(part.order_type, part.granularity, DayRange.period(day, part.granularity))
-            for table, day in stack_tagged("table", **days).dropna().distinct().collect()
+            Slice(part.order_type, part.granularity, DayRange.period(row.day, part.granularity))
+            for row in stack_tagged("table", **days).dropna().distinct().collect()
             for part in self._series
-            if (part.order_type == "payout") == (table == "withdraw_engine")
+            if (part.order_type == "payout") == (row.table == "withdraw_engine")
         )
+
+    def _changed_orders(self, table: str, arrival: Arrival) -> DataFrame:
+        ids = [arrival.rows.select("id")]
+        applied = self._applied[table].read(arrival.partitions, needed=ids)
+        return replaced_and_new_rows(prune(self._snapshot.table(table), ids), applied, arrival.rows)
+
+    def _history(self) -> DataFrame | None:
+        return self._payers.history() if self._payers else None

@@ -79,6 +79,7 @@ def test_from_a_source_database_into_a_warehouse(spark, run, database, tmp_path)
     [
         ("payer-counts {out}/payers.csv", "|p1      |2 "),
         ("report payer_clusters", "|p1      |2 "),
+        ("audit --table {out}/t --repair", "missing_orders"),
         ("requests --table {out}/t", "bad_granularity"),
         ("validate --to {out}/t", "unknown_client"),
     ],

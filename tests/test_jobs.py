@@ -7,6 +7,7 @@ import pytest
 
 from paytally.jobs import sql
 from paytally.jobs.archive import ImportedArchive, load_archived_cards
+from paytally.jobs.audit import audit_summary, repair_summary
 from paytally.jobs.backfill import backfill
 from paytally.jobs.bursts import BurstLog
 from paytally.jobs.load import catch_up, load, load_requests
@@ -118,6 +119,18 @@ def test_a_load_computes_a_touched_period_from_all_its_days(make_source, summary
     assert stored == bag((date(2025, 7, 28), 2, 1))
 
 
+def test_an_audit_finds_old_corrections_and_skipped_days(make_source, summary):
+    orders = [invoice(day, f"2025-04-0{day} 12:00") for day in range(1, 5)]
+    load(summary, make_source(invoice=[orders[0], orders[2]]), [Slice("invoice")])
+    corrected = make_source(invoice=[invoice(1, "2025-04-01 12:00", amount=4), *orders[1:]])
+    assert values(audit_summary(summary, corrected)) == bag(
+        ("invoice", "D", date(2025, 4, 1), 0, 0, -6), ("invoice", "D", date(2025, 4, 2), 1, 1, 10)
+    )
+    repaired = repair_summary(summary, corrected)
+    assert repaired == [Slice("invoice", "D", days("2025-04-01", "2025-04-02"))]
+    assert not repair_summary(summary, corrected)
+
+
 def test_catching_up_reloads_the_mark_and_stops_at_today(make_source, cards):
     orders = [invoice(id, f"2025-08-0{1 + id // 2} 12:00") for id in range(8)]
     catch_up(cards, make_source(invoice=orders[1:3]), date(2025, 8, 2))

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytally.models import queries
-from paytally.models.anomalies import unusual_card_days
+from paytally.models.anomalies import score_card_days, unusual_card_days
 from paytally.models.forecast import forecast_volume
 from paytally.models.invoices import predict_close_time, predict_success
-from paytally.models.payers import predict_return
+from paytally.models.payers import predict_return, segment_payers
 from paytally.models.routing import advise_engines
 from paytally.plans.cards import card_daily
 from paytally.plans.sql import microseconds, moscow_period
@@ -125,6 +125,36 @@ def test_predictions_do_not_see_the_outcome(spark, folders, predict, hidden, key
     assert blind == pytest.approx(seeing, rel=1e-6)
 
 
+def test_invoice_models_learn_planted_engines_and_cope_with_unseen_ones(make_source):
+    past = [
+        invoice(n, "2025-07-01 12:00", 300 if n % 2 else 3, engine_id=n % 2, status_id=2 + n % 2)
+        for n in range(400)
+    ]
+    new = [invoice(-1, engine_id=0), invoice(-2, engine_id=1), invoice(-3, engine_id=77)]
+    new.append(invoice(-4, took=None, engine_id=None, client_id=None, amount=None, extra="["))
+    invoices = make_source(invoice=past + new).invoices
+
+    chance = {row.id: row[1] for row in predict_success(invoices, queries.CUTOFF).collect()}
+    assert chance == pytest.approx({-1: 1, -2: 0, -3: 0.5, -4: 0.5}, abs=0.1)
+    seconds = {row.id: row[1] for row in predict_close_time(invoices, queries.CUTOFF).collect()}
+    assert seconds == pytest.approx({-1: 3, -2: 300, -3: 30, -4: 30}, rel=0.2)
+
+
+def test_payer_models_tell_regulars_from_one_time_payers(make_source):
+    visits = [(f"regular-{n}", month) for n in range(20) for month in (5, 6, 7)]
+    visits += [(f"once-{n}", 5 + n % 3) for n in range(60)] + [("", 5), (None, 7)]
+    orders = [
+        invoice(id, f"2025-0{month}-15 12:00", payer_id=payer)
+        for id, (payer, month) in enumerate(visits)
+    ]
+    invoices = make_source(invoice=orders).invoices
+
+    for payer in predict_return(invoices, queries.CUTOFF).collect():
+        assert (payer.return_probability > 0.5) == payer.payer_id.startswith("regular")
+    segments = values(segment_payers(invoices, segments=4), "segment")
+    assert sorted(segments.values()) == [20, 20, 20, 21]
+
+
 def test_a_steady_volume_is_forecast_whatever_happens_later(make_source):
     start = date(2025, 3, 1).toordinal()
     orders = [invoice(n, f"{date.fromordinal(start + n // 4)} 12:00") for n in range(170 * 4)]
@@ -143,6 +173,21 @@ def test_planted_card_days_rank_first_with_their_reason(make_source):
     )
 
 
+def test_anomaly_scores_equal_a_count_over_all_peers(spark, folders):
+    def bins(day) -> list[int]:
+        rejects = day.orders_count - day.success_orders_count
+        ticket = abs(day.amount_sum) / max(day.orders_count, 1)
+        signals = (day.orders_count, rejects, ticket, day.avg_close_time or 0)
+        return [int(4 * math.log(1 + max(signal, 0), 2)) for signal in signals]
+
+    source = PaymentSource.from_parquet(spark, folders["awkward"])
+    days = score_card_days(card_daily(source, CARDS.slices())).collect()
+    for day in days:
+        kind = (day.order_type, day.currency)
+        peers = np.array([bins(peer) for peer in days if (peer.order_type, peer.currency) == kind])
+        assert day.anomaly_score == pytest.approx(-np.log((peers >= bins(day)).mean(axis=0)).sum())
+
+
 def test_each_bank_is_routed_to_its_better_engine_and_luck_does_not_win(make_source):
     pick = random.Random(0)
     rates = {("A", 1): 0.85, ("A", 2): 0.4, ("B", 1): 0.4, ("B", 2): 0.85, ("A", 3): 1}

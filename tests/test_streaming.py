@@ -78,10 +78,19 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, tmp_path, monkeypatch
     assert_matches_sql(table, feed.folder, STATEMENTS[name])
 
 
-def test_a_new_order_moves_its_payers_old_periods_to_another_cluster(spark, tmp_path):
+def test_old_periods_follow_a_payers_cluster_wherever_a_batch_stops(spark, tmp_path, stop_after):
     feed = Feed(spark, tmp_path, "summary", invoice=[invoice(1, "2025-03-10 12:00")])
-    feed.deliver(invoice_change=[change(1, "I", invoice(2, order_type_id=3))])
-    assert values(feed.run(), "granularity", "cluster") == bag(("D", "1"), ("M", "1"))
+    assert values(feed.run(), "cluster") == {("-",): 2}
+    steps = [
+        (change(1, "I", invoice(2, order_type_id=3)), "1"),
+        (change(2, "I", invoice(3, order_type_id=3)), "2"),
+        (change(3, "D", {"id": 2}), "1"),
+    ]
+    for published, (arriving, cluster) in enumerate(steps, start=1):
+        feed.deliver(invoice_change=[arriving])
+        with stop_after(published), pytest.raises(StreamingQueryException, match="Stopped"):
+            feed.run()
+        assert values(feed.run(), "granularity", "cluster") == bag(("D", cluster), ("M", cluster))
 
 
 def test_a_late_payin_from_the_day_before_flags_a_payout(spark, tmp_path):
