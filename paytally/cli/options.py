@@ -25,6 +25,7 @@ def add_source(parser: ArgumentParser) -> None:
     """Options that locate the source tables, together with those of the rules."""
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--source", metavar="FOLDER", help="folder of <table>.parquet")
+    place.add_argument("--source-catalog", metavar="NAMESPACE", help="in Spark's catalog")
     place.add_argument("--source-database", metavar="TOML", help="connection file")
     parser.add_argument("--apply-changes", action="store_true", help="apply the change logs first")
     add_rules(parser)
@@ -33,6 +34,8 @@ def add_source(parser: ArgumentParser) -> None:
 def source_of(spark: SparkSession, options: Namespace) -> PaymentSource:
     if options.source:
         source = PaymentSource.from_parquet(spark, options.source, verify=True)
+    elif options.source_catalog:
+        source = PaymentSource.from_catalog(spark, options.source_catalog)
     else:
         source = PaymentSource.from_database(*_connection(spark, options.source_database))
     return source.current() if options.apply_changes else source

@@ -23,11 +23,28 @@ def forecast_volume(
     share of each weekday spreads it over the week. After the first count, all steps work on one
     row per currency and day.
     """
+    counts = _daily_counts(invoices, history, days_ahead, rules.zone)
+    days = _with_trend(_with_weekday_share(counts))
+    # A week's level belongs to its middle day, which is three days before its last.
+    level = "greatest(0, mean_count + slope * ((ahead + 3) / 7 - mean_week))"
+    return days.where("ahead > 0").select(
+        "currency_id",
+        F.date_add(date_literal(history.last), "ahead").alias("date"),
+        F.expr(f"{level} * 7 * share AS forecast_orders"),
+        "actual_orders",
+    )
+
+
+def _daily_counts(invoices: DataFrame, history: DayRange, days_ahead: int, zone: str) -> DataFrame:
+    """A row per currency for each day of the history's whole weeks and each day after, even if 0.
+
+    ``ahead`` and ``week`` count from the history's end. ``known`` is null for the days after it.
+    """
     weeks = max(((history.last - history.first).days + 1) // 7, 1)
     counted = DayRange(history.first, add_days(history.last, days_ahead))
-    ahead = F.datediff(local_day("created_at", rules.zone), date_literal(history.last))
-    days = (
-        created_within(invoices, [counted], rules.zone)
+    ahead = F.datediff(local_day("created_at", zone), date_literal(history.last))
+    return (
+        created_within(invoices, [counted], zone)
         .where("currency_id IS NOT NULL")
         .groupBy("currency_id", ahead.alias("ahead"))
         .count()
@@ -45,37 +62,33 @@ def forecast_volume(
         )
     )
 
+
+def _with_weekday_share(days: DataFrame) -> DataFrame:
+    """Add the ``share`` of its currency's week that falls on each row's weekday."""
+
     def known_per(*columns: str) -> Column:
         return F.sum("known").over(Window.partitionBy(*columns))
 
-    # Each currency's week holds every weekday once, so it can total the weekdays of all.
-    whole_week = F.sum("weekday_total").over(Window.partitionBy("currency_id", "week"))
-    days = days.withColumn("weekday_total", known_per("weekday")).withColumn("total", whole_week)
-    currency = Window.partitionBy("currency_id")
-    common_share = (F.col("weekday_total") + 1) / (F.max("total").over(currency) + 7)
-    share = (known_per("currency_id", "weekday") + _PATTERN_PRIOR * common_share) / (
-        known_per("currency_id") + _PATTERN_PRIOR
+    # A whole week holds every weekday once, so its weekdays' totals add up to the grand total.
+    week_total = F.sum("weekday_total").over(Window.partitionBy("currency_id", "week"))
+    grand_total = F.max("week_total").over(Window.partitionBy("currency_id"))
+    prior = _PATTERN_PRIOR * (F.col("weekday_total") + 1) / (grand_total + 7)
+    on_weekday = known_per("currency_id", "weekday") + prior
+    return (
+        days.withColumn("weekday_total", known_per("weekday"))
+        .withColumn("week_total", week_total)
+        .withColumn("share", on_weekday / (known_per("currency_id") + _PATTERN_PRIOR))
     )
 
+
+def _with_trend(days: DataFrame) -> DataFrame:
+    """Add each currency's weighted least-squares line: ``mean_week``, ``mean_count``, ``slope``."""
+    currency = Window.partitionBy("currency_id")
     weight = F.expr(f"if(ahead <= 0, pow(2, week / {_HALF_LIFE_WEEKS}), NULL)")
 
     def mean(value: str) -> Column:
         return F.sum(weight * F.expr(value)).over(currency) / F.sum(weight).over(currency)
 
-    fitted = days.withColumns(
-        {
-            "share": share,
-            "level": mean("known"),
-            "centre": mean("week"),
-            "moment": mean("week * known"),
-            "square": mean("week * week"),
-        }
-    )
-    slope = "coalesce(try_divide(moment - centre * level, square - centre * centre), 0)"
-    forecast = f"greatest(0, level + {slope} * ((ahead + 3) / 7 - centre)) * 7 * share"
-    return fitted.where("ahead > 0").select(
-        "currency_id",
-        F.date_add(date_literal(history.last), "ahead").alias("date"),
-        F.expr(forecast).alias("forecast_orders"),
-        "actual_orders",
-    )
+    slope = F.try_divide(mean("(week - mean_week) * known"), mean("pow(week - mean_week, 2)"))
+    centred = days.withColumns({"mean_week": mean("week"), "mean_count": mean("known")})
+    return centred.withColumn("slope", F.coalesce(slope, F.lit(0)))

@@ -62,12 +62,12 @@ class TwoSidedGraph:
         with very many are cut into parts that each get a copy of its value. Set ``few`` only after
         checking that ``values`` is small enough to broadcast, which spares shuffling the links.
         """
-        parts = f"({side}_degree div {joins.HOT_KEY_ROWS} + 1)"
-        links = self.links.withColumn("_part", F.expr(f"pmod(xxhash64({to}), {parts})"))
-        copies = values.withColumn("_part", F.expr(f"explode(sequence(0L, {parts} - 1))"))
-        copies = copies.drop(f"{side}_degree")
-        return (
-            links.join(F.broadcast(copies) if few else copies, [side, "_part"])
-            .groupBy(to, f"{to}_degree")
-            .agg(*aggregates)
-        )
+        degree = f"{side}_degree"
+        if few:
+            sent = self.links.join(F.broadcast(values.drop(degree)), side)
+        else:
+            parts = f"({degree} div {joins.HOT_KEY_ROWS} + 1)"
+            links = self.links.withColumn("_part", F.expr(f"pmod(xxhash64({to}), {parts})"))
+            copies = values.withColumn("_part", F.expr(f"explode(sequence(0L, {parts} - 1))"))
+            sent = links.join(copies.drop(degree), [side, "_part"])
+        return sent.groupBy(to, f"{to}_degree").agg(*aggregates)

@@ -10,6 +10,20 @@ from paytally.operators.joins import hot_keys
 from paytally.session import materialize
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of hot groups if there are any."""
+    # Joining on a struct makes a null key a group like any other.
+    group = F.struct(*keys).alias("_group")
+    hot = materialize(hot_keys(rows, keys).select(group))
+    if hot.isEmpty():
+        return rows, None
+
+    def side(how: str) -> DataFrame:
+        return rows.select("*", group).join(F.broadcast(hot), "_group", how).drop("_group")
+
+    return side("left_anti"), side("left_semi")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered, without ties, by ``order``.
@@ -27,21 +41,12 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Find and cut the hot groups. Materialize ``rows`` first if they are costly to compute."""
-        group = F.struct(*keys).alias("_group")
-        hot = materialize(hot_keys(rows, keys).select(group))
-        if hot.isEmpty():
-            return cls(tuple(keys), tuple(order), rows, None)
-
-        def side(how: str) -> DataFrame:
-            return rows.select("*", group).join(F.broadcast(hot), "_group", how).drop("_group")
-
+        ordinary, hot = split_hot(rows, keys)
+        if hot is None:
+            return cls(tuple(keys), tuple(order), ordinary, None)
         # Range bounds come from a random sample, so the chunk numbers are stored before use.
-        chunked = materialize(
-            side("left_semi")
-            .repartitionByRange(*keys, *order)
-            .withColumn("_chunk", F.spark_partition_id())
-        )
-        return cls(tuple(keys), tuple(order), side("left_anti"), chunked)
+        chunked = hot.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
+        return cls(tuple(keys), tuple(order), ordinary, materialize(chunked))
 
     def with_running_sums(self, **values: Column) -> "OrderedGroups":
         """Add the sum of each non-null value from the group's first row through the current one."""
@@ -71,6 +76,7 @@ class OrderedGroups:
         return replace(self, ordinary=self.ordinary.where(condition), chunked=chunked)
 
     def rows(self) -> DataFrame:
+        """All rows with the columns added so far, in no particular order."""
         if self.chunked is None:
             return self.ordinary
         return self.ordinary.unionByName(self.chunked.drop("_chunk"))

@@ -11,7 +11,7 @@ from paytally.functions.extra import with_known_card
 from paytally.functions.measures import has_status
 from paytally.functions.times import seconds_between
 from paytally.operators.frames import stack
-from paytally.operators.sequences import OrderedGroups
+from paytally.operators.sequences import OrderedGroups, split_hot
 from paytally.rules import INVOICE_SUCCESS
 from paytally.session import materialize
 
@@ -40,12 +40,43 @@ def repeated_charges(invoices: DataFrame, within_seconds: int = 600) -> DataFram
 def recent_card_use(invoices: DataFrame) -> DataFrame:
     """For each invoice, its card's orders in the past hour and its orders and rejects in a day.
 
-    An order steps the counts up when it is created and down when it ages out. The counts are read
-    after all steps of an instant, so simultaneous orders see each other.
+    Simultaneous orders count each other, and one exactly an hour or a day old no longer counts.
     """
     rejected = (~has_status(INVOICE_SUCCESS)).cast("int").alias("rejected")
-    orders = with_known_card(invoices.where("created_at IS NOT NULL"))
-    events = materialize(orders.select("id", "pan", "created_at", rejected)).selectExpr(
+    known = with_known_card(invoices.where("created_at IS NOT NULL"))
+    orders = materialize(known.select("id", "pan", "created_at", rejected))
+    ordinary, hot = split_hot(orders, ["pan"])
+    counted = _use_from_running_totals(ordinary)
+    return counted if hot is None else counted.unionByName(_use_from_sweep(hot))
+
+
+def _use_from_running_totals(orders: DataFrame) -> DataFrame:
+    """The difference of two running totals; a sliding frame would be summed anew for each row."""
+
+    def through(value: str, bound: str) -> str:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}"
+        return f"coalesce(sum({value}) OVER (PARTITION BY pan ORDER BY created_at {frame}), 0)"
+
+    def past(value: str, hours: int) -> str:
+        aged_out = through(value, f"INTERVAL {hours} HOURS PRECEDING")
+        return f"{through(value, 'CURRENT ROW')} - {aged_out}"
+
+    return orders.selectExpr(
+        "id",
+        "pan",
+        f"{past('1', 1)} AS orders_1h",
+        f"{past('1', 24)} AS orders_24h",
+        f"{past('rejected', 24)} AS rejects_24h",
+    )
+
+
+def _use_from_sweep(orders: DataFrame) -> DataFrame:
+    """Four events per order, in exchange for a timeline that can be cut anywhere.
+
+    An order steps the counts up when it is created and down when it ages out. The counts are read
+    after all steps of an instant.
+    """
+    events = orders.selectExpr(
         "id",
         "pan",
         """stack(4,

@@ -77,39 +77,51 @@ def spread_risk(invoices: DataFrame, links: DataFrame, passes: int = 10) -> Data
     In a pass, a card takes the mean score of its payers. A payer's score then becomes half their
     own reject share plus half the mean over their cards.
     """
-    rejected = F.count_if(~has_status(INVOICE_SUCCESS))
-    shares = invoices.groupBy("payer_id").agg((rejected / F.count("*")).alias("reject_share"))
-
-    # Cards that only one payer uses all have that payer's score, so one can stand for them all.
     counted = materialize(with_degree(links, "pan"))
-    payers = materialize(
-        counted.groupBy("payer_id")
-        .agg(
-            F.expr("count_if(pan_degree > 1) AS shared"),
-            F.expr("count_if(pan_degree = 1) AS private"),
-            F.expr("min(if(pan_degree = 1, pan, NULL)) AS private_pan"),
-        )
-        .withColumn("payer_id_degree", F.expr("shared + least(private, 1)"))
-        .join(shares, "payer_id")
-    )
-    own = ("payer_id", "payer_id_degree", "reject_share")
+    payers = materialize(_linked_payers(invoices, counted))
     sharing = payers.where("shared > 0")
-    shared_links = joins.attach(
-        counted.where("pan_degree > 1"), sharing.select(*own), "payer_id", "payer_id_degree"
-    ).withColumn("cards", F.lit(1))
-    private_links = sharing.where("private > 0").selectExpr(
-        *own, "private_pan AS pan", "1 AS pan_degree", "private AS cards"
-    )
-    graph = TwoSidedGraph(materialize(shared_links.unionByName(private_links)))
+    graph = _sharing_graph(counted, sharing)
 
     card_score = F.expr("avg(score) AS score")
     payer_score = F.expr("(max(reject_share) + sum(cards * score) / sum(cards)) / 2 AS score")
-    scores = sharing.select(*own).withColumnRenamed("reject_share", "score")
+    scores = sharing.selectExpr("payer_id", "payer_id_degree", "reject_share AS score")
     for done in range(passes):
         if done and done % _PASSES_PER_CHECKPOINT == 0:
             scores = materialize(scores)
         cards = graph.send(scores, "payer_id", "pan", card_score)
         scores = graph.send(cards, "pan", "payer_id", payer_score)
+    # A payer who shares no card keeps their reject share, and so took no part in the passes.
     return payers.join(scores, "payer_id", "left").selectExpr(
         "payer_id", "reject_share", "coalesce(score, reject_share) AS risk_score"
     )
+
+
+def _linked_payers(invoices: DataFrame, counted_links: DataFrame) -> DataFrame:
+    """Each linked payer's ``reject_share`` and numbers of ``shared`` and ``private`` cards."""
+    rejected = F.count_if(~has_status(INVOICE_SUCCESS))
+    shares = invoices.groupBy("payer_id").agg((rejected / F.count("*")).alias("reject_share"))
+    return (
+        counted_links.groupBy("payer_id")
+        .agg(
+            F.expr("count_if(pan_degree > 1) AS shared"),
+            F.expr("count_if(pan_degree = 1) AS private"),
+        )
+        .withColumn("payer_id_degree", F.expr("shared + least(private, 1)"))
+        .join(shares, "payer_id")
+    )
+
+
+def _sharing_graph(counted_links: DataFrame, sharing: DataFrame) -> TwoSidedGraph:
+    """The links of the payers who share a card, each with the number of ``cards`` it stands for.
+
+    A payer's private cards all have that payer's score, so one node stands for them all. A leading
+    letter keeps its name apart from those of the shared cards.
+    """
+    own = ("payer_id", "payer_id_degree", "reject_share")
+    shared = joins.attach(
+        counted_links.where("pan_degree > 1"), sharing.select(*own), "payer_id", "payer_id_degree"
+    ).selectExpr(*own, "concat('s', pan) AS pan", "pan_degree", "1L AS cards")
+    private = sharing.where("private > 0").selectExpr(
+        *own, "concat('p', payer_id) AS pan", "1L AS pan_degree", "private AS cards"
+    )
+    return TwoSidedGraph(materialize(shared.unionByName(private)))

@@ -88,7 +88,7 @@ def repeat_curve(invoices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return (
         waits.withColumn("waiting", F.sum("leaving").over(client.orderBy(F.desc("days"))))
         .where("returning > 0")
-        .withColumn("returned_share", 1 - still_away)
+        .withColumn("returned_share", F.round(1 - still_away, 9))
         .selectExpr(
             "client_id",
             "days",

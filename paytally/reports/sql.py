@@ -401,6 +401,6 @@ PAYER_REPEAT_CURVE = f"""
             AND coalesce(back_after, watched) >= days
         GROUP BY 1, 2
     )
-    SELECT *, 1 - product(1 - returning_payers / waiting_payers)
-        OVER (PARTITION BY client_id ORDER BY days) AS returned_share
+    SELECT *, round(1 - product(1 - returning_payers / waiting_payers)
+        OVER (PARTITION BY client_id ORDER BY days), 9) AS returned_share
     FROM steps"""

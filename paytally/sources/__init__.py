@@ -1 +1 @@
-"""Where payment data comes from: Parquet folders, relational databases and CSV files."""
+"""Where payment data comes from: Parquet folders, catalogs, relational databases and CSV files."""

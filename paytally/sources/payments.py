@@ -44,10 +44,11 @@ def require_columns(table: str, found: Iterable[str]) -> None:
 
 
 def conform(table: str, rows: DataFrame) -> DataFrame:
-    """The declared columns of ``table``, in their order and cast to their types."""
+    """The declared columns of ``table`` cast to their types, and its partition column if any."""
     require_columns(table, rows.columns)
     declared = empty_frame(rows.sparkSession, SCHEMAS[table]).schema
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared])
+    columns = [F.col(field.name).cast(field.dataType).alias(field.name) for field in declared]
+    return rows.select(*columns, *[name for name in rows.columns if name == CREATED_DATE])
 
 
 def created_within(orders: DataFrame, ranges: Iterable[DayRange], zone: str) -> DataFrame:
@@ -92,6 +93,11 @@ class PaymentSource:
 
         return cls(database.spark, open_table)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, namespace: str) -> Self:
+        """Read ``<namespace>.<table>`` from the session's catalog, in whatever format it is."""
+        return cls(spark, lambda name: conform(name, spark.table(f"{namespace}.{name}")))
+
     @property
     def invoices(self) -> DataFrame:
         return self.table("invoice")

@@ -95,7 +95,10 @@ class VersionedTable:
         Gathering makes well-sized files and splits a large partition over several tasks. Rows that
         come straight from this table are ``gathered`` already and can skip that shuffle.
         """
-        placed = rows.selectExpr(*column_names(self.schema), f"{self._partitioning.name} AS part")
+        partition = self.version().notes.get("partitioned_by", self._partitioning.name)
+        if partition != self._partitioning.name:
+            raise ValueError(f"{self.path} has another sizing: it is partitioned by {partition}")
+        placed = rows.selectExpr(*column_names(self.schema), f"{partition} AS part")
         if self._partitioning.gather and not gathered:
             placed = placed.hint("rebalance", "part").sortWithinPartitions("part", *self._sort_by)
         write_id = uuid.uuid4().hex
@@ -107,11 +110,6 @@ class VersionedTable:
     ) -> None:
         """Create the version after ``base``. Fails if another writer has done so meanwhile."""
         notes = {"partitioned_by": self._partitioning.name} | base.notes | notes
-        if notes["partitioned_by"] != self._partitioning.name:
-            raise ValueError(
-                f"{self.path} is partitioned by {notes['partitioned_by']}; "
-                "open it with the sizing that it was created with"
-            )
         content = {"pieces": sorted({*base.pieces, *add} - set(remove)), "notes": notes}
         self._versions.create_text(_file_name(base.number + 1), json.dumps(content))
 

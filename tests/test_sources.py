@@ -62,6 +62,13 @@ def test_a_verified_source_must_have_its_columns(spark, tmp_path):
         PaymentSource.from_parquet(spark, folder, verify=True).table("invoice")
 
 
+def test_a_catalog_source_is_cast_to_the_declared_types(spark, make_source):
+    invoices = make_source(invoice=[invoice(1, payer_id="7")]).invoices
+    numbered = invoices.selectExpr("* EXCEPT (payer_id)", "int(payer_id) AS PAYER_ID", "0 AS other")
+    numbered.createOrReplaceGlobalTempView("invoice")
+    assert values(PaymentSource.from_catalog(spark, "global_temp").invoices) == values(invoices)
+
+
 def test_a_database_source_is_read_in_parallel_and_unchanged(spark, database, folders):
     invoices = PaymentSource.from_parquet(spark, folders["awkward"]).invoices
     database.append("payins", invoices)
