@@ -16,6 +16,9 @@ ISSUER_FIELDS = {
     "bank_country": "country",
 }
 
+# Orders may carry each field ready-made in a column of its own. Then ``extra`` is not even read.
+EXTRACTED = {name: f"extra_{name}" for name in [*ISSUER_FIELDS, "pan"]}
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,6 +44,8 @@ def _with_fields(orders: DataFrame, schema: str, fields: dict[str, str]) -> Data
 
 def with_issuer(orders: DataFrame) -> DataFrame:
     """Add ``bank_name``, ``payment_system`` and ``bank_country`` of the card's issuer."""
+    if has_extracted(orders):
+        return orders.selectExpr("*", *[f"{EXTRACTED[name]} AS {name}" for name in ISSUER_FIELDS])
     keys = ", ".join(f"{key} string" for key in ISSUER_FIELDS.values())
     fields = {name: f"_json.binInfo.{key}" for name, key in ISSUER_FIELDS.items()}
     return _with_fields(orders, f"binInfo struct<{keys}>", fields)
@@ -48,9 +53,23 @@ def with_issuer(orders: DataFrame) -> DataFrame:
 
 def with_card(orders: DataFrame) -> DataFrame:
     """Add ``pan``, the card that paid."""
+    if has_extracted(orders):
+        return orders.withColumn("pan", F.col(EXTRACTED["pan"]))
     return _with_fields(orders, "cardDetails struct<pan string>", {"pan": "_json.cardDetails.pan"})
 
 
+def with_extracted(orders: DataFrame) -> DataFrame:
+    """Add the ``EXTRACTED`` columns, for orders that are stored once and read many times."""
+    if has_extracted(orders):
+        return orders
+    return with_card(with_issuer(orders)).withColumnsRenamed(EXTRACTED)
+
+
+def has_extracted(orders: DataFrame) -> bool:
+    """Whether the orders carry all their fields ready-made."""
+    return set(EXTRACTED.values()) <= set(orders.columns)
+
+
 def with_known_card(orders: DataFrame) -> DataFrame:
     """Add ``pan`` and keep the orders whose card is neither null nor empty."""
     return with_card(orders).where("pan <> ''")

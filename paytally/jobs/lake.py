@@ -2,10 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import functions as F
-
+from paytally.functions.extra import with_extracted
 from paytally.periods import require_choice
-from paytally.sources.payments import CREATED_DATE, LOOKUP_NAMES, PaymentSource
+from paytally.sources.files import Folder
+from paytally.sources.payments import (
+    CREATED_DATE,
+    EXTRACTED_MARKER,
+    LOOKUP_NAMES,
+    PaymentSource,
+    with_created_date,
+)
 from paytally.sources.schemas import ORDER_TABLES, SCHEMAS
 
 # Everything that the summary and the card table read.
@@ -18,14 +24,16 @@ def copy_to_lake(
     """Write the tables into a new ``folder`` and return it as a source.
 
     Orders get one subfolder per day, so a load or a refresh opens only the days that it needs.
+    Their card and issuer are taken out of the JSON here, once, instead of by every later job.
     """
     for name in tables:
         require_choice("table", name, tuple(SCHEMAS))
     for name in tables:
         rows, path = source.table(name), f"{folder}/{name}.parquet"
         if name in ORDER_TABLES:
-            dated = rows.withColumn(CREATED_DATE, F.col("created_at").cast("date"))
+            dated = with_created_date(with_extracted(rows))
             dated.hint("rebalance", CREATED_DATE).write.partitionBy(CREATED_DATE).parquet(path)
         else:
             rows.write.parquet(path)
+    Folder(source.spark, folder).create_text(EXTRACTED_MARKER, "")
     return PaymentSource.from_parquet(source.spark, folder)

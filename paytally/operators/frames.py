@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# An input is modest from the first size up to the smaller of the other two.
 WORTH_SPREADING = 1 << 20
 _BYTES_PER_CORE = 16 << 20
+_NEVER_SPREAD = 1 << 30
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -41,7 +43,8 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
         like: A table whose files are those of ``rows``, for when ``rows`` is a stream.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not WORTH_SPREADING < input_bytes(rows if like is None else like) < cores * _BYTES_PER_CORE:
+    size = input_bytes(rows if like is None else like)
+    if not WORTH_SPREADING < size < min(cores * _BYTES_PER_CORE, _NEVER_SPREAD):
         return rows
     # Dealing rows in turn makes Spark sort them first; dealing by a primary key does not.
     return rows.repartition(cores, "id") if "id" in rows.columns else rows.repartition(cores)

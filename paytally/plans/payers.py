@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions.clusters import cluster_label
 from paytally.functions.times import local_day, period_start, time_literal, within_days
+from paytally.operators.frames import stack_tagged
 from paytally.plans.extracts import reported_invoices
 from paytally.rules import DEFAULT_RULES, Rules
 from paytally.sources.payments import PaymentSource, created_within
@@ -37,11 +38,20 @@ def monthly_payer_counts(invoices: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 def reported_payer_clusters(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The order count and cluster of every payer who has a reported invoice."""
-    payers = reported_invoices(source, rules).select("payer_id").dropna().distinct()
+    # Stacking both sets of invoices joins them in the aggregate's one shuffle.
+    invoices = stack_tagged(
+        "role",
+        reported=reported_invoices(source, rules).select("payer_id").dropna(),
+        counted=history_invoices(source.invoices, rules).select("payer_id"),
+    )
     return (
-        payers.join(payer_history(source.invoices, rules), "payer_id", "left")
-        .fillna(0, ["orders_count"])
-        .withColumn("cluster", cluster_label("orders_count"))
+        invoices.groupBy("payer_id")
+        .agg(
+            F.expr("count_if(role = 'counted') AS orders_count"),
+            F.expr("any(role = 'reported') AS reported"),
+        )
+        .where("reported")
+        .select("payer_id", "orders_count", cluster_label("orders_count").alias("cluster"))
     )
 
 

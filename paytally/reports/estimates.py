@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from paytally.functions.extra import with_issuer, with_known_card
 from paytally.functions.measures import close_seconds
 from paytally.functions.times import by_granularity, local_day, period_start
+from paytally.operators.frames import stack_tagged
 from paytally.periods import GRANULARITIES
-from paytally.plans.extracts import all_orders
 from paytally.rules import DEFAULT_RULES, UNKNOWN, Rules
 from paytally.sources.payments import PaymentSource
 
@@ -56,13 +56,15 @@ def trailing_payers(sketches: DataFrame, days: int = 30) -> DataFrame:
 
 def closing_quantiles(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimated median, 95th and 99th percentile of closing time per order type, week and bank."""
-    finished = all_orders(source, "created_at", "finished_at", "extra").where(
-        "created_at IS NOT NULL AND finished_at IS NOT NULL"
+    orders = stack_tagged(
+        "order_type",
+        invoice=with_issuer(source.invoices),
+        payout=with_issuer(source.payout_attempts),
     )
     week = period_start(local_day("created_at", rules.zone), "W")
     seconds = close_seconds().cast("double")
     return (
-        with_issuer(finished)
+        orders.where("created_at IS NOT NULL AND finished_at IS NOT NULL")
         .fillna(UNKNOWN, ["bank_name"])
         .groupBy("order_type", week.alias("week_start"), "bank_name")
         .agg(

@@ -8,7 +8,7 @@ from paytally.functions.times import local_day, wall_clock
 from paytally.operators.frames import stack_tagged
 from paytally.operators.joins import broadcast_if_few
 from paytally.plans.extracts import in_known_currency, reported_invoices, reported_payouts
-from paytally.plans.payers import payer_history
+from paytally.plans.payers import in_history, payer_history
 from paytally.plans.summary import DIMENSIONS
 from paytally.rules import DEFAULT_RULES, Rules
 from paytally.sources.payments import PaymentSource
@@ -33,20 +33,26 @@ def last_second_loss(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> Dat
 
 def unclustered_invoices(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per day, the reported invoices without a cluster: for want of a payer, or of history."""
-    # Counting first leaves any payer, the null one too, with one row per day in the join.
+    # An invoice inside the history gives its payer a cluster, so only the others are in doubt.
+    # Counting first leaves any payer, the null one too, with a row or two per day in the join.
     payer_days = (
         reported_invoices(source, rules)
-        .groupBy(local_day("created_at", rules.zone).alias("date"), "payer_id")
+        .groupBy(
+            local_day("created_at", rules.zone).alias("date"),
+            F.expr("payer_id IS NULL AS no_payer"),
+            F.when(~in_history(rules), F.col("payer_id")).alias("in_doubt"),
+        )
         .count()
     )
-    history = payer_history(source.invoices, rules).selectExpr("payer_id", "true AS known")
+    history = payer_history(source.invoices, rules)
+    known = history.selectExpr("payer_id AS in_doubt", "true AS known")
     return (
-        payer_days.join(history, "payer_id", "left")
+        payer_days.join(known, "in_doubt", "left")
         .groupBy("date")
         .agg(
             F.sum("count").alias("orders_count"),
-            F.expr("sum(if(payer_id IS NULL, count, 0)) AS no_payer_count"),
-            F.expr("sum(if(payer_id IS NULL OR known, 0, count)) AS no_history_count"),
+            F.expr("sum(if(no_payer, count, 0)) AS no_payer_count"),
+            F.expr("sum(if(in_doubt IS NULL OR known, 0, count)) AS no_history_count"),
         )
         .withColumn("unmatched_count", F.expr("no_payer_count + no_history_count"))
     )

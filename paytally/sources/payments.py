@@ -7,16 +7,20 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.functions.extra import EXTRACTED, has_extracted, with_extracted
 from paytally.functions.times import any_of, between_days, within_days
 from paytally.operators.changelog import current_rows
 from paytally.operators.frames import empty_frame
 from paytally.operators.joins import broadcast_if_small
 from paytally.periods import DayRange, join_ranges
 from paytally.sources.database import Database
+from paytally.sources.files import Folder
 from paytally.sources.schemas import ORDER_TABLES, SCHEMAS, column_names
 
 # Fact tables may be partitioned into folders by this column, the UTC day of created_at.
 CREATED_DATE = "created_date"
+# A file of this name says that all orders in a source folder have their JSON fields extracted.
+EXTRACTED_MARKER = "_EXTRACTED"
 
 # The name column of each lookup table.
 LOOKUP_NAMES = {
@@ -44,11 +48,17 @@ def require_columns(table: str, found: Iterable[str]) -> None:
 
 
 def conform(table: str, rows: DataFrame) -> DataFrame:
-    """The declared columns of ``table`` cast to their types, and its partition column if any."""
+    """The declared columns of ``table`` cast to their types, and any derived ones."""
     require_columns(table, rows.columns)
     declared = empty_frame(rows.sparkSession, SCHEMAS[table]).schema
     columns = [F.col(field.name).cast(field.dataType).alias(field.name) for field in declared]
-    return rows.select(*columns, *[name for name in rows.columns if name == CREATED_DATE])
+    derived = [name for name in (*EXTRACTED.values(), CREATED_DATE) if name in rows.columns]
+    return rows.select(*columns, *derived)
+
+
+def with_created_date(orders: DataFrame) -> DataFrame:
+    """Add the column by which orders are partitioned into daily folders."""
+    return orders.withColumn(CREATED_DATE, F.col("created_at").cast("date"))
 
 
 def created_within(orders: DataFrame, ranges: Iterable[DayRange], zone: str) -> DataFrame:
@@ -74,12 +84,15 @@ class PaymentSource:
         Spark reads a column that the files lack as null. With ``verify`` that is an error instead,
         at the price of one more footer read per table. Jobs that publish results should ask for it.
         """
+        extracted = Folder(spark, folder).has(EXTRACTED_MARKER)
 
         def open_table(name: str) -> DataFrame:
-            path = f"{folder}/{name}.parquet"
+            path, schema = f"{folder}/{name}.parquet", SCHEMAS[name]
             if verify:
                 require_columns(name, spark.read.parquet(path).columns)
-            return spark.read.schema(SCHEMAS[name]).parquet(path)
+            if extracted and name in ORDER_TABLES:
+                schema += "".join(f", {column} string" for column in EXTRACTED.values())
+            return spark.read.schema(schema).parquet(path)
 
         return cls(spark, open_table)
 
@@ -127,8 +140,9 @@ class PaymentSource:
         def open_table(name: str) -> DataFrame:
             if name not in ORDER_TABLES:
                 return self.table(name)
-            changes = self.table(f"{name}_change")
-            dated = changes.withColumn(CREATED_DATE, F.col("created_at").cast("date"))
-            return current_rows(self.table(name), dated)
+            snapshot, changes = self.table(name), with_created_date(self.table(f"{name}_change"))
+            if has_extracted(snapshot):
+                changes = with_extracted(changes)
+            return current_rows(snapshot, changes)
 
         return PaymentSource(self.spark, open_table)

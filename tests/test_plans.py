@@ -10,9 +10,11 @@ from paytally.periods import DayRange, Slice
 from paytally.plans import extracts
 from paytally.plans.adhoc import run_query
 from paytally.plans.cards import card_daily
+from paytally.plans.refresh import rows_to_store
 from paytally.plans.summary import payment_summary
 from paytally.rules import Rules
 from paytally.sources.payments import PaymentSource
+from paytally.sources.schemas import SCHEMAS
 from paytally.stores.layouts import CARDS, SUMMARY
 from tests.support import at, attempt, bag, days, extra, frame, invoice, physical_plan, values
 
@@ -130,9 +132,18 @@ def test_filters_reach_the_scan_and_unused_columns_are_not_read(source):
     assert plan.count("from_json(") == len(SUMMARY.order_types)
 
 
-def test_a_source_in_daily_folders_is_pruned_and_gives_the_same_rows(source, tmp_path):
-    lake = copy_to_lake(source, str(tmp_path / "lake"))
-    slices = [Slice("invoice", "D", DayRange(FIRST, FIRST))]
-    rows = payment_summary(lake, slices)
-    assert "<= 2025-08-02" in physical_plan(rows).split("PartitionFilters")[1]
-    assert values(rows) == values(payment_summary(source, slices))
+def test_a_lake_copy_is_pruned_by_day_and_needs_no_json(source, tmp_path):
+    lake = copy_to_lake(source, str(tmp_path))
+    plan = physical_plan(payment_summary(lake, [Slice("invoice", "D", DayRange(FIRST, FIRST))]))
+    assert "<= 2025-08-02" in plan.split("PartitionFilters")[1]
+    assert not any(unread in plan for unread in ("from_json", "extra:string", "pan:string"))
+
+
+def test_a_lake_copy_gives_the_same_rows_with_and_without_changes(spark, folders, tmp_path):
+    source = PaymentSource.from_parquet(spark, folders["awkward"])
+    lake = copy_to_lake(source, str(tmp_path), list(SCHEMAS))
+    for layout in (SUMMARY, CARDS):
+        for original, copy in [(source, lake), (source.current(), lake.current())]:
+            daily = layout.slices(days("2025-07-28", "2025-08-29"), granularities=["D"])
+            expected = values(rows_to_store(layout, original, daily))
+            assert values(rows_to_store(layout, copy, daily)) == expected
