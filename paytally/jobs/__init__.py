@@ -1,4 +1,4 @@
-"""Batch jobs that keep stored tables up to date. Each can be stopped at any point and run again.
+"""Batch jobs that keep stored tables up to date. Loads, refreshes and merges are safe to repeat.
 
 ``queries`` runs them on a folder of Parquet tables and returns what they stored, and ``sql``
 states the same results in DuckDB SQL.

@@ -68,19 +68,6 @@ def listed_payer_counts(
     return counts.join(listed, "payer_id", "left_semi")
 
 
-def moved_payers(old_history: DataFrame, new_history: DataFrame) -> DataFrame:
-    """The payers whose cluster differs between two histories, with both counts and clusters."""
-    old = old_history.selectExpr("payer_id", "orders_count AS old_count")
-    new = new_history.selectExpr("payer_id", "orders_count AS new_count")
-    return (
-        old.join(new, "payer_id", "full")
-        .fillna(0, ["old_count", "new_count"])
-        .withColumn("old_cluster", cluster_label("old_count"))
-        .withColumn("new_cluster", cluster_label("new_count"))
-        .where("old_cluster <> new_cluster")
-    )
-
-
 def cluster_drift(
     before: PaymentSource, after: PaymentSource, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -88,13 +75,22 @@ def cluster_drift(
 
     The cluster is part of the summary's key, so one new order can move all of a payer's past rows.
     """
-    moved = moved_payers(*(payer_history(each.invoices, rules) for each in (before, after)))
-    summary_days = (
-        reported_invoices(before, rules)
-        .where("payer_id IS NOT NULL")
-        .select("payer_id", local_day("created_at", rules.zone).alias("day"))
-        .distinct()
-        .groupBy("payer_id")
-        .agg(F.count("*").alias("stale_days"), F.min("day").alias("first_stale_day"))
+    day = local_day("created_at", rules.zone).alias("day")
+    invoices = stack_tagged(
+        "role",
+        old=history_invoices(before.invoices, rules).select("payer_id"),
+        new=history_invoices(after.invoices, rules).select("payer_id"),
+        reported=reported_invoices(before, rules).select("payer_id", day).dropna(subset="payer_id"),
+    )
+    return (
+        invoices.groupBy("payer_id")
+        .agg(
+            F.expr("count_if(role = 'old') AS old_count"),
+            F.expr("count_if(role = 'new') AS new_count"),
+            cluster_label("count_if(role = 'old')").alias("old_cluster"),
+            cluster_label("count_if(role = 'new')").alias("new_cluster"),
+            F.count_distinct("day").alias("stale_days"),
+            F.min("day").alias("first_stale_day"),
+        )
+        .where("old_cluster <> new_cluster")
     )
-    return moved.join(summary_days, "payer_id", "left").fillna(0, ["stale_days"])
