@@ -19,6 +19,9 @@ HOT_KEY_LIMIT = 10_000
 # How often a key at the hot threshold is expected to appear in the sample that looks for it.
 _SAMPLE_HITS = 50
 
+# The most 64-bit words in a sieve. So many hold ten million keys with 6% of false positives.
+SIEVE_WORDS = 1 << 20
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Broadcast a stored table if its files are small; otherwise leave it to a shuffle join."""
@@ -65,6 +68,26 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return _join_around(rows, table, hot, key)
 
 
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may be in ``keys`` and the others.
+
+    Rows are compared on all columns of ``keys``. The keys are folded into a Bloom filter of at most
+    ``SIEVE_WORDS`` rows, so the broadcast is bounded however many there are. More keys only let
+    more surplus rows into the first part, which a join that follows then tells apart.
+    """
+    values = [F.col(name).cast(rows.schema[name].dataType) for name in keys.columns]
+    digest = F.xxhash64(*values)
+    word = F.pmod(digest, F.lit(SIEVE_WORDS))
+    one, other, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, at).cast("int"))
+        for at in (40, 48, 56)
+    )
+    bits = one.bitwiseOR(other).bitwiseOR(third)
+    bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(bits) == bits)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
 def prune(rows: DataFrame, needed: Sequence[DataFrame]) -> DataFrame:
     """Drop rows whose values are missing from any of the stored ``needed`` frames that are small.
 

@@ -1,5 +1,6 @@
 """Spark sessions and the shared folder that jobs use for intermediate results."""
 
+import re
 import tempfile
 import uuid
 
@@ -27,6 +28,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 
@@ -36,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="paytally-"))
     return context.getCheckpointDir()
