@@ -116,10 +116,9 @@ def write_tables(folder: Path, without: Iterable[str] = (), **tables: Iterable[d
 def duck(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB over a source folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection.execute(statement)
 
 
