@@ -5,12 +5,27 @@ from pyspark.sql import functions as F
 
 from paytally.llm.corpus import collapse_whitespace, distinct_documents, read_table, texts
 from paytally.llm.credentials import SHAPES, STRONG_SHAPES, find_secrets
+from paytally.llm.decontamination import find_contamination
 from paytally.llm.exact_dedup import find_copies
 from paytally.llm.license_templates import PHRASES
 from paytally.llm.licenses import labels_of, scan_licenses
+from paytally.llm.minhash import MinHash
+from paytally.llm.near_dedup import find_near_copies
+from paytally.llm.packing import cut_pieces, pack, tokenizer_file
+from paytally.llm.quality import QualityModel
 from paytally.llm.sharding import assign_shards
+from paytally.llm.substring_dedup import remove_repeats
+from paytally.llm.toxicity import ToxicityModel
 
 SHARDS = 8
+FOLDS = 5
+
+
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
+    pieces = cut_pieces(read_table(spark, folder, "documents"), tokenizer_file())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +51,42 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    docs = read_table(spark, folder, "documents")
+    return find_near_copies(docs, percent=80, minhash=MinHash(shingle_words=4))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and toxic spans, learnt without the labels of a held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+    model = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        _predicted(),
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to repeated 20-word windows, and a digest of the rest."""
+    kept_words = F.trim(collapse_whitespace(F.col("text")))
+    return remove_repeats(read_table(spark, folder, "documents"), window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, learnt from the corpus alone, and whether it is worth keeping."""
+    docs = read_table(spark, folder, "documents")
+    scored = QualityModel.fit(docs).score(docs).select("doc_id", "score", _predicted())
+    return scored.withColumn("kept", F.col("predicted") == 1)
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's findings as ``kind:start:end``, with counts and a digest of the strong."""
     docs = read_table(spark, folder, "documents")
@@ -62,6 +113,21 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document quotes ten-word windows of the benchmark, and of which items."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return find_contamination(docs, benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
 def sharding(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, with equal texts together."""
     docs = read_table(spark, folder, "documents")
@@ -78,5 +144,9 @@ def sharding(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _predicted() -> Column:
+    return (F.col("score") >= 0.5).cast("int").alias("predicted")
+
+
 def _per_document(docs: DataFrame, **columns: Column) -> DataFrame:
     return texts(distinct_documents(docs)).withColumns(columns).drop("text")
