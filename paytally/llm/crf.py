@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from paytally.llm.optimize import minimize
+from paytally.llm.optimize import dot, minimize
 
 _SETTLED = 1e-10
 _MAX_SCORE = 50
@@ -42,13 +42,12 @@ class ChainCrf:
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
             scores = point[4:][columns].sum(axis=1)
             chains = _ForwardBackward(scores, point[:4].reshape(2, 2), follows)
-            value = chains.log_partition() - scores @ tags - point[:4] @ seen
+            value = chains.log_partition() - dot(scores, tags) - dot(point[:4], seen)
             errors = np.repeat(chains.marginals() - tags, features.shape[1])
             by_feature = np.bincount(columns.ravel(), errors, len(used))
-            gradient = np.append(chains.expected_transitions() - seen, by_feature)
-            return value + penalty * point @ point / 2, gradient + penalty * point
+            return value, np.append(chains.expected_transitions() - seen, by_feature)
 
-        point, weights = minimize(loss, 4 + len(used)), np.zeros(size, np.float32)
+        point, weights = minimize(loss, 4 + len(used), penalty), np.zeros(size, np.float32)
         weights[used] = point[4:]
         return cls(weights, point[:4].reshape(2, 2))
 

@@ -12,18 +12,35 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def dot(one: np.ndarray, other: np.ndarray) -> float:
+    """A dot product on one thread. BLAS would start many, which stall on a busy machine."""
+    return (one * other).sum()
+
+
 def minimize(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, iterations: int = 100
+    fit: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    size: int,
+    penalty: float,
+    iterations: int = 100,
 ) -> np.ndarray:
-    """L-BFGS from the origin. ``loss`` returns its value and its gradient."""
+    """L-BFGS from the origin, on a loss plus ``penalty`` times half the squared weights.
+
+    Args:
+        fit: Returns the loss at a point of ``size`` weights, and its gradient.
+    """
+
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gradient = fit(point)
+        return value + penalty * dot(point, point) / 2, gradient + penalty * point
+
     point, history = np.zeros(size), deque(maxlen=_REMEMBERED_STEPS)
     value, gradient = loss(point)
     for _ in range(iterations):
         step = -_newton_step(gradient, history)
-        while (trial := loss(point + step))[0] > value + 1e-4 * (gradient @ step) and step.any():
+        while (trial := loss(point + step))[0] > value + 1e-4 * dot(gradient, step) and step.any():
             step /= 2
         change, gain = trial[1] - gradient, value - trial[0]
-        if change @ step > 0:
+        if dot(change, step) > 0:
             history.append((step, change))
         point, (value, gradient) = point + step, trial
         if gain <= 1e-6 * abs(value):
@@ -37,10 +54,10 @@ def _newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
         return gradient / max(1.0, np.linalg.norm(gradient))
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
+        shares.append(dot(step, direction) / dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= dot(step, change) / dot(change, change)
     for (step, change), share in zip(history, reversed(shares)):
-        direction += step * (share - change @ direction / (step @ change))
+        direction += step * (share - dot(change, direction) / dot(step, change))
     return direction

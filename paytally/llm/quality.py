@@ -125,8 +125,8 @@ def _fit_scorer(examples: pa.Table) -> tuple[np.ndarray, float]:
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         margins = point[-1] + np.bincount(owners, point[features] * shares, len(good))
         value, errors = (np.logaddexp(0, margins) - good * margins).sum(), sigmoid(margins) - good
-        gradient = np.append(np.bincount(features, errors[owners] * shares, FEATURES), errors.sum())
-        return value + _PENALTY * point @ point / 2, gradient + _PENALTY * point
+        by_feature = np.bincount(features, errors[owners] * shares, FEATURES)
+        return value, np.append(by_feature, errors.sum())
 
-    point = minimize(loss, FEATURES + 1)
+    point = minimize(loss, FEATURES + 1, _PENALTY)
     return point[:-1], point[-1]

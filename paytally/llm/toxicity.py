@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paytally.llm.chunks import Columns, lists, map_chunks, ranges
 from paytally.llm.corpus import sample_ids, texts
 from paytally.llm.crf import ChainCrf
-from paytally.llm.optimize import minimize, sigmoid
+from paytally.llm.optimize import dot, minimize, sigmoid
 from paytally.llm.toxic_tokens import (
     FEATURES,
     FEATURES_PER_TOKEN,
@@ -128,11 +128,10 @@ def _fit_scorer(examples: DataFrame, tagger: ChainCrf, label_counts: dict[bool,
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         margins = evidence @ point
-        value = weights @ (np.logaddexp(0, margins) - toxic * margins)
-        gradient = (weights * (sigmoid(margins) - toxic)) @ evidence
-        return value + _SCORER_PENALTY * point @ point / 2, gradient + _SCORER_PENALTY * point
+        value = dot(weights, np.logaddexp(0, margins) - toxic * margins)
+        return value, (weights * (sigmoid(margins) - toxic)) @ evidence
 
-    return minimize(loss, evidence.shape[1])
+    return minimize(loss, evidence.shape[1], _SCORER_PENALTY)
 
 
 def _tag(chunk: pa.RecordBatch, tagger: ChainCrf) -> tuple[Tokens, np.ndarray]:

@@ -96,27 +96,27 @@ def _repetition(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 class LabelModel:
     """Labellers that vote independently given a text's true class (Dawid and Skene, 1979).
 
+    An abstention says nothing about the class, or else short texts would form a class of their own.
+
     Attributes:
         prior: The share of good texts.
-        vote_rates: For bad and for good texts, the probability of each vote of each labeller.
+        approval: For bad and for good texts, the share of each labeller's votes that say good.
     """
 
     prior: float
-    vote_rates: np.ndarray
+    approval: np.ndarray
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, iterations: int = 200) -> "LabelModel":
         """Expectation-maximisation, from distinct rows of votes and how many texts got each.
 
-        It starts by taking two bad votes as a sign of a bad text, which fixes what the classes mean.
+        It starts by taking two bad votes as the sign of a bad text, which fixes the classes' sense.
         """
-        cast = np.eye(3)[votes]
         good = np.where((votes == BAD).sum(axis=1) >= 2, 0.0, 1.0)
         for _ in range(iterations):
             mass = np.stack([1 - good, good]) * counts
-            tallies = np.einsum("cr,rlv->clv", mass, cast) + 1
-            prior = (mass[1].sum() + 1) / (counts.sum() + 2)
-            model = cls(prior, tallies / tallies.sum(axis=2, keepdims=True))
+            approval = (mass @ (votes == GOOD) + 1) / (mass @ (votes != ABSTAIN) + 2)
+            model = cls((mass[1].sum() + 1) / (counts.sum() + 2), approval)
             good, before = model.posterior(votes), good
             if np.allclose(good, before, rtol=0, atol=1e-9):
                 break
@@ -124,11 +124,11 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text with each row of votes is good."""
-        evidence = np.log(self.vote_rates[1] / self.vote_rates[0])
-        total = evidence[np.arange(len(evidence)), votes].sum(axis=1)
-        return sigmoid(total + math.log(self.prior / (1 - self.prior)))
+        if_bad, if_good = self.approval
+        ratios = [if_good / if_bad, (1 - if_good) / (1 - if_bad)]
+        evidence = np.log(np.select([votes == GOOD, votes == BAD], ratios, 1)).sum(axis=1)
+        return sigmoid(evidence + math.log(self.prior / (1 - self.prior)))
 
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it does not abstain."""
-        joint = self.vote_rates * np.reshape([1 - self.prior, self.prior], (2, 1, 1))
-        return (joint[0, :, BAD] + joint[1, :, GOOD]) / joint[:, :, [BAD, GOOD]].sum(axis=(0, 2))
+        return self.prior * self.approval[1] + (1 - self.prior) * (1 - self.approval[0])
