@@ -67,7 +67,7 @@ def find_cues(examples: DataFrame) -> pa.Array:
     fewer. Copies and repetition then add no evidence.
     """
     schema = "doc_id bigint, toxic boolean, form string, before bigint, after bigint"
-    evidence = F.least(*[F.size(F.collect_set(side)) for side in ("before", "after")])
+    evidence = F.least(F.count_distinct("before"), F.count_distinct("after"))
     forms = materialize_as_table(
         map_chunks(examples, _contexts, schema)
         .groupBy("form", "toxic")
