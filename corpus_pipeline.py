@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-Toxic documents go first, then exact copies, near copies and documents that quote the benchmark. What
-remains is tokenised and packed. ``sf_dir`` is the folder with the tables ``documents``, ``labels`` and
-``benchmark``. Every stage but the last returns the rows that it keeps, with all their columns as they
-were, whatever these are called.
+Toxic documents go first, then exact copies, near copies and documents that quote the benchmark.
+What remains is tokenised and packed. ``sf_dir`` is the folder with the tables ``documents``,
+``labels`` and ``benchmark``. Every stage but the last returns the rows that it keeps, with all
+their columns as they were, whatever these are called.
 
 In every stage a null text is an empty one, rows without an id are left out, rows that repeat an id
 count once, and no rows give no rows.
