@@ -1,7 +1,7 @@
 """A linear-chain conditional random field that tags each token as inside or outside a span.
 
-Many chains are handled at once, laid end to end. ``follows`` tells for each token whether it continues
-the chain of the token before it.
+Many chains are handled at once, laid end to end. ``follows`` tells for each token whether it
+continues the chain of the token before it.
 """
 
 from dataclasses import dataclass

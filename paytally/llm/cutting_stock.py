@@ -1,8 +1,8 @@
 """The cutting-stock problem on a histogram of lengths, solved by column generation.
 
-See Gilmore and Gomory, "A Linear Programming Approach to the Cutting-Stock Problem" (1961). The work
-depends on the number of different lengths and not on the number of pieces. A *pattern* says how many
-pieces of each length go into one bin. Lengths are always in ascending order.
+See Gilmore and Gomory, "A Linear Programming Approach to the Cutting-Stock Problem" (1961). The
+work depends on the number of different lengths and not on the number of pieces. A *pattern* says
+how many pieces of each length go into one bin. Lengths are always in ascending order.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ _EPSILON = 1e-6
 
 
 def length_classes(lengths: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
-    """At most ``most`` of the lengths, chosen so that rounding the rest up to them wastes little."""
+    """At most ``most`` of the lengths, such that rounding the rest up to them wastes little."""
     lengths, counts = lengths.copy(), counts.copy()
     while len(lengths) > most:
         cheapest = np.argmin(counts[:-1] * np.diff(lengths))

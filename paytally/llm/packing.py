@@ -57,8 +57,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, max_classes: int = 256) ->
 
     Only the histogram of lengths, at most ``capacity`` rows, leaves the cluster. The cutting-stock
     plan for it says how many sequences follow each pattern. The pieces of each length are ranked,
-    and each pattern takes a range of the ranks. Ranks follow a hash of the id, so that neighbours in
-    the corpus do not share a sequence and every run gives the same result.
+    and each pattern takes a range of the ranks. Ranks follow a hash of the id, so that neighbours
+    in the corpus do not share a sequence and every run gives the same result.
 
     Args:
         max_classes: The rows of the linear program. If there are more different lengths, a piece
@@ -84,7 +84,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, max_classes: int = 256) ->
     places = (
         ranked.join(F.broadcast(slots), "_class")
         .where("_rank >= _first_rank AND _rank < _first_rank + _ranks")
-        .withColumn("sequence_id", F.expr("_first_sequence + (_rank - _first_rank) div _per_sequence"))
+        .withColumn(
+            "sequence_id", F.expr("_first_sequence + (_rank - _first_rank) div _per_sequence")
+        )
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
         .select("doc_id", "start", "sequence_id", "offset")
     )

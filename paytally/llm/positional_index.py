@@ -27,7 +27,7 @@ SEGMENT_BYTES = 4 << 20
 BLOCK_BYTES = 4 << 20
 _CANDIDATES_AT_ONCE = 1 << 19
 
-# ``terms`` are joined by spaces. Positions run through all documents of a segment, in order of term.
+# ``terms`` are joined by spaces. Positions count through a segment's documents, listed by term.
 _SEGMENTS = (
     "doc_id array<bigint>, n_words array<bigint>, terms binary, frequencies binary, "
     "positions binary"

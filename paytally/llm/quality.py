@@ -1,8 +1,8 @@
 """A quality classifier that needs no labelled documents.
 
 Heuristic labellers vote on every document. Expectation-maximisation over all votes estimates how
-accurate each labeller is. The resulting probabilities then train a linear scorer on hashed words and
-word shapes, which also judges the texts on which the labellers abstain.
+accurate each labeller is. The resulting probabilities then train a linear scorer on hashed words
+and word shapes, which also judges the texts on which the labellers abstain.
 """
 
 import string
@@ -94,7 +94,7 @@ class QualityModel:
 
 
 def _features(words: Words) -> list[np.ndarray]:
-    """Three numbers per word: for itself, for its shape, and for which of the last two it repeats."""
+    """Three numbers per word: for itself, its shape, and which of the last two it repeats."""
     kinds = np.frombuffer(words.data.tobytes().translate(_SHAPES), np.uint8)
     runs = kinds[kinds != np.roll(kinds, 1)]
     edges = np.flatnonzero(np.diff(runs != ord(" "), prepend=False))

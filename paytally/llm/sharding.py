@@ -3,8 +3,8 @@
 The smallest capacity is found by binary search, and each capacity is checked by filling shards
 greedily. The search does not see single groups but *runs* of them, with their total size, and
 assumes that a run can be cut anywhere. Spark then splits just the runs in which a cut fell, and the
-search is repeated until every cut lies between two groups. That gives the exact optimum from at most
-``2 ** SPLIT_BITS`` sums per cut and pass, however many groups there are.
+search is repeated until every cut lies between two groups. That gives the exact optimum from at
+most ``2 ** SPLIT_BITS`` sums per cut and pass, however many groups there are.
 """
 
 from bisect import bisect_right

@@ -1,7 +1,7 @@
 """The tokens that the toxicity tagger sees, and labels for them from labels of whole documents.
 
-A token is labelled toxic if its document is, and it begins with a *cue*: a word or a stem that is far
-more frequent in toxic documents than in clean ones.
+A token is labelled toxic if its document is, and it begins with a *cue*: a word or a stem that is
+far more frequent in toxic documents than in clean ones.
 """
 
 from dataclasses import dataclass

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.llm.chunks import Columns, lists, map_chunks, ranges
+from paytally.llm.chunks import Columns, map_chunks, ranges
 from paytally.llm.corpus import sample_ids, texts
 from paytally.llm.crf import ChainCrf
 from paytally.llm.optimize import dot, minimize, sigmoid
@@ -81,7 +81,8 @@ class ToxicityModel:
 
         Returns:
             ``doc_id``, the ``score`` from 0 to 1, the expected number of ``toxic_tokens``, and the
-            ``spans`` of tokens that are likelier toxic than not, in code points (the end exclusive).
+            ``spans`` of tokens that are likelier toxic than not, in code points (the end
+            exclusive).
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         return map_chunks(texts(docs), lambda chunk: model.value._score(chunk), _SCORED)

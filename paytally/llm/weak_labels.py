@@ -18,7 +18,7 @@ _STRETCH_WORDS = 128
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes good if a measure lies in the ``good`` range and bad if it lies outside ``tolerable``."""
+    """Votes good if a measure lies in the ``good`` range and bad outside ``tolerable``."""
 
     measure: str
     good: tuple[float, float]
@@ -82,7 +82,7 @@ def measure(words: Words) -> dict[str, np.ndarray]:
 
 
 def _repetition(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, summed over its stretches: the repeats of any hash, and the count of the commonest."""
+    """Per text, summed over its stretches: all repeats, and the commonest hash's count."""
     opens = words.positions % _STRETCH_WORDS == 0
     keys = np.sort(np.cumsum(opens) << 32 | hashes.astype(np.uint32))
     numbers = np.arange(len(keys))

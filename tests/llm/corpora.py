@@ -12,7 +12,9 @@ from tests.support import frame
 
 type Rows = list[tuple[int | None, str | None]]
 
-VOCABULARY = ["".join(parts) for parts in product(["ka", "lo", "mi", "né", "ru", "st", "o"], repeat=4)]
+VOCABULARY = [
+    "".join(parts) for parts in product(["ka", "lo", "mi", "né", "ru", "st", "o"], repeat=4)
+]
 
 # Names that the operators give to columns of their own.
 CLASHING_COLUMNS = (

@@ -36,7 +36,9 @@ def test_phrases_are_found_at_exactly_the_places_where_their_words_stand(spark):
 
 
 def test_every_notice_is_recognised_inside_other_text(spark):
-    found = labels(spark, *[f"{prose(1, 9)}\n{one.notice.upper()} {prose(2, 9)}" for one in NOTICES])
+    found = labels(
+        spark, *[f"{prose(1, 9)}\n{one.notice.upper()} {prose(2, 9)}" for one in NOTICES]
+    )
     assert all(one.label in these for one, these in zip(NOTICES, found))
 
 

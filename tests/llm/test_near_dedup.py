@@ -71,7 +71,8 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 def test_the_estimate_is_corrected_for_chance_collisions(spark, bits):
     minhash, shifts = MinHash(shingle_words=1, bits=bits), [0, 20, 100, 300]
     pairs = [(1000 * n, shift) for n, shift in enumerate(shifts * 50)]
-    rows = [(at + side, numbers(at + side * by, at + side * by + 300)) for at, by in pairs for side in (0, 1)]
+    rows = [(at, numbers(at, at + 300)) for at, _ in pairs]
+    rows += [(at + 1, numbers(at + shift, at + shift + 300)) for at, shift in pairs]
     signed = minhash.sign(texts(documents(spark, rows)))
     other = signed.selectExpr("doc_id - 1 AS doc_id", "signature AS other")
     estimate = F.avg(minhash.similarity(minhash.distance("signature", "other")))

@@ -66,7 +66,9 @@ def test_query_matches_its_sql(spark, query, statement):
 
 def test_near_copies_of_the_sample_equal_those_of_comparing_all_pairs(spark):
     folder = sample_folder("sf0.01")
-    texts = distinct_texts(read_table(spark, folder, "documents").select("doc_id", "text").collect())
+    texts = distinct_texts(
+        read_table(spark, folder, "documents").select("doc_id", "text").collect()
+    )
     assert by_id(queries.near_dedup(spark, folder)) == compare_all_pairs(texts, 4)
 
 
@@ -95,7 +97,9 @@ def test_quality_agrees_with_labels_that_it_never_saw(spark):
 def test_reports_of_a_hand_worked_document(spark, tmp_path):
     # The token and the user are made up for the test.
     text = f"é CC BY-SA, all rights reserved. user=me token={'ab' * 16}"
-    folder = write_corpus(spark, tmp_path, [(1, text)], items=[(9, "User: me"), (10, "É"), (11, "é")])
+    folder = write_corpus(
+        spark, tmp_path, [(1, text)], items=[(9, "User: me"), (10, "É"), (11, "é")]
+    )
     assert values(queries.license_scan(spark, folder)) == bag(
         (1, 11, 2, 1, 4, "cc-by,reserved", "cc-by,cc-by-sa,reserved", 1.0)
     )

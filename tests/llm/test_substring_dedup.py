@@ -18,7 +18,9 @@ def removed_places(texts: dict[int, str], window: int) -> dict[int, set[int]]:
     return removed
 
 
-@pytest.mark.parametrize("window, cover", [(20, DifferenceCover()), (7, DifferenceCover(7, (0, 1, 3)))])
+@pytest.mark.parametrize(
+    "window, cover", [(20, DifferenceCover()), (7, DifferenceCover(7, (0, 1, 3)))]
+)
 def test_removed_words_equal_those_of_comparing_all_windows(spark, in_small_parts, window, cover):
     exactly, one_short = prose(1, window), prose(2, window - 1)
     rows = with_odd_rows(
@@ -29,7 +31,8 @@ def test_removed_words_equal_those_of_comparing_all_windows(spark, in_small_part
         + [prose(9003, 60_000)[-900:]]
     )
     random.Random(0).shuffle(rows)
-    texts, cleaned = distinct_texts(rows), by_id(remove_repeats(documents(spark, rows), window, cover))
+    texts = distinct_texts(rows)
+    cleaned = by_id(remove_repeats(documents(spark, rows), window, cover))
     assert cleaned.keys() == texts.keys()
     for id, places in removed_places(texts, window).items():
         words, row = spaced_words(texts[id]), cleaned[id]
