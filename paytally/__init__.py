@@ -1,6 +1,7 @@
 """Payment analytics on Apache Spark: summaries, card totals, refresh jobs, streams and models."""
 
 from paytally.jobs.load import load
+from paytally.jobs.nightly import run_night
 from paytally.jobs.refresh import refresh
 from paytally.jobs.runs import run_cards, run_summary
 from paytally.periods import DayRange, Slice
@@ -13,7 +14,7 @@ from paytally.sources.payments import PaymentSource
 from paytally.stores.layouts import CARDS, SUMMARY
 from paytally.stores.periodic import DatabaseStore, ParquetStore
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "CARDS",
@@ -31,5 +32,6 @@ __all__ = [
     "payment_summary",
     "refresh",
     "run_cards",
+    "run_night",
     "run_summary",
 ]

@@ -1,14 +1,14 @@
 """Fields of the JSON column ``extra``.
 
 A field is null if its path is absent or JSON null, or if ``extra`` is not one valid JSON object.
-Keys are case-sensitive, and a whole number gives its digits.
+Keys are case-sensitive, and a number gives its digits as they are written.
 """
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.operators.frames import spread
-
 # Issuer columns and their keys under binInfo.
 ISSUER_FIELDS = {
     "bank_name": "bankName",
@@ -25,37 +25,51 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# A value that no document can know, and so cannot use to pass for the end of its envelope.
+_SEAL = secrets.token_hex(8)
+
 
-def _with_fields(orders: DataFrame, schema: str, fields: dict[str, str]) -> DataFrame:
+def _with_fields(orders: DataFrame, schema: list[str], fields: dict[str, str]) -> DataFrame:
     """Parse each order's ``extra`` once as ``_json`` and add ``fields``, SQL that reads it."""
     # from_json ignores whatever follows the first value. Inside an envelope, such trailing text
-    # is an error, gives a second value or keeps the parser from reaching the closing marker.
-    envelope = F.concat(F.lit('{"body":['), "extra", F.lit('],"whole":true}'))
-    layout = f"body array<struct<{schema}>>, whole boolean, error string"
-    valid = "_parsed.whole AND _parsed.error IS NULL AND size(_parsed.body) = 1"
+    # is an error, or keeps the seal from being the second and last value.
+    envelope = F.concat(F.lit('{"body":['), "extra", F.lit(f',{{"seal":"{_SEAL}"}}]}}'))
+    layout = f"body array<struct<{', '.join([*schema, 'seal string'])}>>, error string"
+    valid = f"_parsed.error IS NULL AND get(_parsed.body, 1).seal = '{_SEAL}'"
     # Filters and join keys are not pushed through a generator, so they cannot repeat the parse.
     return (
-        spread(orders)
-        .withColumn("_parsed", F.explode(F.array(F.from_json(envelope, layout, _STRICT))))
+        orders.withColumn("_parsed", F.explode(F.array(F.from_json(envelope, layout, _STRICT))))
         .selectExpr("* EXCEPT (_parsed)", f"if({valid}, get(_parsed.body, 0), NULL) AS _json")
         .selectExpr("* EXCEPT (_json)", *[f"{value} AS {name}" for name, value in fields.items()])
     )
 
 
+def _text_at(parent: str, key: str) -> str:
+    """SQL for a field's text. The parser respells fractions, so those are looked up as written."""
+    parsed = f"_json.{parent}.{key}"
+    written = rf"""regexp_extract(extra, r'"{key}"\s*:\s*(-?[0-9][-+.0-9eE]*)')"""
+    respelled = (
+        f"{parsed} < ':' AND contains({parsed}, '.') "
+        f"AND string(try_cast({written} AS double)) = {parsed}"
+    )
+    return f"if({respelled}, {written}, {parsed})"
+
+
 def with_issuer(orders: DataFrame) -> DataFrame:
     """Add ``bank_name``, ``payment_system`` and ``bank_country`` of the card's issuer."""
     if has_extracted(orders):
         return orders.selectExpr("*", *[f"{EXTRACTED[name]} AS {name}" for name in ISSUER_FIELDS])
     keys = ", ".join(f"{key} string" for key in ISSUER_FIELDS.values())
-    fields = {name: f"_json.binInfo.{key}" for name, key in ISSUER_FIELDS.items()}
-    return _with_fields(orders, f"binInfo struct<{keys}>", fields)
+    fields = {name: _text_at("binInfo", key) for name, key in ISSUER_FIELDS.items()}
+    return _with_fields(orders, [f"binInfo struct<{keys}>"], fields)
 
 
 def with_card(orders: DataFrame) -> DataFrame:
     """Add ``pan``, the card that paid."""
     if has_extracted(orders):
         return orders.withColumn("pan", F.col(EXTRACTED["pan"]))
-    return _with_fields(orders, "cardDetails struct<pan string>", {"pan": "_json.cardDetails.pan"})
+    fields = {"pan": _text_at("cardDetails", "pan")}
+    return _with_fields(orders, ["cardDetails struct<pan string>"], fields)
 
 
 def with_extracted(orders: DataFrame) -> DataFrame:
@@ -77,4 +91,4 @@ def with_known_card(orders: DataFrame) -> DataFrame:
 
 def with_extra_check(orders: DataFrame) -> DataFrame:
     """Add ``bad_extra``: whether ``extra`` is present but not a valid JSON object."""
-    return _with_fields(orders, "", {"bad_extra": "extra IS NOT NULL AND _json IS NULL"})
+    return _with_fields(orders, [], {"bad_extra": "extra IS NOT NULL AND _json IS NULL"})

@@ -58,6 +58,12 @@ def epoch_seconds(moment: str) -> Column:
     return F.expr(f"bigint(`{moment}` - TIMESTAMP_NTZ '{origin}') - {until_1970}")
 
 
+def in_utc(instant: Column) -> Column:
+    """A zoned timestamp as the ``timestamp_ntz`` that holds its UTC time."""
+    microsecond = F.expr("INTERVAL '0.000001' SECOND")
+    return time_literal(datetime(1970, 1, 1)) + microsecond * F.unix_micros(instant)
+
+
 def wall_clock(moment: Column | str, zone: str) -> Column:
     """What a clock in ``zone`` shows at a UTC moment."""
     if zone == "UTC":

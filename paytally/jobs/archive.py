@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.functions.measures import rounded
-from paytally.operators.frames import spread
 from paytally.plans.archive import TYPED_SCHEMA, archived_card_days, typed_rows
 from paytally.plans.refresh import slices_holding
 from paytally.rules import DEFAULT_RULES, Rules
@@ -23,7 +22,7 @@ class ImportedArchive:
 
     def replace(self, dump: DataFrame) -> None:
         """Import a dump in place of the one before. Each value is converted once."""
-        rows = materialize(typed_rows(spread(dump)))
+        rows = materialize(typed_rows(dump))
         self.quarantine.replace(rows.where("raw IS NOT NULL").select("raw.*", "bad_columns"))
         self.typed.replace(rows)
 

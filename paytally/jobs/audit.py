@@ -1,78 +1,182 @@
-"""Checking the whole stored summary against control totals, and reloading what is off.
+"""Finding and reloading stale periods of the stored summary, however old they are.
 
-A refresh looks back about a month, but orders are corrected later than that. Control totals need
-neither the JSON column nor the payers, so they are cheap enough to take over all of history. They
-do not notice an order that only moves between the rows of one period.
+A refresh looks back about a month, but orders are corrected later than that, and a new order can
+move all past rows of its payer to another cluster.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paytally.functions.clusters import cluster_label
 from paytally.functions.measures import has_status, sums, total
 from paytally.functions.times import by_granularity, local_day, period_start
-from paytally.jobs.load import load
+from paytally.operators.changelog import untouched_rows
 from paytally.operators.frames import stack, stack_tagged
-from paytally.periods import GRANULARITIES, Slice
-from paytally.plans.extracts import reported_invoices, reported_payouts
-from paytally.plans.refresh import slices_holding
+from paytally.operators.joins import prune
+from paytally.periods import ALL_DAYS, GRANULARITIES, DayRange, Slice
+from paytally.plans.extracts import named, reported_invoices, reported_payouts
+from paytally.plans.payers import cluster_drift, in_history
+from paytally.plans.refresh import rows_to_store, slices_holding
+from paytally.plans.summary import period_and_dimensions
 from paytally.rules import DEFAULT_RULES, INVOICE_SUCCESS, PAYOUT_SUCCESS, Rules
 from paytally.sources.payments import PaymentSource
 from paytally.stores.layouts import SUMMARY
 from paytally.stores.periodic import Store
 
+_PERIOD = (*SUMMARY.series, "date_start")
+_NAMES = ("currency", "engine", "client_name")
 _GAPS = ("missing_orders", "missing_successes", "missing_amount")
 
 
-def audit_summary(store: Store, source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The periods whose totals differ from the source's, with what the store lacks.
+def audit_summary(
+    store: Store,
+    source: PaymentSource,
+    rules: Rules = DEFAULT_RULES,
+    days: DayRange = ALL_DAYS,
+    thorough: bool = False,
+) -> DataFrame:
+    """The periods that differ from a fresh load, up to the last stored one of each series.
 
-    A surplus is negative. Each series is checked from its first stored period to its last, so a
-    period that was skipped shows up as well.
+    Two cheap checks, neither of which reads the JSON column, name the suspects: control totals per
+    currency, engine and client, and the periods that the change logs can have altered. Only those
+    are computed again and compared row by row.
+
+    Args:
+        thorough: Compare every period. Only this notices a changed issuer, payer or closing time
+            in a source that is corrected in place and not through ``source.current()``.
+
+    Returns:
+        What each stale period lacks in orders, successes and amount (a surplus is negative), and
+        the number of its ``stale_rows``.
     """
-    stored = store.read().selectExpr(
-        *SUMMARY.series,
-        "date_start",
-        "date_start AS stored_start",
-        "-orders_count AS missing_orders",
-        "-success_orders_count AS missing_successes",
-        "-cast(amount_sum AS decimal(28,2)) AS missing_amount",
-    )
-    series = Window.partitionBy(*SUMMARY.series)
-    first, last = F.min("stored_start").over(series), F.max("stored_start").over(series)
+    checked = [
+        Slice(row.order_type, row.granularity, days.within(DayRange(last=row.mark))).widened()
+        for row in store.marks().collect()
+    ]
+    suspects = checked if thorough else _suspects(store, source, checked, rules)
+    measures = F.struct(*SUMMARY.measures)
+    differs = (F.count("*") == 1) | (F.min(measures) != F.max(measures))
+    fresh = rows_to_store(SUMMARY, source, suspects, rules)
     return (
-        stack([stored, _control_totals(source, rules)])
-        .groupBy(*SUMMARY.series, "date_start")
-        .agg(*sums(*_GAPS), F.max("stored_start").alias("stored_start"))
-        .withColumn("checked", F.col("date_start").between(first, last))
-        .where("checked")
-        .where(" OR ".join(f"{gap} <> 0" for gap in _GAPS))
-        .select(*SUMMARY.series, "date_start", *_GAPS)
+        stack([_as_gaps(store.read(suspects), "-"), _as_gaps(fresh, "+")])
+        .groupBy(*SUMMARY.keys)
+        .agg(*sums(*_GAPS), differs.alias("off"))
+        .where("off")
+        .groupBy(*_PERIOD)
+        .agg(*sums(*_GAPS), F.count("*").alias("stale_rows"))
     )
 
 
 def repair_summary(
-    store: Store, source: PaymentSource, rules: Rules = DEFAULT_RULES
+    store: Store,
+    source: PaymentSource,
+    rules: Rules = DEFAULT_RULES,
+    days: DayRange = ALL_DAYS,
+    thorough: bool = False,
 ) -> list[Slice]:
     """Load the periods that fail the audit again, and return the slices that were replaced."""
-    return load(store, source, slices_holding(audit_summary(store, source, rules), SUMMARY), rules)
+    return _reload(store, source, audit_summary(store, source, rules, days, thorough), rules)
+
+
+def repair_drift(
+    store: Store, before: PaymentSource, after: PaymentSource, rules: Rules = DEFAULT_RULES
+) -> list[Slice]:
+    """Reload just the stored periods with an invoice of a payer whose cluster has moved.
+
+    Args:
+        before: The source as it was when the periods were stored.
+    """
+    moved = cluster_drift(before, after, rules).select("payer_id")
+    invoices = prune(reported_invoices(before, rules).select("payer_id", "created_at"), [moved])
+    periods = _periods_of(stack_tagged("order_type", invoice=invoices), rules)
+    return _reload(store, after, store.read(slices_holding(periods, SUMMARY)), rules)
+
+
+def _reload(store: Store, source: PaymentSource, periods: DataFrame, rules: Rules) -> list[Slice]:
+    if stale := slices_holding(periods, SUMMARY):
+        store.replace(rows_to_store(SUMMARY, source, stale, rules), stale, may_empty=True)
+    return stale
+
+
+def _suspects(
+    store: Store, source: PaymentSource, checked: list[Slice], rules: Rules
+) -> list[Slice]:
+    off = (
+        stack([_as_gaps(store.read(checked), "-"), _control_totals(source, checked, rules)])
+        .groupBy(*_PERIOD, *_NAMES)
+        .agg(*sums(*_GAPS))
+        .where(" OR ".join(f"{gap} <> 0" for gap in _GAPS))
+    )
+    if source.snapshot is not source:
+        off = stack([off, _periods_of(_within_reach_of_logs(source.snapshot, rules), rules)])
+    return slices_holding(off.where(SUMMARY.inside(checked)), SUMMARY)
+
 
+def _as_gaps(rows: DataFrame, sign: str) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        f"{sign}orders_count AS missing_orders",
+        f"{sign}success_orders_count AS missing_successes",
+        f"{sign}cast(amount_sum AS decimal(28,2)) AS missing_amount",
+    )
 
-def _control_totals(source: PaymentSource, rules: Rules) -> DataFrame:
-    """Each day's totals, once for the day, once for its week and once for its month."""
 
+def _control_totals(source: PaymentSource, checked: list[Slice], rules: Rules) -> DataFrame:
     def per_day(orders: DataFrame, order_id: str, success: int) -> DataFrame:
-        return orders.groupBy(local_day("created_at", rules.zone).alias("day")).agg(
-            F.count(order_id).alias("missing_orders"),
-            F.count_if(has_status(success)).alias("missing_successes"),
-            total("amount").alias("missing_amount"),
+        return (
+            named(orders, source)
+            .groupBy(*period_and_dimensions("D", _NAMES, rules))
+            .agg(
+                F.count(order_id).alias("missing_orders"),
+                F.count_if(has_status(success)).alias("missing_successes"),
+                total("amount").alias("missing_amount"),
+            )
         )
 
-    return (
+    scope = (source, rules, [part.days for part in checked], rules.zone)
+    return _in_all_granularities(
         stack_tagged(
             "order_type",
-            invoice=per_day(reported_invoices(source, rules), "id", INVOICE_SUCCESS),
-            payout=per_day(reported_payouts(source, rules), "order_id", PAYOUT_SUCCESS),
+            invoice=per_day(reported_invoices(*scope), "id", INVOICE_SUCCESS),
+            payout=per_day(reported_payouts(*scope), "order_id", PAYOUT_SUCCESS),
         )
-        .withColumn("granularity", F.explode(F.lit(list(GRANULARITIES))))
-        .withColumn("date_start", by_granularity(period_start, "day"))
     )
+
+
+def _within_reach_of_logs(snapshot: PaymentSource, rules: Rules) -> DataFrame:
+    """Every version of a changed order, and all invoices of payers whose cluster hangs on one."""
+
+    def versions(name: str, *columns: str) -> DataFrame:
+        logged = snapshot.table(f"{name}_change").select("id", *columns)
+        return logged.union(
+            prune(snapshot.table(name).select("id", *columns), [logged.select("id")])
+        )
+
+    changed = versions("invoice", "payer_id", "created_at")
+    settled = untouched_rows(snapshot.invoices, snapshot.table("invoice_change"))
+    lowest, highest = cluster_label("count_if(state = 'settled')"), cluster_label("count(*)")
+    unsure = (
+        stack_tagged("state", settled=settled, changed=changed)
+        .where(in_history(rules))
+        .groupBy("payer_id")
+        .agg((lowest != highest).alias("unsure"))
+        .where("unsure")
+        .select("payer_id")
+    )
+    reclustered = prune(snapshot.invoices.select(*changed.columns), [unsure])
+    return stack_tagged(
+        "order_type",
+        invoice=changed.union(reclustered),
+        payout=versions("withdraw_engine", "created_at"),
+    )
+
+
+def _periods_of(orders: DataFrame, rules: Rules) -> DataFrame:
+    day = local_day("created_at", rules.zone).alias("period")
+    return _in_all_granularities(orders.select("order_type", day).dropna().distinct())
+
+
+def _in_all_granularities(days: DataFrame) -> DataFrame:
+    """Each row of a day, given as ``period``, once for the day, its week and its month."""
+    copied = days.withColumn("granularity", F.explode(F.lit(list(GRANULARITIES))))
+    return copied.withColumn("date_start", by_granularity(period_start, "period"))

@@ -31,7 +31,8 @@ def backfill(
     """Load the months that have orders and are not complete yet, and return those it loaded.
 
     A month is recorded in the folder ``progress_path`` once all periods that touch it are stored.
-    A stop between the two only makes the next start replace those periods once more.
+    A stop between the two only makes the next start replace those periods once more. The
+    source's last month may still get orders, so it is loaded by every start and never recorded.
 
     Args:
         max_steps: Stop after this many steps, for instance to fit a maintenance window.
@@ -53,5 +54,6 @@ def backfill(
         slices = [part for days in ranges for part in layout.slices(days)]
         load(store, source, slices, rules, history)
         for first in step:
-            progress.create_text(first.isoformat(), "")
+            if first < max(months)[0]:
+                progress.create_text(first.isoformat(), "")
     return [first for step in steps for first in step]

@@ -26,7 +26,7 @@ def load(
     """Replace every period that the slices touch, in one pass and one publication.
 
     Periods are always computed from all their days. Returns the slices that were replaced, which
-    leaves out those of a series without any orders.
+    leaves out those without any orders.
     """
     whole = [part.widened() for part in store.layout.checked(slices)]
     replaced = store.replace(rows_to_store(store.layout, source, whole, rules, history), whole)

@@ -1,57 +1,104 @@
 """A stored copy of a fact table that follows its change log."""
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.operators.changelog import is_delete, latest_changes
-from paytally.operators.frames import empty_frame, spread, stack
-from paytally.operators.joins import are_few
+from paytally.functions.extra import EXTRACTED, with_extracted
+from paytally.operators.changelog import is_delete, latest_changes, untouched_rows
+from paytally.operators.frames import empty_frame, stack
+from paytally.operators.joins import sieve
 from paytally.periods import require_choice
-from paytally.sources.schemas import ORDER_TABLES, SCHEMAS, column_names
+from paytally.sources.schemas import CHANGE, ORDER_TABLES, SCHEMAS, column_names
+from paytally.stores import merged
 from paytally.stores.sizing import DEFAULT_SIZING, Sizing
-from paytally.stores.versioned import VersionedTable
+from paytally.stores.versioned import Piece, VersionedTable
 
 
 class OrderMirror:
-    """The current rows of ``invoice`` or ``withdraw_engine``, partitioned by runs of ids.
+    """The current rows of ``invoice`` or ``withdraw_engine``, partitioned by ranges of ids.
 
     Each row remembers the change that made it, and a deleted id stays as a tombstone. Changes can
-    therefore be merged in any order and any number of times.
+    therefore be merged in any order and any number of times. A merge reads only the ranges of its
+    ids and appends its changes. A range is rewritten once it has taken ``MAX_PIECES`` of them.
+
+    Args:
+        extracted: Keep each order's card and issuer in place of its JSON, which is far smaller.
     """
 
-    def __init__(self, spark: SparkSession, path: str, name: str, sizing: Sizing = DEFAULT_SIZING):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        name: str,
+        sizing: Sizing = DEFAULT_SIZING,
+        extracted: bool = False,
+    ):
         require_choice("table", name, ORDER_TABLES)
-        self._columns = column_names(SCHEMAS[name])
-        schema = SCHEMAS[f"{name}_change"]
-        self.table = VersionedTable(spark, path, schema, sizing.by_id_run(), sort_by=["id"])
+        fields = ", ".join(f"{column} string" for column in EXTRACTED.values())
+        schema = SCHEMAS[name].replace("extra string", fields) if extracted else SCHEMAS[name]
+        self._columns = column_names(schema)
+        self._prepared = with_extracted if extracted else lambda rows: rows
+        self.table = VersionedTable(
+            spark, path, f"{CHANGE}, {schema}", sizing.by_id_range(), ["id"]
+        )
 
     def seed(self, snapshot: DataFrame) -> None:
         """Start from a snapshot. Does nothing if the table exists already."""
         if self.table.version().number == 0:
             unchanged = empty_frame(self.table.spark, self.table.schema)
-            self.table.replace(stack([unchanged, spread(snapshot)]))
+            self.table.replace(stack([unchanged, self._prepared(snapshot)]))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply the changes that are newer than the stored rows.
-
-        Only partitions with such a change are rewritten, so a repeated delivery writes nothing.
-        """
-        base = self.table.version()
-        applied = self.table.read(base.pieces).selectExpr("id", "change_id AS applied").dropna()
-        newer = self.table.stage(
-            latest_changes(changes)
+        """Apply the changes that are newer than the stored rows; repeated ones write nothing."""
+        self.publish(self.stage(changes))
+
+    def stage(self, changes: DataFrame) -> list[Piece]:
+        """Write the changes that are newer than the stored rows, without applying them yet."""
+        arrived = self.table.stage(self._prepared(latest_changes(changes)))
+        applied = self._versions_of(arrived).groupBy("id").agg(F.max("change_id").alias("applied"))
+        newer = (
+            self.table.read(arrived)
             .join(applied, "id", "left")
             .where("applied IS NULL OR change_id > applied")
         )
-        if not newer:
+        return self.table.stage(newer) if arrived else []
+
+    def effect(self, staged: list[Piece]) -> DataFrame:
+        """The orders that staged changes remove, with ``sign`` -1, and those they add, with 1."""
+        changes = self.table.read(staged)
+        replaced = latest_changes(self._versions_of(staged)).join(changes, "id", "left_semi")
+        signed = [replaced.withColumn("sign", F.lit(-1)), changes.withColumn("sign", F.lit(1))]
+        return stack(signed).where(~is_delete()).select(*self._columns, "sign")
+
+    def publish(self, staged: list[Piece]) -> None:
+        """Apply staged changes, and fold the ranges that have gathered too many."""
+        if not staged:
             return
-        touched = base.pieces_of(piece.partition for piece in newer)
-        changed = self.table.read(newer).select("id")
-        # A broadcast leaves the other rows in their partitions; a shuffle join scatters them.
-        few = are_few(changed)
-        kept = self.table.read(touched).join(F.broadcast(changed) if few else changed, "id", "anti")
-        self.table.publish(base, newer + self.table.stage(kept, gathered=few), touched)
+        base, appended = self.table.version(), self._appended() + staged
+        counts = Counter(piece.partition for piece in appended)
+        crowded = [p for p in (*base.pieces, *staged) if counts[p.partition] > merged.MAX_PIECES]
+        folded = self.table.stage(self._latest(crowded, appended)) if crowded else []
+        remaining = sorted(set(appended) - set(crowded))
+        self.table.publish(base, staged + folded, crowded, appended=remaining)
 
     def read(self) -> DataFrame:
-        """The current rows, in the schema of the source table."""
-        return self.table.read().where(~is_delete()).select(*self._columns)
+        """The current rows."""
+        latest = self._latest(self.table.version().pieces, self._appended())
+        return latest.where(~is_delete()).select(*self._columns)
+
+    def _appended(self) -> list[Piece]:
+        return [Piece(*piece) for piece in self.table.version().notes.get("appended", [])]
+
+    def _latest(self, pieces: Sequence[Piece], appended: list[Piece]) -> DataFrame:
+        """One row per id. An appended change is always newer than the folded row of its id."""
+        changes = self.table.read(sorted(set(pieces) & set(appended)))
+        folded = self.table.read(sorted(set(pieces) - set(appended)))
+        return untouched_rows(folded, changes).unionByName(latest_changes(changes))
+
+    def _versions_of(self, staged: list[Piece]) -> DataFrame:
+        """All stored versions of the ids in staged pieces, and those of a few other ids."""
+        nearby = self.table.version().pieces_of(piece.partition for piece in staged)
+        return sieve(self.table.read(nearby), self.table.read(staged).select("id"))[0]

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from paytally.jobs.archive import ImportedArchive, load_archived_cards
 from paytally.jobs.backfill import backfill
 from paytally.jobs.bursts import BurstLog
+from paytally.jobs.conforming import store_conformed
 from paytally.jobs.load import load, load_requests, load_scheduled
 from paytally.jobs.mirror import OrderMirror
 from paytally.jobs.rollups import PayerBatches, PayerSketches
 from paytally.jobs.runs import run_summary
 from paytally.jobs.validation import ValidatedOrders
+from paytally.operators.frames import stack
 from paytally.periods import DayRange, Slice
 from paytally.plans.refresh import rows_to_store
 from paytally.plans.summary import payment_summary
@@ -25,16 +27,14 @@ from paytally.sources.database import Database, embedded_database
 from paytally.sources.payments import PaymentSource
 from paytally.stores.layouts import CARDS, SUMMARY, Layout
 from paytally.stores.periodic import DatabaseStore, ParquetStore
-from paytally.stores.sizing import Sizing
 
 REPORT_MONTH = DayRange.period(date(2025, 8, 1), "M")
 SCHEDULED_DAYS = (date(2025, 8, 29), date(2025, 9, 2), date(2025, 9, 3))
 
 
 def new_store(source: PaymentSource, layout: Layout) -> ParquetStore:
-    """An empty store in the shared folder, with partitions that suit the source's size."""
-    path = new_location(source.spark, layout.name)
-    return ParquetStore(source.spark, path, layout, Sizing.suiting(source.invoices))
+    """An empty store in the shared folder."""
+    return ParquetStore(source.spark, new_location(source.spark, layout.name), layout)
 
 
 def summary_run(spark: SparkSession, folder: str, days: DayRange = REPORT_MONTH) -> DataFrame:
@@ -122,12 +122,22 @@ def archive_import(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_card_load(spark: SparkSession, folder: str) -> DataFrame:
     """The card table loaded from the payin archive."""
-    dump = PaymentSource.from_parquet(spark, folder).table("payin_archive")
-    store = ParquetStore(spark, new_location(spark, CARDS.name), CARDS, Sizing.suiting(dump))
-    load_archived_cards(store, dump)
+    source = PaymentSource.from_parquet(spark, folder)
+    store = new_store(source, CARDS)
+    load_archived_cards(store, source.table("payin_archive"))
     return store.read()
 
 
+def source_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """What it takes to bring the invoices and the payin archive to the invoices' schema."""
+    source, path = PaymentSource.from_parquet(spark, folder), new_location(spark, "conformed")
+    deliveries = {
+        "invoice": spark.read.parquet(f"{folder}/invoice.parquet"),
+        "payin_archive": source.table("payin_archive").withColumnRenamed("order_id", "id"),
+    }
+    return stack(store_conformed(rows, name, f"{path}/{name}") for name, rows in deliveries.items())
+
+
 def order_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule that each quarantined invoice or payout attempt breaks."""
     validated = ValidatedOrders(spark, new_location(spark, "validated"))
@@ -139,8 +149,8 @@ def merge_partial_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Payer order counts added up from monthly batches, of which the latest is stored twice."""
     source = PaymentSource.from_parquet(spark, folder)
     batches = PayerBatches(spark, new_location(spark, "payer_batches"))
-    batches.store(source)
-    batches.update(source)
+    if counted := batches.update(source):
+        batches.store(source, DayRange(counted[-1].last))
     return batches.totals()
 
 
@@ -162,10 +172,8 @@ def payout_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _mirrored(source: PaymentSource, name: str) -> DataFrame:
-    snapshot = source.table(name)
-    path = new_location(source.spark, name)
-    mirror = OrderMirror(source.spark, path, name, Sizing.suiting(snapshot))
-    mirror.seed(snapshot)
+    mirror = OrderMirror(source.spark, new_location(source.spark, name), name)
+    mirror.seed(source.table(name))
     for _ in range(2):
         mirror.merge(source.table(f"{name}_change"))
     return mirror.read()

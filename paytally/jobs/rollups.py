@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.periods import ALL_DAYS, DayRange
+from paytally.functions.times import local_day, period_start
+from paytally.operators.frames import stack
+from paytally.periods import ALL_DAYS, DayRange, join_ranges
 from paytally.plans.extracts import reported_invoices
-from paytally.plans.payers import monthly_payer_counts
+from paytally.plans.payers import history_invoices, monthly_payer_counts
 from paytally.reports.estimates import daily_payer_sketches, payers_per_period
 from paytally.rules import DEFAULT_RULES, Rules
-from paytally.sources.payments import PaymentSource, created_within
+from paytally.sources.payments import PaymentSource
 from paytally.stores.layouts import Layout
 from paytally.stores.periodic import ParquetStore
 from paytally.stores.sizing import Sizing
@@ -41,7 +43,7 @@ _SKETCHES = Layout(
 class PayerBatches:
     """Payer history kept as one batch of order counts per month.
 
-    A daily job stores only the running month, and passes ``totals`` to the summary as its history.
+    A daily job calls ``update`` and passes ``totals`` to the summary as its history.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
@@ -50,15 +52,37 @@ class PayerBatches:
 
     def store(self, source: PaymentSource, days: DayRange = ALL_DAYS) -> None:
         """Count every month that ``days`` touches, replacing its earlier batch."""
-        months = days.widened("M")
-        invoices = created_within(source.invoices, [months], self._rules.zone)
-        counts = monthly_payer_counts(invoices, self._rules)
-        self._store.replace(counts, _BATCHES.slices(months), may_empty=True)
-
-    def update(self, source: PaymentSource) -> None:
-        """Store the latest stored month again, and all after it; at first, every month."""
-        mark = self._store.marks().first().mark
-        self.store(source, DayRange(mark) if mark else ALL_DAYS)
+        self._count(source, [days.widened("M")])
+
+    def update(self, source: PaymentSource, days: DayRange = ALL_DAYS) -> list[DayRange]:
+        """Count those months again whose payers differ from their batch, and return them.
+
+        A late, corrected or deleted invoice can alter any month. One checksum per month finds them
+        from two columns, without bringing any payer's invoices together.
+
+        Args:
+            days: The months to check, for a source that no longer holds the older ones.
+        """
+        months, zone = days.widened("M"), self._rules.zone
+        invoices = history_invoices(source.created("invoice", [months], zone), self._rules)
+        month = period_start(local_day("created_at", zone), "M").alias("month")
+        uncounted = invoices.select(month, "payer_id", F.lit(-1).alias("orders_count"))
+        checksum = F.sum(F.xxhash64("payer_id").cast("decimal(19,0)") * F.col("orders_count"))
+        differing = (
+            stack([self._store.read(_BATCHES.slices(months)), uncounted])
+            .groupBy("month")
+            .agg(checksum.alias("checksum"))
+            .where("checksum <> 0")
+        )
+        stale = join_ranges(DayRange.period(row.month, "M") for row in differing.collect())
+        if stale:
+            self._count(source, stale)
+        return stale
+
+    def _count(self, source: PaymentSource, months: list[DayRange]) -> None:
+        invoices = source.created("invoice", months, self._rules.zone)
+        slices = [part for days in months for part in _BATCHES.slices(days)]
+        self._store.replace(monthly_payer_counts(invoices, self._rules), slices, may_empty=True)
 
     def totals(self) -> DataFrame:
         """Each payer's ``orders_count`` and the number of ``batches`` that they appear in."""

@@ -11,8 +11,10 @@ from paytally.plans.sql import (
     current,
     moscow_period,
     rounded,
+    union,
     whole_summary,
 )
+from paytally.sources.schemas import INVOICE, column_names
 
 _IN_AUGUST = "BETWEEN DATE '2025-08-01' AND DATE '2025-08-31'"
 
@@ -122,3 +124,35 @@ MERGE_PARTIAL_COUNTS = f"""
 INVOICE_MERGE_CHANGES = f"SELECT * FROM {current('invoice')}"
 
 PAYOUT_MERGE_CHANGES = f"SELECT * FROM {current('withdraw_engine')}"
+
+
+def _column_report(
+    source: str, column: str, state: str, value: str = "NULL", raw: str = "NULL"
+) -> str:
+    bad = f"trim({raw}, ' ') <> '' AND ({value}) IS NULL"
+    return f"""
+        SELECT '{source}' AS source, '{column}' AS column_name, '{state}' AS state,
+            count(*) AS rows_count,
+            if(state = 'dropped', NULL, count(*) FILTER (({value}) IS NULL)) AS null_count,
+            count(*) FILTER ({bad}) AS bad_count,
+            (SELECT {raw}::VARCHAR FROM {source} WHERE {bad}
+                GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_bad_value
+        FROM {source}"""
+
+
+SOURCE_CONFORM = union(
+    *[_column_report("invoice", name, "kept", name) for name in column_names(INVOICE)],
+    _column_report("payin_archive", "payer_id", "kept", "payer_id"),
+    *[
+        _column_report("payin_archive", raw.removeprefix("order_"), "converted", value, raw)
+        for raw, value in _CONVERSIONS.items()
+    ],
+    *[
+        _column_report("payin_archive", name, "missing")
+        for name in ("payer_ip", "client_id", "currency_id", "order_type_id", "extra")
+    ],
+    *[
+        _column_report("payin_archive", name, "dropped")
+        for name in ("currency", "pan", "processing_date")
+    ],
+)

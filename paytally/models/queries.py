@@ -1,4 +1,4 @@
-"""The models, ready to train and apply on a folder of Parquet tables with the default rules."""
+"""The models, ready to train and apply on a folder of Parquet tables or any other source."""
 
 from datetime import date
 
@@ -11,45 +11,51 @@ from paytally.models.payers import predict_return, segment_payers
 from paytally.models.routing import advise_engines
 from paytally.periods import DayRange
 from paytally.plans.cards import card_daily
-from paytally.sources.payments import PaymentSource
+from paytally.rules import DEFAULT_RULES, Rules
+from paytally.sources.payments import PaymentSource, Tables
 from paytally.stores.layouts import CARDS
 
 CUTOFF = date(2025, 8, 1)
 FORECAST_HISTORY = DayRange(date(2025, 3, 1), date(2025, 8, 17))
 
 
-def invoice_success_model(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+def invoice_success_model(spark: SparkSession, tables: Tables, cutoff: date = CUTOFF) -> DataFrame:
     """How likely each new invoice is to succeed."""
-    return predict_success(PaymentSource.from_parquet(spark, folder).invoices, cutoff)
+    return predict_success(PaymentSource.of(spark, tables).invoices, cutoff)
 
 
-def close_time_model(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+def close_time_model(spark: SparkSession, tables: Tables, cutoff: date = CUTOFF) -> DataFrame:
     """How long each new invoice will take to finish."""
-    return predict_close_time(PaymentSource.from_parquet(spark, folder).invoices, cutoff)
+    return predict_close_time(PaymentSource.of(spark, tables).invoices, cutoff)
 
 
-def payer_return_model(spark: SparkSession, folder: str, month: date = CUTOFF) -> DataFrame:
+def payer_return_model(spark: SparkSession, tables: Tables, month: date = CUTOFF) -> DataFrame:
     """How likely each known payer is to order again in a month."""
-    return predict_return(PaymentSource.from_parquet(spark, folder).invoices, month)
+    return predict_return(PaymentSource.of(spark, tables).invoices, month)
 
 
-def payer_segments(spark: SparkSession, folder: str) -> DataFrame:
+def payer_segments(spark: SparkSession, tables: Tables) -> DataFrame:
     """Five payer segments learned from frequency, success and recency."""
-    return segment_payers(PaymentSource.from_parquet(spark, folder).invoices)
+    return segment_payers(PaymentSource.of(spark, tables).invoices)
 
 
 def daily_volume_forecast(
-    spark: SparkSession, folder: str, history: DayRange = FORECAST_HISTORY
+    spark: SparkSession,
+    tables: Tables,
+    history: DayRange = FORECAST_HISTORY,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Two weeks of daily invoice counts per currency."""
-    return forecast_volume(PaymentSource.from_parquet(spark, folder).invoices, history)
+    return forecast_volume(PaymentSource.of(spark, tables).invoices, history, rules=rules)
 
 
-def card_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """The most unusual card days of all history, ranked for fraud review."""
-    return unusual_card_days(card_daily(PaymentSource.from_parquet(spark, folder), CARDS.slices()))
+def card_day_anomalies(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The most unusual one in 500 of all card days, ranked for fraud review."""
+    return unusual_card_days(card_daily(PaymentSource.of(spark, tables), CARDS.slices(), rules))
 
 
-def engine_routing_advice(spark: SparkSession, folder: str) -> DataFrame:
+def engine_routing_advice(spark: SparkSession, tables: Tables) -> DataFrame:
     """The engine that each client should use for each issuing bank."""
-    return advise_engines(PaymentSource.from_parquet(spark, folder))
+    return advise_engines(PaymentSource.of(spark, tables))

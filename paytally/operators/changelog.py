@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytally.operators.joins import sieve
+
 
 def is_delete() -> Column:
     """Whether a change removes its row. A snapshot row, which has no ``op``, does not."""
@@ -27,26 +29,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, ["id"], "change_id")
 
 
+def untouched_rows(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows whose id has no change. Those that a sieve clears are not shuffled."""
+    ids = changes.select("id")
+    doubtful, clear = sieve(rows, ids)
+    return clear.unionByName(doubtful.join(ids.distinct(), "id", "left_anti"))
+
+
 def current_rows(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The snapshot after each id's latest change has replaced, added or removed its row."""
-    untouched = snapshot.join(changes.select("id").distinct(), "id", "left_anti")
     upserted = latest_changes(changes).where(~is_delete())
-    return untouched.unionByName(upserted.select(*snapshot.columns))
-
-
-def replaced_and_new_rows(snapshot: DataFrame, applied: DataFrame, arrived: DataFrame) -> DataFrame:
-    """How the ``arrived`` changes alter the current rows of a snapshot and its ``applied`` changes.
-
-    Rows that go have ``sign`` -1 and rows that come have 1. A change that is no newer than one
-    already applied gives neither.
-    """
-    newest_applied = applied.groupBy("id").agg(F.max("change_id").alias("_applied"))
-    effective = (
-        latest_changes(arrived)
-        .join(newest_applied, "id", "left")
-        .where("_applied IS NULL OR change_id > _applied")
-    )
-    columns = [name for name in snapshot.columns if name in arrived.columns]
-    replaced = current_rows(snapshot.select(*columns), applied).join(effective, "id", "left_semi")
-    new = effective.where(~is_delete()).select(*columns)
-    return replaced.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    return untouched_rows(snapshot, changes).unionByName(upserted.select(*snapshot.columns))

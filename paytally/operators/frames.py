@@ -6,11 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# An input is modest from the first size up to the smaller of the other two.
-WORTH_SPREADING = 1 << 20
-_BYTES_PER_CORE = 16 << 20
-_NEVER_SPREAD = 1 << 30
-
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows with the given DDL schema, in a form that the optimizer prunes away."""
@@ -31,20 +26,3 @@ def input_bytes(rows: DataFrame) -> int:
     """The size of all files behind ``rows``; huge if an input's size is unknown, as a stream's."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
-
-
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, if their files are too few to do so.
-
-    A Parquet row group is read by one task, so a modest input can leave most cores idle. Large
-    inputs are split well enough by the scan and are not shuffled.
-
-    Args:
-        like: A table whose files are those of ``rows``, for when ``rows`` is a stream.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows if like is None else like)
-    if not WORTH_SPREADING < size < min(cores * _BYTES_PER_CORE, _NEVER_SPREAD):
-        return rows
-    # Dealing rows in turn makes Spark sort them first; dealing by a primary key does not.
-    return rows.repartition(cores, "id") if "id" in rows.columns else rows.repartition(cores)

@@ -24,8 +24,8 @@ SIEVE_WORDS = 1 << 20
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Broadcast a stored table if its files are small; otherwise leave it to a shuffle join."""
-    return F.broadcast(table) if input_bytes(table) <= BROADCAST_BYTES else table
+    """Broadcast a narrow table if its files are small or, failing that, its rows are few."""
+    return F.broadcast(table) if input_bytes(table) <= BROADCAST_BYTES else broadcast_if_few(table)
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -61,11 +61,17 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFra
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a stored table of any size, with one row per ``key``, to possibly skewed rows."""
+    """Left-join a stored table of any size, with one row per ``key``, to possibly skewed rows.
+
+    Of a large table, only the range of the rows' keys is read and only their entries are shuffled.
+    """
     if input_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, "left")
-    hot = table.join(F.broadcast(hot_keys(rows, [key])), key, "left_semi")
-    return _join_around(rows, table, hot, key)
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    nearby = table.where(F.col(key).between(least, greatest))
+    hot = nearby.join(F.broadcast(hot_keys(rows, [key])), key, "left_semi")
+    wanted, _ = sieve(nearby, rows.select(key))
+    return _join_around(rows, wanted, hot, key)
 
 
 def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -89,15 +95,18 @@ def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def prune(rows: DataFrame, needed: Sequence[DataFrame]) -> DataFrame:
-    """Drop rows whose values are missing from any of the stored ``needed`` frames that are small.
+    """Keep the rows whose values occur in each of the ``needed`` frames.
 
-    For callers to whom surplus rows only mean more work. Applying a large frame would take a
-    shuffle, which costs what it saves.
+    Rows are sieved before any shuffle. The values are stored first, so that adaptive execution can
+    broadcast them if they are few and split a busy value if they are not.
     """
-    for keys in needed:
-        if input_bytes(keys) <= BROADCAST_BYTES:
-            rows = rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
-    return rows
+    stored = [materialize(keys.distinct()) for keys in needed]
+    columns = rows.columns
+    for keys in stored:
+        rows, _ = sieve(rows, keys)
+    for keys in stored:
+        rows = rows.join(keys, keys.columns, "left_semi")
+    return rows.select(*columns)
 
 
 def _heaviest(rows: DataFrame, weight: str, threshold: float) -> DataFrame:

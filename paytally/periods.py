@@ -49,6 +49,9 @@ class DayRange:
     def overlaps(self, other: "DayRange") -> bool:
         return max(self.first, other.first) <= min(self.last, other.last)
 
+    def within(self, other: "DayRange") -> "DayRange":
+        return DayRange(max(self.first, other.first), min(self.last, other.last))
+
     def padded(self, days: int) -> "DayRange":
         return DayRange(add_days(self.first, -days), add_days(self.last, days))
 

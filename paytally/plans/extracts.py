@@ -11,7 +11,7 @@ from paytally.operators.frames import stack_tagged
 from paytally.operators.joins import look_up
 from paytally.periods import ALL_DAYS, DayRange
 from paytally.rules import DEFAULT_RULES, Rules
-from paytally.sources.payments import PaymentSource, created_within
+from paytally.sources.payments import PaymentSource
 
 _DESCRIPTIONS = ("client_name", "currency", "engine", *ISSUER_FIELDS)
 
@@ -25,7 +25,7 @@ def reported_invoices(
     """The H2H invoices created on the given days in ``zone``."""
     types = source.lookup("order_type_list", "order_type_id", "type_name")
     marked = types.where(F.lower("type_name").contains(rules.order_type_marker.lower()))
-    return created_within(source.invoices, ranges, zone).join(marked, "order_type_id", "left_semi")
+    return source.created("invoice", ranges, zone).join(marked, "order_type_id", "left_semi")
 
 
 def reported_payouts(
@@ -35,7 +35,7 @@ def reported_payouts(
     zone: str = "UTC",
 ) -> DataFrame:
     """The reported clients' payout attempts created on the given days in ``zone``."""
-    attempts = created_within(source.payout_attempts, ranges, zone)
+    attempts = source.created("withdraw_engine", ranges, zone)
     return attempts.where(F.col("client_id").isin(list(rules.payout_clients)))
 
 
@@ -50,9 +50,13 @@ def all_orders(source: PaymentSource, *columns: str) -> DataFrame:
 
 def described(orders: DataFrame, source: PaymentSource) -> DataFrame:
     """Add the client, currency and engine names and the card's issuer; null where unknown."""
+    return named(with_issuer(orders), source)
+
+
+def named(orders: DataFrame, source: PaymentSource) -> DataFrame:
+    """Add the client, currency and engine names; null where unknown."""
     return (
-        with_issuer(orders)
-        .join(source.lookup("client_list", "client_id", "client_name"), "client_id", "left")
+        orders.join(source.lookup("client_list", "client_id", "client_name"), "client_id", "left")
         .join(source.lookup("currency_list", "currency_id", "currency"), "currency_id", "left")
         .join(source.lookup("engine_list", "engine_id", "engine"), "engine_id", "left")
     )

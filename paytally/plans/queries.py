@@ -1,4 +1,4 @@
-"""The core plans, ready to run on a folder of Parquet tables with the default rules."""
+"""The core plans, ready to run on a folder of Parquet tables or any other source."""
 
 from datetime import date, datetime
 
@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.operators.frames import stack_tagged
-from paytally.periods import DayRange, Slice
+from paytally.periods import ALL_DAYS, DayRange, Slice
 from paytally.plans import adhoc, archive, extracts, payers, refresh, requests
 from paytally.plans.cards import card_daily
 from paytally.plans.summary import payment_summary
-from paytally.rules import DEFAULT_RULES
 from paytally.session import materialize
-from paytally.sources.payments import PaymentSource
+from paytally.rules import DEFAULT_RULES, Rules
+from paytally.sources.payments import PaymentSource, Tables
 from paytally.stores.layouts import CARDS, SUMMARY
 
 ATTEMPTS_BY_STATUS = """
@@ -25,139 +25,176 @@ ATTEMPTS_BY_STATUS = """
 """
 
 
-def invoice_summary_day(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_summary_day(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """H2H invoices by day, currency, issuer, payer cluster, engine and client."""
-    return payment_summary(PaymentSource.from_parquet(spark, folder), [Slice("invoice", "D")])
+    return payment_summary(PaymentSource.of(spark, tables), [Slice("invoice", "D", days)], rules)
 
 
-def invoice_summary_week(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_summary_week(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """H2H invoices by week, currency, issuer, payer cluster, engine and client."""
-    return payment_summary(PaymentSource.from_parquet(spark, folder), [Slice("invoice", "W")])
+    return payment_summary(PaymentSource.of(spark, tables), [Slice("invoice", "W", days)], rules)
 
 
-def invoice_summary_month(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_summary_month(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """H2H invoices by month, currency, issuer, payer cluster, engine and client."""
-    return payment_summary(PaymentSource.from_parquet(spark, folder), [Slice("invoice", "M")])
+    return payment_summary(PaymentSource.of(spark, tables), [Slice("invoice", "M", days)], rules)
 
 
-def payout_summary_day(spark: SparkSession, folder: str) -> DataFrame:
+def payout_summary_day(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The reported clients' payout attempts by day, currency, issuer, engine and client."""
-    return payment_summary(PaymentSource.from_parquet(spark, folder), [Slice("payout", "D")])
+    return payment_summary(PaymentSource.of(spark, tables), [Slice("payout", "D", days)], rules)
 
 
-def payout_summary_week(spark: SparkSession, folder: str) -> DataFrame:
+def payout_summary_week(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The reported clients' payout attempts by week, currency, issuer, engine and client."""
-    return payment_summary(PaymentSource.from_parquet(spark, folder), [Slice("payout", "W")])
+    return payment_summary(PaymentSource.of(spark, tables), [Slice("payout", "W", days)], rules)
 
 
-def payout_summary_month(spark: SparkSession, folder: str) -> DataFrame:
+def payout_summary_month(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The reported clients' payout attempts by month, currency, issuer, engine and client."""
-    return payment_summary(PaymentSource.from_parquet(spark, folder), [Slice("payout", "M")])
+    return payment_summary(PaymentSource.of(spark, tables), [Slice("payout", "M", days)], rules)
 
 
-def card_daily_payin(spark: SparkSession, folder: str) -> DataFrame:
+def card_daily_payin(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """H2H invoices by day, paying card and currency."""
-    return card_daily(PaymentSource.from_parquet(spark, folder), [Slice("payin")])
+    return card_daily(PaymentSource.of(spark, tables), [Slice("payin", "D", days)], rules)
 
 
-def card_daily_payout(spark: SparkSession, folder: str) -> DataFrame:
+def card_daily_payout(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The reported clients' payout attempts by day, recipient card and currency."""
-    return card_daily(PaymentSource.from_parquet(spark, folder), [Slice("payout")])
+    return card_daily(PaymentSource.of(spark, tables), [Slice("payout", "D", days)], rules)
 
 
-def enriched_invoices(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_invoices(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every H2H invoice with its client, currency, engine and card issuer."""
-    return extracts.invoice_extract(PaymentSource.from_parquet(spark, folder))
+    return extracts.invoice_extract(PaymentSource.of(spark, tables), days, rules)
 
 
-def enriched_payouts(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_payouts(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every reported payout attempt with its client, currency, engine and card issuer."""
-    return extracts.payout_extract(PaymentSource.from_parquet(spark, folder))
+    return extracts.payout_extract(PaymentSource.of(spark, tables), days, rules)
 
 
-def card_payins(spark: SparkSession, folder: str) -> DataFrame:
+def card_payins(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every H2H invoice in a known currency, with its card."""
-    return extracts.card_payin_extract(PaymentSource.from_parquet(spark, folder))
+    return extracts.card_payin_extract(PaymentSource.of(spark, tables), days, rules)
 
 
-def card_payouts(spark: SparkSession, folder: str) -> DataFrame:
+def card_payouts(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every reported payout attempt in a known currency, with its recipient card."""
-    return extracts.card_payout_extract(PaymentSource.from_parquet(spark, folder))
+    return extracts.card_payout_extract(PaymentSource.of(spark, tables), days, rules)
 
 
-def card_orders_union(spark: SparkSession, folder: str) -> DataFrame:
+def card_orders_union(
+    spark: SparkSession, tables: Tables, days: DayRange = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Card payins and card payouts stacked into one table."""
-    return extracts.card_order_extract(PaymentSource.from_parquet(spark, folder))
+    return extracts.card_order_extract(PaymentSource.of(spark, tables), days, rules)
 
 
-def payer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def payer_clusters(spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The order count and frequency cluster of every payer with an H2H invoice."""
-    return payers.reported_payer_clusters(PaymentSource.from_parquet(spark, folder))
+    return payers.reported_payer_clusters(PaymentSource.of(spark, tables), rules)
 
 
-def payer_cluster_drift(spark: SparkSession, folder: str) -> DataFrame:
+def payer_cluster_drift(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Payers whom the change log moves to another cluster, and the days that go stale."""
-    snapshot = PaymentSource.from_parquet(spark, folder)
-    return payers.cluster_drift(snapshot, snapshot.current())
+    snapshot = PaymentSource.of(spark, tables)
+    return payers.cluster_drift(snapshot, snapshot.current(), rules)
 
 
 def parameterized_query(
     spark: SparkSession,
-    folder: str,
+    tables: Tables,
     since: datetime = datetime(2025, 3, 31, 21),
     clients: tuple[int, ...] = DEFAULT_RULES.payout_clients,
 ) -> DataFrame:
     """Payout attempts per client, currency and status, from SQL with a bound time and list."""
-    source = PaymentSource.from_parquet(spark, folder)
+    source = PaymentSource.of(spark, tables)
     return adhoc.run_query(source, ATTEMPTS_BY_STATUS, {"since": since, "clients": clients})
 
 
-def repair_dates(spark: SparkSession, folder: str) -> DataFrame:
+def repair_dates(spark: SparkSession, tables: Tables) -> DataFrame:
     """How each ``processing_date`` text of the payin archive is read."""
-    dump = PaymentSource.from_parquet(spark, folder).table("payin_archive")
+    dump = PaymentSource.of(spark, tables).table("payin_archive")
     return archive.date_repairs(dump, "processing_date")
 
 
-def load_request_plan(spark: SparkSession, folder: str) -> DataFrame:
+def load_request_plan(spark: SparkSession, tables: Tables) -> DataFrame:
     """The verdict on each load request, and the whole periods that it would load."""
-    return requests.plan_requests(PaymentSource.from_parquet(spark, folder).table("load_request"))
+    return requests.plan_requests(PaymentSource.of(spark, tables).table("load_request"))
 
 
-def date_range_scan(spark: SparkSession, folder: str) -> DataFrame:
+def date_range_scan(spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The number of orders that each load request reads, day by day."""
-    source = PaymentSource.from_parquet(spark, folder)
-    return requests.orders_per_requested_day(source, source.table("load_request"))
+    source = PaymentSource.of(spark, tables)
+    return requests.orders_per_requested_day(source, source.table("load_request"), rules)
 
 
-def lookback_windows(spark: SparkSession, folder: str) -> DataFrame:
+def lookback_windows(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The marks of a fully loaded summary and card table, and what a refresh would recompute."""
-    source = PaymentSource.from_parquet(spark, folder)
+    source = PaymentSource.of(spark, tables)
     sizes = {
         table.name: refresh.lookback_sizes(
-            refresh.rows_to_store(table, source, table.slices()), table
+            refresh.rows_to_store(table, source, table.slices(), rules), table
         )
         for table in (SUMMARY, CARDS)
     }
     return stack_tagged("table_name", **sizes)
 
 
-def summary_change_set(spark: SparkSession, folder: str) -> DataFrame:
+def summary_change_set(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The daily summary rows, of any date, that the change logs insert, update or delete."""
-    snapshot = PaymentSource.from_parquet(spark, folder)
+    snapshot = PaymentSource.of(spark, tables)
     daily = SUMMARY.slices(granularities=["D"])
-    old = refresh.rows_to_store(SUMMARY, snapshot, daily)
-    new = refresh.rows_to_store(SUMMARY, snapshot.current(), daily)
+    old = refresh.rows_to_store(SUMMARY, snapshot, daily, rules)
+    new = refresh.rows_to_store(SUMMARY, snapshot.current(), daily, rules)
     return refresh.sync_changes(old, new, SUMMARY)
 
 
 def card_change_set(
-    spark: SparkSession, folder: str, loaded_until: date = date(2025, 8, 31)
+    spark: SparkSession,
+    tables: Tables,
+    loaded_until: date = date(2025,
+    8,
+    31),
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The rows that a patch would change in a card table that was loaded from the snapshots."""
-    snapshot = PaymentSource.from_parquet(spark, folder)
+    snapshot = PaymentSource.of(spark, tables)
     loaded = CARDS.slices(DayRange(last=loaded_until))
-    stored = materialize(refresh.rows_to_store(CARDS, snapshot, loaded))
+    stored = materialize(refresh.rows_to_store(CARDS, snapshot, loaded, rules))
     marks = stored.groupBy(*CARDS.series).agg(F.max(CARDS.end).alias("mark"))
     lookback = refresh.lookback_slices(marks)
-    fresh = refresh.rows_to_store(CARDS, snapshot.current(), lookback)
+    fresh = refresh.rows_to_store(CARDS, snapshot.current(), lookback, rules)
     return refresh.patch_changes(stored.where(CARDS.inside(lookback)), fresh, CARDS)

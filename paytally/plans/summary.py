@@ -21,12 +21,12 @@ from paytally.functions.times import (
     period_start,
 )
 from paytally.operators.frames import empty_frame, stack
-from paytally.operators.joins import attach
+from paytally.operators.joins import attach, sieve
 from paytally.periods import DayRange, Slice, join_ranges
 from paytally.plans.extracts import described, reported_invoices, reported_payouts
 from paytally.plans.payers import in_history
 from paytally.rules import DEFAULT_RULES, INVOICE_SUCCESS, PAYOUT_SUCCESS, UNKNOWN, Rules
-from paytally.sources.payments import PaymentSource, created_within
+from paytally.sources.payments import PaymentSource
 from paytally.stores.layouts import SUMMARY
 
 # The dimensions that an order has by itself. The seventh, cluster, depends on its payer's history.
@@ -54,7 +54,7 @@ def payment_summary(
 
     Args:
         history: ``payer_id`` and ``orders_count``, if they are kept elsewhere. Without it they are
-            counted from the invoices, which reads two columns of the whole history.
+            counted from two columns of the history, for the payers of these slices only.
     """
     slices = SUMMARY.checked(slices)
     parts = []
@@ -77,17 +77,20 @@ def payer_totals(
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Totals of the reported invoices per ``period``, dimensions and payer, with the cluster."""
-    invoices = described(reported_invoices(source, rules, ranges, rules.zone), source)
+    invoices = reported_invoices(source, rules, ranges, rules.zone)
     totals = (
-        invoices.withColumnRenamed("id", "order_id")
-        .groupBy("payer_id", *_group(granularity, dimensions, rules))
+        described(invoices, source)
+        .withColumnRenamed("id", "order_id")
+        .groupBy("payer_id", *period_and_dimensions(granularity, dimensions, rules))
         .agg(*order_totals(INVOICE_SUCCESS))
     )
     if history is None:
+        counted = source.created("invoice", [rules.history, *ranges], rules.zone)
+        if not any(days.covers(rules.history) for days in ranges):
+            counted, _ = sieve(counted, invoices.select("payer_id"))
         # A payer's weight in the join also counts reported orders from outside the history.
         payers = (
-            created_within(source.invoices, [rules.history, *ranges], rules.zone)
-            .where("payer_id IS NOT NULL")
+            counted.where("payer_id IS NOT NULL")
             .groupBy("payer_id")
             .agg(F.count_if(in_history(rules)).alias("history"), F.expr("count(*) AS weight"))
         )
@@ -123,14 +126,16 @@ def _payout_totals(source: PaymentSource, slices: list[Slice], rules: Rules) ->
     attempts = reported_payouts(source, rules, [part.days for part in slices], rules.zone)
     totals = (
         described(attempts, source)
-        .groupBy(*_group(grain, ORDER_DIMENSIONS, rules))
+        .groupBy(*period_and_dimensions(grain, ORDER_DIMENSIONS, rules))
         .agg(*order_totals(PAYOUT_SUCCESS), F.expr(f"'{UNKNOWN}' AS cluster"))
     )
     periods = _labelled(totals, grain) if len(starts) == 1 else _copied_to_periods(totals, starts)
     return _add_up(periods, "payout", user_count="0L")
 
 
-def _group(granularity: str, dimensions: Sequence[str], rules: Rules) -> list[Column]:
+def period_and_dimensions(
+    granularity: str, dimensions: Sequence[str], rules: Rules
+) -> list[Column]:
     period = period_start(local_day("created_at", rules.zone), granularity).alias("period")
     return [period, *[F.expr(f"coalesce({name}, '{UNKNOWN}') AS {name}") for name in dimensions]]
 

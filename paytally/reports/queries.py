@@ -1,4 +1,4 @@
-"""The reports, ready to run on a folder of Parquet tables with the default rules."""
+"""The reports, ready to run on a folder of Parquet tables or any other source."""
 
 from datetime import date
 
@@ -19,210 +19,245 @@ from paytally.reports import (
     money,
     quality,
 )
-from paytally.sources.payments import PaymentSource
+from paytally.rules import DEFAULT_RULES, Rules
+from paytally.sources.payments import PaymentSource, Tables
 from paytally.stores.layouts import SUMMARY
 
 BACKLOG_DAYS = DayRange(date(2025, 3, 1), date(2025, 9, 3))
 
 
-def closed_day_loss(spark: SparkSession, folder: str) -> DataFrame:
+def closed_day_loss(spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Card orders per day that an extract loses by stopping at 23:59:59."""
-    return quality.last_second_loss(PaymentSource.from_parquet(spark, folder))
+    return quality.last_second_loss(PaymentSource.of(spark, tables), rules)
 
 
-def count_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+def count_unmatched(spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """H2H invoices per day that get no payer cluster, and why."""
-    return quality.unclustered_invoices(PaymentSource.from_parquet(spark, folder))
+    return quality.unclustered_invoices(PaymentSource.of(spark, tables), rules)
 
 
-def dimension_values(spark: SparkSession, folder: str) -> DataFrame:
+def dimension_values(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The values of every summary dimension, for filters and for spotting misspellings."""
-    source = PaymentSource.from_parquet(spark, folder)
-    daily = payment_summary(source, SUMMARY.slices(granularities=["D"]))
+    source = PaymentSource.of(spark, tables)
+    daily = payment_summary(source, SUMMARY.slices(granularities=["D"]), rules)
     return quality.values_per_dimension(daily)
 
 
-def summary_card_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def summary_card_reconciliation(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Why the summary and the card table count different numbers of payins each day."""
-    return quality.reconcile_payins(PaymentSource.from_parquet(spark, folder))
+    return quality.reconcile_payins(PaymentSource.of(spark, tables), rules)
 
 
-def payer_list_near_matches(spark: SparkSession, folder: str) -> DataFrame:
+def payer_list_near_matches(spark: SparkSession, tables: Tables) -> DataFrame:
     """Listed payer ids that match no invoice, with the id that was probably meant."""
-    source = PaymentSource.from_parquet(spark, folder)
+    source = PaymentSource.of(spark, tables)
     return quality.near_matches(source.invoices, source.table("payer_list"))
 
 
-def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def amount_outliers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Invoices of at least a hundred times their client's usual amount in that currency."""
-    return quality.implausible_amounts(PaymentSource.from_parquet(spark, folder).invoices)
+    return quality.implausible_amounts(PaymentSource.of(spark, tables).invoices)
 
 
-def daily_restatements(spark: SparkSession, folder: str) -> DataFrame:
-    """By how much each day of the change log restated each day's invoice figures."""
-    source = PaymentSource.from_parquet(spark, folder)
-    return changes.restatements(source.invoices, source.table("invoice_change"))
+def daily_restatements(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """By how much each day of the change log restated earlier days' invoice figures."""
+    source = PaymentSource.of(spark, tables)
+    return changes.restatements(source.invoices, source.table("invoice_change"), rules)
 
 
-def invoice_status_history(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_status_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each invoice's statuses with the times between which they were valid."""
-    source = PaymentSource.from_parquet(spark, folder)
+    source = PaymentSource.of(spark, tables)
     return changes.status_spells(source.invoices, source.table("invoice_change"))
 
 
-def late_change_profile(spark: SparkSession, folder: str) -> DataFrame:
+def late_change_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """How old invoices and payout attempts are when they change."""
-    source = PaymentSource.from_parquet(spark, folder)
+    source = PaymentSource.of(spark, tables)
     return changes.age_at_change(
         invoice=source.table("invoice_change"), payout=source.table("withdraw_engine_change")
     )
 
 
-def conversion_cube(spark: SparkSession, folder: str) -> DataFrame:
+def conversion_cube(spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly success rate and distinct payers with subtotals over four dimensions."""
-    return conversion.monthly_cube(PaymentSource.from_parquet(spark, folder))
+    return conversion.monthly_cube(PaymentSource.of(spark, tables), rules)
 
 
-def top_rejecting_banks(spark: SparkSession, folder: str) -> DataFrame:
+def top_rejecting_banks(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The five banks with the most rejected money per month, client and currency."""
-    return conversion.most_rejecting_banks(PaymentSource.from_parquet(spark, folder))
+    return conversion.most_rejecting_banks(PaymentSource.of(spark, tables), rules=rules)
 
 
-def checkout_retry_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def checkout_retry_conversion(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Conversion per checkout, in which a payer's retries count once."""
-    return conversion.checkout_conversion(PaymentSource.from_parquet(spark, folder).invoices)
+    return conversion.checkout_conversion(PaymentSource.of(spark, tables).invoices, rules=rules)
 
 
-def conversion_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+def conversion_change_drivers(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Which clients, banks, engines and clusters moved the monthly success rate."""
-    source = PaymentSource.from_parquet(spark, folder)
-    return conversion.change_drivers(payment_summary(source, [Slice("invoice", "M")]))
+    source = PaymentSource.of(spark, tables)
+    return conversion.change_drivers(payment_summary(source, [Slice("invoice", "M")], rules))
 
 
-def engine_outages(spark: SparkSession, folder: str) -> DataFrame:
+def engine_outages(spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Runs of days on which an engine failed unusually often, with the orders lost."""
-    return engines.outages(PaymentSource.from_parquet(spark, folder).invoices)
+    return engines.outages(PaymentSource.of(spark, tables).invoices, rules=rules)
 
 
-def engine_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+def engine_peak_load(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The most orders that each engine had in flight at once, per day."""
-    return engines.peak_load(PaymentSource.from_parquet(spark, folder))
+    return engines.peak_load(PaymentSource.of(spark, tables), rules)
 
 
-def engine_success_rolling(spark: SparkSession, folder: str) -> DataFrame:
+def engine_success_rolling(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each engine's daily success rate against its previous seven days."""
-    return engines.rolling_success(PaymentSource.from_parquet(spark, folder).invoices)
+    return engines.rolling_success(PaymentSource.of(spark, tables).invoices, rules=rules)
 
 
-def close_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+def close_time_percentiles(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Exact monthly median and tail closing times per engine."""
-    return engines.closing_percentiles(PaymentSource.from_parquet(spark, folder))
+    return engines.closing_percentiles(PaymentSource.of(spark, tables), rules)
 
 
 def open_orders_backlog(
-    spark: SparkSession, folder: str, days: DayRange = BACKLOG_DAYS
+    spark: SparkSession, tables: Tables, days: DayRange = BACKLOG_DAYS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Orders still open at the end of each day, per engine."""
-    return engines.daily_backlog(PaymentSource.from_parquet(spark, folder), days)
+    return engines.daily_backlog(PaymentSource.of(spark, tables), days, rules)
 
 
-def payout_engine_failover(spark: SparkSession, folder: str) -> DataFrame:
+def payout_engine_failover(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often one engine rescues a payout that another did not complete."""
-    return engines.failover(PaymentSource.from_parquet(spark, folder).payout_attempts)
+    return engines.failover(PaymentSource.of(spark, tables).payout_attempts)
 
 
-def client_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+def client_net_flow(spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily money in, money out and running balance per client and currency."""
-    return money.client_flow(PaymentSource.from_parquet(spark, folder))
+    return money.client_flow(PaymentSource.of(spark, tables), rules)
 
 
-def client_payer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def client_payer_concentration(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How much each client's monthly takings depend on a few payers."""
-    return money.payer_concentration(PaymentSource.from_parquet(spark, folder).invoices)
+    return money.payer_concentration(PaymentSource.of(spark, tables).invoices, rules)
 
 
-def card_flow_balance(spark: SparkSession, folder: str) -> DataFrame:
+def card_flow_balance(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """What each card paid in against what it was paid out."""
-    return money.card_flow(PaymentSource.from_parquet(spark, folder))
+    return money.card_flow(PaymentSource.of(spark, tables), rules)
 
 
-def payout_order_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def payout_order_outcomes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which payout orders were paid, paid twice, unpaid or never tried."""
-    source = PaymentSource.from_parquet(spark, folder)
+    source = PaymentSource.of(spark, tables)
     return money.payout_outcomes(source.payout_orders, source.payout_attempts)
 
 
-def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_charges(spark: SparkSession, tables: Tables) -> DataFrame:
     """Successful payments that repeat a charge on the same card within ten minutes."""
-    return fraud.repeated_charges(PaymentSource.from_parquet(spark, folder).invoices)
+    return fraud.repeated_charges(PaymentSource.of(spark, tables).invoices)
 
 
-def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
+def card_velocity(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often each invoice's card was used in the hour and the day up to it."""
-    return fraud.recent_card_use(PaymentSource.from_parquet(spark, folder).invoices)
+    return fraud.recent_card_use(PaymentSource.of(spark, tables).invoices)
 
 
-def card_testing_addresses(spark: SparkSession, folder: str) -> DataFrame:
+def card_testing_addresses(spark: SparkSession, tables: Tables) -> DataFrame:
     """Addresses that tried three or more cards in vain on one day."""
-    return fraud.card_testing(PaymentSource.from_parquet(spark, folder).invoices)
+    return fraud.card_testing(PaymentSource.of(spark, tables).invoices)
 
 
-def payout_last_payin(spark: SparkSession, folder: str) -> DataFrame:
+def payout_last_payin(spark: SparkSession, tables: Tables) -> DataFrame:
     """The latest successful payin from the card of each payout attempt."""
-    source = PaymentSource.from_parquet(spark, folder)
+    source = PaymentSource.of(spark, tables)
     return fraud.latest_payin(with_recipient(source.payout_attempts, source), source.invoices)
 
 
-def payer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def payer_cohort_retention(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Weekly retention of each client's cohorts of new payers."""
-    return loyalty.cohort_retention(PaymentSource.from_parquet(spark, folder).invoices)
+    return loyalty.cohort_retention(PaymentSource.of(spark, tables).invoices, rules)
 
 
-def payer_repeat_curve(spark: SparkSession, folder: str) -> DataFrame:
+def payer_repeat_curve(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How soon each client's new payers come back on another day."""
-    return loyalty.repeat_curve(PaymentSource.from_parquet(spark, folder).invoices)
+    return loyalty.repeat_curve(PaymentSource.of(spark, tables).invoices, rules)
 
 
-def payer_cluster_at_order(spark: SparkSession, folder: str) -> DataFrame:
+def payer_cluster_at_order(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The cluster that each invoice's payer had at that moment."""
-    return loyalty.cluster_at_order(PaymentSource.from_parquet(spark, folder).invoices)
+    return loyalty.cluster_at_order(PaymentSource.of(spark, tables).invoices, rules)
 
 
-def payer_cluster_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def payer_cluster_transitions(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How many payers move from one cluster to another in each month."""
-    invoices = PaymentSource.from_parquet(spark, folder).invoices
-    return loyalty.cluster_transitions(monthly_payer_counts(invoices))
+    invoices = PaymentSource.of(spark, tables).invoices
+    return loyalty.cluster_transitions(monthly_payer_counts(invoices, rules))
 
 
-def payer_card_components(spark: SparkSession, folder: str) -> DataFrame:
+def payer_card_components(spark: SparkSession, tables: Tables) -> DataFrame:
     """Groups of payer ids that shared cards connect."""
-    invoices = PaymentSource.from_parquet(spark, folder).invoices
+    invoices = PaymentSource.of(spark, tables).invoices
     return links.payer_groups(links.payer_card_links(invoices))
 
 
-def listed_payer_reach(spark: SparkSession, folder: str) -> DataFrame:
+def listed_payer_reach(spark: SparkSession, tables: Tables) -> DataFrame:
     """Everyone whom shared cards connect to the analyst's payer list, and how closely."""
-    source = PaymentSource.from_parquet(spark, folder)
+    source = PaymentSource.of(spark, tables)
     return links.reach(links.payer_card_links(source.invoices), source.table("payer_list"))
 
 
-def payer_risk_propagation(spark: SparkSession, folder: str) -> DataFrame:
+def payer_risk_propagation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Payers' reject shares, spread across shared cards in ten passes."""
-    invoices = PaymentSource.from_parquet(spark, folder).invoices
+    invoices = PaymentSource.of(spark, tables).invoices
     return links.spread_risk(invoices, links.payer_card_links(invoices))
 
 
-def approx_active_payers_rolling(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_payers_rolling(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each client's estimated distinct payers over the trailing 30 days."""
-    invoices = PaymentSource.from_parquet(spark, folder).invoices
-    return estimates.trailing_payers(estimates.daily_payer_sketches(invoices))
+    invoices = PaymentSource.of(spark, tables).invoices
+    return estimates.trailing_payers(estimates.daily_payer_sketches(invoices, rules))
 
 
-def approx_close_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_close_time_quantiles(
+    spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Estimated weekly median and tail closing times per issuing bank."""
-    return estimates.closing_quantiles(PaymentSource.from_parquet(spark, folder))
+    return estimates.closing_quantiles(PaymentSource.of(spark, tables), rules)
 
 
-def approx_heavy_cards(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_cards(spark: SparkSession, tables: Tables) -> DataFrame:
     """The cards that carry more than a thousandth of all invoices."""
-    return estimates.heavy_cards(PaymentSource.from_parquet(spark, folder).invoices)
+    return estimates.heavy_cards(PaymentSource.of(spark, tables).invoices)

@@ -5,13 +5,17 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
+from itertools import pairwise
+from zoneinfo import ZoneInfo
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.session import materialize
+from paytally.functions.times import in_utc
+from paytally.periods import DayRange, join_ranges
+from paytally.session import is_local, materialize
 
 # SQL text with ? placeholders, and the values bound to them.
 Statement = tuple[str, Sequence[str | date]]
@@ -49,6 +53,30 @@ class Database:
         """The result of a query that the database runs, split as in ``read_table``."""
         return self._read(f"({query}) query_result", split_by)
 
+    def read_days(
+        self, table: str, moment: str, ranges: Sequence[DayRange], zone: str
+    ) -> DataFrame:
+        """At least the rows whose timestamp ``moment`` falls on the given days in ``zone``.
+
+        Each day is one query, and fewer days than connections are cut into shorter stretches, so
+        that all connections share any range. The database may read times in a zone of its own, so
+        the outermost queries reach a day further; the caller's filter takes that back.
+        """
+        relation = _checked_name(table)
+        column = self._column_name(relation, moment)
+        ends = self._ends(relation, column).selectExpr("date(low)", "date(high)").first()
+        stored = DayRange(*ends).padded(1) if all(ends) else DayRange(date.max, date.min)
+        wanted = [days.within(stored) for days in ranges if days.overlaps(stored)]
+        predicates = [
+            f"\"{column}\" >= {{ts '{start}'}} AND \"{column}\" < {{ts '{end}'}}"
+            for padded in join_ranges(days.padded(1) for days in wanted)
+            for start, end in pairwise(self._cuts(padded.padded(-1), zone))
+        ]
+        rows = self.spark.read.jdbc(
+            self.url, relation, predicates=predicates or ["1 = 0"], properties=self._read_options()
+        )
+        return _in_utc(rows.coalesce(self.connections))
+
     def create_table(self, table: str, like: DataFrame, column_types: str | None = None) -> None:
         """Create an empty table with the columns of ``like``, unless it exists."""
         writer = self._writer(like.limit(0), table).mode("ignore")
@@ -122,17 +150,37 @@ class Database:
         dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
         return dialect.createConnectionFactory(options).apply(-1)
 
+    def _cuts(self, days: DayRange, zone: str) -> list[datetime]:
+        """UTC moments that cut the days into equal stretches; the outer two lie a day further."""
+        midnight = datetime.combine(days.first, time.min, ZoneInfo(zone))
+        start, day = midnight.astimezone(UTC).replace(tzinfo=None), timedelta(days=1)
+        length = days.last - days.first + day
+        count = max(length.days, self.connections)
+        inner = [start + length * number / count for number in range(1, count)]
+        return [start - day, *inner, start + length + day]
+
+    def _read_options(self) -> dict[str, str]:
+        return {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+
     def _reader(self, relation: str) -> DataFrameReader:
-        options = {"fetchsize": 10_000, "preferTimestampNTZ": True, **self.properties}
-        return self.spark.read.format("jdbc").options(url=self.url, dbtable=relation, **options)
+        reader = self.spark.read.format("jdbc")
+        return reader.options(url=self.url, dbtable=relation, **self._read_options())
+
+    def _column_name(self, relation: str, name: str) -> str:
+        """The database's own spelling of a column's name."""
+        columns = self._reader(relation).load().columns
+        return {column.lower(): column for column in columns}[name.lower()]
+
+    def _ends(self, relation: str, column: str) -> DataFrame:
+        ends = f'MIN("{column}") AS low, MAX("{column}") AS high'
+        return self.read_query(f"SELECT {ends} FROM {relation}")
 
     def _read(self, relation: str, split_by: str | None) -> DataFrame:
         whole = self._reader(relation).load()
         if split_by is None:
             return _in_utc(whole)
-        column = {name.lower(): name for name in whole.columns}[split_by.lower()]
-        bounds = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {relation}'
-        low, high = self.read_query(bounds).first()
+        column = self._column_name(relation, split_by)
+        low, high = self._ends(relation, column).first()
         if low is None:
             return _in_utc(whole)
         split = self._reader(relation).options(
@@ -149,10 +197,8 @@ class Database:
 
 def _in_utc(rows: DataFrame) -> DataFrame:
     """Turn zoned timestamps into the ``timestamp_ntz`` holding UTC that the library works with."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    microsecond = F.expr("INTERVAL '0.000001' SECOND")
     zoned = [name for name, kind in rows.dtypes if kind == "timestamp"]
-    return rows.withColumns({name: epoch + microsecond * F.unix_micros(name) for name in zoned})
+    return rows.withColumns({name: in_utc(F.col(name)) for name in zoned})
 
 
 @contextmanager
@@ -161,7 +207,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     Only the JVM that holds it can see it, so it works in a local session and nowhere else.
     """
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_local(spark):
         raise RuntimeError("an embedded database needs a local session; pass a Database instead")
     # Derby would otherwise write a log file into the working directory.
     system = getattr(spark._jvm, "java.lang.System")

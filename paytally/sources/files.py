@@ -19,6 +19,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def absolute(self) -> str:
+        """The folder's path with its file system, which means the same to every process."""
+        return self._system.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
@@ -43,7 +47,7 @@ class Folder:
         self._place(draft, name)
 
     def adopt(self, other: "Folder", name: str) -> None:
-        """Move a finished file from ``other`` into this folder. Fails if the name is taken."""
+        """Move a finished file or subfolder of ``other`` here. Fails if the name is taken."""
         self._system.mkdirs(self._path)
         self._place(other._child(name), name)
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from paytally.functions.extra import EXTRACTED, has_extracted, with_extracted
 from paytally.functions.times import any_of, between_days, within_days
 from paytally.operators.changelog import current_rows
-from paytally.operators.frames import empty_frame
 from paytally.operators.joins import broadcast_if_small
 from paytally.periods import DayRange, join_ranges
+from paytally.sources.conform import conform, require_columns
 from paytally.sources.database import Database
 from paytally.sources.files import Folder
-from paytally.sources.schemas import ORDER_TABLES, SCHEMAS, column_names
+from paytally.sources.schemas import ORDER_TABLES, SCHEMAS
 
 # Fact tables may be partitioned into folders by this column, the UTC day of created_at.
 CREATED_DATE = "created_date"
@@ -39,21 +39,11 @@ _SPLIT_COLUMNS = {
     "withdraw_engine_change": "change_id",
 }
 
+# Columns that a source may have besides the declared ones.
+_DERIVED = (*EXTRACTED.values(), CREATED_DATE)
 
-def require_columns(table: str, found: Iterable[str]) -> None:
-    """Raise unless every declared column of ``table`` is among those ``found``."""
-    missing = sorted(set(column_names(SCHEMAS[table])) - {name.lower() for name in found})
-    if missing:
-        raise ValueError(f"source table {table} lacks the columns {', '.join(missing)}")
-
-
-def conform(table: str, rows: DataFrame) -> DataFrame:
-    """The declared columns of ``table`` cast to their types, and any derived ones."""
-    require_columns(table, rows.columns)
-    declared = empty_frame(rows.sparkSession, SCHEMAS[table]).schema
-    columns = [F.col(field.name).cast(field.dataType).alias(field.name) for field in declared]
-    derived = [name for name in (*EXTRACTED.values(), CREATED_DATE) if name in rows.columns]
-    return rows.select(*columns, *derived)
+# Opens a fact table for some ranges of days in a zone. It may return other days' orders too.
+type DayOpener = Callable[[str, list[DayRange], str], DataFrame]
 
 
 def with_created_date(orders: DataFrame) -> DataFrame:
@@ -71,14 +61,37 @@ def created_within(orders: DataFrame, ranges: Iterable[DayRange], zone: str) ->
 
 
 class PaymentSource:
-    """Hands out the tables of ``SCHEMAS`` by name, opening each one on first use."""
-
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    """Hands out the tables of ``SCHEMAS`` by name, opening each one on first use.
+
+    With ``lenient``, any kind of source reads a missing column or a bad value as null instead of
+    failing; see ``sources.conform``.
+
+    Attributes:
+        snapshot: The source before its change logs were applied; itself if they were not.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        open_days: DayOpener | None = None,
+        snapshot: "PaymentSource | None" = None,
+    ):
         self.spark = spark
         self.table = cache(open_table)
+        self.snapshot = snapshot or self
+        self._open_days = open_days or (lambda name, *_: self.table(name))
+        self._joinable = cache(lambda name: broadcast_if_small(self.table(name)))
+
+    @classmethod
+    def of(cls, spark: SparkSession, tables: "Tables") -> "PaymentSource":
+        """The given source, or the one in the given folder."""
+        return tables if isinstance(tables, PaymentSource) else cls.from_parquet(spark, tables)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, verify: bool = False) -> Self:
+    def from_parquet(
+        cls, spark: SparkSession, folder: str, verify: bool = False, lenient: bool = False
+    ) -> Self:
         """Read ``<folder>/<table>.parquet``, a file or a folder, with the declared schemas.
 
         Spark reads a column that the files lack as null. With ``verify`` that is an error instead,
@@ -88,6 +101,8 @@ class PaymentSource:
 
         def open_table(name: str) -> DataFrame:
             path, schema = f"{folder}/{name}.parquet", SCHEMAS[name]
+            if lenient:
+                return conform(name, spark.read.parquet(path), lenient, keep=_DERIVED)
             if verify:
                 require_columns(name, spark.read.parquet(path).columns)
             if extracted and name in ORDER_TABLES:
@@ -97,19 +112,30 @@ class PaymentSource:
         return cls(spark, open_table)
 
     @classmethod
-    def from_database(cls, database: Database, names: Mapping[str, str] | None = None) -> Self:
+    def from_database(
+        cls, database: Database, names: Mapping[str, str] | None = None, lenient: bool = False
+    ) -> Self:
         """Read from a database. ``names`` maps tables that are called something else there."""
+        stored_as = {name: name for name in SCHEMAS} | dict(names or {})
 
         def open_table(name: str) -> DataFrame:
-            stored_as = (names or {}).get(name, name)
-            return conform(name, database.read_table(stored_as, _SPLIT_COLUMNS.get(name)))
+            rows = database.read_table(stored_as[name], _SPLIT_COLUMNS.get(name))
+            return conform(name, rows, lenient, keep=_DERIVED)
+
+        def open_days(name: str, ranges: list[DayRange], zone: str) -> DataFrame:
+            rows = database.read_days(stored_as[name], "created_at", ranges, zone)
+            return conform(name, rows, lenient, keep=_DERIVED)
 
-        return cls(database.spark, open_table)
+        return cls(database.spark, open_table, open_days)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, namespace: str) -> Self:
+    def from_catalog(cls, spark: SparkSession, namespace: str, lenient: bool = False) -> Self:
         """Read ``<namespace>.<table>`` from the session's catalog, in whatever format it is."""
-        return cls(spark, lambda name: conform(name, spark.table(f"{namespace}.{name}")))
+
+        def open_table(name: str) -> DataFrame:
+            return conform(name, spark.table(f"{namespace}.{name}"), lenient, keep=_DERIVED)
+
+        return cls(spark, open_table)
 
     @property
     def invoices(self) -> DataFrame:
@@ -123,26 +149,41 @@ class PaymentSource:
     def payout_orders(self) -> DataFrame:
         return self.table("withdraw")
 
+    def created(self, table: str, ranges: Iterable[DayRange], zone: str) -> DataFrame:
+        """A fact table's orders of the given days in ``zone``, read in the way that suits those."""
+        ranges = join_ranges(ranges)
+        return created_within(self._open_days(table, ranges, zone), ranges, zone)
+
     def lookup(self, table: str, key: str, name: str) -> DataFrame:
         """A lookup table as the columns ``key`` and ``name``, ready to be joined."""
-        renamed = self.table(table).selectExpr(f"id AS {key}", f"{LOOKUP_NAMES[table]} AS {name}")
-        return broadcast_if_small(renamed)
+        return self._joinable(table).selectExpr(f"id AS {key}", f"{LOOKUP_NAMES[table]} AS {name}")
 
     def replacing(self, **tables: DataFrame) -> "PaymentSource":
         """The same source with some tables swapped for the given frames."""
         return PaymentSource(
-            self.spark, lambda name: tables[name] if name in tables else self.table(name)
+            self.spark,
+            lambda name: tables[name] if name in tables else self.table(name),
+            lambda name, *days: tables[name] if name in tables else self._open_days(name, *days),
         )
 
     def current(self) -> "PaymentSource":
         """The same source with the change logs applied to both fact tables."""
 
-        def open_table(name: str) -> DataFrame:
+        def changed(name: str, snapshot: DataFrame) -> DataFrame:
             if name not in ORDER_TABLES:
-                return self.table(name)
-            snapshot, changes = self.table(name), with_created_date(self.table(f"{name}_change"))
+                return snapshot
+            changes = with_created_date(self.table(f"{name}_change"))
             if has_extracted(snapshot):
                 changes = with_extracted(changes)
             return current_rows(snapshot, changes)
 
-        return PaymentSource(self.spark, open_table)
+        return PaymentSource(
+            self.spark,
+            lambda name: changed(name, self.table(name)),
+            lambda name, *days: changed(name, self._open_days(name, *days)),
+            snapshot=self,
+        )
+
+
+# A folder of Parquet tables, or a source of any kind.
+type Tables = str | PaymentSource

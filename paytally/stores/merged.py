@@ -44,15 +44,19 @@ class MergedTable:
         """The folded rows of the given partitions, by default of all.
 
         Args:
-            needed: Values of key columns. Rows that lack them are left out where that is cheap.
+            needed: Values of key columns. Rows that lack them are left out.
         """
         version = self.table.version()
         pieces = version.pieces if partitions is None else version.pieces_of(partitions)
         pending = _in_partitions_above(1, pieces)
-        settled = prune(self.table.read(sorted(set(pieces) - set(pending))), needed)
+        settled = sorted(set(pieces) - set(pending))
+
+        def rows_of(chosen: list[Piece]) -> DataFrame:
+            return prune(self.table.read(chosen), needed if chosen else ())
+
         if not pending:
-            return settled
-        return settled.unionByName(self._fold(prune(self.table.read(pending), needed)))
+            return rows_of(settled)
+        return rows_of(settled).unionByName(self._fold(rows_of(pending)))
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> Arrival:
         """Stage rows and publish them.

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.operators.frames import empty_frame
-from paytally.periods import DayRange, Slice
+from paytally.periods import DayRange, Slice, join_ranges
 from paytally.sources.database import Database, Statement
 from paytally.stores.layouts import Layout
 from paytally.stores.sizing import DEFAULT_SIZING, Sizing, partition_days
 from paytally.stores.versioned import Piece, Version, VersionedTable
+from paytally.stores.views import keep_view
 
 
 class Store(Protocol):
@@ -30,7 +31,7 @@ class Store(Protocol):
     ) -> list[Slice]:
         """Make ``rows`` the content of the slices, creating the table if it is missing.
 
-        A series that gets no rows at all is more likely to have a broken source than no orders,
+        A slice that gets no rows at all is more likely to have a broken source than no orders,
         so it stays as stored unless ``may_empty`` is set. Returns the slices that were replaced.
         """
 
@@ -66,14 +67,27 @@ class ParquetStore:
     ) -> list[Slice]:
         base = self.table.version()
         fresh = self.table.stage(rows)
-        filled = {_place(piece)[0] for piece in fresh}
-        cleared = [part for part in slices if may_empty or self.layout.series_of(part) in filled]
+        cleared = list(slices) if may_empty else self._filled(slices, fresh)
         self._swap(base, cleared, fresh)
         return cleared
 
     def delete(self, slices: Sequence[Slice]) -> None:
         self._swap(self.table.version(), slices, [])
 
+    def publish_as(self, name: str) -> None:
+        """Keep a view of this name on the live rows, for readers without this library."""
+        keep_view(self.table, name)
+
+    def _filled(self, slices: Sequence[Slice], pieces: list[Piece]) -> list[Slice]:
+        """The slices with rows in the pieces. A daily piece tells its one period by its name."""
+        places = [_place(piece) for piece in pieces]
+        if all(days.first == days.last for _, days in places):
+            periods = [(*series, days.first) for series, days in places]
+        else:
+            columns = [*self.layout.series, self.layout.start]
+            periods = self.table.read(pieces).select(*columns).distinct().collect()
+        return _holding_any(self.layout, slices, periods)
+
     def _swap(self, base: Version, cleared: Sequence[Slice], fresh: list[Piece]) -> None:
         touched = self._matching(base, cleared, DayRange.overlaps)
         straddling = touched - self._matching(base, cleared, DayRange.covers)
@@ -98,6 +112,18 @@ def _place(piece: Piece) -> tuple[tuple[str, ...], DayRange]:
     return tuple(series), partition_days(dates)
 
 
+def _holding_any(layout: Layout, slices: Sequence[Slice], periods: list[tuple]) -> list[Slice]:
+    """The slices that hold one of the periods, each given as its series and its first day."""
+    return [
+        part
+        for part in slices
+        if any(
+            layout.series_of(part) == tuple(series) and part.days.first <= start <= part.days.last
+            for *series, start in periods
+        )
+    ]
+
+
 class DatabaseStore:
     """A ``Store`` in a database table.
 
@@ -115,7 +141,12 @@ class DatabaseStore:
 
     def read(self, slices: Sequence[Slice] | None = None) -> DataFrame:
         declared = empty_frame(self._database.spark, self.layout.schema).schema
-        stored = self._database.read_table(self._table, split_by=self.layout.start)
+        query, start = f"SELECT * FROM {self._table}", self.layout.start
+        if ranges := join_ranges(part.days for part in slices or ()):
+            # The connections then share the days that are asked for, not those of the whole table.
+            first, last = ranges[0].first, ranges[-1].last
+            query += f" WHERE \"{start}\" BETWEEN {{d '{first}'}} AND {{d '{last}'}}"
+        stored = self._database.read_query(query, split_by=start)
         rows = stored.select(*[F.col(f.name).cast(f.dataType) for f in declared])
         return rows if slices is None else rows.where(self.layout.inside(slices))
 
@@ -126,17 +157,18 @@ class DatabaseStore:
         )
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without removing any."""
-        self.replace(rows, [])
+        """Add the rows of the periods that the table lacks, so that a rerun adds nothing."""
+        stored = self._periods(self._table)
+        self.replace(rows.join(F.broadcast(stored), stored.columns, "left_anti"), [])
 
     def replace(
         self, rows: DataFrame, slices: Sequence[Slice], may_empty: bool = False
     ) -> list[Slice]:
         columns = self.layout.columns
         with self._database.staged(rows.select(*columns), self._table, self._types) as staging:
-            series = self._database.read_query(f"SELECT DISTINCT {self._series} FROM {staging}")
-            filled = set(map(tuple, series.collect()))
-            cleared = [s for s in slices if may_empty or self.layout.series_of(s) in filled]
+            cleared = list(slices)
+            if not may_empty:
+                cleared = _holding_any(self.layout, slices, self._periods(staging).collect())
             insert = self._database.copy_statement(staging, self._table, columns)
             self._database.execute([*map(self._delete, cleared), insert])
         return cleared
@@ -144,6 +176,11 @@ class DatabaseStore:
     def delete(self, slices: Sequence[Slice]) -> None:
         self._database.execute([self._delete(part) for part in slices])
 
+    def _periods(self, table: str) -> DataFrame:
+        """The series and first day of each period in a table; the calendar limits them."""
+        columns = f'{self._series}, "{self.layout.start}"'
+        return self._database.read_query(f"SELECT DISTINCT {columns} FROM {table}")
+
     def _delete(self, part: Slice) -> Statement:
         conditions = [f'"{name}" = ?' for name in self.layout.series]
         conditions.append(f'"{self.layout.start}" BETWEEN ? AND ?')

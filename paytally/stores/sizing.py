@@ -4,17 +4,11 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from paytally.operators.frames import input_bytes
 from paytally.periods import DayRange, require_choice
 
 # A date partition is named by this many leading characters of the ISO date.
 DATE_SPANS = {"day": 10, "month": 7, "year": 4}
 
-# Ids are handed out in order, so recent orders, which change most, share a few runs of ids.
-IDS_PER_RUN = 1 << 20
-
 
 class Partitioning(NamedTuple):
     """How the rows of a table are divided.
@@ -38,40 +32,28 @@ class Sizing:
 
     Attributes:
         dates: Span of a date partition: ``day``, ``month`` or ``year``.
-        buckets: Number of partitions of a table that is cut by key.
+        buckets: Number of partitions of a table that is cut by a hash of its key.
+        ids: Length of a range of order ids. Ids are handed out in order, so recent orders, which
+            change most, share the last few ranges.
     """
 
     dates: str = "day"
-    buckets: int = 1024
+    buckets: int = 32
+    ids: int = 1 << 24
 
     def __post_init__(self) -> None:
         require_choice("date partition", self.dates, tuple(DATE_SPANS))
 
-    @classmethod
-    def suiting(cls, orders: DataFrame) -> "Sizing":
-        """A sizing for tables derived from ``orders``, judged by the size of their files."""
-        size = input_bytes(orders)
-        if size < 8 << 20:
-            return cls("year", 1)
-        if size < 1 << 30:
-            return cls("month", 1)
-        return cls("month", 64) if size < 64 << 30 else cls()
-
     def by_date(self, moment: str, within: tuple[str, ...] = ()) -> Partitioning:
         """Partitions named by the values of the ``within`` columns and then the date."""
         parts = ", ".join([*within, f"left(string(date({moment})), {DATE_SPANS[self.dates]})"])
-        return Partitioning(f"concat_ws('_', {parts})", gather=self.dates != "year")
+        return Partitioning(f"concat_ws('_', {parts})", gather=True)
 
     def by_hash(self, key: str) -> Partitioning:
-        return self._buckets_of(f"xxhash64({key})")
-
-    def by_id_run(self, key: str = "id") -> Partitioning:
-        return self._buckets_of(f"{key} div {IDS_PER_RUN}")
+        return Partitioning(f"pmod(xxhash64({key}), {self.buckets:d})", gather=True)
 
-    def _buckets_of(self, number: str) -> Partitioning:
-        if self.buckets == 1:
-            return UNPARTITIONED
-        return Partitioning(f"pmod({number}, {self.buckets:d})", gather=True)
+    def by_id_range(self, key: str = "id") -> Partitioning:
+        return Partitioning(f"{key} div {self.ids:d}", gather=True)
 
 
 DEFAULT_SIZING = Sizing()

@@ -13,7 +13,7 @@ was opened on. Nothing is ever deleted; ``superseded`` lists what a retention po
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -52,6 +52,9 @@ class VersionedTable:
         schema: DDL of the stored columns.
         partitioning: Only writers need it, and all of them must use the same.
         sort_by: Columns to sort gathered partitions by, which lets readers skip parts of a file.
+
+    Attributes:
+        listeners: Functions to call after each version that this object publishes.
     """
 
     def __init__(
@@ -65,6 +68,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.listeners: list[Callable[[], None]] = []
         self._partitioning = partitioning
         self._sort_by = sort_by
         self._versions = Folder(spark, f"{path}/versions")
@@ -112,6 +116,8 @@ class VersionedTable:
         notes = {"partitioned_by": self._partitioning.name} | base.notes | notes
         content = {"pieces": sorted({*base.pieces, *add} - set(remove)), "notes": notes}
         self._versions.create_text(_file_name(base.number + 1), json.dumps(content))
+        for listener in self.listeners:
+            listener()
 
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows`` or none."""

@@ -19,6 +19,7 @@ from paytally.sources.payments import PaymentSource
 from paytally.stores.merged import MergedTable
 from paytally.stores.sizing import DEFAULT_SIZING, Sizing, partition_days
 from paytally.stores.versioned import VersionedTable
+from paytally.stores.views import keep_view, select_latest
 from paytally.streaming.runner import each_batch
 
 _HOUR = 3600
@@ -70,6 +71,9 @@ class BurstAlerts:
     def read(self) -> DataFrame:
         return self._alerts.read()
 
+    def publish_as(self, name: str) -> None:
+        keep_view(self._alerts.table, name, select_latest(self.KEYS, "orders_count"))
+
     def _count(self, orders: DataFrame, batch_id: int) -> None:
         arrival = self._counts.merge(orders, batch_id)
         totals = self._counts.read(arrival.partitions, needed=[arrival.rows.select(*self.KEYS)])
@@ -93,7 +97,7 @@ class PayinPayoutMatches:
         table = partial(VersionedTable, source.spark)
         events = table(f"{path}/events", self.EVENTS, sizing.by_date("created_at"), ["hour"])
         self._events = MergedTable(events, lambda rows: rows)
-        matches = table(f"{path}/table", self.SCHEMA, sizing.by_id_run("attempt_id"))
+        matches = table(f"{path}/table", self.SCHEMA, sizing.by_id_range("attempt_id"))
         # An attempt at the edge of the swept hours may see only some of its payins. Keeping the
         # highest count means that such a row never displaces a complete one.
         fullest = partial(latest_per_key, keys=["attempt_id"], version="payins")
@@ -109,6 +113,9 @@ class PayinPayoutMatches:
     def read(self) -> DataFrame:
         return self._matches.read()
 
+    def publish_as(self, name: str) -> None:
+        keep_view(self._matches.table, name, select_latest(["attempt_id"], "payins"))
+
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         orders = materialize(batch)
         payouts = with_recipient(orders.where("is_payout").drop("pan"), self._source)

@@ -5,18 +5,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from paytally.operators.frames import spread
 from paytally.periods import require_choice
 from paytally.rules import DEFAULT_RULES, Rules
 from paytally.sources.payments import PaymentSource
-from paytally.stores.layouts import CARDS, SUMMARY
-from paytally.stores.periodic import ParquetStore
 from paytally.stores.sizing import DEFAULT_SIZING, Sizing
 from paytally.streaming.cards import BurstAlerts, PayinPayoutMatches
 from paytally.streaming.landing import EnrichedInvoices, LandedChanges
 from paytally.streaming.operations import EngineHealth, StuckInvoices
 from paytally.streaming.payers import LivePayerClusters, PayerSessions
-from paytally.streaming.refresh import LiveTable
+from paytally.streaming.refresh import LiveCards, LiveSummary
 from paytally.streaming.runner import read_stream
 
 # The tables that each stream follows.
@@ -32,7 +29,6 @@ STREAMS = {
     "burst-alerts": ("invoice",),
     "payin-payout-matches": ("invoice", "withdraw_engine"),
 }
-_PARSE_INVOICES = ("enriched-invoices", "burst-alerts", "payin-payout-matches")
 
 
 class StreamJob(Protocol):
@@ -44,6 +40,9 @@ class StreamJob(Protocol):
     def read(self) -> DataFrame:
         """The job's table so far."""
 
+    def publish_as(self, name: str) -> None:
+        """Show that table under a name in Spark's catalog, from now on and after every batch."""
+
 
 def open_stream(
     spark: SparkSession,
@@ -54,24 +53,26 @@ def open_stream(
     sizing: Sizing = DEFAULT_SIZING,
 ) -> tuple[StreamJob, DataStreamWriter]:
     """The job that keeps its tables under ``path``, and its writer over the files in ``folder``."""
-    require_choice("stream", name, tuple(STREAMS))
-    source = PaymentSource.from_parquet(spark, folder)
-    streams = {table: read_stream(spark, folder, table) for table in STREAMS[name]}
-    if name in _PARSE_INVOICES:
-        streams["invoice"] = spread(streams["invoice"], like=source.invoices)
-    job = _job(name, source, path, rules, sizing)
-    return job, job.follow(*streams.values())
+    job = open_job(spark, name, folder, path, rules, sizing)
+    return job, job.follow(*[read_stream(spark, folder, table) for table in STREAMS[name]])
 
 
-def _job(name: str, source: PaymentSource, path: str, rules: Rules, sizing: Sizing) -> StreamJob:
-    spark = source.spark
+def open_job(
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    path: str,
+    rules: Rules = DEFAULT_RULES,
+    sizing: Sizing = DEFAULT_SIZING,
+) -> StreamJob:
+    """The job of ``open_stream`` alone, for reading its table. Nothing is written."""
+    require_choice("stream", name, tuple(STREAMS))
+    source = PaymentSource.from_parquet(spark, folder)
     match name:
         case "summary":
-            store = ParquetStore(spark, f"{path}/table", SUMMARY, sizing)
-            return LiveTable(store, source, path, ["D", "M"], rules, sizing)
+            return LiveSummary(source, path, rules, sizing)
         case "cards":
-            store = ParquetStore(spark, f"{path}/table", CARDS, sizing)
-            return LiveTable(store, source, path, ["D"], rules, sizing)
+            return LiveCards(source, path, rules, sizing)
         case "landed-changes":
             return LandedChanges(spark, path)
         case "stuck-invoices":

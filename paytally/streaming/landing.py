@@ -38,6 +38,11 @@ class EnrichedInvoices:
             return nothing
         return spark.read.schema(nothing.schema).parquet(f"{self._path}/table")
 
+    def publish_as(self, name: str) -> None:
+        catalog = self._source.spark.catalog
+        if not catalog.tableExists(name):
+            catalog.createTable(name, f"{self._path}/table", "parquet", self.read().schema)
+
     def _enriched(self, invoices: DataFrame) -> DataFrame:
         return invoice_extract(self._source.replacing(invoice=invoices), rules=self._rules)
 
@@ -47,6 +52,7 @@ class LandedChanges:
 
     Copies of a change share their date, so a batch is checked only against the folders of its own
     dates, however long ago the first copy came. The same check makes a replayed batch harmless.
+    Each batch adds one subfolder ``delivery=...`` to each of its dates.
     """
 
     def __init__(self, spark: SparkSession, path: str, log: str = "invoice_change"):
@@ -54,6 +60,7 @@ class LandedChanges:
         self._path = path
         self._table = f"{path}/table"
         self._schema = f"{SCHEMAS[log]}, change_date date"
+        self._names: list[str] = []
 
     def follow(self, changes: DataFrame) -> DataStreamWriter:
         dated = changes.withColumn("change_date", F.col("changed_at").cast("date"))
@@ -62,11 +69,25 @@ class LandedChanges:
     def read(self) -> DataFrame:
         return self._read(Folder(self._spark, self._table).names())
 
+    def publish_as(self, name: str) -> None:
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self._schema}, delivery string) "
+            "USING parquet PARTITIONED BY (change_date, delivery) LOCATION :folder",
+            {"name": name, "folder": self._table},
+        )
+        self._names.append(name)
+        self._announce()
+
+    def _announce(self) -> None:
+        if Folder(self._spark, self._path).has("table"):
+            for name in self._names:
+                self._spark.catalog.recoverPartitions(name)
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._table)
-        return reader.parquet(*[f"{self._table}/{name}" for name in folders])
+        return reader.parquet(*[f"{self._table}/{name}" for name in folders]).drop("delivery")
 
     def _land(self, batch: DataFrame, _: int) -> None:
         spans = batch.groupBy("change_date").agg(F.min("change_id"), F.max("change_id")).collect()
@@ -78,10 +99,11 @@ class LandedChanges:
         new = batch.dropDuplicates(["change_id"]).join(landed, "change_id", "left_anti")
 
         # Appending directly could also commit the leftovers of a write that was cut off.
-        staging = f"{self._path}/staging/{uuid.uuid4().hex}"
-        new.write.partitionBy("change_date").parquet(staging)
-        for name in folders:
+        delivery = uuid.uuid4().hex
+        staging = f"{self._path}/staging/{delivery}"
+        gathered = new.hint("rebalance", "change_date").withColumn("delivery", F.lit(delivery))
+        gathered.write.partitionBy("change_date", "delivery").parquet(staging)
+        for name in set(folders) & set(Folder(self._spark, staging).names()):
             staged = Folder(self._spark, f"{staging}/{name}")
-            target = Folder(self._spark, f"{self._table}/{name}")
-            for file in staged.names():
-                target.adopt(staged, file)
+            Folder(self._spark, f"{self._table}/{name}").adopt(staged, f"delivery={delivery}")
+        self._announce()

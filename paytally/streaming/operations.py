@@ -15,6 +15,7 @@ from paytally.sources.schemas import column_names
 from paytally.stores.merged import MergedTable
 from paytally.stores.sizing import DEFAULT_SIZING, Sizing
 from paytally.stores.versioned import VersionedTable
+from paytally.stores.views import keep_view, select_latest
 from paytally.streaming.runner import each_batch
 
 
@@ -24,6 +25,7 @@ class EngineHealth:
     Spark's state holds one row per engine and quarter hour, whatever the number of invoices.
     """
 
+    KEYS = ("engine_id", "window_start")
     SCHEMA = (
         "engine_id bigint, window_start timestamp_ntz, orders_count bigint, success_rate double, "
         "avg_close_time double"
@@ -34,7 +36,7 @@ class EngineHealth:
         years = Sizing(dates="year").by_date("window_start")
         self._windows = MergedTable(
             VersionedTable(spark, f"{path}/table", self.SCHEMA, years),
-            partial(latest_per_key, keys=["engine_id", "window_start"], version="orders_count"),
+            partial(latest_per_key, keys=self.KEYS, version="orders_count"),
         )
 
     def follow(self, invoices: DataFrame) -> DataStreamWriter:
@@ -54,6 +56,9 @@ class EngineHealth:
     def read(self) -> DataFrame:
         return self._windows.read()
 
+    def publish_as(self, name: str) -> None:
+        keep_view(self._windows.table, name, select_latest(self.KEYS, "orders_count"))
+
 
 class StuckInvoices:
     """The invoices that have been unfinished for more than ``patience_seconds``.
@@ -78,7 +83,7 @@ class StuckInvoices:
         self._path = path
         self._patience_seconds = patience_seconds
         spark = snapshot.sparkSession
-        by_id = partial(VersionedTable, spark, partitioning=sizing.by_id_run())
+        by_id = partial(VersionedTable, spark, partitioning=sizing.by_id_range())
         self._tracked = MergedTable(by_id(f"{path}/tracked", self._TRACKED), latest_changes)
         self._open = by_id(f"{path}/open", self._SHOWN)
         self._stuck = VersionedTable(spark, f"{path}/table", f"{self._SHOWN}, open_seconds double")
@@ -95,6 +100,9 @@ class StuckInvoices:
     def read(self) -> DataFrame:
         return self._stuck.read()
 
+    def publish_as(self, name: str) -> None:
+        keep_view(self._stuck, name)
+
     def _update(self, changes: DataFrame, _: int) -> None:
         touched = self._tracked.merge(changes).partitions
         unfinished = self._tracked.read(touched).where(~is_delete()).where("finished_at IS NULL")

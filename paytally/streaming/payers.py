@@ -15,8 +15,22 @@ from paytally.rules import DEFAULT_RULES, INVOICE_SUCCESS, Rules
 from paytally.stores.merged import MergedTable
 from paytally.stores.sizing import DEFAULT_SIZING, Sizing
 from paytally.stores.versioned import VersionedTable
+from paytally.stores.views import keep_view, select_latest
 from paytally.streaming.runner import each_batch
 
+# Joins the sessions that different batches stored. The calendar limits how many a payer can have.
+_JOINED_SESSIONS = """
+    SELECT payer_id, min(session_start) AS session_start, max(session_end) AS session_end,
+        sum(orders_count) AS orders_count, sum(success_orders_count) AS success_orders_count
+    FROM (
+        SELECT *, count_if(after_pause) OVER (PARTITION BY payer_id ORDER BY session_start) AS turn
+        FROM (
+            SELECT *, session_start - INTERVAL {gap:d} SECONDS > max(session_end) OVER (
+                PARTITION BY payer_id ORDER BY session_start
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS after_pause
+            FROM stored))
+    GROUP BY payer_id, turn"""
+
 
 def _by_payer(spark: SparkSession, path: str, schema: str, sizing: Sizing) -> VersionedTable:
     return VersionedTable(spark, f"{path}/table", schema, sizing.by_hash("payer_id"))
@@ -59,6 +73,9 @@ class LivePayerClusters:
     def read(self) -> DataFrame:
         return self._payers.read()
 
+    def publish_as(self, name: str) -> None:
+        keep_view(self._payers.table, name, select_latest(["payer_id"], "orders_count"))
+
 
 class PayerSessions:
     """Each payer's sessions: runs of invoices with no pause longer than ``gap_seconds``.
@@ -80,6 +97,7 @@ class PayerSessions:
         sizing: Sizing = DEFAULT_SIZING,
     ):
         self._path = path
+        self._gap_seconds = gap_seconds
 
         def merge(spans: DataFrame) -> DataFrame:
             counts = sums("orders_count", "success_orders_count")
@@ -99,3 +117,6 @@ class PayerSessions:
 
     def read(self) -> DataFrame:
         return self._sessions.read()
+
+    def publish_as(self, name: str) -> None:
+        keep_view(self._sessions.table, name, _JOINED_SESSIONS.format(gap=self._gap_seconds))

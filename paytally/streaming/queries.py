@@ -7,9 +7,7 @@ all files that have arrived, and returns its table.
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.session import new_location
-from paytally.sources.payments import PaymentSource
-from paytally.stores.sizing import Sizing
-from paytally.streaming.catalog import STREAMS, open_stream
+from paytally.streaming.catalog import open_stream
 from paytally.streaming.runner import drain
 
 
@@ -64,7 +62,6 @@ def stream_stuck_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _drained(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    sizing = Sizing.suiting(PaymentSource.from_parquet(spark, folder).table(STREAMS[name][0]))
-    job, writer = open_stream(spark, name, folder, new_location(spark, name), sizing=sizing)
+    job, writer = open_stream(spark, name, folder, new_location(spark, name))
     drain(writer)
     return job.read()

@@ -1,172 +1,244 @@
 """Keeping the summary or the card table current as changes arrive.
 
-Orders change status and distinct payers cannot be retracted, so no running aggregate is kept. Each
-batch works out which periods it makes stale and computes just those again from current rows.
+Both tables are kept as exact totals, which can be added to and taken from. A batch works out which
+versions of orders it removes and adds, and appends the difference that they make. No other order is
+aggregated again, and a group whose totals have all returned to zero is gone.
 """
 
-import logging
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paytally.functions.clusters import cluster_label
-from paytally.functions.measures import sums, total
-from paytally.functions.times import local_day
-from paytally.jobs.load import load
-from paytally.operators.changelog import latest_changes, replaced_and_new_rows
-from paytally.operators.frames import stack_tagged
-from paytally.operators.joins import prune
-from paytally.periods import DayRange, Slice, join_slices
-from paytally.plans.payers import in_history
-from paytally.plans.refresh import rows_to_store, zone_of
-from paytally.rules import DEFAULT_RULES, Rules
-from paytally.session import materialize
+from paytally.functions.measures import TOTALS, order_totals, published, rounded, sums, total
+from paytally.functions.times import any_of, by_granularity, local_day, period_end, period_start
+from paytally.jobs.mirror import OrderMirror
+from paytally.operators.frames import stack, stack_tagged
+from paytally.operators.joins import attach, sieve
+from paytally.periods import ALL_DAYS
+from paytally.plans import extracts
+from paytally.plans.payers import history_invoices
+from paytally.plans.summary import ORDER_DIMENSIONS, period_and_dimensions
+from paytally.rules import DEFAULT_RULES, INVOICE_SUCCESS, PAYOUT_SUCCESS, UNKNOWN, Rules
+from paytally.session import materialize_as_table
 from paytally.sources.files import Folder
 from paytally.sources.payments import PaymentSource
-from paytally.sources.schemas import ORDER_TABLES, SCHEMAS
-from paytally.stores.layouts import SUMMARY
-from paytally.stores.merged import Arrival, MergedTable
-from paytally.stores.periodic import Store
-from paytally.stores.sizing import DEFAULT_SIZING, Sizing
+from paytally.sources.schemas import ORDER_TABLES, column_names
+from paytally.stores.layouts import CARDS, SUMMARY, Layout
+from paytally.stores.merged import MergedTable
+from paytally.stores.sizing import DEFAULT_SIZING, Partitioning, Sizing
 from paytally.stores.versioned import VersionedTable
+from paytally.stores.views import keep_view
 from paytally.streaming.runner import each_batch
 
-logger = logging.getLogger(__name__)
+# A group exists while it has rows, even if none of them counts as an order.
+_SUMS = ("rows_count", *TOTALS)
+_PAYER_DAY = ("payer_id", "period", *ORDER_DIMENSIONS)
 
 
-class PayerIndex:
-    """Each payer's order count and every day on which they have had an invoice.
+class LiveTable(ABC):
+    """Follows both change logs, so that its table always equals a fresh load of current rows."""
 
-    It tells which past days a change of cluster makes stale without a scan of the invoices. Even
-    the busiest payer's row is only as long as the calendar.
-    """
+    layout: Layout
+    sums: tuple[str, ...] = _SUMS
 
-    SCHEMA = "payer_id string, orders_count bigint, days array<date>"
+    def __init__(
+        self,
+        snapshot: PaymentSource,
+        path: str,
+        rules: Rules = DEFAULT_RULES,
+        sizing: Sizing = DEFAULT_SIZING,
+    ):
+        self._snapshot = snapshot
+        self._path = path
+        self._rules = rules
+        self._orders = {
+            name: OrderMirror(snapshot.spark, f"{path}/{name}", name, sizing, extracted=True)
+            for name in ORDER_TABLES
+        }
+        by_period = sizing.by_date(self.layout.start, within=self.layout.series)
+        self.totals = self._summed_table("table", self.layout.key_schema, self.sums, by_period)
+
+    def follow(self, invoice_changes: DataFrame, attempt_changes: DataFrame) -> DataStreamWriter:
+        """A writer for the two streams. The very first call loads the snapshots."""
+        state = Folder(self._snapshot.spark, self._path)
+        if not state.has("snapshots_loaded"):
+            added = {}
+            for name, mirror in self._orders.items():
+                mirror.seed(self._snapshot.table(name))
+                added[name] = mirror.read().withColumn("sign", F.lit(1))
+            self._absorb(self._snapshot.replacing(**added), batch_id=-1)
+            state.create_text("snapshots_loaded", "")
+        # One stream of both logs leaves the table with a single writer.
+        both = stack_tagged("log", invoice=invoice_changes, withdraw_engine=attempt_changes)
+        return each_batch(both, self._apply, self._path)
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules, sizing: Sizing):
-        def add_up(rows: DataFrame) -> DataFrame:
-            days = F.expr("array_distinct(flatten(collect_list(days))) AS days")
-            return rows.groupBy("payer_id").agg(*sums("orders_count"), days)
+    def read(self) -> DataFrame:
+        columns = self.layout.columns
+        return self.totals.read().selectExpr(published(*columns)).selectExpr(rounded(*columns))
 
-        self._rules = rules
-        table = VersionedTable(spark, path, self.SCHEMA, sizing.by_hash("payer_id"))
-        self._payers = MergedTable(table, add_up)
+    def publish_as(self, name: str) -> None:
+        columns, keys = self.layout.columns, ", ".join(self.layout.keys)
+        summed = ", ".join(f"sum({column}) AS {column}" for column in self.sums)
+        totals = f"SELECT {keys}, {summed} FROM stored GROUP BY {keys}"
+        exact = f"SELECT {', '.join(published(*columns))} FROM ({totals}) WHERE rows_count > 0"
+        keep_view(self.totals.table, name, f"SELECT {', '.join(rounded(*columns))} FROM ({exact})")
 
-    def seed(self, invoices: DataFrame) -> None:
-        """Start over from a snapshot."""
-        self._payers.table.replace(self._per_payer(invoices.withColumn("sign", F.lit(1))))
+    @abstractmethod
+    def _absorb(self, signed: PaymentSource, batch_id: int) -> None:
+        """Add the orders with ``sign`` 1 to the totals and take away those with -1, once."""
 
-    def update(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Take in invoices with a ``sign``; return each ``day`` of the payers whom they move."""
-        arrival = self._payers.merge(self._per_payer(changed), batch_id)
-        growth = arrival.rows.selectExpr("payer_id", "orders_count AS growth").where("growth <> 0")
-        return (
-            self._payers.read(arrival.partitions, needed=[growth.select("payer_id")])
-            .join(growth, "payer_id")
-            .where(cluster_label("orders_count") != cluster_label("orders_count - growth"))
-            .selectExpr("explode(days) AS day")
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        mirrors = self._orders.items()
+        staged = {name: mirror.stage(batch.where(F.col("log") == name)) for name, mirror in mirrors}
+        signed = {
+            name: materialize_as_table(mirror.effect(staged[name])) for name, mirror in mirrors
+        }
+        self._absorb(self._snapshot.replacing(**signed), batch_id)
+        # The orders change last, so a batch that is cut off has the same effect when replayed.
+        for name, mirror in mirrors:
+            mirror.publish(staged[name])
+
+    def _summed_table(
+        self, name: str, key_schema: str, columns: Sequence[str], partitioning: Partitioning
+    ) -> MergedTable:
+        schema = ", ".join([key_schema, *[f"{column} bigint" for column in columns]])
+        table = VersionedTable(self._snapshot.spark, f"{self._path}/{name}", schema, partitioning)
+        return MergedTable(
+            table, partial(_added_up, keys=column_names(key_schema), columns=columns)
         )
 
-    def history(self) -> DataFrame:
-        """``payer_id`` and ``orders_count``, as the summary takes them."""
-        return self._payers.read().drop("days")
 
-    def _per_payer(self, invoices: DataFrame) -> DataFrame:
-        return (
-            invoices.where("payer_id IS NOT NULL")
-            .groupBy("payer_id")
-            .agg(
-                total(F.when(in_history(self._rules), F.col("sign"))).alias("orders_count"),
-                F.collect_set(local_day("created_at", self._rules.zone)).alias("days"),
-            )
+class LiveCards(LiveTable):
+    """The card table."""
+
+    layout = CARDS
+
+    def _absorb(self, signed: PaymentSource, batch_id: int) -> None:
+        keys = [local_day("created_at", self._rules.card_zone).alias("date"), "pan", "currency"]
+        scope = (signed, self._rules, [ALL_DAYS])
+        differences = stack_tagged(
+            "order_type",
+            payin=_signed_totals(extracts.payins_by_card(*scope), keys, INVOICE_SUCCESS),
+            payout=_signed_totals(extracts.payouts_by_card(*scope), keys, PAYOUT_SUCCESS),
         )
+        self.totals.merge(differences.dropna(subset=CARDS.keys), batch_id)
 
 
-class LiveTable:
-    """Follows both change logs, so that ``store`` always equals a fresh load of current rows.
+class LiveSummary(LiveTable):
+    """The summary in the given granularities.
 
-    The snapshots are never rewritten; only the latest change of each changed id is kept.
+    Distinct payers and clusters cannot be added up from orders alone. So each payer's order count
+    is kept as well, and their totals per day and dimensions. A batch takes the share of the
+    affected payers out of the summary as it was, and puts it back as it now is.
     """
 
+    layout = SUMMARY
+    sums = (*_SUMS, "user_count")
+
     def __init__(
         self,
-        store: Store,
         snapshot: PaymentSource,
         path: str,
-        granularities: Sequence[str] | None = None,
         rules: Rules = DEFAULT_RULES,
         sizing: Sizing = DEFAULT_SIZING,
+        granularities: Sequence[str] = ("D", "M"),
     ):
-        self._store = store
-        self._snapshot = snapshot
-        self._path = path
-        self._series = store.layout.slices(granularities=granularities)
-        self._rules = rules
+        super().__init__(snapshot, path, rules, sizing)
+        series = SUMMARY.slices(granularities=granularities)
+        self._granularities = sorted({part.granularity for part in series})
+        by_payer = sizing.by_hash("payer_id")
+        keys = ", ".join(f"{key} {'date' if key == 'period' else 'string'}" for key in _PAYER_DAY)
+        self._payer_days = self._summed_table("payer_days", keys, _SUMS, by_payer)
+        self._history = self._summed_table("history", "payer_id string", ["history"], by_payer)
+
+    def _absorb(self, signed: PaymentSource, batch_id: int) -> None:
+        keys = period_and_dimensions("D", ORDER_DIMENSIONS, self._rules)
+        invoices = extracts.described(extracts.reported_invoices(signed, self._rules), signed)
+        attempts = extracts.described(extracts.reported_payouts(signed, self._rules), signed)
+        invoices = invoices.withColumnRenamed("id", "order_id")
+        days = materialize_as_table(
+            stack_tagged(
+                "order_type",
+                invoice=_signed_totals(invoices, ["payer_id", *keys], INVOICE_SUCCESS),
+                payout=_signed_totals(attempts, keys, PAYOUT_SUCCESS),
+            )
+        )
+        payer_days = days.where("payer_id IS NOT NULL")
+        growth = history_invoices(signed.invoices, self._rules).selectExpr(
+            "payer_id", "sign AS history"
+        )
 
-        def log(name: str) -> MergedTable:
-            by_id = sizing.by_id_run()
-            table = VersionedTable(snapshot.spark, f"{path}/{name}", SCHEMAS[name], by_id)
-            return MergedTable(table, latest_changes)
+        anonymous = days.where("payer_id IS NULL").withColumn("cluster", F.lit(UNKNOWN))
+        differences = stack([self._in_periods(anonymous), self._moved_shares(payer_days, growth)])
+        # The summary goes first, while the payers' tables still hold the state before this batch.
+        self.totals.merge(differences, batch_id)
+        self._payer_days.merge(payer_days, batch_id)
+        self._history.merge(growth, batch_id)
+
+    def _moved_shares(self, payer_days: DataFrame, growth: DataFrame) -> DataFrame:
+        """The affected payers' share in the summary after these differences, less the one before.
+
+        The sieves may let other payers' rows through. Those are the same on both sides.
+        """
+        clusters = materialize_as_table(self._clusters(payer_days, growth))
+        stored = self._payer_days.table.read()
+        of_movers, of_others = sieve(stored, clusters.where("before <> after").select("payer_id"))
+        alike, _ = sieve(of_others, payer_days.select("payer_id", *ORDER_DIMENSIONS))
+        sides = stack(
+            [
+                of_movers.union(alike).withColumn("sign", F.explode(F.lit([-1, 1]))),
+                payer_days.withColumn("sign", F.lit(1)),
+            ]
+        )
+        clustered = attach(sides, clusters, "payer_id", "weight").withColumns(
+            {"cluster": F.expr("if(sign < 0, before, after)"), "order_type": F.lit("invoice")}
+        )
+        per_payer = (
+            self._in_periods(clustered)
+            .groupBy(*SUMMARY.keys, "payer_id", "sign")
+            .agg(*sums(*_SUMS))
+            .withColumn("user_count", F.expr("bigint(rows_count > 0)"))
+        )
+        return _times_sign(per_payer, self.sums)
 
-        self._applied = {name: log(f"{name}_change") for name in ORDER_TABLES}
-        self._payers = None
-        if store.layout == SUMMARY:
-            self._payers = PayerIndex(snapshot.spark, f"{path}/payers", rules, sizing)
+    def _clusters(self, payer_days: DataFrame, growth: DataFrame) -> DataFrame:
+        """Each affected payer's cluster ``before`` and ``after``, and roughly their orders."""
+        counted = growth.withColumnRenamed("history", "growth")
+        changes = stack([counted, payer_days.select("payer_id")])
+        known, _ = sieve(self._history.table.read(), changes.select("payer_id"))
+        return (
+            stack([known, changes])
+            .fillna(0)
+            .groupBy("payer_id")
+            .agg(
+                cluster_label("sum(history)").alias("before"),
+                cluster_label("sum(history + growth)").alias("after"),
+                F.expr("sum(history) + count(*) AS weight"),
+            )
+        )
 
-    def follow(self, invoice_changes: DataFrame, attempt_changes: DataFrame) -> DataStreamWriter:
-        """A writer for the two streams. The very first call loads the snapshots into the store."""
-        state = Folder(self._snapshot.spark, self._path)
-        if not state.has("snapshots_loaded"):
-            if self._payers:
-                self._payers.seed(self._snapshot.invoices)
-            load(self._store, self._snapshot, self._series, self._rules, self._history())
-            state.create_text("snapshots_loaded", "")
-        # One stream of both logs leaves the store with a single writer.
-        both = stack_tagged("log", invoice=invoice_changes, withdraw_engine=attempt_changes)
-        return each_batch(both, self._apply, self._path)
+    def _in_periods(self, days: DataFrame) -> DataFrame:
+        return (
+            days.withColumn("granularity", F.explode(F.lit(self._granularities)))
+            .withColumn("date_start", by_granularity(period_start, "period"))
+            .withColumn("date_end", by_granularity(period_end, "period"))
+        )
 
-    def read(self) -> DataFrame:
-        return self._store.read()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = {
-            name: log.stage(batch.where(F.col("log") == name))
-            for name, log in self._applied.items()
-        }
-        if stale := self._stale_periods(arrivals, batch_id):
-            logs = {
-                f"{name}_change": log.table.read().union(arrivals[name].rows)
-                for name, log in self._applied.items()
-            }
-            current = self._snapshot.replacing(**logs).current()
-            rows = rows_to_store(self._store.layout, current, stale, self._rules, self._history())
-            for part in self._store.replace(rows, stale, may_empty=True):
-                logger.info("%s: batch %d refreshed %s", self._store.layout.name, batch_id, part)
-        # Changes are recorded last, so a batch that is cut off finds the same periods stale again.
-        for name, log in self._applied.items():
-            log.publish(arrivals[name])
-
-    def _stale_periods(self, arrivals: dict[str, Arrival], batch_id: int) -> list[Slice]:
-        """The periods that orders enter, leave or change cluster in; the calendar limits them."""
-        day = local_day("created_at", zone_of(self._store.layout, self._rules)).alias("day")
-        changed = {name: self._changed_orders(name, arrival) for name, arrival in arrivals.items()}
-        days = {name: orders.select(day) for name, orders in changed.items()}
-        if self._payers:
-            invoices = materialize(changed["invoice"].select("payer_id", "created_at", "sign"))
-            days["invoice"] = invoices.select(day).union(self._payers.update(invoices, batch_id))
-        return join_slices(
-            Slice(part.order_type, part.granularity, DayRange.period(row.day, part.granularity))
-            for row in stack_tagged("table", **days).dropna().distinct().collect()
-            for part in self._series
-            if (part.order_type == "payout") == (row.table == "withdraw_engine")
-        )
+def _signed_totals(orders: DataFrame, keys: Sequence[Column | str], success: int) -> DataFrame:
+    totals = [F.count("*").alias("rows_count"), *order_totals(success)]
+    return _times_sign(orders.groupBy(*keys, "sign").agg(*totals), _SUMS)
+
+
+def _times_sign(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: F.col(name) * F.col("sign") for name in columns}).drop("sign")
 
-    def _changed_orders(self, table: str, arrival: Arrival) -> DataFrame:
-        ids = [arrival.rows.select("id")]
-        applied = self._applied[table].read(arrival.partitions, needed=ids)
-        return replaced_and_new_rows(prune(self._snapshot.table(table), ids), applied, arrival.rows)
 
-    def _history(self) -> DataFrame | None:
-        return self._payers.history() if self._payers else None
+def _added_up(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    summed = rows.groupBy(*keys).agg(*[total(name).alias(name) for name in columns])
+    return summed.where(any_of(f"{name} <> 0" for name in columns))

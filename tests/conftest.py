@@ -3,12 +3,11 @@ from contextlib import contextmanager
 
 import pytest
 
-from paytally.operators import frames, joins
+from paytally.operators import joins
 from paytally.session import build_session
 from paytally.sources.database import embedded_database
 from paytally.sources.files import Folder
 from paytally.sources.payments import PaymentSource
-from paytally.stores import sizing
 from tests.awkward import awkward_tables
 from tests.support import Stopped, sample_folder, write_tables
 
@@ -20,7 +19,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": f"local[{min(os.cpu_count(), 8)}]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            # Generated code runs too briefly here to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+            ),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
@@ -34,13 +36,19 @@ def spark(tmp_path_factory):
     return session
 
 
+class _Folders(dict):
+    """Hand-built source folders by name. The sample is located only when a test asks for it."""
+
+    def __missing__(self, name: str) -> str:
+        return {"sample": sample_folder("sf0.01")}[name]
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    return {
-        "sample": sample_folder("sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return _Folders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture
@@ -65,8 +73,6 @@ def at_scale(monkeypatch, sql_settings):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 8)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 20)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
-    monkeypatch.setattr(frames, "WORTH_SPREADING", 1000)
-    monkeypatch.setattr(sizing, "IDS_PER_RUN", 50)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
@@ -155,3 +156,12 @@ def _same(found, wanted) -> bool:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_shuffle(rows: DataFrame) -> int:
+    """Compute ``rows`` and return the most records that one shuffle carried."""
+    rows.collect()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+    return int(max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^,)]+)", plan))))

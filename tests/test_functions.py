@@ -52,6 +52,11 @@ _DOCUMENTS = {
     '\n{"cardDetails": {"pan": " a\\u0411 "}}\n': (" aБ ", False),
     '{"cardDetails": {"pan": 123456789012345678901234}}': ("123456789012345678901234", False),
     '{"cardDetails": {"pan": ""}, "binInfo": 7, "error": "x"}': ("", False),
+    '{"cardDetails": {"pan": 1234567890123456.0}}': ("1234567890123456.0", False),
+    '{"pan": 7.0, "cardDetails": {"pan": "1.50"}}': ("1.50", False),
+    '{"cardDetails": {"pan": "a"}}],"whole":true} junk': (None, True),
+    '{"cardDetails": {"pan": "a"}},{"seal":""}]} junk': (None, True),
+    '{"cardDetails": {"pan": "a"}}],"more":[1': (None, True),
     '{"cardDetails": {"pan": null}}': (None, False),
     '{"cardDetails": {"PAN": "a"}}': (None, False),
     '{"cardDetails": ["a"]}': (None, False),

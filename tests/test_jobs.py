@@ -7,11 +7,13 @@ import pytest
 
 from paytally.jobs import sql
 from paytally.jobs.archive import ImportedArchive, load_archived_cards
-from paytally.jobs.audit import audit_summary, repair_summary
+from paytally.jobs.audit import audit_summary, repair_drift, repair_summary
 from paytally.jobs.backfill import backfill
 from paytally.jobs.bursts import BurstLog
 from paytally.jobs.load import catch_up, load, load_requests
 from paytally.jobs.mirror import OrderMirror
+from paytally.jobs.nightly import run_night
+from paytally.jobs.queries import database_card_publish
 from paytally.jobs.refresh import refresh
 from paytally.jobs.rollups import PayerBatches
 from paytally.jobs.runs import run_cards, run_summary
@@ -19,10 +21,22 @@ from paytally.jobs.validation import ValidatedOrders
 from paytally.periods import ALL_DAYS, Slice
 from paytally.sources.payments import PaymentSource
 from paytally.sources.schemas import SCHEMAS
+from paytally.stores import merged
 from paytally.stores.layouts import CARDS, SUMMARY
 from paytally.stores.periodic import DatabaseStore, ParquetStore
 from paytally.stores.sizing import Sizing
-from tests.support import Stopped, assert_matches_sql, bag, days, extra, frame, invoice, values
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    bag,
+    change,
+    days,
+    extra,
+    frame,
+    invoice,
+    values,
+    write_tables,
+)
 
 PAYINS = [Slice("payin")]
 
@@ -124,11 +138,81 @@ def test_an_audit_finds_old_corrections_and_skipped_days(make_source, summary):
     load(summary, make_source(invoice=[orders[0], orders[2]]), [Slice("invoice")])
     corrected = make_source(invoice=[invoice(1, "2025-04-01 12:00", amount=4), *orders[1:]])
     assert values(audit_summary(summary, corrected)) == bag(
-        ("invoice", "D", date(2025, 4, 1), 0, 0, -6), ("invoice", "D", date(2025, 4, 2), 1, 1, 10)
+        ("invoice", "D", date(2025, 4, 1), 0, 0, -6, 2),
+        ("invoice", "D", date(2025, 4, 2), 1, 1, 10, 1),
     )
     repaired = repair_summary(summary, corrected)
     assert repaired == [Slice("invoice", "D", days("2025-04-01", "2025-04-02"))]
     assert not repair_summary(summary, corrected)
+    # Only the cluster of the third day is stale, and no log tells of the orders that moved it.
+    assert repair_summary(summary, corrected, thorough=True) == [
+        Slice("invoice", "D", days("2025-04-03"))
+    ]
+
+
+def test_an_audit_finds_orders_that_only_moved_within_their_period(make_source, summary):
+    orders = {day: invoice(day, f"2025-04-0{day} 12:00", payer_id=f"p{day}") for day in range(2, 8)}
+    log = [
+        change(1, "I", invoice(1, "2025-04-01 12:00")),
+        change(2, "U", orders[2] | {"engine_id": 2}),
+        change(3, "U", orders[3] | {"extra": extra(bank="other")}),
+        change(4, "U", orders[4] | {"finished_at": None}),
+        change(5, "I", invoice(9, payer_id="p5", order_type_id=3)),
+        change(6, "U", orders[6]),
+    ]
+    snapshot = make_source(invoice=orders.values(), invoice_change=log)
+    load(summary, snapshot, [Slice("invoice")])
+    stale = audit_summary(summary, snapshot.current())
+    assert values(stale.selectExpr("day(date_start) AS day", "stale_rows")) == bag(
+        (1, 1), (2, 2), (3, 2), (4, 1), (5, 2)
+    )
+    repair_summary(summary, snapshot.current())
+    assert audit_summary(summary, snapshot.current(), thorough=True).isEmpty()
+
+
+def test_a_drift_repair_rewrites_only_the_periods_of_payers_who_moved(make_source, summary):
+    orders = [invoice(1, "2025-03-10 12:00"), invoice(2, "2025-04-02 12:00", payer_id="p2")]
+    log = [change(1, "I", invoice(3)), change(2, "U", orders[1] | {"status_id": 3})]
+    snapshot = make_source(invoice=orders, invoice_change=log)
+    load(summary, snapshot, [Slice("invoice")])
+    before = summary.table.version()
+    assert not repair_drift(summary, snapshot, snapshot) and summary.table.version() == before
+
+    repair_drift(summary, snapshot, snapshot.current())
+    assert values(summary.read(), "date_start", "cluster", "success_orders_count") == bag(
+        (date(2025, 3, 10), "1", 1), (date(2025, 4, 2), "1", 1)
+    )
+    (untouched,) = set(before.pieces) & set(summary.table.version().pieces)
+    assert untouched.partition.endswith("2025-04-02")
+
+
+@pytest.mark.parametrize("published", [2, 4])
+def test_a_stopped_night_is_repeated_and_sees_only_the_changes_so_far(
+    make_source, summary, cards, tmp_path, stop_after, published
+):
+    log = [change(1, "I", invoice(2, "2025-09-05 12:00")), change(2, "D", {"id": 1}, "2025-09-06")]
+    source = make_source(invoice=[invoice(1)], invoice_change=log)
+    launch = (summary, cards, source, str(tmp_path / "orders"))
+    with stop_after(published), pytest.raises(Stopped):
+        run_night(*launch, date(2025, 9, 5))
+    run_night(*launch, date(2025, 9, 5))
+    assert values(summary.read(), "cluster", "orders_count") == {("2", 1): 2}
+    assert values(cards.read(), "date") == bag((date(2025, 8, 1),), (date(2025, 9, 5),))
+
+
+def test_publishing_cards_again_also_after_a_stop_doubles_nothing(
+    spark, database, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise Stopped
+
+    folder = write_tables(tmp_path, invoice=BEFORE, invoice_change=[change(1, "D", {"id": 6})])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("paytally.jobs.queries.load", stop)
+        database_card_publish(spark, folder, database)
+    for _ in range(2):
+        published = database_card_publish(spark, folder, database)
+        assert_matches_sql(published, folder, sql.DATABASE_CARD_PUBLISH)
 
 
 def test_catching_up_reloads_the_mark_and_stops_at_today(make_source, cards):
@@ -151,6 +235,14 @@ def test_a_backfill_resumes_with_the_incomplete_months(
     assert values(cards.read(), "orders_count") == {(1,): len(BEFORE)}
 
 
+def test_a_later_backfill_picks_up_the_running_month(make_source, cards, tmp_path):
+    progress = str(tmp_path / "progress")
+    backfill(cards, make_source(invoice=BEFORE), progress)
+    grown = make_source(invoice=[*BEFORE, by_card(10, "new")])
+    assert backfill(cards, grown, progress) == [date(2025, 8, 1)]
+    assert cards.read().count() == len(BEFORE) + 1
+
+
 def test_rejected_requests_are_reported_and_load_nothing(spark, make_source, summary):
     requests = [
         (1, "d", "invoice", "2025-08-01", "2025-08-31"),
@@ -166,18 +258,42 @@ def test_rejected_requests_are_reported_and_load_nothing(spark, make_source, sum
     assert summary.read().isEmpty()
 
 
-def test_a_mirror_takes_batches_in_any_order(spark, awkward, folders, tmp_path, at_scale):
-    mirror = OrderMirror(spark, str(tmp_path), "invoice", Sizing(buckets=3))
+def test_a_mirror_takes_batches_in_any_order(
+    spark, awkward, folders, tmp_path, at_scale, monkeypatch
+):
+    monkeypatch.setattr(merged, "MAX_PIECES", 1)
+    mirror = OrderMirror(spark, str(tmp_path), "invoice", Sizing(ids=50))
     log = awkward.table("invoice_change")
     for batch in random.Random(0).sample(range(3), 3):
         mirror.seed(awkward.invoices)
         mirror.merge(log.where(f"change_id % 3 = {batch}"))
-    merged = mirror.table.version()
+    complete = mirror.table.version()
     mirror.merge(log)
-    assert mirror.table.version() == merged
+    assert mirror.table.version() == complete
     assert_matches_sql(mirror.read(), folders["awkward"], sql.INVOICE_MERGE_CHANGES)
 
 
+def test_a_merge_appends_only_newer_changes_to_the_ranges_of_their_ids(
+    spark, make_source, tmp_path
+):
+    def log(*changes):
+        return make_source(invoice_change=changes).table("invoice_change")
+
+    mirror = OrderMirror(spark, str(tmp_path), "invoice", Sizing(ids=10))
+    mirror.seed(make_source(invoice=map(invoice, (1, 12, 13, 24))).invoices)
+    mirror.merge(log(change(5, "U", invoice(1, amount=5)), change(6, "U", invoice(12, amount=6))))
+    before = set(mirror.table.version().pieces)
+    older, newer = change(4, "U", invoice(1)), change(7, "U", invoice(12, amount=7))
+    staged = mirror.stage(log(older, newer, change(8, "D", {"id": 13})))
+    assert values(mirror.effect(staged), "id", "amount", "sign") == bag(
+        (12, 6, -1), (12, 7, 1), (13, 10, -1)
+    )
+    assert all("/part=1/" in file for file in mirror.effect(staged).inputFiles())
+    mirror.publish(staged)
+    assert [piece.partition for piece in before ^ set(mirror.table.version().pieces)] == ["1"]
+    assert values(mirror.read(), "id", "amount") == bag((1, 5), (12, 7), (24, 10))
+
+
 def test_every_order_is_either_clean_or_quarantined(spark, awkward, tmp_path):
     validated = ValidatedOrders(spark, str(tmp_path))
     validated.check(awkward)
@@ -217,5 +333,18 @@ def test_bursts_are_appended_and_come_busiest_first(spark, make_source, tmp_path
 def test_payer_batches_do_not_reread_closed_months(spark, make_source, tmp_path):
     batches = PayerBatches(spark, str(tmp_path))
     batches.update(make_source(invoice=[invoice(1, "2025-07-01 12:00"), invoice(2)]))
-    batches.update(make_source(invoice=[invoice(2), invoice(3), invoice(4, "2025-09-01 12:00")]))
+    recent = make_source(invoice=[invoice(2), invoice(3), invoice(4, "2025-09-01 12:00")])
+    batches.update(recent, days("2025-08-01", "2025-09-30"))
     assert values(batches.totals()) == bag(("p1", 4, 3))
+
+
+def test_payer_batches_count_just_the_months_with_late_or_corrected_invoices(
+    spark, make_source, tmp_path
+):
+    april, may, june, july = (invoice(n, f"2025-0{n}-09 12:00") for n in range(4, 8))
+    batches = PayerBatches(spark, str(tmp_path))
+    batches.update(make_source(invoice=[april, may, june, july]))
+    later = make_source(invoice=[april, april | {"id": 9}, may | {"payer_id": "p2"}, july])
+    assert batches.update(later) == [days("2025-04-01", "2025-06-30")]
+    assert values(batches.totals()) == bag(("p1", 3, 2), ("p2", 1, 1))
+    assert not batches.update(later)

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytally.functions.measures import sums
-from paytally.operators import frames, joins
-from paytally.operators.changelog import current_rows, replaced_and_new_rows
+from paytally.operators import joins
+from paytally.operators.changelog import current_rows
 from paytally.operators.diff import compare, patch
 from paytally.operators.graph import connected_components
 from paytally.operators.percentiles import exact_percentiles
@@ -66,12 +66,18 @@ def test_nothing_is_broadcast_beyond_the_checked_size(spark, make_source, monkey
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
     for side in (joins.broadcast_if_small(table), joins.broadcast_if_few(table)):
         assert "Broadcast" not in physical_plan(spark.range(5).join(side, "id"))
-    assert joins.prune(spark.range(5), [table]).count() == 5
 
 
-@pytest.mark.parametrize(("size", "shuffled"), [(10, False), (10**6, True), (10**12, False)])
-def test_only_a_modest_input_is_spread(spark, size, shuffled):
-    assert ("Exchange" in physical_plan(frames.spread(spark.range(size)))) == shuffled
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sieve_loses_no_match_and_pruning_is_exact_even_when_it_is_full(
+    spark, monkeypatch, words
+):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows, keys = spark.range(3000), spark.range(0, 3000, 10).selectExpr("int(id) AS id")
+    likely, others = map(values, joins.sieve(rows, keys))
+    assert values(keys) <= likely and likely + others == values(rows)
+    assert len(likely) < 330 or words == 1
+    assert values(joins.prune(rows, [keys])) == values(keys)
 
 
 def test_ordered_groups_carry_values_across_the_chunks_of_a_hot_group(spark, sql_settings):
@@ -140,15 +146,6 @@ def test_the_greatest_change_id_decides_the_current_row(spark):
     assert values(current) == bag((1, "kept"), (2, None), (4, "new"))
 
 
-def test_a_change_older_than_the_applied_one_replaces_nothing(spark):
-    snapshot = frame(spark, "id bigint, v string", [(1, "a"), (2, "b"), (3, "c")])
-    applied = frame(spark, _LOG, [(5, "U", 1, "a5"), (6, "U", 2, "b6")])
-    arrived = frame(spark, _LOG, [(4, "U", 1, "a4"), (7, "U", 2, "b7"), (8, "D", 3, None)])
-    assert values(replaced_and_new_rows(snapshot, applied, arrived)) == bag(
-        (2, "b6", -1), (2, "b7", 1), (3, "c", -1)
-    )
-
-
 def test_compare_and_patch_treat_two_nulls_as_equal(spark):
     schema = "k bigint, fixed bigint, v double"
     stored = frame(spark, schema, [(1, 1, None), (2, 1, 1.0), (3, 1, 1.0), (4, 1, 1.0)])

@@ -10,13 +10,26 @@ from paytally.periods import DayRange, Slice
 from paytally.plans import extracts
 from paytally.plans.adhoc import run_query
 from paytally.plans.cards import card_daily
+from paytally.plans.payers import listed_payer_counts
 from paytally.plans.refresh import rows_to_store
 from paytally.plans.summary import payment_summary
 from paytally.rules import Rules
 from paytally.sources.payments import PaymentSource
 from paytally.sources.schemas import SCHEMAS
 from paytally.stores.layouts import CARDS, SUMMARY
-from tests.support import at, attempt, bag, days, extra, frame, invoice, physical_plan, values
+from tests.support import (
+    at,
+    attempt,
+    bag,
+    change,
+    days,
+    extra,
+    frame,
+    invoice,
+    largest_shuffle,
+    physical_plan,
+    values,
+)
 
 FIRST, SECOND = date(2025, 8, 1), date(2025, 8, 2)
 
@@ -147,3 +160,29 @@ def test_a_lake_copy_gives_the_same_rows_with_and_without_changes(spark, folders
             daily = layout.slices(days("2025-07-28", "2025-08-29"), granularities=["D"])
             expected = values(rows_to_store(layout, original, daily))
             assert values(rows_to_store(layout, copy, daily)) == expected
+
+
+def test_listed_payers_are_counted_from_just_after_the_history_begins(spark, make_source):
+    orders = [invoice(1, "2025-03-31 21:00"), invoice(2, "2025-03-31 21:00:00.000001")]
+    listed = frame(spark, "payer_id string", [("p1",), ("p1",), ("absent",)])
+    counted = listed_payer_counts(make_source(invoice=orders).invoices, listed)
+    assert values(counted) == bag(("p1", 1))
+
+
+def test_one_days_summary_shuffles_only_its_own_payers_history(make_source, at_scale):
+    history = [invoice(n, "2025-05-01 12:00", payer_id=f"p{n}") for n in range(500)]
+    source = make_source(invoice=history, invoice_change=[change(1, "I", invoice(900))]).current()
+    day = payment_summary(source, [Slice("invoice", "D", days("2025-08-01"))])
+    assert values(day, "cluster") == bag(("2",))
+    assert largest_shuffle(day) < 5
+
+
+def test_one_days_cards_shuffle_only_their_own_payout_orders(make_source, at_scale):
+    source = make_source(
+        withdraw_engine=[attempt(1, order_id=100), attempt(2, order_id=300)],
+        withdraw=[{"id": n, "recipient": f"card-{n}"} for n in range(500)],
+    )
+    day = card_daily(source, [Slice("payout", "D", days("2025-08-01"))])
+    assert values(day, "pan") == bag(("card-100",), ("card-300",))
+    assert "GreaterThanOrEqual(id,100), LessThanOrEqual(id,300)" in physical_plan(day)
+    assert largest_shuffle(day) < 5

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from itertools import product
 from types import SimpleNamespace
 
@@ -5,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from paytally.session import materialize, new_location, shared_folder
+from paytally.sources.conform import bad_values, conform
 from paytally.sources.csv_files import CsvExport, read_csv, read_payer_ids, write_csv
 from paytally.sources.database import Database
 from paytally.sources.payments import PaymentSource
-from tests.support import bag, frame, invoice, values, write_tables
+from tests.support import at, bag, days, frame, invoice, physical_plan, values, write_tables
 
 # Awkward texts, made up for the tests: every short mix of characters that CSV treats specially.
 _MIXES = ["".join(mix) for length in range(4) for mix in product('a",\\ #\n\r\0Ё', repeat=length)]
@@ -78,6 +81,39 @@ def test_a_database_source_is_read_in_parallel_and_unchanged(spark, database, fo
     assert values(read) == values(invoices)
 
 
+@pytest.mark.parametrize("wanted", [days("2025-08-01", "2025-08-31"), days("2025-08-30")])
+def test_any_range_of_days_is_spread_over_all_connections(make_source, database, wanted):
+    orders = [invoice(n, at("2025-06-01") + timedelta(hours=2 * n)) for n in range(1200)]
+    files = make_source(invoice=orders)
+    database.append("invoice", files.invoices)
+    read = PaymentSource.from_database(database).created("invoice", [wanted], "Europe/Moscow")
+    assert values(read) == values(files.created("invoice", [wanted], "Europe/Moscow"))
+    assert len(values(read.select(F.spark_partition_id().alias("task")))) == database.connections
+
+
+def test_a_lookup_of_unknown_size_is_broadcast_after_a_count(
+    spark, make_source, database, at_scale
+):
+    database.append("client_list", make_source().table("client_list"))
+    clients = PaymentSource.from_database(database).lookup("client_list", "id", "name")
+    assert "BroadcastHashJoin" in physical_plan(spark.range(5).join(clients, "id", "left"))
+
+
+def test_a_lenient_source_reads_bad_and_missing_values_as_null(spark, tmp_path):
+    schema = "ID string, amount double, status_id double, created_at string, other int"
+    rows = [("1.0", 2.5, 2.0, "2025-08-01T15:00:00+03:00", 0), ("x", 1e30, 2.5, " ", 0)]
+    delivered = frame(spark, schema, rows)
+    delivered.write.parquet(f"{tmp_path}/invoice.parquet")
+    read = PaymentSource.from_parquet(spark, str(tmp_path), lenient=True).invoices
+    assert values(read, "id", "amount", "status_id", "created_at", "extra") == bag(
+        (1, 2.5, 2, at("2025-08-01 12:00"), None), (None,) * 5
+    )
+    assert values(conform("invoice", read, lenient=True)) == values(read)
+    assert values(bad_values("invoice", delivered)) == bag(
+        ("id", "x"), ("amount", "1.0E30"), ("status_id", "2.5")
+    )
+
+
 def test_a_failing_statement_rolls_back_its_transaction(spark, database):
     database.append("numbers", spark.range(3))
     with pytest.raises(Py4JJavaError):
@@ -114,7 +150,8 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert materialize(spark.range(3)).count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -5,13 +5,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from paytally.functions.measures import sums
-from paytally.periods import DayRange
+from paytally.periods import DayRange, Slice
 from paytally.stores import merged
 from paytally.stores.layouts import SUMMARY
 from paytally.stores.periodic import DatabaseStore, ParquetStore
 from paytally.stores.sizing import Sizing
 from paytally.stores.versioned import VersionedTable
-from tests.support import bag, days, frame, values
+from tests.support import Stopped, bag, days, frame, values
 
 
 def summary_rows(spark, *labels: str, count: int = 1):
@@ -60,6 +60,25 @@ def test_replace_touches_only_its_slices_and_spares_a_series_without_rows(spark,
     assert counts(store.read()) == kept | {"invoice D 2025-08-01": 2}
 
 
+def test_an_empty_slice_beside_a_filled_one_deletes_nothing(spark, store):
+    filled, empty = (Slice("invoice", "D", days(day)) for day in ("2025-08-01", "2025-08-02"))
+    rows = summary_rows(spark, "invoice D 2025-08-01", count=2)
+    assert store.replace(rows, [filled, empty]) == [filled]
+    assert counts(store.read()) == dict.fromkeys(STORED, 1) | {"invoice D 2025-08-01": 2}
+
+
+def test_a_published_name_shows_plain_sql_only_the_live_rows(spark, tmp_path, stop_after):
+    store, reader = ParquetStore(spark, str(tmp_path), SUMMARY), spark.newSession()
+    store.publish_as("default.live_summary")
+    assert reader.table("live_summary").isEmpty()
+    for count in (1, 2):
+        store.replace(summary_rows(spark, *STORED, count=count), SUMMARY.slices())
+    with stop_after(0), pytest.raises(Stopped):
+        store.replace(summary_rows(spark, *STORED, count=3), SUMMARY.slices())
+    assert counts(reader.sql("SELECT * FROM live_summary")) == dict.fromkeys(STORED, 2)
+    assert reader.table("live_summary").dtypes == store.read().dtypes
+
+
 def test_delete_and_read_take_only_periods_wholly_inside(store):
     slices = SUMMARY.slices(days("2025-07-21", "2025-08-01"), ["invoice"])
     inside = {"invoice D 2025-07-31", "invoice D 2025-08-01", "invoice W 2025-07-21"}

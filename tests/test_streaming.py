@@ -1,6 +1,7 @@
 """Streams reach the batch result however their input arrives and wherever they are stopped."""
 
 import random
+import uuid
 from itertools import count
 
 import pytest
@@ -43,8 +44,9 @@ class Feed:
 
     def __init__(self, spark, root, name: str, **tables):
         self._open = lambda: open_stream(
-            spark, name, self.folder, str(root / "job"), sizing=Sizing("day", 3)
+            spark, name, self.folder, str(root / "job"), sizing=Sizing("day", 3, 200)
         )
+        self.view = f"stream_{uuid.uuid4().hex}"
         self._source = root / "source"
         self._numbers = count()
         self.folder = write_tables(self._source, without=STREAMS[name], **tables)
@@ -57,9 +59,10 @@ class Feed:
 
     def run(self):
         """Start the job anew, as after a restart, and return its table when it has caught up."""
-        job, writer = self._open()
+        self.job, writer = self._open()
+        self.job.publish_as(self.view)
         drain(writer)
-        return job.read()
+        return self.job.read()
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -76,6 +79,22 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, tmp_path, monkeypatch
                 feed.run()
         table = feed.run()
     assert_matches_sql(table, feed.folder, STATEMENTS[name])
+    assert values(spark.newSession().table(feed.view), *table.columns) == values(table)
+
+
+@pytest.mark.parametrize("name", ["summary", "cards"])
+def test_a_change_to_one_old_order_does_not_aggregate_its_neighbours_again(spark, tmp_path, name):
+    march = [invoice(n, "2025-03-10 12:00", payer_id=f"p{n}") for n in range(30)]
+    feed = Feed(spark, tmp_path, name, invoice=march)
+    feed.run()
+    before = set(feed.job.totals.table.version().pieces)
+    feed.deliver(invoice_change=[change(1, "U", march[0] | {"status_id": 3})])
+    assert set(values(feed.run(), "orders_count", "success_orders_count")) == {(30, 29)}
+
+    table = feed.job.totals.table
+    assert before < set(table.version().pieces)
+    written = table.read(set(table.version().pieces) - before)
+    assert set(values(written, "orders_count", "success_orders_count")) == {(0, -1)}
 
 
 def test_old_periods_follow_a_payers_cluster_wherever_a_batch_stops(spark, tmp_path, stop_after):
