@@ -57,14 +57,23 @@ def age_at_change(**logs: DataFrame) -> DataFrame:
 
 def restatements(
     invoices: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``booked_changes`` of days that were already over, and so had been reported."""
+    return booked_changes(invoices, changes, rules).where("date < change_date")
+
+
+def booked_changes(
+    invoices: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """By how much each day of the log changed the figures of each day of invoices, per currency.
 
     Every version of an invoice is booked on the day it is logged and reversed on the day the next
-    one is. The snapshot's figures plus all restatements therefore give the current figures.
+    one is. The snapshot's figures plus all these rows therefore give the current figures. Both days
+    are those of the summary's zone.
     """
     columns = ("id", "created_at", "currency_id", "status_id", "amount")
-    logged = changes.selectExpr(*columns, "change_id", "op", "date(changed_at) AS booked_on")
+    booked_on = local_day("changed_at", rules.zone).alias("booked_on")
+    logged = changes.select(*columns, "change_id", "op", booked_on)
     # The snapshot row has no change_id, and nulls sort first.
     versions = logged.distinct().unionByName(invoices.select(*columns), allowMissingColumns=True)
     figures = ("orders_change", "successes_change", "success_amount_change")

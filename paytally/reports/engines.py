@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytally.functions.measures import close_seconds, has_status
-from paytally.functions.times import date_literal, local_day, period_start
+from paytally.functions.measures import close_seconds, has_status, sums
+from paytally.functions.times import (
+    date_literal,
+    epoch_seconds,
+    local_day,
+    period_start,
+    wall_clock,
+)
 from paytally.operators.percentiles import exact_percentiles
 from paytally.operators.sequences import OrderedGroups
 from paytally.periods import DayRange
@@ -72,24 +78,48 @@ def outages(
 
 
 def peak_load(source: PaymentSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per order type, engine and day, the most orders that were in flight when a new one came.
+    """Per order type, engine and day, the most orders that were in flight at once.
 
-    An order is in flight from its creation until just before it finishes. Orders that never finish
-    are a backlog rather than a load, and are left out.
+    An order is in flight from its creation until just before it finishes, over midnight too. Orders
+    that never finish are a backlog rather than a load, and are left out. Moments are sorted only
+    within their minute; minutes and days then carry their net change forward.
     """
     engine = ["order_type", "engine_id"]
-    steps = (
-        all_orders(source, "id", "engine_id", "created_at", "finished_at")
+
+    def reached(rows: DataFrame, within: list[str], order: str) -> DataFrame:
+        before = F.sum("net").over(Window.partitionBy(*within).orderBy(order)) - F.col("net")
+        return rows.withColumns({"before": before, "peak": before + F.col("peak")})
+
+    def summed(rows: DataFrame, within: list[str], order: str) -> DataFrame:
+        highest = [F.max(name).alias(name) for name in ("peak", "at_midnight")]
+        groups = reached(rows, within, order).groupBy(*within)
+        return groups.agg(*sums("net", "orders_count"), *highest)
+
+    moments = (
+        all_orders(source, "engine_id", "created_at", "finished_at")
         .where("created_at < finished_at")
-        .selectExpr(*engine, "id", "stack(2, created_at, 1, finished_at, -1) AS (moment, step)")
+        .selectExpr(*engine, "stack(2, created_at, 1, finished_at, -1) AS (moment, net)")
+        .groupBy(*engine, "moment")
+        .agg(*sums("net"), F.expr("sum(net) AS peak"), F.expr("count_if(net = 1) AS orders_count"))
+        .withColumn("date", local_day("moment", rules.zone))
+        .withColumn("minute", F.floor(epoch_seconds("moment") / 60))
+        .withColumn("at_midnight", wall_clock("moment", rules.zone) == F.col("date"))
     )
+    minutes = summed(moments, [*engine, "date", "minute"], "moment")
+    days = reached(summed(minutes, [*engine, "date"], "minute"), engine, "date")
+
+    # A load that is left at the end of a day lasts through the quiet days until the next change.
+    next_change = F.lead("date").over(Window.partitionBy(*engine).orderBy("date"))
     return (
-        OrderedGroups.of(steps, engine, ["moment", "step", "id"])
-        .with_running_sums(in_flight=F.col("step"))
-        .rows()
-        .where("step = 1")
-        .groupBy(*engine, local_day("moment", rules.zone).alias("date"))
-        .agg(F.count("*").alias("orders_count"), F.max("in_flight").alias("peak_in_flight"))
+        days.withColumns({"after": F.expr("before + net"), "next_change": next_change})
+        .withColumn("day", F.expr("explode(sequence(date, if(after > 0, next_change - 1, date)))"))
+        .selectExpr(
+            *engine,
+            "day AS date",
+            "if(day = date, orders_count, 0) AS orders_count",
+            "if(day = date, greatest(peak, if(at_midnight, 0, before)), after) AS peak_in_flight",
+        )
+        .where("peak_in_flight > 0")
     )
 
 

@@ -1,12 +1,13 @@
 """Reports that explain the numbers in the summary and the card table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.extra import with_card
 from paytally.functions.times import local_day, wall_clock
 from paytally.operators.frames import stack_tagged
 from paytally.operators.joins import broadcast_if_few
+from paytally.operators.percentiles import exact_percentiles
 from paytally.plans.extracts import in_known_currency, reported_invoices, reported_payouts
 from paytally.plans.payers import in_history, payer_history
 from paytally.plans.summary import DIMENSIONS
@@ -140,23 +141,13 @@ def implausible_amounts(invoices: DataFrame, factor: int = 100) -> DataFrame:
     """Invoices of at least ``factor`` times the usual amount of their client and currency.
 
     One amount in the wrong unit can outweigh a day's sum. The usual amount is the median of the
-    positive ones, cut to two significant digits, so a group has under two thousand values to rank.
+    positive ones; of two middle values, the lower.
     """
     priced = invoices.where("amount > 0").selectExpr(
         "id", "amount", "(client_id, currency_id) AS account"
     )
-    cents = "bigint(amount * 100)"
-    unit = f"bigint(pow(10, greatest(length(string({cents})) - 2, 0)))"
-    account = Window.partitionBy("account")
-    so_far = F.sum("count").over(account.orderBy("cents"))
-    usual = (
-        priced.groupBy("account", F.expr(f"{cents} - {cents} % {unit} AS cents"))
-        .count()
-        .withColumn("upper_half", so_far * 2 >= F.sum("count").over(account))
-        .where("upper_half")
-        .groupBy("account")
-        .agg(F.expr("cast(min(cents) * 0.01 AS decimal(18,2)) AS usual_amount"))
-    )
+    medians = exact_percentiles(priced, ["account"], "amount", [50])
+    usual = medians.selectExpr("account", "p50 AS usual_amount")
     return (
         priced.join(broadcast_if_few(usual), "account")
         .where(f"amount >= {factor:d} * usual_amount")

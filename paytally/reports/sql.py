@@ -286,14 +286,9 @@ PAYER_LIST_NEAR_MATCHES = r"""
     WHERE l.orders = 0 GROUP BY 1"""
 
 AMOUNT_OUTLIERS = """
-    WITH medians AS (
-        SELECT *, (quantile_disc(amount::DECIMAL(38,2), 0.5)
-            OVER (PARTITION BY client_id, currency_id) * 100)::BIGINT::VARCHAR AS cents
-        FROM invoice WHERE amount > 0
-    )
     SELECT id, client_id, currency_id, amount,
-        (rpad(cents[:2], length(cents)::INT, '0')::BIGINT * 0.01)::DECIMAL(18,2) AS usual_amount
-    FROM medians WHERE amount >= 100 * usual_amount::DECIMAL(38,2)"""
+        quantile_disc(amount, 0.5) OVER (PARTITION BY client_id, currency_id) AS usual_amount
+    FROM invoice WHERE amount > 0 QUALIFY amount >= 100 * usual_amount::DECIMAL(38,2)"""
 
 DAILY_RESTATEMENTS = f"""
     WITH versions AS (
@@ -301,14 +296,15 @@ DAILY_RESTATEMENTS = f"""
             lead(changed_at) OVER (PARTITION BY id ORDER BY change_id NULLS FIRST) AS replaced_at
         FROM (SELECT DISTINCT * FROM invoice_change UNION ALL BY NAME SELECT * FROM invoice)
     )
-    SELECT moment::DATE AS change_date, date, currency_id, sum(sign)::BIGINT AS orders_change,
+    SELECT {moscow_period("day", "moment")} AS change_date, date, currency_id,
+        sum(sign)::BIGINT AS orders_change,
         sum(sign * paid::INT)::BIGINT AS successes_change,
         coalesce(sum(sign * amount::DECIMAL(28,2)) FILTER (paid), 0) AS success_amount_change
     FROM (
         SELECT changed_at AS moment, 1 AS sign, * FROM versions
         UNION ALL SELECT replaced_at, -1, * FROM versions
     )
-    WHERE moment IS NOT NULL AND date IS NOT NULL AND op IS DISTINCT FROM 'D'
+    WHERE date < change_date AND op IS DISTINCT FROM 'D'
     GROUP BY 1, 2, 3
     HAVING orders_change <> 0 OR successes_change <> 0 OR success_amount_change <> 0"""
 
@@ -354,13 +350,23 @@ ENGINE_OUTAGES = f"""
     FROM bad GROUP BY engine_id, run"""
 
 ENGINE_PEAK_LOAD = f"""
-    WITH orders AS (SELECT * FROM ({_ALL_ORDERS}) WHERE created_at < finished_at)
-    SELECT order_type, engine_id, {_DAY} AS date, count(*) AS orders_count, max((
-        SELECT count(*) FROM orders b
-        WHERE b.order_type = a.order_type AND b.engine_id IS NOT DISTINCT FROM a.engine_id
-            AND b.created_at <= a.created_at AND a.created_at < b.finished_at
-    )) AS peak_in_flight
-    FROM orders a GROUP BY 1, 2, 3"""
+    WITH orders AS (SELECT * FROM ({_ALL_ORDERS}) WHERE created_at < finished_at
+    ), midnights AS (
+        SELECT DISTINCT order_type, engine_id, timezone('UTC', timezone('Europe/Moscow',
+            unnest(range({_DAY} + INTERVAL 1 DAY, {moscow("finished_at")}, INTERVAL 1 DAY))
+        )) AS moment
+        FROM orders
+    ), readings AS (
+        SELECT order_type, engine_id, created_at AS moment, 1 AS arrivals FROM orders
+        UNION ALL SELECT *, 0 FROM midnights
+    )
+    SELECT order_type, engine_id, {moscow_period("day", "moment")} AS date,
+        sum(arrivals)::BIGINT AS orders_count, max((
+            SELECT count(*) FROM orders o
+            WHERE o.order_type = r.order_type AND o.engine_id IS NOT DISTINCT FROM r.engine_id
+                AND o.created_at <= r.moment AND r.moment < o.finished_at
+        )) AS peak_in_flight
+    FROM readings r GROUP BY 1, 2, 3"""
 
 CARD_TESTING_ADDRESSES = f"""
     SELECT payer_ip, created_at::DATE AS date, count(*) AS orders_count,

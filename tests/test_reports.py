@@ -2,15 +2,17 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from paytally.periods import Slice
+from paytally.plans.extracts import with_recipient
 from paytally.plans.summary import payment_summary
 from paytally.reports import changes, conversion, engines, fraud, loyalty, money, quality
 from paytally.sources.payments import PaymentSource
-from tests.support import at, bag, extra, frame, invoice, values
+from tests.support import at, attempt, bag, change, days, extra, frame, invoice, values
 
 
 @pytest.fixture
@@ -65,13 +67,35 @@ def test_an_order_that_finishes_makes_room_for_one_of_the_same_instant(make_sour
     assert values(found, "orders_count", "peak_in_flight") == bag((3, 2))
 
 
-def test_restatements_lead_from_the_snapshot_to_the_current_rows(awkward):
+def test_load_is_carried_over_midnight_and_through_quiet_days(make_source):
+    # Moscow's days begin at 21:00 UTC. The first order ends exactly when the 4th begins.
+    orders = [invoice(1, "2025-08-01 20:00", took=49 * 3600), invoice(4, "2025-08-02 12:00")]
+    orders += [invoice(n, "2025-08-01 20:30", took=3600) for n in (2, 3)]
+    found = engines.peak_load(make_source(invoice=orders))
+    assert values(found.withColumn("date", F.day("date")).drop("order_type", "engine_id")) == bag(
+        (1, 3, 3), (2, 1, 3), (3, 0, 1)
+    )
+
+
+def test_only_changes_to_days_that_are_over_are_restatements(make_source):
+    log = [
+        change(1, "I", invoice(1, "2025-09-04 22:00"), "2025-09-04 22:00"),
+        change(2, "I", invoice(2, "2025-09-04 20:59", status_id=1), "2025-09-04 20:59"),
+        change(3, "U", invoice(2, "2025-09-04 20:59"), "2025-09-04 21:01"),
+    ]
+    source = make_source(invoice_change=log)
+    assert values(changes.restatements(source.invoices, source.table("invoice_change"))) == bag(
+        (date(2025, 9, 5), date(2025, 9, 4), 1, 0, 1, 10)
+    )
+
+
+def test_booked_changes_lead_from_the_snapshot_to_the_current_rows(awkward):
     def figures(invoices) -> Counter:
         dated = invoices.where("created_at IS NOT NULL")
         paid = "sum(if(status_id = 2, amount, 0)) AS amount"
         return Counter(dated.selectExpr("count(*) AS orders", paid).first().asDict())
 
-    restated = changes.restatements(awkward.invoices, awkward.table("invoice_change"))
+    restated = changes.booked_changes(awkward.invoices, awkward.table("invoice_change"))
     moves = ("sum(orders_change) AS orders", "sum(success_amount_change) AS amount")
     expected = figures(awkward.invoices)
     expected.update(restated.selectExpr(*moves).first().asDict())
@@ -115,7 +139,80 @@ def test_a_mangled_payer_id_is_matched_to_the_busiest_spelling(spark, make_sourc
 
 
 def test_an_amount_is_judged_within_its_own_currency(make_source):
-    orders = [invoice(n, amount=amount) for n, amount in enumerate([12.34, 12.99, 12, 1199, 1200])]
+    orders = [invoice(n, amount=amount) for n, amount in enumerate([12.34, 12.99, 12, 1298, 1299])]
     orders.append(invoice(9, amount=5000, currency_id=None))
     found = quality.implausible_amounts(make_source(invoice=orders).invoices)
-    assert values(found, "id", "usual_amount") == bag((4, 12))
+    assert values(found, "id", "usual_amount") == bag((4, Decimal("12.99")))
+
+
+def test_subtotals_count_a_payer_once_however_many_engines_they_used(make_source):
+    orders = [invoice(1), invoice(2, engine_id=None, status_id=3), invoice(3, payer_id="p2")]
+    cube = conversion.monthly_cube(make_source(invoice=orders))
+    by_engine = cube.where("coalesce(client_name, payment_system, cluster) IS NULL")
+    assert values(by_engine, "engine", "orders_count", "success_rate", "user_count") == bag(
+        ("Gate", 2, 1, 2), ("-", 1, 0, 1), (None, 3, 2 / 3, 2)
+    )
+    assert cube.count() == 4 * (1 + 2 + 2 + 3)
+
+
+def test_an_order_that_finishes_at_midnight_was_still_open_that_evening(make_source):
+    orders = [invoice(1, "2025-07-01 12:00", took=None), invoice(2, "2025-08-01 20:00", took=3600)]
+    orders += [invoice(3, "2025-08-01 20:00", took=3599), invoice(4, "2025-08-02 21:00", took=None)]
+    backlog = engines.daily_backlog(make_source(invoice=orders), days("2025-08-01", "2025-08-03"))
+    assert values(backlog.selectExpr("day(date) AS day", "open_count", "carried_count")) == bag(
+        (1, 2, 1), (2, 1, 1), (3, 2, 1)
+    )
+
+
+def test_versions_with_the_same_status_form_one_spell(make_source):
+    first, second, third = (f"2025-09-0{day} 00:00" for day in (5, 6, 7))
+    log = [change(1, "U", invoice(1, status_id=1), first), change(3, "D", {"id": 1}, third)]
+    log += [change(2, "U", invoice(1, status_id=None), second)] * 2
+    source = make_source(invoice=[invoice(1, status_id=1)], invoice_change=log)
+    assert values(changes.status_spells(source.invoices, source.table("invoice_change"))) == bag(
+        (1, 1, 1, False, None, at(second)),
+        (1, 2, None, False, at(second), at(third)),
+        (1, 3, None, True, at(third), None),
+    )
+
+
+def test_a_payout_takes_the_last_paid_invoice_up_to_its_own_instant(make_source):
+    paid = [invoice(1), invoice(2), invoice(3, "2025-08-01 12:30", status_id=3)]
+    times = ["2025-08-01 11:59", "2025-08-01 12:00", "2025-08-01 13:00:00.5"]
+    source = make_source(
+        invoice=paid,
+        withdraw_engine=[attempt(id, time) for id, time in enumerate(times)],
+        withdraw=[{"id": 1, "recipient": "card-1"}],
+    )
+    found = fraud.latest_payin(with_recipient(source.payout_attempts, source), source.invoices)
+    assert values(found, "attempt_id", "invoice_id", "gap_seconds") == bag(
+        (0, None, None), (1, 2, 0), (2, 2, 3600.5)
+    )
+
+
+def test_only_an_attempt_after_an_unsuccessful_one_is_a_handover(make_source):
+    tries = [(1, 1, 5), (1, 2, None), (1, None, 4), (1, 1, 4), (2, 1, 5), (2, 2, 4), (None, 1, 5)]
+    attempts = [
+        attempt(id, order_id=order, engine_id=engine, status_id=status)
+        for id, (order, engine, status) in enumerate(tries)
+    ]
+    assert values(engines.failover(make_source(withdraw_engine=attempts).payout_attempts)) == bag(
+        (1, 2, 2, 1, 0.5), (2, None, 1, 1, 1)
+    )
+
+
+def test_a_retry_after_exactly_half_an_hour_belongs_to_the_same_checkout(make_source):
+    orders = [invoice(1, status_id=3), invoice(2, "2025-08-01 12:30")]
+    orders += [invoice(3, "2025-08-01 13:00:01", status_id=3), invoice(4, amount=11)]
+    assert values(conversion.checkout_conversion(make_source(invoice=orders).invoices)) == bag(
+        (3960, date(2025, 8, 1), 3, 4, 1, 1, 2 / 3)
+    )
+
+
+def test_changes_are_counted_once_by_the_age_of_their_order(make_source):
+    log = [change(n, "U", invoice(1, "2025-09-04 23:59")) for n in (1, 1, 2)]
+    log += [change(3, "I", invoice(2, "2025-09-06 00:00")), change(4, "U", invoice(3))]
+    source = make_source(invoice_change=[*log, change(5, "D", {"id": 3})])
+    assert values(changes.age_at_change(invoice=source.table("invoice_change"))) == bag(
+        ("invoice", -1, 1, 1, 0.75), ("invoice", 1, 2, 1, 0.25), ("invoice", 35, 1, 1, 0)
+    )
