@@ -1,6 +1,6 @@
 """Unusual days of a card."""
 
-import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,15 +21,22 @@ _PEERS = ["order_type", "currency"]
 _BINS_PER_DOUBLING = 4
 
 
-def unusual_card_days(card_days: DataFrame, one_in: int = 5000) -> DataFrame:
-    """The card table's rows that are rarer than one in ``one_in``, ranked from the rarest on."""
-    scored = score_card_days(card_days)
-    unusual = scored.where(F.col("anomaly_score") >= math.log(one_in))
-    queue = materialize(unusual.selectExpr("*", "0 AS queue", "-anomaly_score AS commonness"))
+def unusual_card_days(card_days: DataFrame, one_in: int = 500) -> DataFrame:
+    """The highest-scoring one in ``one_in`` of the card table's rows, rounded up, by rank."""
+    scored = materialize(score_card_days(card_days))
+    # Sums of a few logarithms have few whole values. Only the rows in the top ones are ranked.
+    histogram = sorted(scored.groupBy(F.floor("anomaly_score")).count().collect(), reverse=True)
+    wanted = -(-sum(count for _, count in histogram) // one_in)
+    reached = zip(histogram, accumulate(count for _, count in histogram))
+    lowest = next((score for (score, _), so_far in reached if so_far >= wanted), 0)
+    queue = scored.where(F.col("anomaly_score") >= lowest).selectExpr(
+        "*", "0 AS queue", "-anomaly_score AS commonness"
+    )
     return (
-        OrderedGroups.of(queue, ["queue"], ["commonness", *CARDS.keys])
+        OrderedGroups.of(materialize(queue), ["queue"], ["commonness", *CARDS.keys])
         .with_running_sums(anomaly_rank=F.lit(1))
         .rows()
+        .where(F.col("anomaly_rank") <= wanted)
         .select("anomaly_rank", *scored.columns)
     )
 

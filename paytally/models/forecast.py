@@ -36,11 +36,11 @@ def forecast_volume(
 
 
 def _daily_counts(invoices: DataFrame, history: DayRange, days_ahead: int, zone: str) -> DataFrame:
-    """A row per currency for each day of the history's whole weeks and each day after, even if 0.
+    """A row per currency for each day of the history and each day after, even if its count is 0.
 
     ``ahead`` and ``week`` count from the history's end. ``known`` is null for the days after it.
     """
-    weeks = max(((history.last - history.first).days + 1) // 7, 1)
+    first = (history.first - history.last).days
     counted = DayRange(history.first, add_days(history.last, days_ahead))
     ahead = F.datediff(local_day("created_at", zone), date_literal(history.last))
     return (
@@ -51,7 +51,7 @@ def _daily_counts(invoices: DataFrame, history: DayRange, days_ahead: int, zone:
         .groupBy("currency_id")
         .agg(F.expr("map_from_entries(collect_list((ahead, count))) AS counts"))
         .where("array_min(map_keys(counts)) <= 0")
-        .withColumn("ahead", F.expr(f"explode(sequence({1 - 7 * weeks}, {days_ahead:d}))"))
+        .withColumn("ahead", F.expr(f"explode(sequence({first}, {days_ahead:d}))"))
         .selectExpr(
             "currency_id",
             "ahead",
@@ -67,15 +67,23 @@ def _with_weekday_share(days: DataFrame) -> DataFrame:
     """Add the ``share`` of its currency's week that falls on each row's weekday."""
 
     def known_per(*columns: str) -> Column:
-        return F.sum("known").over(Window.partitionBy(*columns))
+        return F.sum("evened").over(Window.partitionBy(*columns))
 
+    def days_per(*columns: str) -> Column:
+        return F.count("known").over(Window.partitionBy("currency_id", *columns))
+
+    # In a history with a part of a week, some weekdays occur once more than the others.
+    evened = F.coalesce(
+        F.try_divide(F.col("known") * days_per(), 7 * days_per("weekday")), F.lit(0)
+    )
     # A whole week holds every weekday once, so its weekdays' totals add up to the grand total.
     week_total = F.sum("weekday_total").over(Window.partitionBy("currency_id", "week"))
     grand_total = F.max("week_total").over(Window.partitionBy("currency_id"))
     prior = _PATTERN_PRIOR * (F.col("weekday_total") + 1) / (grand_total + 7)
     on_weekday = known_per("currency_id", "weekday") + prior
     return (
-        days.withColumn("weekday_total", known_per("weekday"))
+        days.withColumn("evened", evened)
+        .withColumn("weekday_total", known_per("weekday"))
         .withColumn("week_total", week_total)
         .withColumn("share", on_weekday / (known_per("currency_id") + _PATTERN_PRIOR))
     )

@@ -14,6 +14,7 @@ from paytally.models.forecast import forecast_volume
 from paytally.models.invoices import predict_close_time, predict_success
 from paytally.models.payers import predict_return, segment_payers
 from paytally.models.routing import advise_engines
+from paytally.periods import DayRange
 from paytally.plans.cards import card_daily
 from paytally.plans.sql import microseconds, moscow_period
 from paytally.sources.payments import PaymentSource
@@ -163,6 +164,26 @@ def test_a_steady_volume_is_forecast_whatever_happens_later(make_source):
     assert [day.forecast_orders for day in days] == pytest.approx([4] * 14)
 
 
+def test_the_forecast_uses_the_days_before_the_first_whole_week(make_source):
+    source = make_source(invoice=[invoice(n, "2025-08-09 12:00") for n in range(9)])
+    history = DayRange(date(2025, 8, 9), date(2025, 8, 17))
+    later = make_source(invoice=[invoice(n, f"2025-08-{11 + n % 7} 12:00") for n in range(70)])
+    with_them, without = (
+        values(forecast_volume(invoices, history), "date", "forecast_orders")
+        for invoices in (later.invoices.union(source.invoices), later.invoices)
+    )
+    assert with_them != without
+
+
+def test_exactly_the_stated_share_of_card_days_is_ranked(spark, folders):
+    card_days = card_daily(PaymentSource.from_parquet(spark, folders["sample"]), CARDS.slices())
+    scores = sorted(
+        (row.anomaly_score for row in score_card_days(card_days).collect()), reverse=True
+    )
+    ranked = sorted(unusual_card_days(card_days, one_in=500).collect())
+    assert [row.anomaly_score for row in ranked] == scores[: math.ceil(len(scores) / 500)]
+
+
 def test_planted_card_days_rank_first_with_their_reason(make_source):
     orders = [invoice(n, extra=extra(f"card-{n}")) for n in range(200)]
     orders += [invoice(200 + n, extra=extra("probed"), status_id=3) for n in range(20)]
