@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from paytally.cli.options import (
     DAY,
+    VIEW,
     add_history,
     add_output,
     add_rules,
@@ -22,12 +23,14 @@ from paytally.cli.options import (
     store_of,
 )
 from paytally.jobs.archive import ImportedArchive, load_archived_cards
-from paytally.jobs.audit import audit_summary, repair_summary
+from paytally.jobs.audit import audit_summary, repair_drift, repair_summary
 from paytally.jobs.backfill import backfill
 from paytally.jobs.bursts import BurstLog
+from paytally.jobs.conforming import store_conformed
 from paytally.jobs.lake import copy_to_lake
 from paytally.jobs.load import catch_up, load_requests, load_scheduled
 from paytally.jobs.mirror import OrderMirror
+from paytally.jobs.nightly import run_night
 from paytally.jobs.refresh import REFRESH_MODES, refresh
 from paytally.jobs.runs import MODES, run_cards, run_summary
 from paytally.jobs.validation import ValidatedOrders
@@ -37,9 +40,10 @@ from paytally.plans import queries as plan_queries
 from paytally.plans.payers import listed_payer_counts
 from paytally.reports import queries as report_queries
 from paytally.sources.csv_files import CsvExport, read_payer_ids
-from paytally.sources.schemas import ORDER_TABLES
+from paytally.sources.schemas import ORDER_TABLES, SCHEMAS
 from paytally.stores.layouts import CARDS, SUMMARY
-from paytally.streaming.catalog import STREAMS, open_stream
+from paytally.stores.periodic import ParquetStore
+from paytally.streaming.catalog import STREAMS, open_job, open_stream
 from paytally.streaming.runner import drain
 
 REPORTS = {
@@ -97,12 +101,36 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     changes.groupBy("change").count().show()
 
 
+def _nightly(spark: SparkSession, options: Namespace) -> None:
+    """Merge the day's changes, then refresh and load the daily summary and the card table."""
+    sizing, stores = sizing_of(options), []
+    for layout in (SUMMARY, CARDS):
+        stores.append(ParquetStore(spark, f"{options.to}/{layout.name}", layout, sizing))
+        if options.publish_in:
+            stores[-1].publish_as(f"{options.publish_in}.{layout.name}")
+    source, copies = source_of(spark, options).snapshot, f"{options.to}/orders"
+    run_night(*stores, source, copies, options.today, rules_of(options), sizing)
+
+
 def _audit(spark: SparkSession, options: Namespace) -> None:
-    """List the summary's periods, of any age, whose totals differ from the source's."""
+    """List the summary's periods, of any age, that differ from a fresh load."""
     store, source = store_of(spark, options), source_of(spark, options)
+    scope = (store, source, rules_of(options), DayRange(*options.days), options.thorough)
     if options.repair:
-        repair_summary(store, source, rules_of(options))
-    deliver(audit_summary(store, source, rules_of(options)), options)
+        repair_summary(*scope)
+    deliver(audit_summary(*scope), options)
+
+
+def _repair_drift(spark: SparkSession, options: Namespace) -> None:
+    """Reload the summary's periods of payers whom the change log moves to another cluster."""
+    snapshot = source_of(spark, options).snapshot
+    repair_drift(store_of(spark, options), snapshot, snapshot.current(), rules_of(options))
+
+
+def _conform(spark: SparkSession, options: Namespace) -> None:
+    """Store a Parquet delivery in a table's declared schema, and report what did not fit."""
+    rows = spark.read.parquet(options.delivery)
+    deliver(store_conformed(rows, options.delivery, options.to, options.schema), options)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -170,15 +198,32 @@ def _copy(spark: SparkSession, options: Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
-    """Run an extract, a report or a model with its default settings."""
-    deliver(REPORTS[options.name](spark, options.source), options)
+    """Run an extract, a report or a model."""
+    report, source, rules = REPORTS[options.name], source_of(spark, options), rules_of(options)
+    accepted = inspect.signature(report).parameters
+    days = DayRange(*options.days) if options.days else None
+    if days and not accepted.keys() & {"days", "history"}:
+        orders = {name: source.created(name, [days], rules.zone) for name in ORDER_TABLES}
+        source = source.replacing(**orders)
+    given = {"rules": rules, "days": days, "history": days}
+    given |= dict.fromkeys(["cutoff", "month", "loaded_until"], options.cutoff)
+    settings = {name: value for name, value in given.items() if value and name in accepted}
+    deliver(report(spark, source, **settings), options)
+
+
+def _export_stream(spark: SparkSession, options: Namespace) -> None:
+    """Write or preview the live rows of a stream's table."""
+    settings = (rules_of(options), sizing_of(options))
+    deliver(open_job(spark, options.name, options.source, options.table, *settings).read(), options)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Let a stream work through what has arrived, or keep it running."""
-    _, writer = open_stream(
+    job, writer = open_stream(
         spark, options.name, options.source, options.to, rules_of(options), sizing_of(options)
     )
+    if options.publish_as:
+        job.publish_as(options.publish_as)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
@@ -189,6 +234,10 @@ def _add_days(parser: ArgumentParser) -> None:
     parser.add_argument("--days", nargs=2, required=True, help="first and last day", **DAY)
 
 
+def _add_optional_days(parser: ArgumentParser) -> None:
+    parser.add_argument("--days", nargs=2, default=(), help="first and last day", **DAY)
+
+
 def _add_today(parser: ArgumentParser) -> None:
     parser.add_argument("--today", required=True, **DAY)
 
@@ -229,8 +278,17 @@ def build_parser() -> ArgumentParser:
     command = add("refresh", _refresh, add_store, add_source, add_history)
     command.add_argument("--mode", choices=REFRESH_MODES, default="sync")
 
-    command = add("audit", _audit, add_source, add_output, kind="summary")
+    command = add("nightly", _nightly, add_source, _add_today, _add_target, add_sizing)
+    command.add_argument("--publish-in", metavar="NAMESPACE", help="for views of both tables")
+
+    command = add("audit", _audit, add_source, _add_optional_days, add_output, kind="summary")
     command.add_argument("--repair", action="store_true", help="first load such periods again")
+    command.add_argument("--thorough", action="store_true", help="recompute every period")
+    add("repair-drift", _repair_drift, add_source, kind="summary")
+
+    command = add("conform", _conform, _add_target, add_output)
+    command.add_argument("delivery", metavar="PARQUET")
+    command.add_argument("--schema", choices=SCHEMAS, default="invoice")
 
     command = add("backfill", _backfill, add_store, add_source)
     command.add_argument("--progress", required=True, metavar="FOLDER")
@@ -246,14 +304,20 @@ def build_parser() -> ArgumentParser:
     add("mirror", _mirror, add_source, _add_target, add_sizing)
     add("copy", _copy, add_source, _add_target)
 
-    command = add("report", _report, add_output)
+    command = add("report", _report, add_source, _add_optional_days, add_output)
     command.formatter_class = RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name}: {report.__doc__}" for name, report in REPORTS.items())
     command.add_argument("name", choices=REPORTS, metavar="NAME", help="one of those below")
+    command.add_argument("--cutoff", help="for a model, the first day that it predicts", **DAY)
+
+    command = add("export-stream", _export_stream, add_rules, add_sizing, add_output)
+    command.add_argument("name", choices=STREAMS)
     command.add_argument("--source", required=True, metavar="FOLDER")
+    command.add_argument("--table", required=True, metavar="FOLDER", help="where the stream writes")
 
     command = add("stream", _stream, add_rules, _add_target, add_sizing)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--source", required=True, metavar="FOLDER")
     command.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
+    command.add_argument("--publish-as", **VIEW)
     return parser

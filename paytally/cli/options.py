@@ -19,6 +19,7 @@ from paytally.stores.sizing import DATE_SPANS, DEFAULT_SIZING, Sizing
 
 LAYOUTS = {"summary": SUMMARY, "cards": CARDS}
 DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+VIEW = {"metavar": "NAME", "help": "show the live rows under this name in Spark's catalog"}
 
 
 def add_source(parser: ArgumentParser) -> None:
@@ -28,16 +29,20 @@ def add_source(parser: ArgumentParser) -> None:
     place.add_argument("--source-catalog", metavar="NAMESPACE", help="in Spark's catalog")
     place.add_argument("--source-database", metavar="TOML", help="connection file")
     parser.add_argument("--apply-changes", action="store_true", help="apply the change logs first")
+    parser.add_argument(
+        "--lenient", action="store_true", help="read missing columns and bad values as null"
+    )
     add_rules(parser)
 
 
 def source_of(spark: SparkSession, options: Namespace) -> PaymentSource:
+    lenient = options.lenient
     if options.source:
-        source = PaymentSource.from_parquet(spark, options.source, verify=True)
+        source = PaymentSource.from_parquet(spark, options.source, verify=True, lenient=lenient)
     elif options.source_catalog:
-        source = PaymentSource.from_catalog(spark, options.source_catalog)
+        source = PaymentSource.from_catalog(spark, options.source_catalog, lenient)
     else:
-        source = PaymentSource.from_database(*_connection(spark, options.source_database))
+        source = PaymentSource.from_database(*_connection(spark, options.source_database), lenient)
     return source.current() if options.apply_changes else source
 
 
@@ -77,10 +82,11 @@ def rules_of(options: Namespace) -> Rules:
 def add_sizing(parser: ArgumentParser) -> None:
     parser.add_argument("--partition-by", choices=DATE_SPANS, default=DEFAULT_SIZING.dates)
     parser.add_argument("--buckets", type=int, default=DEFAULT_SIZING.buckets)
+    parser.add_argument("--ids-per-range", type=int, default=DEFAULT_SIZING.ids)
 
 
 def sizing_of(options: Namespace) -> Sizing:
-    return Sizing(options.partition_by, options.buckets)
+    return Sizing(options.partition_by, options.buckets, options.ids_per_range)
 
 
 def add_store(parser: ArgumentParser, kind: str | None = None) -> None:
@@ -90,7 +96,9 @@ def add_store(parser: ArgumentParser, kind: str | None = None) -> None:
     else:
         parser.add_argument("kind", choices=LAYOUTS)
     parser.add_argument("--table", required=True, help="its folder, or its name in --warehouse")
-    parser.add_argument("--warehouse", metavar="TOML", help="connection file")
+    readers = parser.add_mutually_exclusive_group()
+    readers.add_argument("--warehouse", metavar="TOML", help="connection file")
+    readers.add_argument("--publish-as", **VIEW)
     add_sizing(parser)
 
 
@@ -99,7 +107,10 @@ def store_of(spark: SparkSession, options: Namespace) -> Store:
     if options.warehouse:
         database, _ = _connection(spark, options.warehouse)
         return DatabaseStore(database, options.table, layout)
-    return ParquetStore(spark, options.table, layout, sizing_of(options))
+    store = ParquetStore(spark, options.table, layout, sizing_of(options))
+    if options.publish_as:
+        store.publish_as(options.publish_as)
+    return store
 
 
 def add_output(parser: ArgumentParser) -> None:

@@ -79,6 +79,9 @@ def test_from_a_source_database_into_a_warehouse(spark, run, database, tmp_path)
     [
         ("payer-counts {out}/payers.csv", "|p1      |2 "),
         ("report payer_clusters", "|p1      |2 "),
+        ("report payer_clusters --apply-changes", "|p1      |1 "),
+        ("report payer_clusters --days 2025-08-02 2025-08-09", "|p1      |1 "),
+        ("report enriched_payouts --days 2025-08-01 2025-08-01 --payout-clients 7", "|70.00"),
         ("audit --table {out}/t --repair", "missing_orders"),
         ("requests --table {out}/t", "bad_granularity"),
         ("validate --to {out}/t", "unknown_client"),
@@ -97,6 +100,18 @@ def test_commands_that_keep_tables_of_their_own(spark, run, tmp_path):
     run("bursts --source {out}/lake --days 2025-08-01 2025-08-31 --to {out}/bursts")
     run("stream payer-clusters --source {out}/lake --to {out}/live")
     assert values(LivePayerClusters(spark, f"{tmp_path}/live").read(), "cluster") == bag(("2",))
+    run("export-stream payer-clusters --source {out}/lake --table {out}/live --output {out}/shown")
+    assert values(spark.read.parquet(f"{tmp_path}/shown"), "cluster") == bag(("2",))
+    run("conform {in}/withdraw_engine.parquet --to {out}/conformed --output {out}/report")
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert ("order_id", "dropped") in values(report, "column_name", "state")
+
+
+def test_a_night_publishes_both_tables_and_drift_is_repaired_in_them(spark, run):
+    run("nightly --source {in} --to {out}/n --today 2025-08-01 --publish-in default")
+    assert values(spark.table("card_daily"), "pan") == bag(("card-1",), ("card-9",))
+    run("repair-drift --source {in} --table {out}/n/payment_summary --publish-as payment_summary")
+    assert values(spark.table("payment_summary"), "cluster") == bag(("1",), ("-",))
 
 
 def test_a_typo_is_rejected_before_anything_is_written(run, tmp_path):
