@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +25,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and sizing are left to ``spark-submit``."""
@@ -29,6 +34,17 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -51,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -66,6 +82,24 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop they
     grow until planning stalls.
     """
-    path = new_location(rows.sparkSession, "step")
+    return _stored(rows, new_location(rows.sparkSession, "step"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, then remove the intermediate tables that it needed.
+
+    Those go to a new scratch folder of this call, and nothing else is removed.
+    """
+    result, scratch = new_location(spark, "result"), new_location(spark, "scratch")
+    outer = _scratch_folder.set(scratch)
+    try:
+        return _stored(compute(), result)
+    finally:
+        _scratch_folder.reset(outer)
+        folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(scratch)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -20,6 +20,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators.frames import empty_frame
+from paytally.session import setting
 from paytally.sources.files import Folder
 from paytally.sources.schemas import column_names
 from paytally.stores.sizing import UNPARTITIONED, Partitioning
@@ -106,7 +107,9 @@ class VersionedTable:
         if self._partitioning.gather and not gathered:
             placed = placed.hint("rebalance", "part").sortWithinPartitions("part", *self._sort_by)
         write_id = uuid.uuid4().hex
-        placed.write.partitionBy("part").parquet(f"{self.path}/data/{write_id}")
+        # A file costs time however few rows it gets, so few bytes must not mean few tasks.
+        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
+            placed.write.partitionBy("part").parquet(f"{self.path}/data/{write_id}")
         return self._written(write_id)
 
     def publish(

@@ -8,10 +8,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from paytally.session import materialize, new_location, shared_folder
+from paytally.session import (
+    materialize,
+    materialize_as_table,
+    materialize_result,
+    new_location,
+    shared_folder,
+)
 from paytally.sources.conform import bad_values, conform
 from paytally.sources.csv_files import CsvExport, read_csv, read_payer_ids, write_csv
 from paytally.sources.database import Database
+from paytally.sources.files import Folder
 from paytally.sources.payments import PaymentSource
 from tests.support import at, bag, days, frame, invoice, physical_plan, values, write_tables
 
@@ -150,6 +157,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert materialize(spark.range(3)).count() == 3
 
 
+def test_a_result_outlives_the_intermediate_tables_that_led_to_it(spark):
+    earlier, shared = materialize_as_table(spark.range(3)), Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    result = materialize_result(spark, lambda: materialize_as_table(earlier.where("id > 0")))
+    assert [name.split("-")[0] for name in set(shared.names()) - before] == ["result"]
+    assert (earlier.count(), result.count()) == (3, 2)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
