@@ -34,7 +34,6 @@ def map_chunks(
     A chunk holds about ``chunk_bytes`` in the column ``sized_by``, plus one row, which bounds the
     memory of a task by the longest single text.
     """
-    _ship_package(rows.sparkSession.sparkContext.applicationId)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     limit = chunk_bytes or CHUNK_BYTES
 
@@ -43,7 +42,13 @@ def map_chunks(
             for part in slices_of(pc.binary_length(batch[sized_by]).to_numpy(), limit):
                 yield pa.RecordBatch.from_pydict(function(batch[part]), fields)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for a function that needs this library on the executors."""
+    _ship_package(rows.sparkSession.sparkContext.applicationId)
+    return rows.mapInArrow(function, schema)
 
 
 def slices_of(sizes: np.ndarray, limit: int) -> list[slice]:
@@ -86,7 +91,7 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @cache
 def _ship_package(application: str) -> None:
-    """Send this library's source to an application's executors, which need not have it installed."""
+    """Send this library to an application's executors, which need not have it installed."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return  # It was imported from an archive that came with the job.

@@ -9,28 +9,24 @@ from paytally.operators.joins import attach, sieve
 from paytally.session import materialize_as_table
 
 
-def with_group(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """Add ``group_size`` and the ``aggregates`` to rows whose ``key`` occurs more than once.
-
-    Groups are summed up before the shuffle, and hot ones get their sums back by a bounded
-    broadcast. ``rows`` are read twice.
-    """
-    return attach(rows, _shared_groups(rows, key, aggregates), key, "group_size")
+def shared_groups(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """A stored row with ``group_size`` and the ``aggregates`` for each key that occurs twice."""
+    named = [value.alias(name) for name, value in aggregates.items()]
+    groups = rows.groupBy(key).agg(F.count("*").alias("group_size"), *named)
+    return materialize_as_table(groups.where("group_size > 1"))
 
 
 def in_company(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """``with_group`` without the rows that are alone, which are sieved out where they lie."""
-    shared = _shared_groups(rows, key, aggregates)
+    """The rows whose ``key`` occurs more than once, with the columns of ``shared_groups``.
+
+    Groups are summed up before the shuffle, hot ones get their sums back by a bounded broadcast,
+    and rows that are alone are sieved out where they lie. ``rows`` are read twice.
+    """
+    shared = shared_groups(rows, key, **aggregates)
     likely, _ = sieve(rows, shared.select(key))
     return attach(likely, shared, key, "group_size").where("group_size > 1")
 
 
-def _shared_groups(rows: DataFrame, key: str, aggregates: dict[str, Column]) -> DataFrame:
-    named = [value.alias(name) for name, value in aggregates.items()]
-    groups = rows.groupBy(key).agg(F.count("*").alias("group_size"), *named)
-    return materialize_as_table(groups.where("group_size > 1"))
-
-
 def with_rank(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each ``key`` from 0 in an ``order`` without ties.
 

@@ -1,35 +1,35 @@
 """Groups of near copies, from MinHash bands, b-bit estimates and a check on the full sets.
 
-Documents that share a band key form a *bucket*. A bucket may hold a third of the corpus, so its pairs
-are never listed. Only the connected groups matter, and they are found in three steps:
+Documents that share a band key form a *bucket*. A bucket may hold a third of the corpus, so its
+pairs are never listed. Only the connected groups matter, and they are found in three steps:
 
 1. Equal sets are represented by one of them.
-2. Each document is tried against at most two *pivots*, the most central members of its buckets. A
-   pivot and the documents confirmed against it form a *cluster*, in which nothing is left to do.
-3. A bucket's members outside its pivot's cluster are compared with all the rest of it. For this, the
-   documents that tried the same pivot are kept in *blocks* of bounded size, and an outsider is sent
-   once to each block in which the signatures leave room for a partner.
+2. The most central member of a bucket is its *pivot*, and a document's *home* is the pivot that it
+   meets most often. The documents of a home are compared with it and, in *blocks* of bounded size,
+   with each other. Those found connected form a *cluster*, in which nothing is left to do.
+3. In a bucket with several clusters, the members outside the pivot's cluster are compared with all
+   the rest: each is sent once to every block in which the signatures leave room for a partner.
 
 No bucket is capped, and every link is confirmed on the full sets.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.llm.corpus import distinct_documents, joined, texts
-from paytally.llm.groups import in_company, with_group
+from paytally.llm.groups import in_company, shared_groups
 from paytally.llm.minhash import MinHash
+from paytally.llm.set_blocks import BLOCK, link_blocks
+from paytally.operators.frames import stack
 from paytally.operators.graph import connected_components
 from paytally.operators.joins import attach, sieve
 from paytally.session import materialize_as_table
 
-# Buckets and blocks are split into parts of at most about this many documents.
-PART_ROWS = 2000
+# A block holds about so many shingles, and a block or a part of a bucket at most so many documents.
+BLOCK_SHINGLES = 200_000
+PART_ROWS = 1000
 # A pair is worth confirming unless its estimate is this many standard errors too low.
 _STANDARD_ERRORS = 5
-_BLOCK = ["home", "part"]
 
 
 def find_near_copies(docs: DataFrame, percent: int = 80, minhash: MinHash = MinHash()) -> DataFrame:
@@ -52,26 +52,21 @@ def find_near_copies(docs: DataFrame, percent: int = 80, minhash: MinHash = MinH
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
-            *[F.first(name).alias(name) for name in ("signature", "bands")],
+            *[F.first(name).alias(name) for name in ("n_shingles", "signature", "bands")],
         )
     )
 
     members = _bucket_members(originals)
     candidates, _ = sieve(corpus, members.select("doc_id"))
-    linker = _Linker(minhash, percent, materialize_as_table(minhash.sets(candidates)))
-    homes = linker.try_pivots(members)
-    links = homes.selectExpr("doc_id AS one", "cluster AS other").union(
-        linker.confirm_visits(linker.plan_visits(members, homes), homes)
-    )
-    edges = links.where("one != other").selectExpr(
-        "greatest(one, other) AS high", "least(one, other) AS low"
-    )
-    roots = connected_components(edges.distinct()).selectExpr("high AS doc_id", "low")
+    sets = materialize_as_table(minhash.sets(candidates))
+    homes = _with_clusters(_choose_homes(members, minhash, percent), sets, percent)
+    visits = _plan_visits(members, homes, minhash, percent)
+    roots = connected_components(_links_between_clusters(visits, homes, sets, percent))
 
     grouped_sets = materialize_as_table(
-        originals.join(roots, "doc_id", "left")
-        .where("copies > 1 OR low IS NOT NULL")
-        .selectExpr("set_digest", "copies", "coalesce(low, doc_id) AS root")
+        originals.join(_least_connected(homes, roots), "doc_id", "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .selectExpr("set_digest", "copies", "coalesce(root, doc_id) AS root")
     )
     sized = signed.select("doc_id", "n_shingles", "set_digest")
     return attach(sized, grouped_sets, "set_digest", "copies").selectExpr(
@@ -83,117 +78,122 @@ def find_near_copies(docs: DataFrame, percent: int = 80, minhash: MinHash = MinH
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
-    """A row for each document and bucket that it shares, with that bucket's pivot.
+    """A row for each document and each bucket that it shares with another.
 
-    A document's ``reach`` is the total size of its buckets. It is greatest for the text from which
-    the others were derived, and it bounds how many documents can have it as their pivot.
+    A document's ``reach`` is the total size of its buckets. Among near copies, it is greatest for
+    the text from which the others were derived.
     """
-    banded = originals.select("doc_id", "signature", F.explode("bands").alias("bucket"))
+    banded = originals.selectExpr("doc_id", "n_shingles", "signature", "explode(bands) AS bucket")
     reach = F.sum("group_size").over(Window.partitionBy("doc_id")).alias("reach")
-    shared = materialize_as_table(in_company(banded, "bucket").select(*banded.columns, reach))
-    pivot = F.max(F.struct("reach", "doc_id", "signature"))
-    return materialize_as_table(with_group(shared, "bucket", pivot=pivot).drop("reach"))
-
-
-@dataclass(frozen=True)
-class _Linker:
-    minhash: MinHash
-    percent: int
-    sets: DataFrame
-
-    def try_pivots(self, members: DataFrame) -> DataFrame:
-        """Try each document against the most central and the most similar of its pivots.
-
-        Returns:
-            Each document's ``cluster``, its block (the pivot ``home`` and a ``part``), and the
-            ``radius`` of its signature around the block's ``centre``.
-        """
-        distance = self.minhash.distance("signature", "pivot.signature")
-        usable = (F.col("doc_id") != F.col("pivot.doc_id")) & self._plausible(F.col("distance"))
-        most_central = F.max(F.when(usable, F.col("pivot")))
-        most_similar = F.min(F.when(usable, F.struct("distance", "pivot")))["pivot"]
-        chosen = F.array_distinct(F.array(most_central, most_similar)).alias("pivots")
-        tries = materialize_as_table(
-            members.withColumn("distance", distance)
-            .groupBy("doc_id", "signature")
-            .agg(chosen)
-            .select("doc_id", "signature", F.explode("pivots").alias("pivot"))
-            .selectExpr(
-                "doc_id",
-                "signature",
-                "coalesce(pivot.doc_id, doc_id) AS home",
-                f"coalesce(pmod(xxhash64(doc_id), pivot.reach div {PART_ROWS} + 1), 0) AS part",
-                "coalesce(pivot.signature, signature) AS centre",
-                "pivot.reach",
-            )
-        )
-        away = tries.where("home != doc_id").select("doc_id", *_BLOCK)
-        pivots = away.select(F.col("home").alias("doc_id"), *_BLOCK).distinct()
-        hosts = joined(self.sets, pivots).select(*_BLOCK, F.col("shingles").alias("host_shingles"))
-        confirmed = (
-            joined(self.sets, away)
-            .join(hosts, _BLOCK)
-            .select("doc_id", "home", self._similar().alias("linked"))
-        )
-        best = F.max(F.struct("linked", "reach", *_BLOCK, "centre")).alias("best")
-        return materialize_as_table(
-            tries.join(confirmed, ["doc_id", "home"], "left")
-            .groupBy("doc_id", "signature")
-            .agg(best)
-            .select("doc_id", "signature", "best.*")
-            .withColumn("cluster", F.expr("if(linked, home, doc_id)"))
-            .withColumn("radius", self.minhash.distance("signature", "centre"))
-            .drop("linked", "reach")
-        )
+    return materialize_as_table(in_company(banded, "bucket").select(*banded.columns, reach))
+
+
+def _choose_homes(members: DataFrame, minhash: MinHash, percent: int) -> DataFrame:
+    """Each document's block, and the signature of its home as the block's ``centre``."""
+    itself = F.struct("reach", "doc_id", "signature")
+    pivots = shared_groups(members, "bucket", pivot=F.max(itself))
+    near = _plausible(minhash.distance("signature", "pivot.signature"), minhash, percent)
+    document = ["doc_id", "n_shingles", "signature"]
+    chosen = materialize_as_table(
+        attach(members, pivots, "bucket", "group_size")
+        .select(*document, F.when(near, F.col("pivot")).otherwise(itself).alias("pivot"))
+        .repartition("doc_id")
+        .groupBy(*document, "pivot")
+        .count()
+        .groupBy(*document)
+        .agg(F.max(F.struct("count", "pivot"))["pivot"].alias("pivot"))
+        .selectExpr(*document, "pivot.doc_id AS home", "pivot.signature AS centre")
+    )
+    load = f"sum(greatest(n_shingles, {BLOCK_SHINGLES // PART_ROWS})) div {BLOCK_SHINGLES}"
+    crowds = chosen.groupBy("home").agg(F.expr(f"{load} AS splits"), F.count("*").alias("crowd"))
+    return attach(chosen, crowds.where("splits > 0"), "home", "crowd").selectExpr(
+        "doc_id",
+        "signature",
+        "centre",
+        "home",
+        "coalesce(pmod(xxhash64(doc_id), splits + 1), 0) AS part",
+    )
 
-    def plan_visits(self, members: DataFrame, homes: DataFrame) -> DataFrame:
-        """For each outsider of a bucket, the blocks in it that may hold a partner.
 
-        Of two members in different clusters, at least one is outside the pivot's. No member of a
-        block is nearer to an outsider than the centre is, less the block's radius.
-        """
-        placed = materialize_as_table(
-            members.selectExpr(
-                "doc_id", "bucket", "pivot.doc_id AS pivot", f"group_size div {PART_ROWS} AS splits"
-            ).join(homes, "doc_id")
-        )
-        outsiders = placed.where("pivot != doc_id AND pivot != cluster")
-        unsettled, _ = sieve(placed, outsiders.select("bucket"))
-        blocks = (
-            unsettled.groupBy("bucket", "splits", *_BLOCK, "centre")
-            .agg(F.max("radius").alias("radius"))
-            .withColumn("split", F.pmod(F.xxhash64(*_BLOCK), F.col("splits") + 1))
-        )
-        copies = outsiders.selectExpr(
-            "doc_id", "signature", "bucket", "explode(sequence(0L, splits)) AS split"
-        )
-        nearest = self.minhash.distance("signature", "centre") - F.col("radius")
-        visits = copies.join(blocks, ["bucket", "split"]).where(self._plausible(nearest))
-        return materialize_as_table(visits.select("doc_id", *_BLOCK).distinct())
-
-    def confirm_visits(self, visits: DataFrame, homes: DataFrame) -> DataFrame:
-        """The links between the clusters of visitors and those of the members of their blocks."""
-        guests = visits.join(homes.select("doc_id", "cluster", "signature"), "doc_id")
-        visited, _ = sieve(homes, visits.select(*_BLOCK))
-        hosts = joined(self.sets, visited).select(
-            *_BLOCK,
-            *[F.col(name).alias(f"host_{name}") for name in ("cluster", "signature", "shingles")],
-        )
-        plausible = self._plausible(self.minhash.distance("signature", "host_signature"))
-        return (
-            sieve(self.sets, visits.select("doc_id"))[0]
-            .join(guests, "doc_id")
-            .join(hosts, _BLOCK)
-            .where(F.when(F.expr("cluster != host_cluster") & plausible, self._similar()))
-            .selectExpr("cluster AS one", "host_cluster AS other")
-        )
+def _with_clusters(homes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add ``cluster``. A home visits all its blocks, so whoever reaches it gets the same one."""
+    entries = stack(
+        [
+            homes.selectExpr(*BLOCK, "doc_id", "false AS guest"),
+            homes.selectExpr(*BLOCK, "home AS doc_id", "true AS guest").distinct(),
+        ]
+    )
+    labelled = sets.join(entries, "doc_id").withColumnRenamed("doc_id", "label")
+    clusters = link_blocks(labelled, percent, among_hosts=True)
+    return materialize_as_table(homes.join(clusters.withColumnRenamed("label", "doc_id"), "doc_id"))
+
+
+def _plan_visits(members: DataFrame, homes: DataFrame, minhash: MinHash, percent: int) -> DataFrame:
+    """For each outsider of a bucket, the other blocks in it that may hold a partner.
+
+    Of two members in different clusters, at least one is outside the pivot's. No member of a block
+    is nearer to an outsider than the block's centre is, less the block's radius around that centre.
+    """
+    placed = materialize_as_table(members.select("doc_id", "bucket", "reach").join(homes, "doc_id"))
+    buckets = placed.groupBy("bucket").agg(
+        F.expr("max_by(cluster, (reach, doc_id)) AS leading"),
+        F.expr("min(cluster) < max(cluster) AND min((home, part)) < max((home, part)) AS mixed"),
+        F.count("*").alias("size"),
+    )
+    unsettled = attach(placed, materialize_as_table(buckets.where("mixed")), "bucket", "size")
+    unsettled = unsettled.where("mixed").withColumn("splits", F.expr(f"size div {PART_ROWS}"))
+    blocks = (
+        unsettled.groupBy("bucket", "splits", *BLOCK, "centre")
+        .agg(F.max(minhash.distance("signature", "centre")).alias("radius"))
+        .withColumn("split", F.pmod(F.xxhash64(*BLOCK), F.col("splits") + 1))
+    )
+    outsiders = unsettled.where("cluster != leading").selectExpr(
+        "doc_id",
+        "cluster",
+        "signature",
+        "(home, part) AS own",
+        "bucket",
+        "explode(sequence(0L, splits)) AS split",
+    )
+    nearest = minhash.distance("signature", "centre") - F.col("radius")
+    return materialize_as_table(
+        outsiders.join(blocks, ["bucket", "split"])
+        .where(F.expr("own != (home, part)") & _plausible(nearest, minhash, percent))
+        .select(*BLOCK, "doc_id", "cluster")
+        .distinct()
+    )
+
+
+def _links_between_clusters(
+    visits: DataFrame, homes: DataFrame, sets: DataFrame, percent: int
+) -> DataFrame:
+    hosts, _ = sieve(homes.select(*visits.columns), visits.select(*BLOCK))
+    entries = hosts.selectExpr("*", "false AS guest").union(visits.selectExpr("*", "true"))
+    labelled = joined(sets, entries).withColumnRenamed("cluster", "label")
+    return (
+        link_blocks(labelled, percent, among_hosts=False)
+        .selectExpr("greatest(label, cluster) AS high", "least(label, cluster) AS low")
+        .distinct()
+    )
+
+
+def _least_connected(homes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each document's ``root``: the least id in all the clusters that are connected to its own."""
+    clusters = (
+        homes.groupBy("cluster")
+        .agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
+        .join(roots.withColumnRenamed("high", "cluster"), "cluster", "left")
+        .selectExpr("cluster", "least", "size", "coalesce(low, cluster) AS component")
+    )
+    merged = shared_groups(clusters, "component", root=F.min("least"))
+    rooted = attach(clusters, merged, "component", "group_size").selectExpr(
+        "cluster", "size", "coalesce(root, least) AS root"
+    )
+    return attach(
+        homes.select("doc_id", "cluster"), materialize_as_table(rooted), "cluster", "size"
+    )
 
-    def _plausible(self, distance: Column) -> Column:
-        threshold = self.percent / 100
-        margin = _STANDARD_ERRORS * self.minhash.standard_error(threshold)
-        return self.minhash.similarity(distance) >= threshold - margin
 
-    def _similar(self) -> Column:
-        common = F.size(F.array_intersect("shingles", "host_shingles")).cast("long")
-        both = F.size("shingles").cast("long") + F.size("host_shingles")
-        return (100 + self.percent) * common >= self.percent * both
+def _plausible(distance: Column, minhash: MinHash, percent: int) -> Column:
+    margin = _STANDARD_ERRORS * minhash.standard_error(percent / 100)
+    return minhash.similarity(distance) >= percent / 100 - margin
