@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paytally.session import new_location
+from paytally.session import shared_folder
 from paytally.sources.files import Folder
 
 CHUNK_BYTES = 2 << 20
@@ -100,6 +100,6 @@ def _ship_package(application: str) -> None:
         for file in package.rglob("*.py"):
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
     spark, name = SparkSession.active(), f"{package.name}-{application}.zip"
-    folder = new_location(spark, "code")
+    folder = shared_folder(spark)
     Folder(spark, folder).create(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder}/{name}")
