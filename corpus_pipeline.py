@@ -9,6 +9,9 @@ In every stage a null text is an empty one, rows without an id are left out, row
 count once, and no rows give no rows.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.llm.corpus import distinct_documents, read_table, without
@@ -17,30 +20,29 @@ from paytally.llm.exact_dedup import find_copies
 from paytally.llm.near_dedup import find_near_copies
 from paytally.llm.packing import cut_pieces, pack, tokenizer_file
 from paytally.llm.toxicity import ToxicityModel
-from paytally.session import materialize_as_table
+from paytally.session import materialize_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model learnt from ``labels`` finds likelier clean than toxic."""
-    docs = distinct_documents(docs)
-    model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels"))
-    return without(docs, model.score(docs).where("score >= 0.5"))
+    labels = read_table(spark, sf_dir, "labels")
+    return _drop(docs, lambda rows: ToxicityModel.fit(rows, labels).score(rows), "score >= 0.5")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id among texts that are equal up to white space; one empty text stays."""
-    return without(distinct_documents(docs), find_copies(docs).where("NOT kept"))
+    return _drop(docs, find_copies, "NOT kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by five-word shingles with a similarity of 0.8."""
-    return without(distinct_documents(docs), find_near_copies(docs).where("NOT kept"))
+    return _drop(docs, find_near_copies, "NOT kept")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that quote neither ten words in a row of an item nor a shorter item."""
-    report = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), slop=0)
-    return without(distinct_documents(docs), report.where("contaminated"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _drop(docs, partial(find_contamination, benchmark=benchmark, slop=0), "contaminated")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +63,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages. Each result is written to the shared folder and read back from there."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _drop(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], rejected: str) -> DataFrame:
+    """The documents other than those whose row in the operator's result is ``rejected``."""
+    docs = distinct_documents(docs)
+    ids = materialize_result(
+        docs.sparkSession, lambda: operator(docs).where(rejected).select("doc_id")
+    )
+    return without(docs, ids)
