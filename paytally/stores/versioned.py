@@ -20,11 +20,13 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators.frames import empty_frame
-from paytally.session import setting
+from paytally.session import listing_in_one_wave, setting
 from paytally.sources.files import Folder
 from paytally.sources.schemas import column_names
 from paytally.stores.sizing import UNPARTITIONED, Partitioning
 
+_LEAST_BYTES_PER_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 class Piece(NamedTuple):
     """The folder that one write made for one partition."""
@@ -92,7 +94,8 @@ class VersionedTable:
         folders = list(map(self._folder, self.version().pieces if pieces is None else pieces))
         if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        with listing_in_one_wave(self.spark):
+            return self.spark.read.schema(self.schema).parquet(*folders)
 
     def stage(self, rows: DataFrame, gathered: bool = False) -> list[Piece]:
         """Write rows to new pieces, which no reader sees until they are published.
@@ -108,7 +111,7 @@ class VersionedTable:
             placed = placed.hint("rebalance", "part").sortWithinPartitions("part", *self._sort_by)
         write_id = uuid.uuid4().hex
         # A file costs time however few rows it gets, so few bytes must not mean few tasks.
-        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
+        with setting(rows.sparkSession, _LEAST_BYTES_PER_TASK, "1b"):
             placed.write.partitionBy("part").parquet(f"{self.path}/data/{write_id}")
         return self._written(write_id)
 

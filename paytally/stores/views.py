@@ -7,6 +7,7 @@ publication, so a stop in between leaves it on the complete version before.
 from collections.abc import Sequence
 
 from paytally.operators.frames import empty_frame
+from paytally.session import listing_in_one_wave
 from paytally.sources.files import Folder
 from paytally.stores.versioned import VersionedTable
 
@@ -22,7 +23,8 @@ def keep_view(table: VersionedTable, name: str, select: str = "SELECT * FROM sto
     def point_at_latest() -> None:
         verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
         quoted = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
-        spark.sql(f"{verb} VIEW {quoted} AS WITH stored AS ({_stored_rows(table)}) {select}")
+        with listing_in_one_wave(spark):
+            spark.sql(f"{verb} VIEW {quoted} AS WITH stored AS ({_stored_rows(table)}) {select}")
 
     table.listeners.append(point_at_latest)
     point_at_latest()
