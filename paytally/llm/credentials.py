@@ -25,7 +25,8 @@ class Shape:
     Attributes:
         pattern: A Java regular expression that ends with its only group, which is the part.
         shortest: Matches whose part has fewer characters are dropped.
-        needs: For a weak shape, the roles that can complete it; every link involves a secret.
+        needs: For a weak shape, the roles that can complete it. Two weak parts must each need the
+            other, and every link involves a secret.
     """
 
     kind: str
@@ -62,7 +63,12 @@ WEAK_SHAPES = (
         rf"""(?i:p(?<![a-z]p)(?:assword|asswd|ass|wd)){_IS}([^\s"',;]{{4,}})""",
         needs=(IDENTIFIER, ENDPOINT),
     ),
-    Shape("url_password", SECRET, rf"://{_URL_USER}:({_URL_PASSWORD})(?=@)", needs=(ENDPOINT,)),
+    Shape(
+        "url_password",
+        SECRET,
+        rf"://{_URL_USER}:({_URL_PASSWORD})(?=@)",
+        needs=(IDENTIFIER, ENDPOINT),
+    ),
     Shape("url_user", IDENTIFIER, rf"://({_URL_USER})(?=:{_URL_PASSWORD}@)", needs=(SECRET,)),
     Shape("session_key", IDENTIFIER, r"(ASIA[A-Z0-9]{12,})", needs=(SECRET,)),
     Shape(
@@ -108,7 +114,7 @@ def find_secrets(docs: DataFrame, shapes: Sequence[Shape] = SHAPES, reach: int =
         "doc_id",
         "scope",
         F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"),
-        F.struct("role", "start", "end").alias("other"),
+        F.struct("role", "weak", "needs", "start", "end").alias("other"),
     )
     distance = F.abs(F.col("other.start") - F.col("start"))
     completed = (
@@ -116,6 +122,7 @@ def find_secrets(docs: DataFrame, shapes: Sequence[Shape] = SHAPES, reach: int =
         .withColumn("cell", cell)
         .join(complements, ["doc_id", "scope", "cell"])
         .where(F.array_contains("needs", F.col("other.role")) & (distance <= reach))
+        .where("NOT other.weak OR array_contains(other.needs, role)")
         .where("other.end <= start OR other.start >= end")
         .groupBy(*finding)
         .agg(F.min_by("other.start", F.struct(distance, "other.start")).alias("linked_to"))

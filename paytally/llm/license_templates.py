@@ -28,6 +28,8 @@ NOTICES = (
     Template(
         "apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache License", "2.0")
     ),
+    Template("apache-2.0", "Apache License, Version 2.0"),
+    Template("apache-2.0", "Apache License 2.0"),
     Template(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are "
