@@ -22,11 +22,11 @@ _BINS_PER_DOUBLING = 4
 
 
 def unusual_card_days(card_days: DataFrame, one_in: int = 500) -> DataFrame:
-    """The highest-scoring one in ``one_in`` of the card table's rows, rounded up, by rank."""
+    """The highest-scoring one in ``one_in`` of the card table's rows, at least one, by rank."""
     scored = materialize(score_card_days(card_days))
     # Sums of a few logarithms have few whole values. Only the rows in the top ones are ranked.
     histogram = sorted(scored.groupBy(F.floor("anomaly_score")).count().collect(), reverse=True)
-    wanted = -(-sum(count for _, count in histogram) // one_in)
+    wanted = max(1, sum(count for _, count in histogram) // one_in)
     reached = zip(histogram, accumulate(count for _, count in histogram))
     lowest = next((score for (score, _), so_far in reached if so_far >= wanted), 0)
     queue = scored.where(F.col("anomaly_score") >= lowest).selectExpr(

@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Generated code runs too briefly here to repay the optimising compiler.
             "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1 "
+                "-Djdk.lang.Process.launchMechanism=VFORK"
             ),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",

@@ -181,7 +181,7 @@ def test_exactly_the_stated_share_of_card_days_is_ranked(spark, folders):
         (row.anomaly_score for row in score_card_days(card_days).collect()), reverse=True
     )
     ranked = sorted(unusual_card_days(card_days, one_in=500).collect())
-    assert [row.anomaly_score for row in ranked] == scores[: math.ceil(len(scores) / 500)]
+    assert [row.anomaly_score for row in ranked] == scores[: len(scores) // 500]
 
 
 def test_planted_card_days_rank_first_with_their_reason(make_source):
