@@ -1,7 +1,8 @@
 """Graph algorithms as joins and aggregations. No step lists a node's neighbours or their pairs."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,9 +50,14 @@ def with_degree(links: DataFrame, side: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TwoSidedGraph:
-    """Distinct links between two kinds of nodes, with the ``with_degree`` columns of both."""
+    """Distinct links between two kinds of nodes, with the ``with_degree`` columns of both.
+
+    The links are shuffled and sorted at most once for each direction and then kept on the
+    executors until ``close``. Materialize them first, so that a lost part is cheap to rebuild.
+    """
 
     links: DataFrame
+    _by_sender: dict[str, DataFrame] = field(default_factory=dict)
 
     def send(
         self, values: DataFrame, side: str, to: str, *aggregates: Column, few: bool = False
@@ -67,7 +73,23 @@ class TwoSidedGraph:
             sent = self.links.join(F.broadcast(values.drop(degree)), side)
         else:
             parts = f"({degree} div {joins.HOT_KEY_ROWS} + 1)"
-            links = self.links.withColumn("_part", F.expr(f"pmod(xxhash64({to}), {parts})"))
+            links = self._arranged(side, F.expr(f"pmod(xxhash64({to}), {parts})"))
             copies = values.withColumn("_part", F.expr(f"explode(sequence(0L, {parts} - 1))"))
             sent = links.join(copies.drop(degree), [side, "_part"])
         return sent.groupBy(to, f"{to}_degree").agg(*aggregates)
+
+    def close(self) -> None:
+        """Free the arranged links."""
+        while self._by_sender:
+            self._by_sender.popitem()[1].unpersist()
+
+    def _arranged(self, side: str, part: Column) -> DataFrame:
+        if side not in self._by_sender:
+            partitions = int(self.links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            self._by_sender[side] = (
+                self.links.withColumn("_part", part)
+                .repartition(partitions, side, "_part")
+                .sortWithinPartitions(side, "_part")
+                .persist(StorageLevel.DISK_ONLY)
+            )
+        return self._by_sender[side]

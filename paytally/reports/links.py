@@ -68,6 +68,7 @@ def reach(links: DataFrame, listed: DataFrame) -> DataFrame:
         levels.append(frontier.withColumn("hops", F.lit(hops)))
         if len(levels) > _HOPS_PER_CHECKPOINT:
             levels = [materialize(stack(levels))]
+    graph.close()
     return stack(levels).select("payer_id", "hops", "nearest_listed")
 
 
@@ -90,6 +91,8 @@ def spread_risk(invoices: DataFrame, links: DataFrame, passes: int = 10) -> Data
             scores = materialize(scores)
         cards = graph.send(scores, "payer_id", "pan", card_score)
         scores = graph.send(cards, "pan", "payer_id", payer_score)
+    scores = materialize(scores)
+    graph.close()
     # A payer who shares no card keeps their reject share, and so took no part in the passes.
     return payers.join(scores, "payer_id", "left").selectExpr(
         "payer_id", "reject_share", "coalesce(score, reject_share) AS risk_score"
