@@ -18,6 +18,7 @@ from paytally.session import shared_folder
 from paytally.sources.files import Folder
 
 CHUNK_BYTES = 2 << 20
+_TRANSFER_BYTES = 4 << 20
 
 type Columns = Mapping[str, object]
 
@@ -46,9 +47,21 @@ def map_chunks(
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that needs this library on the executors."""
-    _ship_package(rows.sparkSession.sparkContext.applicationId)
-    return rows.mapInArrow(function, schema)
+    """``mapInArrow`` for a function of this library, with little memory outside the JVM's heap.
+
+    Spark sizes Arrow batches for short rows, and holds each several times over while it sends it.
+    This sets a small size for the rest of the session.
+    """
+    spark = rows.sparkSession
+    _ship_package(spark.sparkContext.applicationId)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _TRANSFER_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in function(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def slices_of(sizes: np.ndarray, limit: int) -> list[slice]:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from paytally.llm.chunks import bytes_of, lists, offsets_of, slices_of, strings
 
 # A process forgets the words that it has encoded once they and their ids take this much memory.
-MEMORY_BYTES = 96 << 20
+MEMORY_BYTES = 48 << 20
 _BYTES_PER_CALL = 1 << 12
 
 # Bytes that cannot begin a white-space character in UTF-8.
