@@ -23,6 +23,8 @@ FEATURES_PER_TOKEN = len(STEM_LENGTHS) + 2
 
 # A cue is at least this many times as frequent in toxic documents, and occurs in several of them.
 LEAST_LIFT = 10
+# About so many of all words pass for a cue by chance.
+FALSE_CUES = 0.05
 MAX_CUES = 100_000
 _PASSAGE_TOKENS = 12
 
@@ -94,7 +96,7 @@ def find_cues(examples: DataFrame) -> pa.Array:
         )
         .where(f"widespread AND hits * {1 - share}D >= {LEAST_LIFT} * misses * {share}D")
         .withColumn("surprise", F.expr(surprise))
-        .where(F.col("surprise") >= np.log(forms.count()))
+        .where(F.col("surprise") >= np.log(forms.count() / FALSE_CUES))
         .orderBy(F.desc("surprise"), "cue")
         .limit(MAX_CUES)
     )

@@ -25,7 +25,8 @@ _SCORED = (
     "doc_id bigint, score double, toxic_tokens double, "
     "spans array<struct<start: bigint, end: bigint>>"
 )
-_EVIDENCE = ("amount", "density", "peak")
+_EVIDENCE = ("worst_stretch", "density", "peak")
+_STRETCH_TOKENS = 200
 _TAGGER_PENALTY = 0.1
 _SCORER_PENALTY = 0.1
 
@@ -142,15 +143,19 @@ def _tag(chunk: pa.RecordBatch, tagger: ChainCrf) -> tuple[Tokens, np.ndarray]:
 
 
 def _evidence(tokens: Tokens, marginals: np.ndarray) -> dict[str, np.ndarray]:
-    """How much of each text is toxic, absolutely and for its length, and its surest token.
+    """How toxic each text is in its worst stretch, as a whole, and in its surest token.
 
-    Squaring keeps the faint doubts about each word of a long, clean text from adding up.
+    None of these grows with length, so the tagger's rare errors do not add up in a long, clean
+    text.
     """
-    words = tokens.words
-    amount, peak = words.totals(marginals**2), np.zeros(len(words.counts))
-    np.maximum.at(peak, words.owners, marginals)
-    density = np.log1p(100 * amount / (words.counts + 50))
-    return dict(zip(_EVIDENCE, [np.log1p(amount), density, peak]))
+    words, sure = tokens.words, marginals**2
+    so_far = np.append(0, np.cumsum(sure))
+    stretch_ends = np.arange(len(words)) + np.minimum(words.remaining, _STRETCH_TOKENS)
+    return {
+        "worst_stretch": np.log1p(words.maxima(so_far[stretch_ends] - so_far[:-1])),
+        "density": np.log1p(100 * words.totals(sure) / (words.counts + 50)),
+        "peak": words.maxima(marginals),
+    }
 
 
 def _spans(tokens: Tokens, inside: np.ndarray) -> pa.ListArray:

@@ -92,6 +92,12 @@ class Words:
         """Add up one value per word for each text."""
         return np.bincount(self.owners, values, len(self.counts)).astype(float, copy=False)
 
+    def maxima(self, values: np.ndarray) -> np.ndarray:
+        """The greatest of one value per word for each text, and at least 0."""
+        greatest = np.zeros(len(self.counts))
+        np.maximum.at(greatest, self.owners, values)
+        return greatest
+
     def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and the last word of each run of marked words within a text."""
         first = marked & ((self.positions == 0) | ~np.roll(marked, 1))
