@@ -20,7 +20,6 @@ from paytally.llm.corpus import distinct_documents, joined, texts
 from paytally.llm.words import BY_WHITESPACE, Words, mix
 from paytally.session import materialize_as_table
 
-_BUCKETS_PER_PARTITION = 8
 _PARCELS = "bucket int, key array<{}>, doc_id array<bigint>, start array<int>"
 _CLEANED = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, "
@@ -62,26 +61,27 @@ def remove_repeats(
     if cover.period > window:
         raise ValueError("the cover's period must not exceed the window")
     corpus = texts(distinct_documents(docs))
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    settings = {"window": window, "cover": cover, "buckets": partitions * _BUCKETS_PER_PARTITION}
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = {"window": window, "cover": cover, "buckets": buckets}
     same_key, settled = Window.partitionBy("key", "bucket"), F.col("key").isNull()
 
-    anchors = _regrouped(map_chunks(corpus, partial(_anchors, **settings), _PARCELS.format("int")))
-    shared = anchors.withColumn("again", settled | (F.count("*").over(same_key) > 1))
+    anchors = map_chunks(corpus, partial(_anchors, **settings), _PARCELS.format("int"))
+    occurrences = F.count("*").over(same_key)
+    shared = _regrouped(anchors, buckets).withColumn("again", settled | (occurrences > 1))
 
     suspects = joined(corpus, _starts_per_document(shared))
     extended = map_chunks(suspects, partial(_extensions, **settings), _PARCELS.format("bigint"))
     turn = F.row_number().over(same_key.orderBy("doc_id", "start"))
-    later = _regrouped(extended).withColumn("again", settled | (turn > 1))
+    later = _regrouped(extended, buckets).withColumn("again", settled | (turn > 1))
 
     marked = joined(corpus, _starts_per_document(later), "left")
     return map_chunks(marked, partial(_cut, window=window), _CLEANED)
 
 
-def _regrouped(parcels: DataFrame) -> DataFrame:
+def _regrouped(parcels: DataFrame, buckets: int) -> DataFrame:
     """Shuffle parcels, which are far smaller than their occurrences as rows, and unpack them."""
     occurrences = F.inline(F.arrays_zip("key", "doc_id", "start"))
-    return parcels.repartition("bucket").select("bucket", occurrences)
+    return parcels.repartitionById(buckets, "bucket").select("bucket", occurrences)
 
 
 def _starts_per_document(occurrences: DataFrame) -> DataFrame:
