@@ -16,7 +16,7 @@ No bucket is capped, and every link is confirmed on the full sets.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytally.llm.corpus import distinct_documents, joined, texts
+from paytally.llm.corpus import distinct_documents, texts
 from paytally.llm.groups import in_company, shared_groups
 from paytally.llm.minhash import MinHash
 from paytally.llm.set_blocks import BLOCK, link_blocks
@@ -167,9 +167,23 @@ def _plan_visits(members: DataFrame, homes: DataFrame, minhash: MinHash, percent
 def _links_between_clusters(
     visits: DataFrame, homes: DataFrame, sets: DataFrame, percent: int
 ) -> DataFrame:
-    hosts, _ = sieve(homes.select(*visits.columns), visits.select(*BLOCK))
-    entries = hosts.selectExpr("*", "false AS guest").union(visits.selectExpr("*", "true"))
-    labelled = joined(sets, entries).withColumnRenamed("cluster", "label")
+    """Carry out the visits. A block with many guests is copied, and each copy gets some of them."""
+    block = F.xxhash64(*BLOCK).alias("block")
+    queues = visits.groupBy(block).agg(F.count("*").alias("guests"))
+
+    def dealt(rows: DataFrame, guest: bool, copy: str) -> DataFrame:
+        return (
+            attach(rows.select(*visits.columns, block), queues, "block", "guests")
+            .selectExpr("*", f"{copy} AS copy")
+            .selectExpr("home", "xxhash64(part, copy) AS part", "doc_id", "cluster")
+            .withColumn("guest", F.lit(guest))
+        )
+
+    last_copy = f"guests div {PART_ROWS}"
+    entries = dealt(homes, False, f"explode(sequence(0L, {last_copy}))").union(
+        dealt(visits, True, f"pmod(xxhash64(doc_id, block), {last_copy} + 1)")
+    )
+    labelled = sets.join(entries, "doc_id").withColumnRenamed("cluster", "label")
     return (
         link_blocks(labelled, percent, among_hosts=False)
         .selectExpr("greatest(label, cluster) AS high", "least(label, cluster) AS low")
