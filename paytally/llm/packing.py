@@ -22,7 +22,6 @@ from paytally.llm.tokens import encoder_for
 from paytally.session import materialize_as_table
 
 CAPACITY = 2048
-_CHUNK_BYTES = 4 << 20
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOTS = ("_class", "_first_rank", "_ranks", "_per_sequence", "_first_sequence")
 
@@ -49,7 +48,7 @@ def cut_pieces(
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
     cut = partial(_cut, definition=definition, capacity=capacity, end_id=end_id)
-    return map_chunks(texts(distinct_documents(docs)), cut, _PIECES, chunk_bytes=_CHUNK_BYTES)
+    return map_chunks(texts(distinct_documents(docs)), cut, _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, max_classes: int = 256) -> DataFrame:

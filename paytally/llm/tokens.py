@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 
 from paytally.llm.chunks import bytes_of, lists, offsets_of, slices_of, strings
 
-# A process forgets the words that it has encoded once they and their ids take this much memory.
-MEMORY_BYTES = 48 << 20
+# Once its words and their ids take this much memory, a process forgets the later, rarer half.
+MEMORY_BYTES = 32 << 20
 _BYTES_PER_CALL = 1 << 12
 
 # Bytes that cannot begin a white-space character in UTF-8.
@@ -35,7 +35,8 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
+        self._words = pa.array([], pa.binary())
+        self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
@@ -51,8 +52,9 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > MEMORY_BYTES:
-            self._forget()
-        coded = words.dictionary_encode()
+            half = len(self._words) // 2
+            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
+        coded = words.cast(pa.binary()).dictionary_encode()
         # Probing the few words at hand with the many known ones keeps the hash table small.
         at_hand = pc.index_in(self._words, coded.dictionary)
         places = np.full(len(coded.dictionary), -1)
@@ -80,10 +82,6 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
-
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
