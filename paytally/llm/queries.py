@@ -88,14 +88,18 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's findings as ``kind:start:end``, with counts and a digest of the strong."""
+    """Each document's findings as ``kind:start:end``, with counts and a digest of the strong.
+
+    A strong finding spans its whole match, so an assignment starts at its key word.
+    """
     docs = read_table(spark, folder, "documents")
     strong = [shape.kind for shape in STRONG_SHAPES]
     kind = F.col("kind")
+    start = F.when(kind.isin(strong), F.col("match_start")).otherwise(F.col("start"))
     span = F.struct(
-        "start",
+        start,
         F.array_position(F.lit([shape.kind for shape in SHAPES]), kind),
-        F.concat_ws(":", kind, "start", "end").alias("text"),
+        F.concat_ws(":", kind, start, "end").alias("text"),
     )
 
     def listed(spans: Column) -> Column:

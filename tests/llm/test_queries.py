@@ -104,7 +104,7 @@ def test_reports_of_a_hand_worked_document(spark, tmp_path):
         (1, 11, 2, 1, 4, "cc-by,reserved", "cc-by,cc-by-sa,reserved", 1.0)
     )
     assert values(queries.secret_scan(spark, folder)) == bag(
-        (1, 1, 0, 1, sha256("assign:47:79,hex:47:79"), "user:38:40,assign:47:79,hex:47:79")
+        (1, 1, 0, 1, sha256("assign:41:79,hex:47:79"), "user:38:40,assign:41:79,hex:47:79")
     )
     assert values(queries.decontamination(spark, folder)) == bag(
         (1, 11, 3, 2, sha256("11,9"), True, 0)
@@ -114,6 +114,16 @@ def test_reports_of_a_hand_worked_document(spark, tmp_path):
     )
 
 
+def test_an_assignment_spans_its_key_word_but_only_its_value_must_be_long(spark, tmp_path):
+    # The keys and passwords are made up for the test.
+    rows = [(1, '😀 "API_Key" : "AKIAMADEUP000000" my_passwd=made-up!'), (2, "a_secret=made.up8")]
+    first, second = "assign:3:31,access:15:31", "assign:2:17"
+    found = queries.secret_scan(spark, write_corpus(spark, tmp_path, rows))
+    assert values(found.drop("spans")) == bag(
+        (1, 1, 1, 0, sha256(first)), (2, 1, 0, 0, sha256(second))
+    )
+
+
 def test_each_stage_drops_its_own_kind_of_document_and_keeps_all_columns(spark, tmp_path):
     rows = with_odd_rows(insulting(n) if n % 5 == 0 else prose(n, 90) for n in range(200))
     rows += [
