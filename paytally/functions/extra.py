@@ -6,7 +6,7 @@ Keys are case-sensitive, and a number gives its digits as they are written.
 
 import secrets
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Issuer columns and their keys under binInfo.
@@ -29,18 +29,31 @@ _STRICT = {
 _SEAL = secrets.token_hex(8)
 
 
-def _with_fields(orders: DataFrame, schema: list[str], fields: dict[str, str]) -> DataFrame:
-    """Parse each order's ``extra`` once as ``_json`` and add ``fields``, SQL that reads it."""
+def _parsed(schema: list[str]) -> Column:
+    """The given members of ``extra``; null if it is invalid or one of them has another type."""
     # from_json ignores whatever follows the first value. Inside an envelope, such trailing text
     # is an error, or keeps the seal from being the second and last value.
     envelope = F.concat(F.lit('{"body":['), "extra", F.lit(f',{{"seal":"{_SEAL}"}}]}}'))
     layout = f"body array<struct<{', '.join([*schema, 'seal string'])}>>, error string"
-    valid = f"_parsed.error IS NULL AND get(_parsed.body, 1).seal = '{_SEAL}'"
+
+    def if_valid(parsed: Column) -> Column:
+        sealed = F.get(parsed["body"], 1)["seal"] == _SEAL
+        return F.when(parsed["error"].isNull() & sealed, F.get(parsed["body"], 0))
+
+    return F.transform(F.array(F.from_json(envelope, layout, _STRICT)), if_valid)[0]
+
+
+def _with_fields(orders: DataFrame, schema: list[str], fields: dict[str, str]) -> DataFrame:
+    """Parse each order's ``extra`` once as ``_json`` and add ``fields``, SQL that reads it."""
+    document = _parsed(schema)
+    if len(schema) > 1:
+        # A member of the wrong type must not hide the others, so then each is read by itself.
+        members = {member.split()[0]: _parsed([member]) for member in schema}
+        apart = [alone[name].alias(name) for name, alone in members.items()]
+        document = F.coalesce(document, F.struct(*apart, F.lit(None).cast("string").alias("seal")))
     # Filters and join keys are not pushed through a generator, so they cannot repeat the parse.
-    return (
-        orders.withColumn("_parsed", F.explode(F.array(F.from_json(envelope, layout, _STRICT))))
-        .selectExpr("* EXCEPT (_parsed)", f"if({valid}, get(_parsed.body, 0), NULL) AS _json")
-        .selectExpr("* EXCEPT (_json)", *[f"{value} AS {name}" for name, value in fields.items()])
+    return orders.withColumn("_json", F.explode(F.array(document))).selectExpr(
+        "* EXCEPT (_json)", *[f"{value} AS {name}" for name, value in fields.items()]
     )
 
 
@@ -55,28 +68,32 @@ def _text_at(parent: str, key: str) -> str:
     return f"if({respelled}, {written}, {parsed})"
 
 
+_ISSUER_SCHEMA = f"binInfo struct<{', '.join(f'{key} string' for key in ISSUER_FIELDS.values())}>"
+_ISSUER = {name: _text_at("binInfo", key) for name, key in ISSUER_FIELDS.items()}
+_CARD_SCHEMA = "cardDetails struct<pan string>"
+_CARD = {"pan": _text_at("cardDetails", "pan")}
+
+
 def with_issuer(orders: DataFrame) -> DataFrame:
     """Add ``bank_name``, ``payment_system`` and ``bank_country`` of the card's issuer."""
     if has_extracted(orders):
         return orders.selectExpr("*", *[f"{EXTRACTED[name]} AS {name}" for name in ISSUER_FIELDS])
-    keys = ", ".join(f"{key} string" for key in ISSUER_FIELDS.values())
-    fields = {name: _text_at("binInfo", key) for name, key in ISSUER_FIELDS.items()}
-    return _with_fields(orders, [f"binInfo struct<{keys}>"], fields)
+    return _with_fields(orders, [_ISSUER_SCHEMA], _ISSUER)
 
 
 def with_card(orders: DataFrame) -> DataFrame:
     """Add ``pan``, the card that paid."""
     if has_extracted(orders):
         return orders.withColumn("pan", F.col(EXTRACTED["pan"]))
-    fields = {"pan": _text_at("cardDetails", "pan")}
-    return _with_fields(orders, ["cardDetails struct<pan string>"], fields)
+    return _with_fields(orders, [_CARD_SCHEMA], _CARD)
 
 
 def with_extracted(orders: DataFrame) -> DataFrame:
     """Add the ``EXTRACTED`` columns, for orders that are stored once and read many times."""
     if has_extracted(orders):
         return orders
-    return with_card(with_issuer(orders)).withColumnsRenamed(EXTRACTED)
+    fields = {EXTRACTED[name]: value for name, value in (_ISSUER | _CARD).items()}
+    return _with_fields(orders, [_ISSUER_SCHEMA, _CARD_SCHEMA], fields)
 
 
 def has_extracted(orders: DataFrame) -> bool:

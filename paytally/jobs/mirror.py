@@ -26,6 +26,8 @@ class OrderMirror:
 
     Args:
         extracted: Keep each order's card and issuer in place of its JSON, which is far smaller.
+        parsed: Keep them beside the JSON, so that readers need not parse it. A table that exists
+            already goes on as it was made.
     """
 
     def __init__(
@@ -35,21 +37,27 @@ class OrderMirror:
         name: str,
         sizing: Sizing = DEFAULT_SIZING,
         extracted: bool = False,
+        parsed: bool = False,
     ):
         require_choice("table", name, ORDER_TABLES)
         fields = ", ".join(f"{column} string" for column in EXTRACTED.values())
         schema = SCHEMAS[name].replace("extra string", fields) if extracted else SCHEMAS[name]
-        self._columns = column_names(schema)
-        self._prepared = with_extracted if extracted else lambda rows: rows
+        existing = VersionedTable(spark, path, schema).version()
+        self._parsed = existing.notes.get("parsed", False) if existing.number else parsed
+        stored = f"{SCHEMAS[name]}, {fields}" if self._parsed else schema
+        self._columns = column_names(stored if parsed else schema)
+        self._prepared = with_extracted if extracted or self._parsed else lambda rows: rows
         self.table = VersionedTable(
-            spark, path, f"{CHANGE}, {schema}", sizing.by_id_range(), ["id"]
+            spark, path, f"{CHANGE}, {stored}", sizing.by_id_range(), ["id"]
         )
 
     def seed(self, snapshot: DataFrame) -> None:
         """Start from a snapshot. Does nothing if the table exists already."""
-        if self.table.version().number == 0:
-            unchanged = empty_frame(self.table.spark, self.table.schema)
-            self.table.replace(stack([unchanged, self._prepared(snapshot)]))
+        base = self.table.version()
+        if base.number == 0:
+            rows = self._filled_up(self._prepared(snapshot))
+            pieces = self.table.stage(rows, gathered=self.table.are_gathered(snapshot))
+            self.table.publish(base, pieces, parsed=self._parsed)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than the stored rows; repeated ones write nothing."""
@@ -57,14 +65,20 @@ class OrderMirror:
 
     def stage(self, changes: DataFrame) -> list[Piece]:
         """Write the changes that are newer than the stored rows, without applying them yet."""
-        arrived = self.table.stage(self._prepared(latest_changes(changes)))
-        applied = self._versions_of(arrived).groupBy("id").agg(F.max("change_id").alias("applied"))
-        newer = (
+        # Two columns tell which changes are new, so a log's merged part is not shuffled whole.
+        arrived = self.table.stage(self._filled_up(_newest(changes, "change_id")))
+        if not arrived:
+            return []
+        applied = _newest(self._versions_of(arrived).where("change_id IS NOT NULL"), "applied")
+        due = (
             self.table.read(arrived)
             .join(applied, "id", "left")
             .where("applied IS NULL OR change_id > applied")
+            .selectExpr("id", "true AS due")
         )
-        return self.table.stage(newer) if arrived else []
+        likely, _ = sieve(changes, due.select("id"))
+        newer = latest_changes(likely).join(due, "id", "left").where("due OR id IS NULL")
+        return self.table.stage(self._prepared(newer))
 
     def effect(self, staged: list[Piece]) -> DataFrame:
         """The orders that staged changes remove, with ``sign`` -1, and those they add, with 1."""
@@ -82,13 +96,17 @@ class OrderMirror:
         crowded = [p for p in (*base.pieces, *staged) if counts[p.partition] > merged.MAX_PIECES]
         folded = self.table.stage(self._latest(crowded, appended)) if crowded else []
         remaining = sorted(set(appended) - set(crowded))
-        self.table.publish(base, staged + folded, crowded, appended=remaining)
+        self.table.publish(base, staged + folded, crowded, appended=remaining, parsed=self._parsed)
 
     def read(self) -> DataFrame:
         """The current rows."""
         latest = self._latest(self.table.version().pieces, self._appended())
         return latest.where(~is_delete()).select(*self._columns)
 
+    def _filled_up(self, rows: DataFrame) -> DataFrame:
+        """The rows with null in each stored column that they lack."""
+        return stack([rows, empty_frame(self.table.spark, self.table.schema)])
+
     def _appended(self) -> list[Piece]:
         return [Piece(*piece) for piece in self.table.version().notes.get("appended", [])]
 
@@ -102,3 +120,7 @@ class OrderMirror:
         """All stored versions of the ids in staged pieces, and those of a few other ids."""
         nearby = self.table.version().pieces_of(piece.partition for piece in staged)
         return sieve(self.table.read(nearby), self.table.read(staged).select("id"))[0]
+
+
+def _newest(changes: DataFrame, name: str) -> DataFrame:
+    return changes.groupBy("id").agg(F.max("change_id").alias(name))

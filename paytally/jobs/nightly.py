@@ -3,11 +3,15 @@
 import logging
 from datetime import date
 
+from pyspark.sql import DataFrame
+
+from paytally.functions.extra import with_extracted
 from paytally.functions.times import within_days
 from paytally.jobs.mirror import OrderMirror
 from paytally.periods import DayRange, Slice
 from paytally.plans.refresh import lookback_slices, rows_to_store
 from paytally.rules import DEFAULT_RULES, Rules
+from paytally.session import materialize_as_table, scratch_tables, side_by_side
 from paytally.sources.payments import PaymentSource
 from paytally.sources.schemas import ORDER_TABLES
 from paytally.stores.periodic import Store
@@ -15,6 +19,9 @@ from paytally.stores.sizing import DEFAULT_SIZING, Sizing
 
 logger = logging.getLogger(__name__)
 
+# Wide columns that neither daily table needs once card and issuer are extracted.
+_UNREPORTED = ("extra", "payer_ip")
+
 
 def run_night(
     summary: Store,
@@ -33,20 +40,57 @@ def run_night(
     Args:
         copies_path: Where the copies of the orders are kept. The first launch makes them.
     """
+    spark, mirrors = source.spark, open_copies(source, copies_path, sizing)
     made_so_far = within_days("changed_at", [DayRange(last=today)], "UTC")
-    copies = {}
-    for name in ORDER_TABLES:
-        mirror = OrderMirror(source.spark, f"{copies_path}/{name}", name, sizing)
-        mirror.seed(source.table(name))
-        mirror.merge(source.table(f"{name}_change").where(made_so_far))
-        copies[name] = mirror.read()
+    due = {store.layout: _due(store, today) for store in (summary, cards)}
+    first = min(part.days.first for slices in due.values() for part in slices)
 
-    current = source.replacing(**copies)
-    for store in (summary, cards):
-        slices = _due(store, today)
+    def merged(name: str) -> tuple[str, DataFrame]:
+        mirrors[name].merge(source.table(f"{name}_change").where(made_so_far))
+        return name, mirrors[name].read()
+
+    def reload(store: Store) -> None:
+        slices = due[store.layout]
         store.replace(rows_to_store(store.layout, current, slices, rules), slices, may_empty=True)
         logger.info("%s: replaced %s", store.layout.name, ", ".join(map(str, slices)))
 
+    copies = dict(side_by_side(spark, merged, mirrors))
+    with scratch_tables(spark):
+        current = _with_days_at_hand(source.replacing(**copies), DayRange(first, today))
+        side_by_side(spark, reload, (summary, cards))
+
+
+def open_copies(
+    source: PaymentSource, path: str, sizing: Sizing = DEFAULT_SIZING
+) -> dict[str, OrderMirror]:
+    """The stored copies of both fact tables by name, made from the snapshots if they are missing.
+
+    An order's JSON is parsed once, when it enters its copy.
+    """
+
+    def seeded(name: str) -> tuple[str, OrderMirror]:
+        mirror = OrderMirror(source.spark, f"{path}/{name}", name, sizing, parsed=True)
+        mirror.seed(source.table(name))
+        return name, mirror
+
+    return dict(side_by_side(source.spark, seeded, ORDER_TABLES))
+
+
+def _with_days_at_hand(source: PaymentSource, days: DayRange) -> PaymentSource:
+    """The same source, with the orders of some days worked out once for all who read them."""
+
+    def stored(name: str) -> tuple[str, DataFrame]:
+        # A local day can begin on the UTC day before it or end on the one after it.
+        orders = with_extracted(source.created(name, [days.padded(1)], "UTC"))
+        return name, materialize_as_table(orders.drop(*_UNREPORTED))
+
+    held = dict(side_by_side(source.spark, stored, ORDER_TABLES))
+
+    def open_days(name: str, ranges: list[DayRange], zone: str) -> DataFrame:
+        return held[name] if all(map(days.covers, ranges)) else source.created(name, ranges, zone)
+
+    return PaymentSource(source.spark, source.table, open_days)
+
 
 def _due(store: Store, today: date) -> list[Slice]:
     starts = {

@@ -2,11 +2,14 @@
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -26,6 +29,10 @@ SETTINGS = {
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
+# For each changed setting of a session, its own value and then those of the open blocks.
+_setting_values: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_setting_lock = threading.Lock()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and sizing are left to ``spark-submit``."""
@@ -35,13 +42,36 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one setting of the session for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change one setting of the session for the length of a block. Blocks may end in any order."""
+    block = object()
+    with _setting_lock:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        values = _setting_values.setdefault((spark, name), {None: before})
+        values[block] = value
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _setting_lock:
+            del values[block]
+            if len(values) == 1:
+                del _setting_values[spark, name]
+            spark.conf.set(name, next(reversed(values.values())))
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Do independent work on a few items at once, so that each uses the cores the others leave.
+
+    All calls have ended before this returns their results, or raises the first one's error.
+    """
+    with ThreadPoolExecutor() as pool:
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
+    return [call.result() for call in calls]
 
 
 def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager:
@@ -91,14 +121,22 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``compute`` returns, then remove the intermediate tables that it needed.
+    """Store what ``compute`` returns, then remove the intermediate tables that it needed."""
+    result = new_location(spark, "result")
+    with scratch_tables(spark):
+        return _stored(compute(), result)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """A block whose intermediate tables are removed when it ends.
 
     Those go to a new scratch folder of this call, and nothing else is removed.
     """
-    result, scratch = new_location(spark, "result"), new_location(spark, "scratch")
+    scratch = new_location(spark, "scratch")
     outer = _scratch_folder.set(scratch)
     try:
-        return _stored(compute(), result)
+        yield
     finally:
         _scratch_folder.reset(outer)
         folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(scratch)

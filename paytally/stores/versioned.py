@@ -97,6 +97,12 @@ class VersionedTable:
         with listing_in_one_wave(self.spark):
             return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def are_gathered(self, rows: DataFrame) -> bool:
+        """Whether each task holds so few partitions that a shuffle would hardly save any files."""
+        files = rows.selectExpr("spark_partition_id() task", f"{self._partitioning.name} part")
+        few = "count(*) <= 2 * (count(DISTINCT task) + count(DISTINCT part))"
+        return files.distinct().selectExpr(few).first()[0]
+
     def stage(self, rows: DataFrame, gathered: bool = False) -> list[Piece]:
         """Write rows to new pieces, which no reader sees until they are published.
 
@@ -107,8 +113,9 @@ class VersionedTable:
         if partition != self._partitioning.name:
             raise ValueError(f"{self.path} has another sizing: it is partitioned by {partition}")
         placed = rows.selectExpr(*column_names(self.schema), f"{partition} AS part")
-        if self._partitioning.gather and not gathered:
-            placed = placed.hint("rebalance", "part").sortWithinPartitions("part", *self._sort_by)
+        if self._partitioning.gather:
+            placed = placed if gathered else placed.hint("rebalance", "part")
+            placed = placed.sortWithinPartitions("part", *self._sort_by)
         write_id = uuid.uuid4().hex
         # A file costs time however few rows it gets, so few bytes must not mean few tasks.
         with setting(rows.sparkSession, _LEAST_BYTES_PER_TASK, "1b"):

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from paytally.functions import parsing, times
 from paytally.functions.clusters import cluster_label
-from paytally.functions.extra import with_card, with_extra_check, with_issuer
+from paytally.functions.extra import with_card, with_extra_check, with_extracted, with_issuer
 from paytally.functions.measures import EXACT_SUCCESS_AMOUNT, order_totals, published, rounded
-from tests.support import at, days, frame, invoice
+from tests.support import at, days, frame, invoice, values
 
 
 @pytest.fixture
@@ -139,3 +139,13 @@ def test_local_days_follow_the_zone_across_clock_changes(check, zone):
 )
 def test_lookback_start(check, granularity, mark, start):
     check("date", times.lookback_start("x", granularity), {mark: start})
+
+
+def test_card_and_issuer_read_together_equal_those_read_apart(spark):
+    # Deliberately corrupted documents, made up for the test.
+    issuers = ['{"bankName": "B", "country": 1.50}', '{"country": {"a": 1}}', "[{}]", '""', "7"]
+    cards = ['{"pan": "a"}', '[{"pan": "a"}]', '"a"', "null"]
+    pairs = [(f'"binInfo": {one}', f'"cardDetails": {other}') for one in issuers for other in cards]
+    mixed = [f"{{{', '.join(pair[::step])}}}" for pair in pairs for step in (1, -1)]
+    orders = frame(spark, "extra string", [(text,) for text in [*_DOCUMENTS, *mixed]])
+    assert values(with_extracted(orders)) == values(with_card(with_issuer(orders)))

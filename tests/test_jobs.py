@@ -12,7 +12,7 @@ from paytally.jobs.backfill import backfill
 from paytally.jobs.bursts import BurstLog
 from paytally.jobs.load import catch_up, load, load_requests
 from paytally.jobs.mirror import OrderMirror
-from paytally.jobs.nightly import run_night
+from paytally.jobs.nightly import open_copies, run_night
 from paytally.jobs.queries import database_card_publish
 from paytally.jobs.refresh import refresh
 from paytally.jobs.rollups import PayerBatches
@@ -34,6 +34,7 @@ from tests.support import (
     extra,
     frame,
     invoice,
+    physical_plan,
     values,
     write_tables,
 )
@@ -200,6 +201,52 @@ def test_a_stopped_night_is_repeated_and_sees_only_the_changes_so_far(
     assert values(cards.read(), "date") == bag((date(2025, 8, 1),), (date(2025, 9, 5),))
 
 
+def test_a_night_recomputes_both_tables_without_parsing_json_again(
+    make_source, summary, cards, tmp_path, monkeypatch
+):
+    replace, plans = ParquetStore.replace, []
+
+    def noted(store, rows, *arguments, **options):
+        plans.append(physical_plan(rows))
+        return replace(store, rows, *arguments, **options)
+
+    monkeypatch.setattr(ParquetStore, "replace", noted)
+    log = [change(1, "I", invoice(2, extra=extra("card-2", "Other")))]
+    source = make_source(invoice=[invoice(1)], invoice_change=log)
+    run_night(summary, cards, source, str(tmp_path / "orders"), date(2025, 9, 5))
+    assert values(summary.read(), "bank_name") == bag(("B",), ("Other",))
+    assert values(cards.read(), "pan") == bag(("card-1",), ("card-2",))
+    assert ["from_json" in plan for plan in plans] == [False, False]
+
+
+def test_a_night_sees_its_first_local_day_whole_and_the_history_before_it(
+    make_source, summary, cards, tmp_path
+):
+    moments = ["2025-05-01 12:00", "2025-08-04 22:00", "2025-09-05 12:00"]
+    orders = [invoice(id, created) for id, created in enumerate(moments)]
+    log = [change(1, "U", invoice(1, moments[1], amount=7), "2025-09-06")]
+    source = make_source(invoice=orders, invoice_change=log)
+    for day in (5, 6):
+        run_night(summary, cards, source, str(tmp_path / "orders"), date(2025, 9, day))
+    first = summary.read().where("date_start = DATE '2025-08-05'")
+    assert values(first, "cluster", "amount_sum") == bag(("3 - 5", 7))
+
+
+@pytest.mark.parametrize("parsed", [False, True])
+def test_nights_go_on_with_copies_that_another_job_made_or_changed(
+    spark, make_source, summary, cards, tmp_path, parsed
+):
+    log = [change(1, "I", by_card(2, "b"))]
+    source, path = make_source(invoice=[by_card(1, "a")], invoice_change=log), f"{tmp_path}/orders"
+    OrderMirror(spark, f"{path}/invoice", "invoice", parsed=parsed).seed(source.invoices)
+    plain = OrderMirror(spark, f"{path}/invoice", "invoice")
+    plain.merge(source.table("invoice_change"))
+    run_night(summary, cards, source, path, date(2025, 9, 5))
+    assert values(cards.read(), "pan") == bag(("a",), ("b",))
+    assert values(plain.read()) == values(source.current().invoices)
+    assert ("extra_pan" in open_copies(source, path)["invoice"].read().columns) == parsed
+
+
 def test_publishing_cards_again_also_after_a_stop_doubles_nothing(
     spark, database, tmp_path, monkeypatch
 ):

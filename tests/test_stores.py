@@ -141,3 +141,10 @@ def test_merged_increments_survive_replays_and_folding(spark, tmp_path, monkeypa
         assert arrival.rows.count() == batch_id + 1
     assert values(table.read()) == bag((0, 4), (1, 3), (2, 2), (3, 1))
     assert len(table.table.version().pieces) <= 4
+
+
+def test_only_rows_that_lie_in_order_count_as_gathered(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", Sizing(ids=100).by_id_range())
+    in_order = spark.range(0, 2000, numPartitions=8)
+    assert table.are_gathered(in_order)
+    assert not table.are_gathered(in_order.repartition(8))
