@@ -48,8 +48,19 @@ def close_seconds() -> Column:
     return seconds_between("created_at", "finished_at")
 
 
-def order_totals(success_status: int) -> list[Column]:
-    """Aggregates that reduce orders, which must have a ``created_at``, to ``TOTALS``."""
+def order_totals(success_status: int, sign: str | None = None) -> list[Column]:
+    """Aggregates that reduce orders, which must have a ``created_at``, to ``TOTALS``.
+
+    Args:
+        sign: A column with 1 for an order to add and -1 for one to take away.
+    """
+
+    def counted(condition: str) -> str:
+        return added(f"int({condition})") if sign else f"count_if({condition})"
+
+    def added(value: str) -> str:
+        return f"coalesce(sum({sign} * ({value})), 0)" if sign else f"sum({value})"
+
     succeeded = f"status_id <=> {success_status:d}"
     cents = "coalesce(bigint(amount * 100), 0)"
     values = {
@@ -58,13 +69,13 @@ def order_totals(success_status: int) -> list[Column]:
         "close": "(finished_at - created_at) div INTERVAL '0.000001' SECOND",
     }
     aggregates = [
-        "count(order_id) AS orders_count",
-        f"count_if({succeeded}) AS success_orders_count",
-        "count(finished_at) AS close_count",
+        f"{counted('order_id IS NOT NULL')} AS orders_count",
+        f"{counted(succeeded)} AS success_orders_count",
+        f"{counted('finished_at IS NOT NULL')} AS close_count",
     ]
     for name, value in values.items():
-        aggregates.append(f"sum(shiftright({value}, {_LOW_BITS})) AS {name}_high")
-        aggregates.append(f"sum(({value}) & {2**_LOW_BITS - 1}) AS {name}_low")
+        high, low = f"shiftright({value}, {_LOW_BITS})", f"({value}) & {2**_LOW_BITS - 1}"
+        aggregates += [f"{added(high)} AS {name}_high", f"{added(low)} AS {name}_low"]
     return [F.expr(aggregate) for aggregate in aggregates]
 
 

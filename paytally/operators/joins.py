@@ -18,6 +18,8 @@ HOT_KEY_ROWS = 20_000
 HOT_KEY_LIMIT = 10_000
 # How often a key at the hot threshold is expected to appear in the sample that looks for it.
 _SAMPLE_HITS = 50
+# The column by which a join around hot keys shuffles its rows.
+PLACE = "_key"
 
 # The most 64-bit words in a sieve. So many hold ten million keys with 6% of false positives.
 SIEVE_WORDS = 1 << 20
@@ -49,15 +51,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _heaviest(counts, "count", HOT_KEY_ROWS * fraction).drop("count")
 
 
-def attach(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, key: str, weight: str, together: Sequence[str] = ()
+) -> DataFrame:
     """Left-join an aggregate, with one row per ``key``, to rows that are skewed on that key.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate. So the lookup's
     ``weight`` column, a rough count of the rows with that key, tells which keys are hot.
+
+    Args:
+        together: Columns that cut a hot key's rows into small groups. Each group then stays in one
+            task and shares the added column ``PLACE``, and grouping by that needs no new shuffle.
     """
     # With the same filter and columns on both paths, they share one computation of the lookup.
     shared = lookup.where(f"{key} IS NOT NULL AND {weight} >= 0")
-    return _join_around(rows, shared, _heaviest(shared, weight, HOT_KEY_ROWS), key)
+    return _join_around(rows, shared, _heaviest(shared, weight, HOT_KEY_ROWS), key, together)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -113,7 +121,9 @@ def _heaviest(rows: DataFrame, weight: str, threshold: float) -> DataFrame:
     return rows.where(f"{weight} >= {threshold}").orderBy(F.desc(weight)).limit(HOT_KEY_LIMIT)
 
 
-def _join_around(rows: DataFrame, lookup: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+def _join_around(
+    rows: DataFrame, lookup: DataFrame, hot: DataFrame, key: str, together: Sequence[str] = ()
+) -> DataFrame:
     """Serve the ``hot`` part of the lookup by broadcast and the rest by a shuffle join.
 
     Rows that are served already, and rows with a null key, need nothing from the shuffle join.
@@ -121,11 +131,13 @@ def _join_around(rows: DataFrame, lookup: DataFrame, hot: DataFrame, key: str) -
     """
     entry = f"struct({', '.join(name for name in lookup.columns if name != key)})"
     pending = f"_hot IS NULL AND {key} IS NOT NULL"
-    stand_in = f"cast(xxhash64({', '.join(rows.columns)}) AS {dict(rows.dtypes)[key]})"
+    scattered_by = [key, *together] if together else rows.columns
+    kept = [*rows.columns, PLACE] if together else rows.columns
+    stand_in = f"cast(xxhash64({', '.join(scattered_by)}) AS {dict(rows.dtypes)[key]})"
     return (
         rows.join(F.broadcast(hot.selectExpr(key, f"{entry} AS _hot")), key, "left")
-        .selectExpr("*", f"if({pending}, {key}, {stand_in}) AS _key")
-        .join(lookup.selectExpr(f"{key} AS _key", f"{entry} AS _other"), "_key", "left")
-        .selectExpr(*rows.columns, f"if({pending}, _other, _hot) AS _entry")
+        .selectExpr("*", f"if({pending}, {key}, {stand_in}) AS {PLACE}")
+        .join(lookup.selectExpr(f"{key} AS {PLACE}", f"{entry} AS _other"), PLACE, "left")
+        .selectExpr(*kept, f"if({pending}, _other, _hot) AS _entry")
         .selectExpr("* EXCEPT (_entry)", "_entry.*")
     )

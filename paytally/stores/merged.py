@@ -58,7 +58,7 @@ class MergedTable:
             return rows_of(settled)
         return rows_of(settled).unionByName(self._fold(rows_of(pending)))
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> Arrival:
+    def merge(self, rows: DataFrame, batch_id: int | None = None, folded: bool = False) -> Arrival:
         """Stage rows and publish them.
 
         Pass the stream's ``batch_id`` if merging the same rows twice would count them twice. It is
@@ -67,13 +67,13 @@ class MergedTable:
         notes = self.table.version().notes
         if batch_id is not None and batch_id == notes.get("batch_id"):
             return self._arrival([Piece(*piece) for piece in notes["arrived"]])
-        arrival = self.stage(rows)
+        arrival = self.stage(rows, folded)
         self.publish(arrival, batch_id)
         return arrival
 
-    def stage(self, rows: DataFrame) -> Arrival:
-        """Fold and write a batch without making it part of the table yet."""
-        return self._arrival(self.table.stage(self._fold(rows)))
+    def stage(self, rows: DataFrame, folded: bool = False) -> Arrival:
+        """Fold a batch, unless it is ``folded``, and write it without adding it to the table."""
+        return self._arrival(self.table.stage(rows if folded else self._fold(rows)))
 
     def publish(self, arrival: Arrival, batch_id: int | None = None) -> None:
         """Make a staged batch part of the table."""

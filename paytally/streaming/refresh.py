@@ -18,7 +18,7 @@ from paytally.functions.measures import TOTALS, order_totals, published, rounded
 from paytally.functions.times import any_of, by_granularity, local_day, period_end, period_start
 from paytally.jobs.mirror import OrderMirror
 from paytally.operators.frames import stack, stack_tagged
-from paytally.operators.joins import attach, sieve
+from paytally.operators.joins import PLACE, attach, sieve
 from paytally.periods import ALL_DAYS
 from paytally.plans import extracts
 from paytally.plans.payers import history_invoices
@@ -126,7 +126,7 @@ class LiveCards(LiveTable):
             payin=_signed_totals(extracts.payins_by_card(*scope), keys, INVOICE_SUCCESS),
             payout=_signed_totals(extracts.payouts_by_card(*scope), keys, PAYOUT_SUCCESS),
         )
-        self.totals.merge(differences.dropna(subset=CARDS.keys), batch_id)
+        self.totals.merge(differences.dropna(subset=CARDS.keys), batch_id, folded=True)
 
 
 class LiveSummary(LiveTable):
@@ -177,7 +177,7 @@ class LiveSummary(LiveTable):
         differences = stack([self._in_periods(anonymous), self._moved_shares(payer_days, growth)])
         # The summary goes first, while the payers' tables still hold the state before this batch.
         self.totals.merge(differences, batch_id)
-        self._payer_days.merge(payer_days, batch_id)
+        self._payer_days.merge(payer_days, batch_id, folded=True)
         self._history.merge(growth, batch_id)
 
     def _moved_shares(self, payer_days: DataFrame, growth: DataFrame) -> DataFrame:
@@ -189,18 +189,17 @@ class LiveSummary(LiveTable):
         stored = self._payer_days.table.read()
         of_movers, of_others = sieve(stored, clusters.where("before <> after").select("payer_id"))
         alike, _ = sieve(of_others, payer_days.select("payer_id", *ORDER_DIMENSIONS))
-        sides = stack(
-            [
-                of_movers.union(alike).withColumn("sign", F.explode(F.lit([-1, 1]))),
-                payer_days.withColumn("sign", F.lit(1)),
-            ]
-        )
-        clustered = attach(sides, clusters, "payer_id", "weight").withColumns(
+        days = stack_tagged("origin", stored=of_movers.union(alike), batch=payer_days)
+        needed = days.select("origin", *_PAYER_DAY, *_SUMS)
+        # Days are shuffled once, and only then copied to both sides and to their periods.
+        placed = attach(needed, clusters, "payer_id", "weight", together=ORDER_DIMENSIONS)
+        signs = F.expr("explode(if(origin = 'stored', array(-1, 1), array(1)))")
+        clustered = placed.withColumn("sign", signs).withColumns(
             {"cluster": F.expr("if(sign < 0, before, after)"), "order_type": F.lit("invoice")}
         )
         per_payer = (
             self._in_periods(clustered)
-            .groupBy(*SUMMARY.keys, "payer_id", "sign")
+            .groupBy(PLACE, *SUMMARY.keys, "payer_id", "sign")
             .agg(*sums(*_SUMS))
             .withColumn("user_count", F.expr("bigint(rows_count > 0)"))
         )
@@ -231,8 +230,9 @@ class LiveSummary(LiveTable):
 
 
 def _signed_totals(orders: DataFrame, keys: Sequence[Column | str], success: int) -> DataFrame:
-    totals = [F.count("*").alias("rows_count"), *order_totals(success)]
-    return _times_sign(orders.groupBy(*keys, "sign").agg(*totals), _SUMS)
+    """The one difference that the orders make to each group, if they make any."""
+    totals = [total("sign").alias("rows_count"), *order_totals(success, "sign")]
+    return _not_zero(orders.groupBy(*keys).agg(*totals), _SUMS)
 
 
 def _times_sign(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -241,4 +241,8 @@ def _times_sign(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _added_up(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     summed = rows.groupBy(*keys).agg(*[total(name).alias(name) for name in columns])
-    return summed.where(any_of(f"{name} <> 0" for name in columns))
+    return _not_zero(summed, columns)
+
+
+def _not_zero(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.where(any_of(f"{name} <> 0" for name in columns))

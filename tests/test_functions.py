@@ -45,6 +45,14 @@ def test_totals_stay_exact_beyond_64_bits(make_source):
     assert tuple(row) == (largest * 2000 - Decimal("0.01"), 0.07, ages)
 
 
+def test_signed_totals_are_the_difference_of_added_and_removed_orders(make_source):
+    orders = [invoice(-1, amount=100_000, took=None, status_id=1), invoice(1, amount=3, took=2)]
+    signed = make_source(invoice=orders).invoices.selectExpr("*", "id AS order_id", "id AS sign")
+    measures = published("orders_count", "success_orders_count", "amount_sum", "avg_close_time")
+    row = signed.agg(*order_totals(2, "sign")).selectExpr(measures).first()
+    assert tuple(row) == (0, 1, -99_997, 2)
+
+
 # Deliberately corrupted documents, made up for the test, with their card and whether they are bad.
 _DOCUMENTS = {
     None: (None, False),

@@ -53,6 +53,24 @@ def test_joins_are_exact_and_scatter_hot_and_null_keys(spark, sql_settings, join
     assert busiest_share(joined) < 0.2
 
 
+def test_rows_attached_together_are_grouped_where_they_are(spark, sql_settings):
+    sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(key, n % 97) for n, key in enumerate(skewed_keys(1500))]
+    weights = Counter(key for key, _ in rows if key is not None)
+    joined = joins.attach(
+        frame(spark, "key bigint, kind int", rows),
+        frame(spark, "key bigint, weight bigint", weights.items()),
+        "key",
+        "weight",
+        together=["kind"],
+    )
+    grouped = joined.groupBy(joins.PLACE, "key", "kind", "weight").count().drop(joins.PLACE)
+    assert physical_plan(grouped).count("Exchange") == physical_plan(joined).count("Exchange")
+    expected = [(key, kind, weights.get(key), n) for (key, kind), n in Counter(rows).items()]
+    assert values(grouped) == bag(*expected)
+    assert busiest_share(joined) < 0.2
+
+
 def test_hot_keys_beyond_the_limit_are_still_joined(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_LIMIT", 1)
     rows = spark.range(90).selectExpr("id", "id % 3 AS key")
